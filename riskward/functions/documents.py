@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from riskward.functions.sql import Sql, literal, replace_pattern, struct
 
-# Spark's JSON parsers stop after the first value and ignore what follows. Parsing the text inside a frame
-# whose closing key is only reached after exactly one value makes trailing junk an error.
-ROOT = "$.document"
-_CLOSING_KEY = "riskward_end_of_document"
+# Spark's JSON parsers stop after the first value and ignore what follows. Parsed as the head of a list whose
+# second element must be this marker, a text with trailing junk no longer passes.
+ROOT = "$[0]"
+_END_MARKER = "riskward: end of document"
 
 
 def repair_quotes(message: Sql) -> Sql:
@@ -17,12 +17,12 @@ def repair_quotes(message: Sql) -> Sql:
 
 def parse_document(text: Sql) -> Sql:
     """Parse text to a variant that holds the document under the path ``ROOT``; see ``is_whole``."""
-    return f"""try_parse_json(concat('{{"document":', {text}, ',"{_CLOSING_KEY}":true}}'))"""
+    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARKER}"]'))"""
 
 
 def is_whole(parsed: Sql) -> Sql:
     """Whether ``parse_document`` was given one complete, valid JSON value. Never null."""
-    return f"(try_variant_get({parsed}, '$.{_CLOSING_KEY}', 'boolean') IS NOT NULL)"
+    return f"(try_variant_get({parsed}, '$[1]', 'string') <=> '{_END_MARKER}')"
 
 
 def response(score_name: Sql, scores: Sql, entity_ids: Sql, contributions: Sql | None = None) -> Sql:

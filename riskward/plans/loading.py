@@ -8,15 +8,9 @@ from riskward.functions import times
 from riskward.functions.values import number
 from riskward.operators.columns import columns_matching, extend, project
 from riskward.profiles import report
-from riskward.sources.files import read_unquoted
 from riskward.sources.storage import fresh_dir, save_table
 from riskward.sources.tables import Inputs, read_table
 
-UNQUOTED_EXPORT = {
-    "feed_id": "bigint",
-    **dict.fromkeys(["age_years", "height_in", "weight_oz", "dispo", "procedure_text"], "string"),
-}
-
 
 def log_report_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rows of the scorer's log report that carry a request, with their date decoded."""
@@ -55,9 +49,9 @@ def report_cell_values(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return report.cell_values(read_table(spark, inputs, "report_cells"))
 
 
-def unquoted_export_read(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+def unquoted_export_read(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
     """Read an export that uses no quoting. Lines that stray commas have broken also go to ``quarantine``."""
-    lines = read_unquoted(spark, path, UNQUOTED_EXPORT)
+    lines = read_table(spark, inputs, "unquoted_export")
     broken = lines.where("NOT ok").select("feed_id", "fields", "line")
     broken.write.parquet(f"{out_dir or fresh_dir(spark, 'unquoted-export')}/quarantine")
     return lines.drop("line")

@@ -49,9 +49,8 @@ def read_report(
     Quoted fields come back character for character. Files are streamed in one pass and without a shuffle.
     """
     names = list(types)
-    records = spark.read.schema(ddl(dict.fromkeys(names, "string"))).csv(
-        path, multiLine=True, lineSep="\n", **_CSV
-    )
+    as_text = ddl(dict.fromkeys(names, "string"))
+    records = spark.read.schema(as_text).csv(path, multiLine=True, lineSep="\n", recursiveFileLookup=True, **_CSV)
     # The CSV parser drops blank lines, so the header may come earlier than the preamble's length suggests.
     is_header = " AND ".join(
         f"replace(lower({column(name)}), ' ', '_') <=> {literal(name.lower())}" for name in names[:-1]
@@ -75,7 +74,7 @@ def read_report(
     # Fixing the line end above protects carriage returns in fields, but leaves that of a Windows line behind.
     text[names[-1]] = f"nullif({replace_pattern(text[names[-1]], r'\r\z')}, '')"
     typed = {name: f"try_cast({text[name]} AS {types[name]})" for name in names}
-    return project(marked.mapInArrow(drop_preambles, records.schema), [], typed)
+    return project(marked.mapInArrow(drop_preambles, as_text), [], typed)
 
 
 def read_unquoted(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -96,6 +95,10 @@ def read_unquoted(spark: SparkSession, path: str, types: Mapping[str, str]) -> D
 
 
 def read_documents(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """One row of ``file_path`` and ``body`` per file below a folder. Empty files have an empty body."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return reader.format("binaryFile").load(folder).selectExpr("path AS file_path", "string(content) AS body")
+    """One row of ``file_path`` and ``body`` per file below a folder."""
+    found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    documents = found.selectExpr("_metadata.file_path", "string(content) AS body")
+    # Spark lists files of zero bytes but gives no row for them, and a crashed scorer leaves just those.
+    paths = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
+    listed = paths.selectExpr("regexp_replace(path, '^file:///', 'file:/') AS file_path", "'' AS body")
+    return documents.union(listed.join(documents, "file_path", "left_anti"))

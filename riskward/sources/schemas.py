@@ -64,6 +64,10 @@ def _text(names: Iterable[str]) -> dict[str, str]:
 
 TABLES: dict[str, dict[str, str]] = {
     "live_feed": {**FEED_KEYS, **_text(FEED_FEATURES)},
+    "unquoted_export": {
+        "feed_id": "bigint",
+        **_text(["age_years", "height_in", "weight_oz", "dispo", "procedure_text"]),
+    },
     "payload_log": {
         "log_row": "bigint",
         "error_id": "bigint",

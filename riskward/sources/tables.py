@@ -36,6 +36,8 @@ def read_table(spark: SparkSession, inputs: Inputs, table: str, spread: bool = F
 
 def _read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     types = TABLES[table]
+    if table == "unquoted_export":
+        return files.read_unquoted(spark, path, types)
     name = path if path.endswith((".parquet", ".csv")) else storage.first_file_name(spark, path) or ""
     if name.endswith(".parquet"):
         return (spark.read if table in _OPEN_LAYOUT else spark.read.schema(ddl(types))).parquet(path)

@@ -12,7 +12,7 @@ from riskward.operators.columns import aggregate, extend, project, project_once,
 from riskward.operators.requests import IS_OK, OK, REJECTIONS, parse_requests
 from riskward.operators.summaries import total
 from riskward.session import cached
-from riskward.streaming.tables import AppendTable, UpsertTable, latest_by, start
+from riskward.streaming.tables import AppendTable, UpsertTable, latest_by, start, start_updates
 
 _ENTERED_AT = times.instant("instant_of_entry")
 _ITEM = ["score_day", "is_request", "id"]
@@ -34,7 +34,7 @@ class RequestHealth:
                 "entities": total("array_size(entity_ids)", IS_OK),
             },
         )
-        return start(counts.writeStream.outputMode("update").foreachBatch(self.hours.upsert), self.out_dir, every)
+        return start_updates(counts, self.hours, self.out_dir, every)
 
     def read(self) -> DataFrame:
         return self.hours.read()
@@ -60,7 +60,7 @@ class DailyDrift:
             {"feed_rows": "count(*)", "null_share": "avg(int(value IS NULL))", "live_mean": "avg(value)"},
         )
         shifted = extend(daily, {"shift": z_score("live_mean", spec.by_name("train_mean"), spec.by_name("train_std"))})
-        return start(shifted.writeStream.outputMode("update").foreachBatch(self.days.upsert), self.out_dir, every)
+        return start_updates(shifted, self.days, self.out_dir, every)
 
     def read(self) -> DataFrame:
         return self.days.read()

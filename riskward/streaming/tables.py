@@ -30,6 +30,9 @@ class AppendTable:
         """Store a batch, unless an earlier attempt already did."""
         storage.publish(self.spark, self._folder(batch_id), rows.write.parquet)
 
+    def has(self, batch_id: int) -> bool:
+        return storage.exists(self.spark, self._folder(batch_id))
+
     def batch_ids(self) -> list[int]:
         names = storage.child_names(self.spark, self.path)
         return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
@@ -85,6 +88,18 @@ class UpsertTable:
         return snapshot, [batch_id for batch_id in self.changes.batch_ids() if batch_id > max(snapshot, default=-1)]
 
 
+def start_updates(aggregation: DataFrame, table: UpsertTable, out_dir: str, every: str | None) -> StreamingQuery:
+    """Run a streaming aggregation, upserting the groups that each batch changes."""
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if table.changes.has(batch_id):
+            # The rows were stored before a crash, but Spark commits its state only by computing them.
+            changed.write.format("noop").mode("append").save()
+        table.upsert(changed, batch_id)
+
+    return start(aggregation.writeStream.outputMode("update").foreachBatch(store), out_dir, every)
+
+
 def latest_by(*keys: str) -> Merge:
     """A merge under which each key keeps its row from the latest batch."""
 
