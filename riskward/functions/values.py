@@ -14,17 +14,18 @@ SENTINEL = -1.0
 # Stricter than a cast, which also takes "inf", "1d" and hexadecimal. Testing it first also spares the JVM
 # an exception for every junk value.
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_SHORT_POSITIVE_NUMBER = r"\A[0-9]{1,18}+(?:\.[0-9]*+)?+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]{1,18}+ *+\z"
-_NAN_SPELLINGS = [n + a + m for n in "nN" for a in "aA" for m in "nN"]
 
 
 def _parse(text: Sql, rejected: list[float]) -> Sql:
     value = f"try_cast({text} AS double)"
     return first_match(
         [
-            # Half of all charted values are flags, which need no parsing.
+            # The last branch alone would do. Those before it settle nearly all charted values at less cost.
             (f"{text} = '0'", "0D"),
             (f"{text} = '1'", "1D"),
+            (matches(text, _SHORT_POSITIVE_NUMBER), value),
             (matches(text, _NUMBER), f"if({one_of(value, rejected)}, NULL, {value})"),
         ]
     )
@@ -50,17 +51,17 @@ def is_blank(text: Sql) -> Sql:
 
 
 def is_nan(text: Sql) -> Sql:
-    return one_of(f"trim({text})", _NAN_SPELLINGS)
+    return f"(octet_length(trim({text})) = 3 AND lower(trim({text})) = 'nan')"
 
 
 def is_sentinel(text: Sql) -> Sql:
-    negative_number = f"contains({text}, '-') AND {matches(text, _NUMBER)}"
+    negative_number = f"startswith(ltrim({text}), '-') AND {matches(text, _NUMBER)}"
     return f"({negative_number} AND try_cast({text} AS double) = {SENTINEL}D)"
 
 
 def is_empty(text: Sql) -> Sql:
     """Null, blank or ``nan``. Never null itself."""
-    return f"coalesce({one_of(f'trim({text})', ['', *_NAN_SPELLINGS])}, true)"
+    return f"({text} IS NULL OR {is_blank(text)} OR {is_nan(text)})"
 
 
 def is_missing(text: Sql) -> Sql:

@@ -76,9 +76,10 @@ def field_names(names: NameMap) -> Sql:
     return f"if(naming = 'display', transform(map_keys(lists), k -> {translated}), map_keys(lists))"
 
 
-def _cell_text(cell: Sql) -> Sql:
-    """A list element as text. The sender writes an empty list where it has no value."""
-    return f"if(startswith(schema_of_variant({cell}), 'ARRAY'), NULL, try_cast({cell} AS string))"
+def _cell_text(texts: Sql, values: Sql, place: Sql) -> Sql:
+    """An element of a list, given as text and as variants. The sender writes ``[]`` where it has no value."""
+    is_empty_list = f"get({texts}, {place}) = '[]' AND schema_of_variant(get({values}, {place})) != 'STRING'"
+    return f"if({is_empty_list}, NULL, get({texts}, {place}))"
 
 
 def _id_part(entity: Sql, place: int, key: str) -> Sql:
@@ -105,16 +106,17 @@ def to_entities(
     )
     wanted = f"transform({literal(features)}, f -> get(_lists, int(array_position(_fields, f)) - 1))"
     ordered = project(keyed, [*keep, "_ids"], {"_lists": wanted})
+    as_text = ordered.selectExpr("*", "try_cast(_lists AS array<array<string>>) AS _texts")
     entity = struct(
         {
             "pos": "i",
             "csn": _id_part("e", 0, "ID"),
             "id_type": _id_part("e", 1, "Type"),
-            "_cells": f"transform(_lists, v -> {_cell_text('get(v, i)')})",
+            "_cells": f"transform(_texts, (texts, f) -> {_cell_text('texts', '_lists[f]', 'i')})",
         }
     )
     generator = "inline_outer" if with_rejected else "inline"
-    entities = ordered.selectExpr(*map(column, keep), f"{generator}(transform(_ids, (e, i) -> {entity}))")
+    entities = as_text.selectExpr(*map(column, keep), f"{generator}(transform(_ids, (e, i) -> {entity}))")
     cells = {name: f"get(_cells, {place})" for place, name in enumerate(features)}
     return project(entities, [*keep, "pos", "csn", "id_type"], cells)
 
@@ -143,11 +145,12 @@ def to_cells(requests: DataFrame, names: NameMap, keep: Sequence[str]) -> DataFr
         lists.where("sent_key IS NOT NULL"),
         [*keep, "sent_key", "_entities", "_list"],
         {
+            "_texts": "try_cast(_list AS array<string>)",
             "field_name": by_naming("field_name", "sent_key"),
             "_is_text": f"{by_naming('dtype', literal('str'))} = 'str'",
         },
     )
-    texts = f"transform(sequence(0, _entities - 1), i -> {_cell_text('get(_list, i)')})"
+    texts = f"transform(sequence(0, _entities - 1), i -> {_cell_text('_texts', '_list', 'i')})"
     cells = named.selectExpr(
         *keep,
         "sent_key",

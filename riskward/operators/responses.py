@@ -75,7 +75,7 @@ def answer_exports(explained: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def sample_requests(cells: DataFrame, features: Sequence[str], size: int) -> DataFrame:
-    """One request per export, holding the raw values of its first ``size`` rows."""
+    """One ``request`` per export, as a struct holding the raw values of its first ``size`` rows."""
     member = f"struct(row_id, mrn, {array(map(column, features))} AS cells)"
     grouped = (
         head_per_group(cells, "export_id", "row_id", size)
@@ -92,7 +92,7 @@ def sample_requests(cells: DataFrame, features: Sequence[str], size: int) -> Dat
             "entities": "array_size(_members)",
             "first_row_id": "array_min(_members.row_id)",
             "last_row_id": "array_max(_members.row_id)",
-            "request": f"to_json({struct({'Data': struct(data)})})",
+            "request": struct({"Data": struct(data)}),
         },
     )
 

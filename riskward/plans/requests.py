@@ -14,7 +14,7 @@ from riskward.operators.responses import sample_requests
 from riskward.operators.summaries import aggregate_for_each
 from riskward.sources.name_map import NameMap
 from riskward.sources.schemas import REPORT_FEATURES, feature_columns
-from riskward.sources.storage import exists, fresh_dir, materialize, save_documents, save_table
+from riskward.sources.storage import exists, fresh_dir, materialize, save_table
 from riskward.sources.tables import Inputs, read_table
 
 _ARCHIVE = "log_row bigint, entry_name string, payload string, day_label string"
@@ -122,6 +122,11 @@ def payload_archive(spark: SparkSession, inputs: Inputs, out_dir: str | None = N
 def report_to_requests(
     spark: SparkSession, inputs: Inputs, out_dir: str | None = None, sample_size: int = 8
 ) -> DataFrame:
-    """Turn the first patients of each report export into a request for testing a scorer. Writes ``requests``."""
-    requests = sample_requests(read_table(spark, inputs, "report_cells"), REPORT_FEATURES, sample_size)
-    return save_documents(requests, f"{out_dir or fresh_dir(spark, 'test-requests')}/requests")
+    """Turn the first patients of each report export into a request for testing a scorer.
+
+    Writes ``requests``: JSON files in which every line is a request, in its envelope beside the ``export_id``.
+    """
+    samples = materialize(sample_requests(read_table(spark, inputs, "report_cells"), REPORT_FEATURES, sample_size))
+    lines = samples.selectExpr("export_id", "request AS modelInput")
+    lines.write.json(f"{out_dir or fresh_dir(spark, 'test-requests')}/requests")
+    return extend(samples, {"request": "to_json(request)"})

@@ -1,4 +1,7 @@
-"""Jobs that score patients with the deployed models and answer with response documents."""
+"""Jobs that score patients with the deployed models and answer with response documents.
+
+A document is stored as a row beside its key. As one file each, there would be billions of them.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from riskward.operators.responses import answer_exports, answer_requests, with_p
 from riskward.profiles import report
 from riskward.session import concurrently
 from riskward.sources.schemas import REPORT_FEATURES
-from riskward.sources.storage import fresh_dir, save_documents, save_table, write_document
+from riskward.sources.storage import fresh_dir, save_table, write_document
 from riskward.sources.tables import Inputs, read_table
 
 
@@ -53,7 +56,7 @@ def icu_request_scoring(spark: SparkSession, inputs: Inputs, out_dir: str | None
     outcomes = save_table(_scored_requests(spark, inputs), f"{out_dir}/outcomes")
     concurrently(
         spark,
-        lambda: answer_requests(outcomes, "icu").write.json(f"{out_dir}/responses"),
+        lambda: answer_requests(outcomes, "icu").write.parquet(f"{out_dir}/responses"),
         lambda: rejected(outcomes).write.parquet(f"{out_dir}/quarantine"),
     )
     return outcomes.where(IS_OK).selectExpr("log_row", "pos", "csn", "score")
@@ -62,7 +65,7 @@ def icu_request_scoring(spark: SparkSession, inputs: Inputs, out_dir: str | None
 def icu_response_documents(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
     """Answer every logged request with its patients' scores in order, or with an error. Writes ``responses``."""
     answers = answer_requests(_scored_requests(spark, inputs), "icu")
-    return save_documents(answers, f"{out_dir or fresh_dir(spark, 'icu-responses')}/responses")
+    return save_table(answers, f"{out_dir or fresh_dir(spark, 'icu-responses')}/responses")
 
 
 def _explained_exports(spark: SparkSession, inputs: Inputs, scorer: ReportScorer) -> DataFrame:
@@ -74,7 +77,7 @@ def _score_exports(spark: SparkSession, inputs: Inputs, model_name: str, out_dir
     out_dir = out_dir or fresh_dir(spark, f"{model_name}-scores")
     explained = _explained_exports(spark, inputs, ReportScorer.load(spark, inputs, [model_name]))
     scores = save_table(explained.drop("log_odds"), f"{out_dir}/scores")
-    answer_exports(scores, REPORT_FEATURES).write.json(f"{out_dir}/responses")
+    answer_exports(scores, REPORT_FEATURES).write.parquet(f"{out_dir}/responses")
     return scores.selectExpr(*report.KEYS, "excluded", "margin", "score")
 
 
@@ -94,5 +97,5 @@ def explained_response_documents(spark: SparkSession, inputs: Inputs, out_dir: s
     Writes ``responses``, one folder per model. An export too large for one document is answered in pages.
     """
     answers = answer_exports(_explained_exports(spark, inputs, ReportScorer.load(spark, inputs)), REPORT_FEATURES)
-    stored = save_documents(answers, f"{out_dir or fresh_dir(spark, 'explained')}/responses", ["model_name"])
+    stored = save_table(answers, f"{out_dir or fresh_dir(spark, 'explained')}/responses", ["model_name"])
     return stored.selectExpr("export_id", "model_name", "entities", "scored", "response")

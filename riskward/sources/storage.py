@@ -81,21 +81,12 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+def save_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Write rows as a new Parquet table, with one folder per value of ``folders``, and return that table."""
+    rows.write.parquet(path, partitionBy=list(folders) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def save_documents(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
-    """Write rows as new JSON-lines files and return them as read back.
-
-    A line per document, beside its key, stands in for a file per document, of which there would be billions.
-    """
-    rows.write.partitionBy(*folders).json(path)
-    return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor but not the application."""
     path = fresh_dir(rows.sparkSession, "intermediate")

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskward.session import tune_for_wide_tables
 from riskward.sources import files, storage
 from riskward.sources.schemas import TABLES, ddl
 
@@ -24,6 +25,7 @@ def read_table(spark: SparkSession, inputs: Inputs, table: str, spread: bool = F
     With ``spread``, a table too small to be split over all cores is shuffled across them by its id, which
     pays off ahead of heavy work per row. Larger tables are left as they are.
     """
+    tune_for_wide_tables(spark)
     source = inputs[table] if isinstance(inputs, Mapping) else f"{inputs}/{table}.parquet"
     if isinstance(source, DataFrame):
         return source
@@ -59,4 +61,5 @@ def _is_small(rows: DataFrame, cores: int) -> bool:
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, read with the table's declared schema."""
+    tune_for_wide_tables(spark)
     return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

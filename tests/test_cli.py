@@ -15,7 +15,7 @@ def test_input_model_and_output_each_have_their_own_location(spark, tmp_path, ou
     cells = write_table(tmp_path / "cells.parquet", "report_cells", [{"row_id": 1, "export_id": 5, "age": "{70}"}])
     trees = f"{data_dir('sf0.001')}/model_trees.parquet"
     main(["aki_scoring", "--table", f"report_cells={cells}", "--table", f"model_trees={trees}", "--out", out])
-    assert tuples(spark.read.json(f"{out}/responses").select("export_id", "scored")) == [(5, 1)]
+    assert tuples(spark.read.parquet(f"{out}/responses").select("export_id", "scored")) == [(5, 1)]
 
 
 def test_a_stream_catches_up_and_ends(spark, tmp_path, out):

@@ -36,7 +36,7 @@ def test_every_request_gets_its_scores_in_order_or_an_error(spark, awkward, out)
     statuses = {row["log_row"]: row["status"] for row in records(requests.request_validation(spark, awkward))}
     answers = records(scoring.icu_response_documents(spark, awkward))
     assert sorted(answer["log_row"] for answer in answers) == sorted(statuses)
-    assert spark.read.json(f"{out}/responses").count() == len(statuses)
+    assert spark.read.parquet(f"{out}/responses").count() == len(statuses)
     for answer in answers:
         expected = patients[answer["log_row"]]
         assert answer["entities"] == len(expected)
@@ -89,7 +89,7 @@ def test_the_matrix_is_stored_with_its_element_names(spark, out):
 def test_explained_responses_keep_a_place_for_every_row(spark, awkward, tmp_path):
     scores = scoring.mortality_scoring(spark, awkward, str(tmp_path / "scores"))
     exports = grouped(records(scores), "export_id", "row_id")
-    assert spark.read.json(str(tmp_path / "scores/responses")).count() == len(exports)
+    assert spark.read.parquet(str(tmp_path / "scores/responses")).count() == len(exports)
     points = {row[:3]: row[-1] for row in tuples(explanations.tree_contributions(spark, awkward))}
 
     answers = records(scoring.explained_response_documents(spark, awkward, str(tmp_path / "both")))
