@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from datetime import date
 from typing import Any
 
 Sql = str
@@ -22,6 +23,8 @@ def literal(value: Any) -> Sql:
         return str(value)
     if isinstance(value, float):
         return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+    if isinstance(value, date):
+        return f"DATE '{value:%Y-%m-%d}'"
     if isinstance(value, str):
         # Spark substitutes "${...}" in SQL text, even between quotes.
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

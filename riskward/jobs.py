@@ -70,6 +70,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         scoring.mortality_scoring,
         scoring.aki_scoring,
         scoring.explained_response_documents,
+        scoring.sample_request_scoring,
         explanations.tree_contributions,
         explanations.top_contributors,
         explanations.feature_importance,
@@ -85,6 +86,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         feed_quality.approx_feed_profile,
         drift.distinct_live_cases,
         drift.drift_report,
+        drift.request_drift_report,
         drift.drift_by_surgery_type,
         drift.quantile_drift,
         drift.report_training_skew,

@@ -8,15 +8,23 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 
-from riskward.functions.sql import Sql, column, literal, one_of, struct
-from riskward.operators.columns import extend, project
+from riskward.functions.sql import Sql, column, one_of, struct
+from riskward.operators.columns import aggregate, extend, project
 from riskward.sources.storage import materialize
 
-ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 4096
+ROWS_PER_RANGE = 250_000
+MAX_RANGES = 20_000
+
+_LABEL_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
+_PAIRS = "(double(sum(positives)) * sum(negatives))"
+_AREA = {
+    "positives": "sum(positives)",
+    "negatives": "sum(negatives)",
+    "auc": f"try_divide(sum(positives * (negatives_below + negatives / 2D)), {_PAIRS})",
+}
 
 
 def with_running_totals(
@@ -33,18 +41,23 @@ def with_running_totals(
     """
     stored = materialize(histogram)
     cuts = _range_cuts(stored, value, rows_per_range)
-    group = struct({"all": "true", **{name: column(name) for name in groups}})
-    ranged = extend(stored, {"_group": group, "_range": _range_of(f"double({column(value)})", cuts)})
+    grouped = extend(stored, {"_group": _group_key(groups)})
     if not cuts:
-        return extend(ranged, _totals_within_group(value, weights)).drop("_group", "_range")
+        return extend(grouped, _totals_within_group(value, weights)).drop("_group")
 
-    sums = ranged.groupBy("_group", "_range").agg(*(F.sum(weight).alias(weight) for weight in weights))
+    ranged = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=value, outputCol="_range").transform(grouped)
+    sums = aggregate(ranged, ["_group", "_range"], {name: f"sum({name})" for name in weights})
     offsets = project(sums, ["_group", "_range"], _totals_within_group("_range", weights))
     inside = f"(PARTITION BY _group, _range ORDER BY {column(value)} ROWS UNBOUNDED PRECEDING)"
     shifted = {f"{name}_below": f"{name}_below + sum({name}) OVER {inside} - {name}" for name in weights}
     return extend(ranged.join(offsets, ["_group", "_range"]), shifted).drop("_group", "_range")
 
 
+def _group_key(groups: Sequence[str]) -> Sql:
+    """One join key for any number of columns, under which nulls equal each other."""
+    return struct({"all": "true", **{name: column(name) for name in groups}})
+
+
 def _totals_within_group(order: str, weights: Sequence[str]) -> dict[str, Sql]:
     window = f"PARTITION BY _group ORDER BY {column(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return {
@@ -58,17 +71,8 @@ def _range_cuts(rows: DataFrame, value: str, rows_per_range: int) -> list[float]
     ranges = min(math.ceil(rows.count() / rows_per_range), MAX_RANGES)
     if ranges <= 1:
         return []
-    return sorted(set(rows.approxQuantile(value, [cut / ranges for cut in range(1, ranges)], 0.1 / ranges)))
-
-
-def _range_of(value: Sql, cuts: Sequence[float], first: int = 0) -> Sql:
-    """The number of cuts at or below a value, found by bisection."""
-    if not cuts:
-        return str(first)
-    middle = len(cuts) // 2
-    lower = _range_of(value, cuts[:middle], first)
-    upper = _range_of(value, cuts[middle + 1 :], first + middle + 1)
-    return f"if({value} < {literal(cuts[middle])}, {lower}, {upper})"
+    cuts = rows.approxQuantile(value, [cut / ranges for cut in range(1, ranges)], 0.1 / ranges)
+    return sorted(set(filter(math.isfinite, cuts)))
 
 
 def number_rows(rows: DataFrame, key: str, into: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
@@ -90,7 +94,7 @@ def quantiles(
     Nulls are ignored, and groups without values give no rows. A row counts ``weight`` times.
     """
     filled = rows.where(f"{column(value)} IS NOT NULL")
-    histogram = filled.groupBy(*groups, value).agg(F.expr(f"sum({weight}) AS n"))
+    histogram = aggregate(filled, [*groups, value], {"n": f"sum({weight})"})
     ranked = with_running_totals(histogram, groups, value, ["n"], rows_per_range)
 
     # A value takes part in the percents whose place (size - 1) * percent / 100 is within one of its ranks.
@@ -104,18 +108,8 @@ def quantiles(
     )
     low, high = f"double(min({column(value)}))", f"double(max({column(value)}))"
     fraction = "(max(n_total) - 1) * percent % 100 / 100D"
-    return neighbours.groupBy(*groups, "percent").agg(
-        F.expr(f"{low} + ({high} - {low}) * ({fraction}) AS quantile"), F.expr("max(n_total) AS size")
-    )
-
-
-_LABEL_COUNTS = ("count_if(label = 1) AS positives", "count_if(label = 0) AS negatives")
-_PAIRS = "(double(sum(positives)) * sum(negatives))"
-_AREA = (
-    "coalesce(sum(positives), 0) AS positives",
-    "coalesce(sum(negatives), 0) AS negatives",
-    f"try_divide(sum(positives * (negatives_below + negatives / 2D)), {_PAIRS}) AS auc",
-)
+    figures = {"quantile": f"{low} + ({high} - {low}) * ({fraction})", "size": "max(n_total)"}
+    return aggregate(neighbours, [*groups, "percent"], figures)
 
 
 def roc_auc(rows: DataFrame, groups: Sequence[str], score: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
@@ -124,9 +118,9 @@ def roc_auc(rows: DataFrame, groups: Sequence[str], score: str, rows_per_range:
     Returns ``positives``, ``negatives`` and ``auc``, which is null unless both labels occur. Every row
     needs a score; those without a label count for nothing.
     """
-    histogram = rows.groupBy(*groups, score).agg(*map(F.expr, _LABEL_COUNTS))
+    histogram = aggregate(rows, [*groups, score], _LABEL_COUNTS)
     ranked = with_running_totals(histogram, groups, score, ["negatives"], rows_per_range)
-    return ranked.groupBy(*groups).agg(*map(F.expr, _AREA))
+    return aggregate(ranked, groups, _AREA)
 
 
 def binned_roc_auc(rows: DataFrame, groups: Sequence[str], margin: str, bins_per_unit: int = 512) -> DataFrame:
@@ -135,11 +129,8 @@ def binned_roc_auc(rows: DataFrame, groups: Sequence[str], margin: str, bins_per
     Only pairs within one bin can be misjudged, which gives ``max_error``, a hard bound on the deviation.
     """
     value = column(margin)
-    bins = (
-        rows.groupBy(*groups, F.expr(f"floor(greatest(-32, least(32, {value})) * {bins_per_unit}) AS bin"))
-        .agg(*map(F.expr, _LABEL_COUNTS), F.expr(f"min({value}) < max({value}) AS mixed"))
-    )
-    so_far = F.sum("negatives").over(Window.partitionBy(*groups).orderBy("bin"))
-    max_error = f"try_divide(sum(if(mixed, positives * (negatives / 2D), 0)), {_PAIRS}) AS max_error"
-    ranked = bins.withColumn("negatives_below", so_far - F.col("negatives"))
-    return ranked.groupBy(*groups).agg(*map(F.expr, (*_AREA, max_error)))
+    binned = extend(rows, {"_bin": f"floor(greatest(-32, least(32, {value})) * {bins_per_unit})"})
+    bins = aggregate(binned, [*groups, "_bin"], {**_LABEL_COUNTS, "mixed": f"min({value}) < max({value})"})
+    ranked = extend(extend(bins, {"_group": _group_key(groups)}), _totals_within_group("_bin", ["negatives"]))
+    max_error = f"try_divide(sum(if(mixed, positives * (negatives / 2D), 0)), {_PAIRS})"
+    return aggregate(ranked, groups, {**_AREA, "max_error": max_error})

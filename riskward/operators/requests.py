@@ -26,15 +26,18 @@ RESERVED_KEYS = ("OutputType", "PredictiveContext", "EntityId")
 
 
 def parse_requests(log: DataFrame) -> DataFrame:
-    """Repair, parse and check the ``log_message`` of every log row that has an ``error_id``.
+    """``open_requests`` for the repaired ``log_message`` of every log row that has an ``error_id``."""
+    return open_requests(log.where("error_id IS NOT NULL"), repair_quotes("log_message"))
+
+
+def open_requests(rows: DataFrame, text: Sql) -> DataFrame:
+    """Parse and check the JSON text of one request per row. Broken ones are marked, never raised.
 
     Adds ``status`` (``ok`` or one of ``REJECTIONS``), ``naming`` (``display`` or ``field``), ``entity_ids``
-    and ``lists``, a map from each feature key to its values. Broken messages are marked, never raised.
+    and ``lists``, a map from each feature key to its values.
     """
-    keep = log.columns
-    parsed = project_once(
-        log.where("error_id IS NOT NULL"), keep, {"_parsed": parse_document(repair_quotes("log_message"))}
-    )
+    keep = rows.columns
+    parsed = project_once(rows, keep, {"_parsed": parse_document(text)})
     wrapped = f"try_variant_get(_parsed, '{ROOT}.modelInput') IS NOT NULL"
     is_object = f"try_variant_get(_parsed, '{ROOT}', 'struct<_: int>') IS NOT NULL"
     located = project(parsed, [*keep, "_parsed"], {"_wrapped": wrapped})

@@ -88,9 +88,9 @@ def training_extract(spark: SparkSession, inputs: Inputs, out_dir: str | None =
     """
     out_dir = out_dir or fresh_dir(spark, "training-extract")
     with cached(registry.training_set(*read_registry(spark, inputs)).orderBy("caseid")) as extract:
-        table, _, _ = concurrently(
+        table = save_table(extract, f"{out_dir}/table")
+        concurrently(
             spark,
-            lambda: save_table(extract, f"{out_dir}/table"),
             lambda: write_csv(extract.drop(*LABELS.values()), f"{out_dir}/features"),
             lambda: write_csv(extract.select("caseid", *LABELS.values()), f"{out_dir}/labels"),
         )

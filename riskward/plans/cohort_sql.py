@@ -99,8 +99,10 @@ levels AS (
     FROM {long("patients", "row_id", REPORT_CATEGORIES)} JOIN levels USING (name)
     UNION ALL
     SELECT row_id, 3, '', entry_no, val
-    FROM {long("patients", "row_id", REPORT_NUMBERS, "DOUBLE")} JOIN name_map ON profile = 'report' AND field_name = name
+    FROM {long("patients", "row_id", REPORT_NUMBERS, "DOUBLE")}
+    JOIN name_map ON profile = 'report' AND field_name = name
 )
-SELECT row_id, list(val ORDER BY block, level, entry_no) AS encoded, (2 - sum(val) FILTER (block < 3))::INTEGER AS unseen
+SELECT row_id, list(val ORDER BY block, level, entry_no) AS encoded,
+       (2 - sum(val) FILTER (block < 3))::INTEGER AS unseen
 FROM elements GROUP BY row_id
 """

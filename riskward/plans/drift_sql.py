@@ -3,6 +3,7 @@
 from riskward.plans import recodes_sql
 from riskward.plans.cohort_sql import TRAINING_FEATURES
 from riskward.plans.common_sql import empty, long, measurement, number
+from riskward.plans.requests_sql import REQUESTS_AS_FEED
 from riskward.sources.schemas import CASE_COLUMNS, CASE_KINDS, FEED_FEATURES, REPORT_NUMBERS
 
 DISTINCT_LIVE_CASES = f"""
@@ -50,6 +51,8 @@ SELECT field_name, train_name, {_figures("live")}, {_figures("train")}
 FROM shared LEFT JOIN sides USING (field_name) GROUP BY field_name, train_name
 """
 
+REQUEST_DRIFT_REPORT = f"WITH live_feed AS MATERIALIZED ({REQUESTS_AS_FEED}) SELECT * FROM ({DRIFT_REPORT})"
+
 DRIFT_BY_SURGERY_TYPE = f"""
 WITH {_SIDES}, typed AS (
     SELECT * FROM sides WHERE side = 'train'
@@ -71,7 +74,8 @@ FROM (
 
 QUANTILE_DRIFT = f"""
 WITH {_SIDES}
-SELECT field_name, unnest({list(range(0, 101, 5))}) AS "percent", unnest(live) AS live_value, unnest(train) AS train_value
+SELECT field_name, unnest({list(range(0, 101, 5))}) AS "percent",
+       unnest(live) AS live_value, unnest(train) AS train_value
 FROM (
     SELECT field_name,
            quantile_cont(x, {[step / 20 for step in range(21)]}) FILTER (side = 'live' AND x <> -1) AS live,

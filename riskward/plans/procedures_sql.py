@@ -27,7 +27,8 @@ _LIGHT = _rewritten(_blanks(f"[^a-z0-9] {_FILLERS}") | _SPINE | _blanks(r"\bunos
 
 PROCEDURE_TEXT_CLEAN = f"""
 SELECT feed_id,
-       CASE WHEN {missing("procedure_text")} THEN 'NA' ELSE coalesce(nullif(trim({_THOROUGH}), ''), 'NA') END AS cleaned,
+       CASE WHEN {missing("procedure_text")} THEN 'NA' ELSE coalesce(nullif(trim({_THOROUGH}), ''), 'NA')
+       END AS cleaned,
        CASE WHEN cleaned = 'NA' THEN 0 ELSE len(string_split(cleaned, ' '))::INTEGER END AS words
 FROM live_feed
 """

@@ -14,7 +14,8 @@ SELECT feed_id, {", ".join(f"{measurement(name)} AS {name}" for name in _UNCHANG
        {measurement("weight_oz")} / 16 / 2.2 AS weight_kg,
        {measurement("trop_i")} * (CASE WHEN {measurement("trop_i")} > 0 THEN 0.001 ELSE 1 END) AS troponin,
        fmod({measurement("an_start")}, 86400) / 60 AS time_of_day,
-       CASE WHEN NOT {missing("pain_score")} THEN {number("regexp_replace(pain_score, '[^0-9.]', '', 'g')")} END AS pain,
+       CASE WHEN NOT {missing("pain_score")} THEN {number("regexp_replace(pain_score, '[^0-9.]', '', 'g')")}
+       END AS pain,
        2021 AS case_year, 0 AS hcg_level, 0 AS preop_vent
 FROM live_feed
 """
@@ -221,7 +222,8 @@ ANESTHESIA_START_TIMES = f"""
 SELECT feed_id, seconds / 60 AS start_minutes, {day("record_date")} + to_seconds(seconds) AS start_at,
        CASE WHEN length(clock) >= 3 THEN clock[:2]::DOUBLE * 60 + clock[3:]::DOUBLE END AS event_minutes
 FROM (
-    SELECT *, {start_second("an_start")} AS seconds, regexp_extract(event_text, '([0-9]+): Anesthesia Start', 1) AS clock
+    SELECT *, {start_second("an_start")} AS seconds,
+           regexp_extract(event_text, '([0-9]+): Anesthesia Start', 1) AS clock
     FROM live_feed
 )
 """

@@ -12,8 +12,8 @@ _FILINGS = f"({DECODED_FILINGS})"
 
 REPLAY_SCORES = f"""
 WITH results AS (
-    SELECT file_path, regexp_extract(file_path, '[0-9]+$') AS digits,
-           json_extract_string(if(json_valid(body), body, NULL), '$.Outputs.Classification1.Scores.ICU.Values[*]') AS texts
+    SELECT file_path, regexp_extract(file_path, '[0-9]+$') AS digits, if(json_valid(body), body, NULL) AS doc,
+           json_extract_string(doc, '$.Outputs.Classification1.Scores.ICU.Values[*]') AS texts
     FROM replay_files
 ), scores AS (
     SELECT file_path, if(length(digits) <= 18, TRY_CAST(digits AS BIGINT), NULL) AS log_row,

@@ -44,7 +44,9 @@ ACCEPTED_REQUESTS = f"SELECT * FROM ({PARSED_REQUESTS}) WHERE status = 'ok'"
 _KEYS = f"""
 SELECT log_row, record_creation_date, entities, sent_key, cells,
        coalesce(m.field_name, sent_key) AS field_name, coalesce(dtype, 'str') AS dtype
-FROM (SELECT log_row, record_creation_date, entities, naming, unnest(lists, recursive := true) FROM ({ACCEPTED_REQUESTS}))
+FROM (
+    SELECT log_row, record_creation_date, entities, naming, unnest(lists, recursive := true) FROM ({ACCEPTED_REQUESTS})
+)
 LEFT JOIN name_map m ON profile = 'feed' AND sent_key = if(naming = 'display', display_name, m.field_name)
 QUALIFY row_number() OVER (PARTITION BY log_row, sent_key ORDER BY entry_no) = 1
 """
@@ -70,7 +72,8 @@ _PIVOT = ", ".join(f"any_value(val) FILTER (field_name = '{name}') AS {name}" fo
 
 LIVE_EXTRACT = f"""
 SELECT error_id, pos, log_row,
-       coalesce(entity ->> '$[0]', entity ->> '$.ID') AS csn, coalesce(entity ->> '$[1]', entity ->> '$.Type') AS id_type,
+       coalesce(entity ->> '$[0]', entity ->> '$.ID') AS csn,
+       coalesce(entity ->> '$[1]', entity ->> '$.Type') AS id_type,
        {day("record_creation_date")} AS record_date, record_date + to_seconds({start_second("an_start")}) AS start_at,
        {", ".join(FEED_FEATURES)}
 FROM (
@@ -81,6 +84,13 @@ FROM (
 LEFT JOIN (SELECT log_row, pos, {_PIVOT} FROM ({_RAW_CELLS}) GROUP BY ALL) USING (log_row, pos)
 """
 
+# The patients of the requests in the shape of the feed, whose place they take in some statements.
+REQUESTS_AS_FEED = f"""
+SELECT row_number() OVER (ORDER BY log_row, pos) AS feed_id,
+       * REPLACE (strftime(record_date, '%m/%d/%Y') AS record_date)
+FROM ({LIVE_EXTRACT})
+"""
+
 REQUEST_LAYOUTS = f"""
 SELECT coalesce(layout, '') AS layout, coalesce(features, 0)::INTEGER AS features, count(*) AS requests,
        sum(entities)::BIGINT AS entities, min(log_row) AS first_log_row,

@@ -11,10 +11,11 @@ from riskward.functions.sql import array
 from riskward.models.icu import IcuInputs, IcuScorer
 from riskward.models.report import ReportScorer
 from riskward.operators.columns import project
-from riskward.operators.requests import IS_OK, rejected
-from riskward.operators.responses import answer_exports, answer_requests, with_pages
+from riskward.operators.requests import IS_OK, open_requests, rejected, to_entities
+from riskward.operators.responses import answer_exports, answer_requests, sample_requests, with_pages
 from riskward.profiles import report
 from riskward.session import concurrently
+from riskward.sources.name_map import NameMap
 from riskward.sources.schemas import REPORT_FEATURES
 from riskward.sources.storage import fresh_dir, save_table, write_document
 from riskward.sources.tables import Inputs, read_table
@@ -99,3 +100,19 @@ def explained_response_documents(spark: SparkSession, inputs: Inputs, out_dir: s
     answers = answer_exports(_explained_exports(spark, inputs, ReportScorer.load(spark, inputs)), REPORT_FEATURES)
     stored = save_table(answers, f"{out_dir or fresh_dir(spark, 'explained')}/responses", ["model_name"])
     return stored.selectExpr("export_id", "model_name", "entities", "scored", "response")
+
+
+def sample_request_scoring(spark: SparkSession, inputs: Inputs, sample_size: int = 8) -> DataFrame:
+    """Send each export's sample request through the mortality and kidney scorers, to test the request path.
+
+    ``pos`` is the patient's place in the request. The scores must equal those of the exported rows themselves.
+    """
+    names, scorer = concurrently(
+        spark, lambda: NameMap.load(spark, inputs, "report"), lambda: ReportScorer.load(spark, inputs)
+    )
+    samples = sample_requests(read_table(spark, inputs, "report_cells"), REPORT_FEATURES, sample_size)
+    sent = to_entities(open_requests(samples, "to_json(request)"), names, REPORT_FEATURES, ["export_id"])
+    keys = ["export_id", "pos", "mrn"]
+    patients = report.recode_raw_values(sent.withColumnRenamed("csn", "mrn"), keys)
+    scores = scorer.score(patients, [*keys, "excluded"])
+    return project(scores, ["model_name", *keys, "excluded"], {"score": "if(excluded, NULL, score)"})

@@ -3,7 +3,7 @@
 from riskward.plans import recodes_sql
 from riskward.plans.common_sql import long, tree_margins
 from riskward.plans.procedures_sql import PROCEDURE_EMBEDDING
-from riskward.plans.requests_sql import LIVE_EXTRACT
+from riskward.plans.requests_sql import REQUESTS_AS_FEED
 from riskward.sources.schemas import REPORT_CATEGORIES, REPORT_NUMBERS
 
 FEATURE_VALUES = f"""
@@ -38,7 +38,8 @@ UNION ALL
 SELECT feed_id, [0, slot, len(levels) + 1], feature || '=nan', if(list_contains(levels::DOUBLE[], val), 0, 1)
 FROM features WHERE kind = 'categorical'
 UNION ALL
-SELECT feed_id, [1, i], 'em_' || (i - 1), embedding[i] FROM (SELECT *, generate_subscripts(embedding, 1) AS i FROM embedded)
+SELECT feed_id, [1, i], 'em_' || (i - 1), embedding[i]
+FROM (SELECT *, generate_subscripts(embedding, 1) AS i FROM embedded)
 UNION ALL
 SELECT feed_id, [2], 'bow_na', bow_na FROM embedded
 """
@@ -49,9 +50,8 @@ ICU_FEED_SCORING = f"""
 SELECT feed_id, csn, margin, score FROM live_feed JOIN ({tree_margins(_ELEMENTS, "'icu'")}) ON id = feed_id
 """
 
-# The patients of the requests take the place of the feed.
 ICU_REQUEST_SCORING = f"""
-WITH live_feed AS MATERIALIZED (SELECT row_number() OVER () AS feed_id, * FROM ({LIVE_EXTRACT}))
+WITH live_feed AS MATERIALIZED ({REQUESTS_AS_FEED})
 SELECT log_row, pos, live_feed.csn, score FROM live_feed JOIN ({ICU_FEED_SCORING}) USING (feed_id)
 """
 
@@ -63,7 +63,8 @@ def report_margins(patients: str, key: str) -> str:
     UNION ALL
     SELECT id, input_name, (input_name IS NOT DISTINCT FROM name || '=' || val)::INTEGER
     FROM {long(patients, f"{key} AS id", REPORT_CATEGORIES)}
-    JOIN (SELECT DISTINCT unnest(nodes).input_name AS input_name FROM model_trees) ON split_part(input_name, '=', 1) = name
+    JOIN (SELECT DISTINCT unnest(nodes).input_name AS input_name FROM model_trees)
+    ON split_part(input_name, '=', 1) = name
     """
     return tree_margins(inputs, "'mortality', 'aki'")
 
@@ -80,3 +81,10 @@ def _export_scores(model_name: str) -> str:
 MORTALITY_SCORING = _export_scores("mortality")
 
 AKI_SCORING = _export_scores("aki")
+
+SAMPLE_REQUEST_SCORING = f"""
+SELECT model_name, export_id, (row_number() OVER by_export - 1)::INTEGER AS pos, mrn, excluded, score
+FROM (SELECT 'mortality' AS model_name, * FROM ({MORTALITY_SCORING}) UNION ALL SELECT 'aki', * FROM ({AKI_SCORING}))
+WINDOW by_export AS (PARTITION BY model_name, export_id ORDER BY row_id)
+QUALIFY pos < 8
+"""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
-from riskward.functions.sql import recode
+from riskward.functions.sql import Sql, recode
 from riskward.functions.text import raw_value
 from riskward.functions.values import measurement, number, present
-from riskward.operators.columns import extend, map_columns, project
+from riskward.operators.columns import map_columns, project
 from riskward.sources.schemas import REPORT_CATEGORIES, REPORT_FEATURES
 
 KEYS = ("row_id", "export_id", "mrn")
@@ -37,25 +39,35 @@ SERVICES = {
 }
 
 
+def _typed(rows: DataFrame, keys: Sequence[str], *unwrap: Callable[[Sql], Sql]) -> DataFrame:
+    ordered = project(rows, [*keys, *REPORT_FEATURES], {})
+    return map_columns(ordered, {TEXT_CELLS: [*unwrap, present], NUMBER_CELLS: [*unwrap, measurement]})
+
+
+def _recoded(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    recodes = {
+        **{name: recode(name, codes, name) for name, codes in CODES.items()},
+        "sex": f"nullif({number('sex')}, 3D) - 1",
+        "service": recode("service", SERVICES, "coalesce(service, 'NA')"),
+        "anesthesia_type": recode("anesthesia_type", ANESTHESIA_TYPES, "coalesce(anesthesia_type, 'Other')"),
+    }
+    features = {name: recodes.get(name, name) for name in REPORT_FEATURES}
+    return project(values, keys, {"excluded": f"anesthesia_type <=> '{NO_ANESTHESIA}'", **features})
+
+
 def cell_values(cells: DataFrame) -> DataFrame:
     """The typed raw value of every ``display {raw}`` cell. Missing and unreadable ones are null."""
-    ordered = project(cells, [*KEYS, *REPORT_FEATURES], {})
-    return map_columns(ordered, {TEXT_CELLS: [raw_value, present], NUMBER_CELLS: [raw_value, measurement]})
+    return _typed(cells, KEYS, raw_value)
 
 
 def recode_cells(cells: DataFrame) -> DataFrame:
     """The keys, ``excluded`` (true without anesthesia, which the models don't cover) and the features."""
-    recoded = extend(
-        cell_values(cells),
-        {
-            **{name: recode(name, codes, name) for name, codes in CODES.items()},
-            "sex": f"nullif({number('sex')}, 3D) - 1",
-            "service": recode("service", SERVICES, "coalesce(service, 'NA')"),
-            "anesthesia_type": recode("anesthesia_type", ANESTHESIA_TYPES, "coalesce(anesthesia_type, 'Other')"),
-            "excluded": f"anesthesia_type <=> '{NO_ANESTHESIA}'",
-        },
-    )
-    return project(recoded, [*KEYS, "excluded", *REPORT_FEATURES], {})
+    return _recoded(cell_values(cells), KEYS)
+
+
+def recode_raw_values(patients: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``recode_cells`` for patients whose values come without display text, as they do in a request."""
+    return _recoded(_typed(patients, keys), keys)
 
 
 def recode_included(cells: DataFrame) -> DataFrame:

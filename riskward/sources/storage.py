@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -54,11 +55,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def first_file_name(spark: SparkSession, path: str) -> str | None:
     """The name of some data file at or below a path, found without listing all of them."""
     files, location = _locate(spark, path)
-    listing = files.listFiles(location, True)
+    root, listing = files.makeQualified(location).toString(), files.listFiles(location, True)
     while listing.hasNext():
-        name = listing.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name
+        found = listing.next().getPath()
+        if not re.search("/[_.]", found.toString().removeprefix(root)):
+            return found.getName()
     return None
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskward.operators.columns import aggregate, project
 from riskward.operators.requests import IS_OK, parse_requests, rejected, to_live_rows
-from riskward.session import cached, concurrently
+from riskward.session import cached
 from riskward.sources.name_map import NameMap
 from riskward.streaming.tables import UpsertTable, latest_by, start
 
@@ -37,11 +37,8 @@ class LiveExtract:
     def merge(self, export: DataFrame, batch_id: int, names: NameMap) -> None:
         """Merge one export. Outside a stream, number the exports 0, 1, 2 and so on; a retry keeps its number."""
         with cached(to_live_rows(parse_requests(export), names, with_rejected=True)) as rows:
-            concurrently(
-                export.sparkSession,
-                lambda: self.patients.upsert(rows.where(IS_OK).drop("status", "log_message"), batch_id),
-                lambda: self.quarantine.upsert(rejected(rows), batch_id),
-            )
+            self.patients.upsert(rows.where(IS_OK).drop("status", "log_message"), batch_id)
+            self.quarantine.upsert(rejected(rows), batch_id)
 
     def read(self) -> DataFrame:
         """One row per log entry and patient, with all feature columns."""

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskward.functions import times
+from riskward.functions.sql import one_of
 from riskward.models.icu import IcuFeatures
 from riskward.models.spec import z_score
 from riskward.operators.columns import aggregate, extend, project, project_once, to_long
 from riskward.operators.requests import IS_OK, OK, REJECTIONS, parse_requests
 from riskward.operators.summaries import total
 from riskward.session import cached
-from riskward.streaming.tables import AppendTable, UpsertTable, latest_by, start, start_updates
+from riskward.streaming.tables import UpsertTable, latest_by, start, start_updates
 
 _ENTERED_AT = times.instant("instant_of_entry")
 _ITEM = ["score_day", "is_request", "id"]
@@ -66,8 +69,9 @@ class DailyDrift:
         return self.days.read()
 
 
-def _latest_versions(items: DataFrame) -> DataFrame:
-    return aggregate(items, _ITEM, {"version": "max(version)", "scores": "max_by(scores, version)"})
+def _counted_so_far(entries: DataFrame) -> DataFrame:
+    """Per item, its latest version and the scores counted for it. Sorting lets readers skip other days."""
+    return aggregate(entries, _ITEM, {"version": "max(version)", "scores": "sum(scores)"}).sortWithinPartitions(*_ITEM)
 
 
 def _add_up(days: DataFrame) -> DataFrame:
@@ -78,12 +82,12 @@ class FilingReconciliation:
     """Counts per day, in ``days``, how many scores were requested and how many filed.
 
     Repeats can come at any time, so what has been counted is kept in the table ``ledger`` rather than in a
-    state store. A batch looks up its own ids there and adds only the difference to the daily counts.
+    state store. A batch looks up its own days and ids there and adds only the difference to the daily counts.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self.out_dir = out_dir
-        self.ledger = AppendTable(spark, f"{out_dir}/ledger")
+        self.ledger = UpsertTable(spark, f"{out_dir}/ledger", _counted_so_far)
         self.days = UpsertTable(spark, f"{out_dir}/days", _add_up)
 
     def start(self, log: DataFrame, filings: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -98,16 +102,20 @@ class FilingReconciliation:
         return extend(self.days.read(), {"unfiled": "requested - filed"})
 
     def _store(self, items: DataFrame, batch_id: int) -> None:
-        with cached(_latest_versions(items)) as arrived:
-            self.ledger.add(self._not_yet_counted(arrived), batch_id)
-        changes = {"requested": total("change", "is_request"), "filed": total("change", "NOT is_request")}
-        self.days.upsert(aggregate(self.ledger.read([batch_id]), ["score_day"], changes), batch_id)
-
-    def _not_yet_counted(self, arrived: DataFrame) -> DataFrame:
-        """The items that are new or replace an earlier version, and the ``change`` that each makes."""
-        if not self.ledger.batch_ids():
-            return extend(arrived, {"change": "scores"})
-        known = _latest_versions(self.ledger.read().join(arrived, _ITEM, "left_semi"))
-        earlier = project(known, _ITEM, {"old_version": "version", "old_scores": "scores"})
+        latest = {"version": "max(version)", "scores": "bigint(max_by(scores, version))"}
+        with cached(aggregate(items, _ITEM, latest)) as arrived:
+            self.ledger.upsert(self._corrections(arrived), batch_id)
+        # Taken from the stored entries, so that both tables agree even if the job died between them.
+        sums = {"requested": total("scores", "is_request"), "filed": total("scores", "NOT is_request")}
+        self.days.upsert(aggregate(self.ledger.changes.read([batch_id]), ["score_day"], sums), batch_id)
+
+    def _corrections(self, arrived: DataFrame) -> DataFrame:
+        """The items that are new or replace an earlier version, with the scores that each adds or takes away."""
+        if not self.ledger.changes.batch_ids():
+            return arrived
+        (days,) = arrived.selectExpr("collect_set(string(score_day))").first()
+        counted = self.ledger.read().where(one_of("score_day", map(date.fromisoformat, days)))
+        repeated = counted.join(arrived, _ITEM, "left_semi")
+        earlier = project(repeated, _ITEM, {"old_version": "version", "old_scores": "scores"})
         newer = arrived.join(earlier, _ITEM, "left").where("old_version IS NULL OR old_version < version")
-        return project(newer, arrived.columns, {"change": "scores - coalesce(old_scores, 0)"})
+        return project(newer, [*_ITEM, "version"], {"scores": "scores - coalesce(old_scores, 0)"})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,18 +29,17 @@ class RequestScoring:
         self.quarantine = AppendTable(spark, f"{out_dir}/quarantine")
 
     def start(self, log: DataFrame, scorer: IcuScorer, every: str | None = None) -> StreamingQuery:
-        outcomes = scorer.score_requests(log, with_rejected=True)
-        return start(outcomes.writeStream.foreachBatch(self._store), self.out_dir, every)
+        return start(log.writeStream.foreachBatch(partial(self._answer, scorer)), self.out_dir, every)
 
     def read(self) -> DataFrame:
         """One score per patient of every request so far."""
         return self.scores.read().drop("batch")
 
-    def _store(self, outcomes: DataFrame, batch_id: int) -> None:
-        with cached(outcomes):
+    def _answer(self, scorer: IcuScorer, log: DataFrame, batch_id: int) -> None:
+        with cached(scorer.score_requests(log, with_rejected=True)) as outcomes:
+            self.scores.add(outcomes.where(IS_OK).selectExpr("log_row", "pos", "csn", "score"), batch_id)
             concurrently(
-                outcomes.sparkSession,
-                lambda: self.scores.add(outcomes.where(IS_OK).selectExpr("log_row", "pos", "csn", "score"), batch_id),
+                log.sparkSession,
                 lambda: self.responses.add(answer_requests(outcomes, "icu"), batch_id),
                 lambda: self.quarantine.add(rejected(outcomes), batch_id),
             )
@@ -85,11 +86,11 @@ class LatestScores:
         self.encounters = UpsertTable(spark, f"{out_dir}/encounters", _current_risk)
 
     def start(self, feed: DataFrame, scorer: IcuScorer, every: str | None = None) -> StreamingQuery:
-        sends = scorer.score_feed(feed.where("csn IS NOT NULL"), ["csn", "feed_id", "sent_at"])
-        return start(sends.writeStream.foreachBatch(self._store), self.out_dir, every)
+        return start(feed.writeStream.foreachBatch(partial(self._update, scorer)), self.out_dir, every)
 
     def read(self) -> DataFrame:
         return self.encounters.read()
 
-    def _store(self, sends: DataFrame, batch_id: int) -> None:
+    def _update(self, scorer: IcuScorer, feed: DataFrame, batch_id: int) -> None:
+        sends = scorer.score_feed(feed.where("csn IS NOT NULL"), ["csn", "feed_id", "sent_at"])
         self.encounters.upsert(_current_risk(sends.selectExpr("*", "1L AS sends", "score AS peak_score")), batch_id)

@@ -56,8 +56,8 @@ INSTANTS = [
 _GOOD = request(["1", "2"], age_years=["50", "61"], procedure_text=["left Crohn's resection", None])
 MESSAGES = [
     None, "", "[]", "'text'", "17", "{}", "{'Data': []}", "{'Data': {'EntityId': {}}}", "{'Data': {'EntityId': 'x'}}",
-    "{'data': {'EntityId': [['1', 'CSN']]}}", _GOOD, f" {_GOOD}\n", _GOOD + " x", _GOOD + _GOOD, _GOOD + "}", _GOOD[:-1],
-    f"[{_GOOD}]", f"{{'modelInput': {_GOOD}}}", "{'modelInput': null, " + _GOOD[1:], request(["1"]),
+    "{'data': {'EntityId': [['1', 'CSN']]}}", _GOOD, f" {_GOOD}\n", _GOOD + " x", _GOOD + _GOOD, _GOOD + "}",
+    _GOOD[:-1], f"[{_GOOD}]", f"{{'modelInput': {_GOOD}}}", "{'modelInput': null, " + _GOOD[1:], request(["1"]),
     request(["1", "2"], pulse=["70"]), request(["1"], pulse=[], mental_status=[[]], dementia_cog=["[]"]),
     request(["1"], **{"Age Years": ["x"], "Pulse": ["-1"], "sao2": ["90"], "event_text": ["a"], "New Key": ["nan"]}),
     request(["1"], Pulse=["99"], pulse=["55"], service=["250  NONE"], an_start=["-30.5"]),

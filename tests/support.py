@@ -29,7 +29,8 @@ def data_dir(name: str) -> str:
 def arrow(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows given as tuples, or as mappings in which left-out columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:

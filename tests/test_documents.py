@@ -52,17 +52,18 @@ def test_every_request_gets_its_scores_in_order_or_an_error(spark, awkward, out)
 @pytest.mark.parametrize("job", [requests.request_validation, scoring.icu_request_scoring])
 def test_rejected_messages_are_quarantined_unchanged(spark, out, job):
     # Made up for the test: a good request, a cut-off one, and a log row that is no request.
-    log = [(1, 10, request(["5"], asa=["3"]), None, None), (2, 11, "{'Data': {'as", None, None), (3, None, "x", None, None)]
+    log = [(1, 10, request(["5"], asa=["3"])), (2, 11, "{'Data': {'as"), (3, None, "x")]
     job(spark, inputs_with(payload_log=table(spark, "payload_log", log)), out)
     assert tuples(spark.read.parquet(f"{out}/quarantine")) == [(2, 11, "bad_json", "{'Data': {'as")]
 
 
 def test_a_score_depends_only_on_the_patients_own_values(spark):
     own = {"age_years": "81", "asa": "4", "procedure_text": "open hip repair"}
+    displayed = {name.replace("_", " ").title(): [value] for name, value in own.items()}
     messages = [
         request(["1"], **{name: [value] for name, value in own.items()}),
         request(["1", "2"], **{name: [value, "20"] for name, value in own.items()}).replace("'", '"'),
-        "{'modelInput': %s}" % request(["1"], **{name.replace("_", " ").title(): [value] for name, value in own.items()}),
+        "{'modelInput': " + request(["1"], **displayed) + "}",
     ]
     log = table(spark, "payload_log", [(n, n, message, None, None) for n, message in enumerate(messages)])
     requested = scoring.icu_request_scoring(spark, inputs_with(payload_log=log)).where("csn = '1'")

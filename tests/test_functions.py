@@ -42,7 +42,8 @@ def test_number_takes_only_finite_decimal_spellings(spark):
 
 def test_all_four_forms_of_missing(spark):
     missing = [None, "", "   ", "nan", " NaN ", "-1", "-1.0", " -10e-1 "]
-    check(spark, values.is_missing("x"), dict.fromkeys(missing, True) | dict.fromkeys(["0", "-1x", "nano", "\t"], False))
+    present = ["0", "-1x", "nano", "\t"]
+    check(spark, values.is_missing("x"), dict.fromkeys(missing, True) | dict.fromkeys(present, False))
 
 
 def test_digits_only_does_not_turn_the_sentinel_into_one(spark):

@@ -58,6 +58,7 @@ SQL_OF_JOB = {
     scoring.icu_request_scoring: scoring_sql.ICU_REQUEST_SCORING,
     scoring.mortality_scoring: scoring_sql.MORTALITY_SCORING,
     scoring.aki_scoring: scoring_sql.AKI_SCORING,
+    scoring.sample_request_scoring: scoring_sql.SAMPLE_REQUEST_SCORING,
     feed_quality.feed_null_counts: feed_quality_sql.FEED_NULL_COUNTS,
     feed_quality.feed_type_inference: feed_quality_sql.FEED_TYPE_INFERENCE,
     feed_quality.non_numeric_top_columns: feed_quality_sql.NON_NUMERIC_TOP_COLUMNS,
@@ -67,6 +68,7 @@ SQL_OF_JOB = {
     feed_quality.training_range_check: feed_quality_sql.TRAINING_RANGE_CHECK,
     drift.distinct_live_cases: drift_sql.DISTINCT_LIVE_CASES,
     drift.drift_report: drift_sql.DRIFT_REPORT,
+    drift.request_drift_report: drift_sql.REQUEST_DRIFT_REPORT,
     drift.drift_by_surgery_type: drift_sql.DRIFT_BY_SURGERY_TYPE,
     drift.quantile_drift: drift_sql.QUANTILE_DRIFT,
     drift.report_training_skew: drift_sql.REPORT_TRAINING_SKEW,

@@ -35,7 +35,9 @@ def write_reports(folder: Path, rows: list[dict], line_end: str) -> str:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["unix", "windows"])
-@pytest.mark.parametrize(("job", "name"), [(loading.log_report_load, "payload_log"), (loading.score_log_load, "score_log")])
+@pytest.mark.parametrize(
+    ("job", "name"), [(loading.log_report_load, "payload_log"), (loading.score_log_load, "score_log")]
+)
 def test_report_files_load_like_their_table(spark, awkward, tmp_path, job, name, line_end):
     folder = write_reports(tmp_path / "reports", pq.read_table(f"{awkward}/{name}.parquet").to_pylist(), line_end)
     assert_same(job(spark, {name: folder}), job(spark, awkward))

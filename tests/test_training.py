@@ -61,7 +61,8 @@ def test_extract_ignores_row_order_and_survives_csv(spark, out):
 
 def test_a_comorbidity_index_in_the_registry_is_used_as_it_is(spark):
     cases = read_table(spark, inputs_with(), "preop_cases").selectExpr("*", "2D AS cci")
-    ((survival,),) = tuples(cohort.training_extract(spark, inputs_with(preop_cases=cases)).select("charlson").distinct())
+    extract = cohort.training_extract(spark, inputs_with(preop_cases=cases))
+    ((survival,),) = tuples(extract.select("charlson").distinct())
     assert survival == pytest.approx(0.983 ** math.exp(1.8))
 
 
@@ -111,7 +112,12 @@ def test_imputation_keeps_observed_values_and_beats_the_mean_for_bmi(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [training.train_mortality_model, training.train_aki_model, training.train_logistic_models, training.train_forest_models],
+    [
+        training.train_mortality_model,
+        training.train_aki_model,
+        training.train_logistic_models,
+        training.train_forest_models,
+    ],
 )
 def test_models_report_their_true_auc_and_beat_age_on_held_out_cases(spark, job):
     ages = run_sql(cohort_sql.TRAINING_FEATURES, data_dir("sf0.1")).to_pandas().set_index("caseid").age
@@ -138,7 +144,8 @@ def test_logistic_fit_minimises_summed_loss_plus_half_the_squared_coefficients(s
     labels = (draw.random(300) < 1 / (1 + np.exp(-inputs @ [10, 0.05]))).astype(int)
     rows = [(n, "train", int(labels[n]), *inputs[n].tolist()) for n in range(300)]
     cases = frame(spark, "caseid bigint, split string, label int, a double, b double", rows)
-    fitted = TrainedModel.fit(cases, Preparation(OneHotEncoder({}, ["a", "b"])), learners.logistic_regression).classifier
+    preparation = Preparation(OneHotEncoder({}, ["a", "b"]))
+    fitted = TrainedModel.fit(cases, preparation, learners.logistic_regression).classifier
     errors = 1 / (1 + np.exp(-inputs @ fitted.coefficients.toArray() - fitted.intercept)) - labels
     assert [*(errors @ inputs + fitted.coefficients.toArray()), errors.sum()] == pytest.approx([0, 0, 0], abs=0.02)
 
@@ -159,7 +166,7 @@ def test_linear_contributions_add_up_and_average_zero(spark, awkward, out):
     assert np.allclose(by_case.base.first() + by_case.log_odds.sum(), by_case.margin.first(), atol=1e-9)
     assert np.allclose(parts.groupby("feature").log_odds.mean(), 0, atol=1e-9)
 
-    ((slope, mean),) = tuples(spark.read.parquet(f"{out}/coefficients").where("feature = 'age'").select("coefficient", "mean"))
+    ((_, _, slope, mean),) = tuples(spark.read.parquet(f"{out}/coefficients").where("feature = 'age'"))
     ages = run_sql(cohort_sql.TRAINING_FEATURES, awkward).to_pandas().set_index("caseid").age.dropna()
     assert np.allclose(parts[parts.feature == "age"].set_index("caseid").log_odds[ages.index], slope * (ages - mean))
 
@@ -187,7 +194,7 @@ def test_a_resumed_release_skips_finished_stages_and_can_be_deployed(spark, out,
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(release, "_build_model", only_mortality)
         release.model_release(spark, inputs_with(), out, version="first try")
-    resumed = release.model_release(spark, inputs_with(preop_cases="/no/longer/needed.parquet"), out, version="second try")
+    resumed = release.model_release(spark, inputs_with(preop_cases="/not/needed.parquet"), out, version="second try")
     assert_same(resumed, release.model_release(spark, inputs_with()))
     versions = [json.loads(Path(out, name, "manifest.json").read_text())["version"] for name in ("mortality", "aki")]
     assert versions == ["first try", "second try"]

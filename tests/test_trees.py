@@ -144,4 +144,5 @@ def test_feature_importance_averages_the_contributions(spark, awkward, contribut
         parts = by_feature[model_name, feature]
         absent = [part["points"] for part in parts if features[part["row_id"]][feature] is None]
         means = [sum(abs(part[name]) for part in parts) / len(parts) for name in ("log_odds", "points")]
-        assert figures == pytest.approx([len(parts), *means, len(absent), sum(absent) / len(absent) if absent else None])
+        when_absent = sum(absent) / len(absent) if absent else None
+        assert figures == pytest.approx([len(parts), *means, len(absent), when_absent])
