@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskward.functions.risk import percent, points
 from riskward.functions.sql import Sql, array, column, literal, struct
 from riskward.models.trees import TreeModel, load_models, with_margins
-from riskward.operators.columns import project
+from riskward.operators.columns import extend, project
 from riskward.sources.schemas import LABELS, REPORT_CATEGORIES, REPORT_FEATURES, REPORT_NUMBERS
 from riskward.sources.tables import Inputs, read_table
 
@@ -75,10 +75,11 @@ class ReportScorer:
 
     def contributions(self, patients: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``explain`` as one row per patient, model and ``feature``; ``slot`` is the feature's place."""
-        keep = ["model_name", *keep, "base", "margin", "score"]
-        parts = self.explain(patients, keep[1:-3]).selectExpr(*keep, "posexplode_outer(log_odds) AS (slot, log_odds)")
+        carried = ["model_name", *keep, "base", "margin", "score"]
+        # A plain explode would add a filter on the array, for which Catalyst would explain each row twice.
+        parts = self.explain(patients, keep).selectExpr(*carried, "posexplode_outer(log_odds) AS (slot, log_odds)")
         derived = {"feature": f"get({literal(REPORT_FEATURES)}, slot)", "points": points("margin", "log_odds")}
-        return project(parts.where("slot IS NOT NULL"), [*keep, "slot", "log_odds"], derived)
+        return extend(parts.where("slot IS NOT NULL"), derived)
 
     def _per_model(self, rows: DataFrame, keep: Sequence[str], fields: Callable[[str], dict[str, Sql]]) -> DataFrame:
         per_model = array(struct({"model_name": literal(name), **fields(name)}) for name in self.models)

@@ -1,0 +1,58 @@
+"""Reading one huge CSV file with many tasks although its quoted cells span lines.
+
+Spark gives such a file to a single task, because a task in the middle cannot tell whether a line break is
+inside a cell. It is exactly where an odd number of quotes precedes it, and that can be counted in parallel.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskward.functions.sql import replace_pattern
+from riskward.operators.columns import aggregate, extend, project
+
+_SPLITS_OF_FILE = "PARTITION BY file ORDER BY split"
+_LINES_OF_SPLIT = "PARTITION BY file, split ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND"
+
+
+def read_records(spark: SparkSession, path: str, larger_than: int, skip_lines: int) -> DataFrame:
+    """The text of each ``record`` in the files above a size, after the first lines of each file."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(f"_metadata.file_size > {larger_than}")
+    lines = text.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "value",
+        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS toggles""",
+    )
+    # Only the order of the places within a split is used, and that is the same in every attempt of a task.
+    placed = extend(lines, {"place": "monotonically_increasing_id()"}).join(_splits(lines), ["file", "split"])
+    ends_record = f"int((toggles_before + sum(toggles) OVER ({_LINES_OF_SPLIT} CURRENT ROW)) % 2 = 0)"
+    numbered = extend(
+        extend(placed, {"ends": ends_record}),
+        {
+            "line": f"row_number() OVER ({_LINES_OF_SPLIT} CURRENT ROW)",
+            "number": f"sum(ends) OVER ({_LINES_OF_SPLIT} CURRENT ROW) - ends",
+            "finished": f"sum(ends) OVER ({_LINES_OF_SPLIT} UNBOUNDED FOLLOWING)",
+        },
+    )
+    # Lines after a split's last finished record belong to the first record of the split that finishes it.
+    keyed = extend(
+        numbered.where(f"split > 0 OR line > {skip_lines}"),
+        {"home": "if(number < finished, split, next_toggle)", "number": "if(number < finished, number, 0)"},
+    )
+    joined = "array_join(sort_array(collect_list(struct(split, line, value))).value, '\\n')"
+    records = aggregate(keyed, ["file", "home", "number"], {"record": replace_pattern(joined, r"\r\z")})
+    return records.where("record != ''").select("record")
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: how many earlier lines open or close a quoted cell, and the next split with such a line."""
+    later = f"{_SPLITS_OF_FILE} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return project(
+        aggregate(lines, ["file", "split"], {"toggles": "sum(toggles)"}),
+        ["file", "split"],
+        {
+            "toggles_before": f"sum(toggles) OVER ({_SPLITS_OF_FILE}) - toggles",
+            "next_toggle": f"min(if(toggles > 0, split, NULL)) OVER ({later})",
+        },
+    )

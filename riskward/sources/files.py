@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskward.functions.sql import column, literal, replace_pattern
-from riskward.operators.columns import project
+from riskward.operators.columns import conform, extend, project
+from riskward.sources.csv_records import read_records
 from riskward.sources.schemas import ddl
 
 PREAMBLE_LINES = 4
 
+# A CSV file up to this size is streamed through one task. Larger ones are split, at the price of shuffles.
+MAX_WHOLE_FILE_BYTES = 1 << 30
+
 # Quoted fields with doubled inner quotes, and no trimming.
-_CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_MULTI_LINE = {**_CSV, "multiLine": "true", "recursiveFileLookup": "true"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -22,22 +28,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, header=True, **_CSV)
 
 
-def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str], other_type: str = "string", multi_line: bool = True
-) -> DataFrame:
-    """Read CSV files by their header, with declared column types and ``other_type`` for the rest.
-
-    Files whose cells may span lines are read by one task each. Pass ``multi_line=False`` where no cell
-    does, and Spark splits large files too.
-    """
-    reader = spark.read.options(header=True, multiLine=multi_line, enforceSchema=False, **_CSV)
-    header = reader.csv(path).columns
-    return reader.schema(ddl({name: types.get(name, other_type) for name in header})).csv(path)
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], other_type: str = "string") -> DataFrame:
+    """Read CSV files by their common header, with declared column types and ``other_type`` for the rest."""
+    reader = spark.read.options(header=True, enforceSchema=False, **_MULTI_LINE)
+    schema = ddl({name: types.get(name, other_type) for name in reader.csv(path).columns})
+    return _with_large_files(_of_small_files(reader.schema(schema).csv(path)), path, schema, skip_lines=1)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, as_text: Iterable[str] = ()) -> DataFrame:
     """Read CSV files of unknown layout. Code columns named in ``as_text`` keep their leading zeros."""
-    guessed = spark.read.csv(path, header=True, multiLine=True, inferSchema=True, **_CSV).dtypes
+    guessed = spark.read.csv(path, header=True, inferSchema=True, **_MULTI_LINE).dtypes
     return read_csv(spark, path, {**dict(guessed), **dict.fromkeys(as_text, "string")})
 
 
@@ -46,18 +46,36 @@ def read_report(
 ) -> DataFrame:
     """Read CSV reports that open with preamble lines and a header, taking the columns by position.
 
-    Quoted fields come back character for character. Files are streamed in one pass and without a shuffle.
+    Quoted fields come back character for character.
     """
     names = list(types)
-    as_text = ddl(dict.fromkeys(names, "string"))
-    records = spark.read.schema(as_text).csv(path, multiLine=True, lineSep="\n", recursiveFileLookup=True, **_CSV)
+    schema = ddl(dict.fromkeys(names, "string"))
+    records = _of_small_files(spark.read.schema(schema).csv(path, lineSep="\n", **_MULTI_LINE))
+    # Fixing the line end protects carriage returns in fields, but leaves that of a Windows line behind.
+    last_field = replace_pattern(column(names[-1]), r"\r\z")
+    rows = extend(_after_header(records, names, preamble_lines), {names[-1]: f"nullif({last_field}, '')"})
+    return conform(_with_large_files(rows, path, schema, skip_lines=preamble_lines + 1), [], types)
+
+
+def _of_small_files(rows: DataFrame) -> DataFrame:
+    return rows.where(f"_metadata.file_size <= {MAX_WHOLE_FILE_BYTES}")
+
+
+def _with_large_files(rows: DataFrame, path: str, schema: str, skip_lines: int) -> DataFrame:
+    listed = rows.sparkSession.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    if listed.where(f"_metadata.file_size > {MAX_WHOLE_FILE_BYTES}").isEmpty():
+        return rows
+    records = read_records(rows.sparkSession, path, MAX_WHOLE_FILE_BYTES, skip_lines)
+    return rows.union(records.select(F.inline(F.array(F.from_csv("record", schema, _CSV)))))
+
+
+def _after_header(records: DataFrame, names: Sequence[str], preamble_lines: int) -> DataFrame:
+    """Drop the preamble and header of each file as its records stream by. Spark SQL cannot count them."""
     # The CSV parser drops blank lines, so the header may come earlier than the preamble's length suggests.
-    is_header = " AND ".join(
-        f"replace(lower({column(name)}), ' ', '_') <=> {literal(name.lower())}" for name in names[:-1]
-    )
-    marked = records.selectExpr("*", "xxhash64(_metadata.file_path) AS _file", f"{is_header or False} AS _header")
+    is_header = f"replace(lower({column(names[0])}), ' ', '_') <=> {literal(names[0].lower())}"
+    marked = extend(records, {"_file": "xxhash64(_metadata.file_path)", "_header": is_header})
 
-    def drop_preambles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def drop_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_file, to_skip = None, 0
         for batch in batches:
             files, headers = batch["_file"].to_numpy(), batch["_header"]
@@ -70,11 +88,7 @@ def read_report(
                     start += 1
                 yield batch.slice(start, end - start).select(names)
 
-    text = {name: column(name) for name in names}
-    # Fixing the line end above protects carriage returns in fields, but leaves that of a Windows line behind.
-    text[names[-1]] = f"nullif({replace_pattern(text[names[-1]], r'\r\z')}, '')"
-    typed = {name: f"try_cast({text[name]} AS {types[name]})" for name in names}
-    return project(marked.mapInArrow(drop_preambles, as_text), [], typed)
+    return marked.mapInArrow(drop_openings, records.schema)
 
 
 def read_unquoted(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -94,6 +108,13 @@ def read_unquoted(spark: SparkSession, path: str, types: Mapping[str, str]) -> D
     return project(lines.selectExpr("value", "split(value, ',') AS parts"), [], {**first, **values, "line": "value"})
 
 
+def read_keyed_json(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """A lookup kept as one JSON object, such as ``{"hip": [0.1, 0.4]}``, as a table of key and value."""
+    key, value = types
+    entries = f"from_json(value, 'map<string, {types[value]}>', map('mode', 'FAILFAST'))"
+    return spark.read.text(path, wholetext=True).selectExpr(f"explode({entries}) AS ({column(key)}, {column(value)})")
+
+
 def read_documents(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """One row of ``file_path`` and ``body`` per file below a folder."""
     found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)

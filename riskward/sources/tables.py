@@ -45,6 +45,8 @@ def _read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
         return (spark.read if table in _OPEN_LAYOUT else spark.read.schema(ddl(types))).parquet(path)
     if table == "replay_files":
         return files.read_documents(spark, path, "*[0-9]")
+    if table == "word_vectors" and path.endswith(".json"):
+        return files.read_keyed_json(spark, path, types)
     if name.endswith((".json", ".jsonl")):
         return spark.read.schema(ddl(types)).json(path, mode="FAILFAST")
     if table in _REPORTS_WITH_PREAMBLE:

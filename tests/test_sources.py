@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -23,6 +24,16 @@ from tests.support import assert_same, inputs_with, records, request, table, tup
 PREAMBLES = ["Log report\n\nRun by,someone\n\n", '7,8,{},x,y\n"a, b",,\nc\nd\n']
 
 
+@pytest.fixture(params=["whole files", "split files"])
+def any_file_size(request, spark, monkeypatch):
+    """Run a test a second time with most files counting as huge, cut into splits shorter than some records."""
+    if request.param == "split files":
+        monkeypatch.setattr(files, "MAX_WHOLE_FILE_BYTES", 5000)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def write_reports(folder: Path, rows: list[dict], line_end: str) -> str:
     folder.mkdir()
     for part, preamble in enumerate(PREAMBLES * 6):
@@ -38,12 +49,23 @@ def write_reports(folder: Path, rows: list[dict], line_end: str) -> str:
 @pytest.mark.parametrize(
     ("job", "name"), [(loading.log_report_load, "payload_log"), (loading.score_log_load, "score_log")]
 )
-def test_report_files_load_like_their_table(spark, awkward, tmp_path, job, name, line_end):
+def test_report_files_load_like_their_table(spark, awkward, any_file_size, tmp_path, job, name, line_end):
     folder = write_reports(tmp_path / "reports", pq.read_table(f"{awkward}/{name}.parquet").to_pylist(), line_end)
     assert_same(job(spark, {name: folder}), job(spark, awkward))
 
 
-def test_multi_line_cells_survive_csv(spark, awkward, out):
+def test_a_cell_may_span_many_splits(spark, any_file_size, tmp_path):
+    draw = random.Random(1)
+    cells = ["".join(draw.choices(['"', "\n", "\r\n", ",", "é", "word"], k=draw.randint(1, 40))) for _ in range(600)]
+    cells[300:303] = ["no quote on these lines\n" * 500, "one line " * 1200, '"\n' * 3000]
+    with open(tmp_path / "report.csv", "w", newline="", encoding="utf-8") as file:
+        file.write("title\nid,cell,last\n")
+        csv.writer(file).writerows((n, cell, "x") for n, cell in enumerate(cells))
+    types = {"id": "int", "cell": "string", "last": "string"}
+    assert [row[1] for row in tuples(files.read_report(spark, str(tmp_path), types, preamble_lines=1))] == cells
+
+
+def test_multi_line_cells_survive_csv(spark, awkward, any_file_size, out):
     files.write_csv(read_table(spark, awkward, "report_cells").repartition(3), out)
     assert_same(loading.report_cell_values(spark, {"report_cells": out}), loading.report_cell_values(spark, awkward))
 
@@ -76,6 +98,12 @@ def test_name_map_from_csv_and_json_with_the_first_entry_winning(spark, tmp_path
     assert NameMap.load(spark, {"name_map": str(tmp_path / "map.json")}, "feed").lab_levels("hep_c") == {"0": 1}
 
 
+def test_word_vectors_from_one_json_object(spark, tmp_path):
+    vectors = {"<unk>": [0.5, -1.0], "hip": [2.0, 0.0]}
+    (tmp_path / "vectors.json").write_text(json.dumps(vectors, indent=2))
+    assert dict(tuples(read_table(spark, {"word_vectors": str(tmp_path / "vectors.json")}, "word_vectors"))) == vectors
+
+
 def test_result_folder_reads_like_its_table_and_lists_unreadable_files(spark, tmp_path, out):
     # The first two are made up for the test: a failed run and an empty file.
     results = [("replay_out/row_9001", "scoring failed"), ("replay_out/row_9002", "")]
