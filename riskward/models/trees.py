@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskward.functions.sql import Sql, array, column, literal, one_of
+from riskward.functions.sql import Sql, array, literal, one_of
 from riskward.models import kernels
-from riskward.operators.columns import extend, project
+from riskward.operators.columns import project
 from riskward.session import collect_at_most
 from riskward.sources.schemas import TABLES, ddl
 
@@ -22,6 +22,10 @@ MAX_TREES = 10_000
 # Up to this many nodes a model is evaluated as a SQL expression; a larger one takes too long to compile.
 MAX_COMPILED_NODES = 10_000
 
+# A lambda keeps a projection out of whole-stage code generation, which would put all trees into one method
+# too large for the JVM. On its own, the projection is compiled into many small ones.
+_UNFUSED_ZERO = "aggregate(array(), 0D, (zero, _) -> zero)"
+
 
 class Node(NamedTuple):
     """A split or a leaf. Children are places in the tree's node list; ``cover`` is the training weight."""
@@ -60,9 +64,9 @@ class TreeModel:
     def size(self) -> int:
         return sum(map(len, self.trees))
 
-    def leaves_sql(self, inputs: Mapping[str, Sql]) -> Sql:
-        """The array of leaf values that a row reaches, as nested conditions on the given input expressions."""
-        return array(_branch_sql(tree, 0, inputs) for tree in self.trees)
+    def margin_sql(self, inputs: Mapping[str, Sql]) -> Sql:
+        """The log-odds as nested conditions on the given input expressions."""
+        return _balanced_sum([_UNFUSED_ZERO, *(_branch_sql(tree, 0, inputs) for tree in self.trees)])
 
     def margin_udf(self, spark: SparkSession, inputs: Mapping[str, Sql]) -> Column:
         """The log-odds, computed on Arrow batches from a broadcast copy of the trees."""
@@ -126,6 +130,13 @@ def _branch_sql(tree: Tree, place: int, inputs: Mapping[str, Sql]) -> Sql:
     return f"if({value} >= {threshold}, {right}, {left})"
 
 
+def _balanced_sum(terms: Sequence[Sql]) -> Sql:
+    if len(terms) == 1:
+        return terms[0]
+    middle = len(terms) // 2
+    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"
+
+
 def load_models(table: DataFrame, names: Sequence[str]) -> dict[str, TreeModel]:
     """The named models of a ``model_trees`` table."""
     rows = collect_at_most(table.where(one_of("model_name", names)), MAX_TREES, "The table of model trees")
@@ -157,15 +168,10 @@ def with_margins(
     used = sorted({name for model in models.values() for name in model.inputs if name in inputs})
     columns = {name: f"_input{place}" for place, name in enumerate(used)}
     prepared = project(rows, keep, {columns[name]: inputs[name] for name in used})
-    compiled = {name: model for name, model in models.items() if model.size <= max_compiled_nodes}
-    walked = extend(prepared, {name: model.leaves_sql(columns) for name, model in compiled.items()})
-
-    def margin(name: str) -> Column:
-        if name not in compiled:
-            return models[name].margin_udf(rows.sparkSession, columns)
-        # Spark can split the code of an array over several methods, but not that of one long sum. Naming the
-        # array twice keeps it in its own, compiled projection.
-        leaves, others = column(name), len(models[name].trees) - 1
-        return F.expr(f"aggregate(slice({leaves}, 2, {others}), {leaves}[0], (total, leaf) -> total + leaf)")
-
-    return walked.select(*keep, *(margin(name).alias(name) for name in models))
+
+    def margin(model: TreeModel) -> Column:
+        if model.size > max_compiled_nodes:
+            return model.margin_udf(rows.sparkSession, columns)
+        return F.expr(model.margin_sql(columns))
+
+    return prepared.select(*keep, *(margin(model).alias(name) for name, model in models.items()))

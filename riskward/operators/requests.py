@@ -1,6 +1,6 @@
 """Scoring requests: columnar JSON with one list per feature and one list element per patient.
 
-A request is parsed once and unpacked where it lies; nothing in this module shuffles.
+A request is checked and unpacked where it lies; nothing in this module shuffles.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from riskward.functions import times
 from riskward.functions.documents import ROOT, is_whole, parse_document, repair_quotes
-from riskward.functions.sql import Sql, column, first_match, literal, lookup, one_of, struct
+from riskward.functions.sql import Sql, array, column, first_match, literal, lookup, struct
 from riskward.functions.values import measurement, number, present
 from riskward.operators.columns import extend, move_to_front, project, project_once
 from riskward.sources.name_map import NameMap
@@ -24,6 +24,9 @@ IS_OK = f"status = '{OK}'"
 # Keys of a request's Data object that are not features.
 RESERVED_KEYS = ("OutputType", "PredictiveContext", "EntityId")
 
+# The sender writes [] where it has no value. This stands for the real text "[]" until the two are told apart.
+_QUOTED_BRACKETS = "[\ue000]"
+
 
 def parse_requests(log: DataFrame) -> DataFrame:
     """``open_requests`` for the repaired ``log_message`` of every log row that has an ``error_id``."""
@@ -33,39 +36,42 @@ def parse_requests(log: DataFrame) -> DataFrame:
 def open_requests(rows: DataFrame, text: Sql) -> DataFrame:
     """Parse and check the JSON text of one request per row. Broken ones are marked, never raised.
 
-    Adds ``status`` (``ok`` or one of ``REJECTIONS``), ``naming`` (``display`` or ``field``), ``entity_ids``
-    and ``lists``, a map from each feature key to its values.
+    Adds ``status`` (``ok`` or one of ``REJECTIONS``), ``naming`` (``display`` or ``field``), ``entity_ids``,
+    ``lists`` (a map from each feature key to its values), the ``payload`` and whether it is ``wrapped``.
     """
-    keep = rows.columns
-    parsed = project_once(rows, keep, {"_parsed": parse_document(text)})
-    wrapped = f"try_variant_get(_parsed, '{ROOT}.modelInput') IS NOT NULL"
-    is_object = f"try_variant_get(_parsed, '{ROOT}', 'struct<_: int>') IS NOT NULL"
-    located = project(parsed, [*keep, "_parsed"], {"_wrapped": wrapped})
-
-    def data(path: str, sql_type: str) -> Sql:
-        inner, outer = f"{ROOT}.modelInput.Data{path}", f"{ROOT}.Data{path}"
-        return f"try_variant_get(_parsed, if(_wrapped, '{inner}', '{outer}'), '{sql_type}')"
-
-    lists = f"map_filter({data('', 'map<string, array<variant>>')}, (k, v) -> NOT {one_of('k', RESERVED_KEYS)})"
+    keep = [*rows.columns, "payload"]
+    parsed = project_once(extend(rows, {"payload": text}), keep, {"_parsed": parse_document("payload")})
+    located = extend(parsed, {"wrapped": f"{_part('.modelInput', 'variant')} IS NOT NULL"})
+    is_feature = " AND ".join(f"key != '{reserved}'" for reserved in RESERVED_KEYS)
     opened = project_once(
         located,
-        keep,
-        {
-            "_valid": f"{is_whole('_parsed')} AND {is_object}",
-            "entity_ids": data(".EntityId", "array<variant>"),
-            "lists": lists,
-        },
-    )
-    ragged = "exists(map_values(lists), v -> v IS NULL OR array_size(v) NOT IN (0, array_size(entity_ids)))"
-    checks = ["NOT _valid", "coalesce(array_size(entity_ids), 0) = 0", ragged]
-    return project(
-        opened,
-        [*keep, "entity_ids", "lists"],
+        [*keep, "wrapped"],
         {
-            "status": first_match(zip(checks, map(literal, REJECTIONS)), literal(OK)),
-            "naming": "if(exists(map_keys(lists), k -> contains(k, ' ')), 'display', 'field')",
+            "_is_object": f"{is_whole('_parsed')} AND {_part('', 'struct<_: int>')} IS NOT NULL",
+            "entity_ids": _data(".EntityId", "array<variant>"),
+            "lists": f"map_filter({_data('', 'map<string, array<variant>>')}, (key, _) -> {is_feature})",
         },
     )
+    fits = "array_size(list) <=> 0 OR array_size(list) <=> array_size(entity_ids)"
+    faults = {
+        "bad_json": "NOT _is_object",
+        "no_entities": "coalesce(array_size(entity_ids), 0) = 0",
+        "ragged": f"NOT forall(map_values(lists), list -> {fits})",
+    }
+    verdict = {
+        "status": first_match(((faults[reason], literal(reason)) for reason in REJECTIONS), literal(OK)),
+        "naming": "if(exists(map_keys(lists), key -> contains(key, ' ')), 'display', 'field')",
+    }
+    return extend(opened, verdict).drop("_is_object")
+
+
+def _part(path: str, sql_type: str) -> Sql:
+    """A part of the parsed message; null if it is absent or of another type."""
+    return f"try_variant_get(_parsed, '{ROOT}{path}', '{sql_type}')"
+
+
+def _data(path: str, sql_type: str) -> Sql:
+    return f"if(wrapped, {_part(f'.modelInput.Data{path}', sql_type)}, {_part(f'.Data{path}', sql_type)})"
 
 
 def rejected(requests: DataFrame) -> DataFrame:
@@ -79,10 +85,24 @@ def field_names(names: NameMap) -> Sql:
     return f"if(naming = 'display', transform(map_keys(lists), k -> {translated}), map_keys(lists))"
 
 
-def _cell_text(texts: Sql, values: Sql, place: Sql) -> Sql:
-    """An element of a list, given as text and as variants. The sender writes ``[]`` where it has no value."""
-    is_empty_list = f"get({texts}, {place}) = '[]' AND schema_of_variant(get({values}, {place})) != 'STRING'"
-    return f"if({is_empty_list}, NULL, get({texts}, {place}))"
+def _with_feature_lists(requests: DataFrame, names: NameMap, features: Sequence[str]) -> DataFrame:
+    """Add ``_texts``, the list of each feature as text. Parsing again by schema is quicker than casting variants."""
+    by_display = names.translation("display_name", "field_name")
+    keys = list(dict.fromkeys([*(key for key, field in by_display.items() if field in features), *features]))
+    data = f"struct<{', '.join(f'{column(key)}: array<string>' for key in keys)}>"
+    marked = f"""replace(payload, '"[]"', '"{_QUOTED_BRACKETS}"')"""
+    inner = f"from_json({marked}, {literal(f'modelInput struct<Data: {data}>')}).modelInput.Data"
+    outer = f"from_json({marked}, {literal(f'Data {data}')}).Data"
+    # Keys may differ in case alone, so they go on by number.
+    numbered = f"struct<{', '.join(f'key{place}: array<string>' for place in range(len(keys)))}>"
+    sent = {key: f"_sent.key{place}" for place, key in enumerate(keys)}
+
+    def list_of(feature: str) -> Sql:
+        displayed = ", ".join([*(sent[key] for key in keys if by_display.get(key, key) == feature), "NULL"])
+        return f"if(naming = 'display', coalesce({displayed}), {sent[feature]})"
+
+    parsed = extend(requests, {"_sent": f"CAST(if(wrapped, {inner}, {outer}) AS {numbered})"})
+    return extend(parsed, {"_texts": array(map(list_of, features))})
 
 
 def _id_part(entity: Sql, place: int, key: str) -> Sql:
@@ -102,24 +122,18 @@ def to_entities(
     if with_rejected:
         keep = [*keep, "status", "log_message"]
         requests = extend(requests, {"log_message": f"if({IS_OK}, NULL, log_message)"})
-    keyed = project_once(
-        requests,
-        keep,
-        {"_ids": f"if({IS_OK}, entity_ids, NULL)", "_fields": field_names(names), "_lists": "map_values(lists)"},
-    )
-    wanted = f"transform({literal(features)}, f -> get(_lists, int(array_position(_fields, f)) - 1))"
-    ordered = project(keyed, [*keep, "_ids"], {"_lists": wanted})
-    as_text = ordered.selectExpr("*", "try_cast(_lists AS array<array<string>>) AS _texts")
+    cell = f"if(get(texts, i) = '[]', NULL, replace(get(texts, i), '{_QUOTED_BRACKETS}', '[]'))"
     entity = struct(
         {
             "pos": "i",
             "csn": _id_part("e", 0, "ID"),
             "id_type": _id_part("e", 1, "Type"),
-            "_cells": f"transform(_texts, (texts, f) -> {_cell_text('texts', '_lists[f]', 'i')})",
+            "_cells": f"transform(_texts, texts -> {cell})",
         }
     )
     generator = "inline_outer" if with_rejected else "inline"
-    entities = as_text.selectExpr(*map(column, keep), f"{generator}(transform(_ids, (e, i) -> {entity}))")
+    patients = f"{generator}(if({IS_OK}, transform(entity_ids, (e, i) -> {entity}), NULL))"
+    entities = _with_feature_lists(requests, names, features).selectExpr(*map(column, keep), patients)
     cells = {name: f"get(_cells, {place})" for place, name in enumerate(features)}
     return project(entities, [*keep, "pos", "csn", "id_type"], cells)
 
@@ -153,7 +167,8 @@ def to_cells(requests: DataFrame, names: NameMap, keep: Sequence[str]) -> DataFr
             "_is_text": f"{by_naming('dtype', literal('str'))} = 'str'",
         },
     )
-    texts = f"transform(sequence(0, _entities - 1), i -> {_cell_text('_texts', '_list', 'i')})"
+    is_empty_list = "get(_texts, i) = '[]' AND schema_of_variant(get(_list, i)) != 'STRING'"
+    texts = f"transform(sequence(0, _entities - 1), i -> if({is_empty_list}, NULL, get(_texts, i)))"
     cells = named.selectExpr(
         *keep,
         "sent_key",

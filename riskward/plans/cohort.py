@@ -80,6 +80,13 @@ def read_registry(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataF
     return cases, read_table(spark, inputs, "case_outcomes"), names, read_table(spark, inputs, "service_map")
 
 
+def training_numbers(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The numeric features of the training set, for which nothing has to be drawn."""
+    features = registry.case_features(read_table(spark, inputs, "preop_cases"), NameMap.load(spark, inputs, "report"))
+    numbers = project(features, ["caseid", *REPORT_NUMBERS], {})
+    return registry.having_outcome(numbers, read_table(spark, inputs, "case_outcomes"))
+
+
 def training_extract(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
     """The training set, under the names and codes that live scoring uses.
 
@@ -106,8 +113,8 @@ def read_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Assign each training case to ``train`` or, for a third of them, ``test``, by a hash of its id."""
-    cases = read_table(spark, inputs, "preop_cases").select("caseid")
-    return with_split(registry.cohort(cases, read_table(spark, inputs, "case_outcomes")), "caseid")
+    cases = read_table(spark, inputs, "preop_cases").select("caseid").distinct()
+    return with_split(registry.having_outcome(cases, read_table(spark, inputs, "case_outcomes")), "caseid")
 
 
 def _fit_spec(spark: SparkSession, inputs: Inputs, kinds: dict[str, str]) -> tuple[DataFrame, FeatureSpec]:
@@ -165,9 +172,7 @@ def iterative_imputation(
     spark: SparkSession, inputs: Inputs, out_dir: str | None = None, max_rounds: int = 5
 ) -> DataFrame:
     """Fill the training set's missing numbers by predicting each from all others. Writes ``imputer.json``."""
-    cohort = registry.cohort(read_table(spark, inputs, "preop_cases"), read_table(spark, inputs, "case_outcomes"))
-    features = registry.case_features(cohort, NameMap.load(spark, inputs, "report"), ["caseid"])
-    cases = materialize(project(features, ["caseid", *REPORT_NUMBERS], {}))
+    cases = materialize(training_numbers(spark, inputs))
     imputer = IterativeImputer.fit(cases, REPORT_NUMBERS, max_rounds)
     imputer.save(spark, f"{out_dir or fresh_dir(spark, 'imputer')}/imputer.json")
     gaps = " + ".join(flag(f"{name} IS NULL") for name in imputer.columns) or "0"

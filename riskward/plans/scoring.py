@@ -51,7 +51,7 @@ def _scored_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def icu_request_scoring(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
     """Replay all logged requests through the intensive-care scorer: one score per patient.
 
-    The log is parsed once, into ``outcomes``; ``responses`` and ``quarantine`` are written from there.
+    The log is read once, into ``outcomes``; ``responses`` and ``quarantine`` are written from there.
     """
     out_dir = out_dir or fresh_dir(spark, "icu-requests")
     outcomes = save_table(_scored_requests(spark, inputs), f"{out_dir}/outcomes")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from riskward.functions.risk import comorbidity_index, survival
 from riskward.functions.sql import Sql, column, recode
 from riskward.functions.values import finite, truncate
-from riskward.operators.columns import extend, project
-from riskward.operators.sampling import one_random_row, uniform
+from riskward.operators.columns import aggregate, extend, project
+from riskward.operators.sampling import drop_copies, one_random_row, uniform
 from riskward.sources.name_map import Entry, NameMap
 from riskward.sources.schemas import LABELS, REPORT_CATEGORIES
 
@@ -24,7 +24,7 @@ def identified(rows: DataFrame) -> DataFrame:
 
 def distinct_cases(cases: DataFrame) -> DataFrame:
     """One row per case. The registry repeats rows only as exact copies, so any of them will do."""
-    return identified(cases).dropDuplicates(["caseid"])
+    return drop_copies(identified(cases), "caseid")
 
 
 def _feature(entry: Entry, columns: Sequence[str]) -> Sql:
@@ -42,13 +42,13 @@ def _feature(entry: Entry, columns: Sequence[str]) -> Sql:
     return value
 
 
-def case_features(cases: DataFrame, names: NameMap, keep: Sequence[str]) -> DataFrame:
-    """The kept columns, then the features of the name map. ``service`` still holds the surgery type.
+def case_features(cases: DataFrame, names: NameMap, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per case: ``caseid``, the kept columns and the features. ``service`` still holds the surgery type.
 
     The comorbidity index is computed only where the registry lacks it.
     """
-    columns = cases.columns
-    return project(cases, keep, {name: _feature(entry, columns) for name, entry in names.by("field_name").items()})
+    features = {name: _feature(entry, cases.columns) for name, entry in names.by("field_name").items()}
+    return distinct_cases(project(cases, ["caseid", *keep], features))
 
 
 def _with_service_codes(cases: DataFrame, services: DataFrame, surg_type: str) -> DataFrame:
@@ -56,13 +56,12 @@ def _with_service_codes(cases: DataFrame, services: DataFrame, surg_type: str) -
 
     The map is folded to one row per type first, so the join cannot multiply cases.
     """
-    by_type = services.groupBy(F.col("surg_type").alias("_type")).agg(
-        F.expr("sort_array(collect_list(struct(service))).service AS codes")
-    )
+    codes = {"codes": "sort_array(collect_list(struct(service))).service"}
+    by_type = aggregate(services.withColumnRenamed("surg_type", "_type"), ["_type"], codes)
     return cases.join(by_type, F.expr(f"{column(surg_type)} <=> _type"), "left").drop("_type")
 
 
-def with_service(features: DataFrame, services: DataFrame, at_random: bool) -> DataFrame:
+def _with_service(features: DataFrame, services: DataFrame, at_random: bool) -> DataFrame:
     """Replace the surgery type in ``service`` by one of its live codes: a random one, or the first."""
     if at_random:
         code = f"get(codes, int({uniform('service', ['caseid'])} * array_size(codes)))"
@@ -79,9 +78,9 @@ def possible_categories(cases: DataFrame, services: DataFrame) -> DataFrame:
     return coded.selectExpr("anesthesia_type", "explode_outer(codes) AS service").fillna({"service": NO_SERVICE})
 
 
-def cohort(cases: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """One registry row for each case that has an outcome row."""
-    return distinct_cases(cases).join(identified(outcomes).select("caseid").distinct(), "caseid", "left_semi")
+def having_outcome(cases: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The cases that have an outcome row."""
+    return cases.join(identified(outcomes).select("caseid").distinct(), "caseid", "left_semi")
 
 
 def training_set(cases: DataFrame, outcomes: DataFrame, names: NameMap, services: DataFrame) -> DataFrame:
@@ -89,15 +88,13 @@ def training_set(cases: DataFrame, outcomes: DataFrame, names: NameMap, services
 
     Where several service codes or outcome rows fit a case, one of each is drawn, the same in every run.
     """
-    labels = list(LABELS.values())
-    drawn = one_random_row(project(identified(outcomes), ["caseid"], {name: finite(name) for name in labels}), "caseid")
-    features = case_features(distinct_cases(cases).join(drawn, "caseid"), names, ["caseid", *labels])
-    return project(with_service(features, services, at_random=True), ["caseid", *names.by("field_name"), *labels], {})
+    labels = project(identified(outcomes), ["caseid"], {name: finite(name) for name in LABELS.values()})
+    drawn = one_random_row(labels, "caseid")
+    return _with_service(case_features(cases, names).join(drawn, "caseid"), services, at_random=True)
 
 
 def backtest_set(cases: DataFrame, outcomes: DataFrame, names: NameMap, services: DataFrame) -> DataFrame:
     """Like ``training_set`` with ``surg_type`` and without chance: any recorded event makes a label 1."""
-    labels = list(LABELS.values())
-    worst = (F.expr(f"max({recode(name, {0: 0, 1: 1})}) AS {name}") for name in labels)
-    labelled = distinct_cases(cases).join(identified(outcomes).groupBy("caseid").agg(*worst), "caseid")
-    return with_service(case_features(labelled, names, ["caseid", "surg_type", *labels]), services, at_random=False)
+    worst = {name: f"max({recode(name, {0: 0, 1: 1})})" for name in LABELS.values()}
+    labels = aggregate(identified(outcomes), ["caseid"], worst)
+    return _with_service(case_features(cases, names, ["surg_type"]).join(labels, "caseid"), services, at_random=False)

@@ -9,7 +9,7 @@ import pytest
 from riskward.models.icu import IcuScorer
 from riskward.operators import ranks, sampling
 from riskward.operators.requests import IS_OK, parse_requests
-from riskward.plans import drift, explanations, recodes, requests
+from riskward.plans import backtest, drift, explanations, recodes, requests
 from riskward.sources.tables import read_table
 from tests.support import inputs_with
 
@@ -47,6 +47,13 @@ def test_a_request_is_parsed_once_and_only_if_it_has_an_error_id(unspread, plan_
     assert "PushedFilters: [IsNotNull(error_id)]" in plan
 
 
+def test_trees_are_compiled_apart_from_the_fused_stage(spark, plan_of):
+    scores = backtest.cohort_backtest(spark, inputs_with())
+    scores.collect()
+    (walk, *_) = [step for step in plan_of(scores).split("\n\n") if step.count("if ((_input") > 100]
+    assert "codegen id" not in walk and not re.search(r"array\([^)]*if \(\(_input", walk)
+
+
 def test_each_model_is_explained_once_per_patient(spark, unspread, plan_of):
     assert plan_of(explanations.tree_contributions(spark, unspread)).count("tree_shapley(") == 2
 
