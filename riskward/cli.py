@@ -5,15 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 from riskward.jobs import BATCH_JOBS, STREAMS, Stream
 from riskward.session import build_session
 from riskward.sources.files import write_csv
 from riskward.sources.schemas import TABLES
-from riskward.sources.tables import read_arrivals
+from riskward.sources.tables import Inputs, read_arrivals
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -34,23 +36,35 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--data", default=".", help="folder that holds the inputs as TABLE.parquet")
     parser.add_argument("--table", metavar="TABLE=PATH", help="read one input from elsewhere", **repeated)
     parser.add_argument("--set", metavar="NAME=VALUE", help="set a parameter of a batch job", **repeated)
-    parser.add_argument("--out", help="folder for all output; without it a batch job shows its first rows")
-    parser.add_argument("--csv", action="store_true", help="write a batch job's result as CSV, not Parquet")
+    parser.add_argument("--out", help="folder for what the job itself writes: tables, models, quarantines")
+    parser.add_argument("--result", help="store the table that a batch job returns, as CSV if the path ends in .csv")
     parser.add_argument("--every", help='keep a stream running at an interval such as "1 minute"')
     return parser
 
 
-def _parameters(job: Callable[..., DataFrame], settings: dict[str, str], out_dir: str | None) -> dict[str, Any]:
+def _parameters(job: Callable[..., DataFrame], settings: dict[str, str]) -> dict[str, Any]:
     """The job's keyword arguments, each converted to the type of its default."""
     defaults = {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
+    if "out_dir" in settings and "out_dir" not in defaults:
+        raise ValueError(f"{job.__name__} writes nothing itself; use --result to store its table")
     if unknown := sorted(set(settings) - set(defaults)):
         raise ValueError(f"{job.__name__} has no parameter {', '.join(unknown)}")
     converters = {int: int, float: float, tuple: lambda text: tuple(text.split(","))}
-    chosen = {name: converters.get(type(defaults[name]), str)(text) for name, text in settings.items()}
-    return {"out_dir": out_dir, **chosen} if "out_dir" in defaults else chosen
+    return {name: converters.get(type(defaults[name]), str)(text) for name, text in settings.items()}
 
 
-def _run_stream(spark: SparkSession, stream: Stream, inputs: dict[str, str], out_dir: str, every: str | None) -> None:
+def _run_batch(job: Callable[..., DataFrame], inputs: Inputs, parameters: dict[str, Any], path: str | None) -> None:
+    result = job(build_session(), inputs, **parameters)
+    if not path:
+        result.show()
+    elif path.endswith(".csv"):
+        write_csv(result, path)
+    else:
+        result.write.parquet(path)
+
+
+def _run_stream(stream: Stream, inputs: Inputs, out_dir: str, every: str | None) -> None:
+    spark = build_session()
     arriving = [read_arrivals(spark, inputs[table], table) for table in stream.arriving]
     resources = [load(spark, inputs) for load in stream.resources]
     stream.job(spark, out_dir).start(*arriving, *resources, every=every).awaitTermination()
@@ -67,18 +81,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if stream := STREAMS.get(options.job):
         if not options.out or not set(stream.arriving) <= set(placed):
             parser.error(f"{options.job} needs --out, and --table with a folder for {' and '.join(stream.arriving)}")
-        _run_stream(build_session(), stream, inputs, options.out, options.every)
-        return
+        run = partial(_run_stream, stream, inputs, options.out, options.every)
+    else:
+        job, settings = BATCH_JOBS[options.job], dict(options.set) | ({"out_dir": options.out} if options.out else {})
+        try:
+            run = partial(_run_batch, job, inputs, _parameters(job, settings), options.result)
+        except ValueError as error:
+            parser.error(str(error))
 
-    job = BATCH_JOBS[options.job]
     try:
-        parameters = _parameters(job, dict(options.set), options.out)
-    except ValueError as error:
-        parser.error(str(error))
-    result = job(build_session(), inputs, **parameters)
-    if not options.out:
-        result.show()
-    elif options.csv:
-        write_csv(result, f"{options.out}/result")
-    else:
-        result.write.parquet(f"{options.out}/result")
+        run()
+    except AnalysisException as error:
+        parser.exit(1, f"riskward: error: {error}\n")

@@ -43,14 +43,14 @@ def model_release(
     def smoke_test(folder: str) -> None:
         sample = report.recode_cells(read_table(spark, inputs, "report_cells").orderBy("row_id").limit(sample_size))
         trials = concurrently(spark, *(partial(_try_model, sample, f"{release}/{name}") for name in LABELS))
-        scores = save_table(stack(trials), folder)
+        scores = save_table(stack(trials), f"{folder}/scores")
         if not scores.where("NOT excluded AND NOT coalesce(score BETWEEN 0 AND 100, false)").isEmpty():
             raise RuntimeError(f"A reloaded model gave no valid score; see {folder}")
 
     publish(spark, f"{release}/extract", partial(training_extract, spark, inputs))
     concurrently(spark, *(partial(model_stage, name) for name in LABELS))
     publish(spark, f"{release}/smoke_test", smoke_test)
-    return spark.read.parquet(f"{release}/smoke_test")
+    return spark.read.parquet(f"{release}/smoke_test/scores")
 
 
 def _build_model(spark: SparkSession, inputs: Inputs, release: str, name: str, version: str, folder: str) -> None:

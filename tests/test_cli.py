@@ -7,8 +7,14 @@ from tests.support import data_dir, request, tuples, write_table
 
 
 def test_a_batch_job_with_a_parameter_and_csv_output(spark, out):
-    main(["non_numeric_top_columns", "--data", data_dir("sf0.001"), "--set", "count=3", "--out", out, "--csv"])
-    assert tuples(spark.read.csv(f"{out}/result", header=True).select("place")) == [("1",), ("2",), ("3",)]
+    main(["non_numeric_top_columns", "--data", data_dir("sf0.001"), "--set", "count=3", "--result", f"{out}.csv"])
+    assert tuples(spark.read.csv(f"{out}.csv", header=True).select("place")) == [("1",), ("2",), ("3",)]
+
+
+def test_the_archive_can_be_run_again_on_its_folder(spark, out, capsys):
+    for _ in range(2):
+        main(["payload_archive", "--data", data_dir("sf0.001"), "--out", out])
+        assert "batch_no" in capsys.readouterr().out
 
 
 def test_input_model_and_output_each_have_their_own_location(spark, tmp_path, out):
@@ -26,9 +32,16 @@ def test_a_stream_catches_up_and_ends(spark, tmp_path, out):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["no_such_job"], ["drift_report", "--table", "typo=x"], ["drift_report", "--set", "a=1"], ["stream_daily_drift"]],
+    [
+        ["no_such_job"],
+        ["drift_report", "--table", "typo=x"],
+        ["drift_report", "--set", "a=1"],
+        ["drift_report", "--data", "/no/such/folder"],
+        ["cohort_overlap", "--out", "unused"],
+        ["stream_daily_drift"],
+    ],
 )
-def test_mistakes_are_reported_before_any_work(arguments, capsys):
+def test_mistakes_end_in_a_short_message(spark, arguments, capsys):
     with pytest.raises(SystemExit):
         main(arguments)
-    assert "error" in capsys.readouterr().err
+    assert "riskward: error" in capsys.readouterr().err
