@@ -16,18 +16,23 @@ from riskward.functions.values import measurement, present
 
 def project(rows: DataFrame, keep: Iterable[str], derived: Mapping[str, Sql]) -> DataFrame:
     """The kept columns, followed by the derived ones."""
-    named = [f"{expression} AS {column(name)}" for name, expression in derived.items()]
-    return rows.selectExpr(*map(column, keep), *named)
+    return rows.selectExpr(*map(column, keep), *(_named(value, name) for name, value in derived.items()))
+
+
+def _named(value: Sql, name: str) -> Sql:
+    return column(name) if value in (name, column(name)) else f"{value} AS {column(name)}"
 
 
 def extend(rows: DataFrame, derived: Mapping[str, Sql]) -> DataFrame:
     """Add columns, or replace those of the same name where they stand."""
+    if not existing(rows, derived):
+        return rows.selectExpr("*", *(_named(value, name) for name, value in derived.items()))
     return project(rows, [], {**{name: column(name) for name in rows.columns}, **derived})
 
 
 def aggregate(rows: DataFrame, groups: Iterable[str], figures: Mapping[str, Sql]) -> DataFrame:
     """One row per group, with the named aggregate expressions."""
-    named = (F.expr(f"{expression} AS {column(name)}") for name, expression in figures.items())
+    named = (F.expr(_named(value, name)) for name, value in figures.items())
     return rows.groupBy(*map(column, groups)).agg(*named)
 
 

@@ -74,9 +74,9 @@ def _data(path: str, sql_type: str) -> Sql:
     return f"if(wrapped, {_part(f'.modelInput.Data{path}', sql_type)}, {_part(f'.Data{path}', sql_type)})"
 
 
-def rejected(requests: DataFrame) -> DataFrame:
+def rejected(requests: DataFrame, keys: Sequence[str] = ("log_row", "error_id")) -> DataFrame:
     """What goes to a quarantine: the messages that cannot be scored, unchanged, and why."""
-    return requests.where(f"NOT {IS_OK}").selectExpr("log_row", "error_id", "status", "log_message")
+    return requests.where(f"NOT {IS_OK}").selectExpr(*keys, "status", "log_message")
 
 
 def field_names(names: NameMap) -> Sql:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskward.functions.documents import parse_document, response, response_scores
 from riskward.functions.sql import Sql, array, column, literal, lookup, matches, struct
 from riskward.functions.text import raw_value
-from riskward.operators.columns import extend, project, project_once
+from riskward.operators.columns import aggregate, extend, project, project_once
 from riskward.operators.requests import IS_OK
 from riskward.operators.sampling import head_per_group
 
@@ -21,6 +20,11 @@ SCORE_NAMES = {"icu": "ICU", "mortality": "Death_in_30d", "aki": "AKI"}
 MAX_DOCUMENT_ENTITIES = 200_000
 
 
+def _in_order(fields: Sql) -> Sql:
+    """A group's members as a list, ordered by their first field."""
+    return f"sort_array(collect_list(struct({fields})))"
+
+
 def _each(field: Sql) -> Sql:
     return f"transform(_members, m -> {field})"
 
@@ -30,10 +34,8 @@ def answer_requests(scored: DataFrame, model_name: str) -> DataFrame:
 
     A group is never larger than the one log message it was unpacked from.
     """
-    grouped = scored.groupBy("log_row", "status").agg(
-        F.expr("int(count(pos)) AS entities"),
-        F.expr("sort_array(collect_list(struct(pos, score, csn, id_type))) AS _members"),
-    )
+    figures = {"entities": "int(count(pos))", "_members": _in_order("pos, score, csn, id_type")}
+    grouped = aggregate(scored, ["log_row", "status"], figures)
     document = response(literal(SCORE_NAMES[model_name]), "_members.score", _each("array(m.csn, m.id_type)"))
     return project(
         grouped,
@@ -59,11 +61,8 @@ def answer_exports(explained: DataFrame, features: Sequence[str]) -> DataFrame:
 
     Rows without a score keep their place in every list, as nulls.
     """
-    grouped = explained.groupBy("export_id", "page", "model_name").agg(
-        F.expr("count(*) AS entities"),
-        F.expr("count(score) AS scored"),
-        F.expr("sort_array(collect_list(struct(row_id, mrn, score, points))) AS _members"),
-    )
+    figures = {"entities": "count(*)", "scored": "count(score)", "_members": _in_order("row_id, mrn, score, points")}
+    grouped = aggregate(explained, ["export_id", "page", "model_name"], figures)
     lists = f"transform(sequence(0, {len(features) - 1}), i -> {struct({'Contributions': _each('get(m.points, i)')})})"
     document = response(
         lookup("model_name", SCORE_NAMES, "model_name"),
@@ -76,12 +75,8 @@ def answer_exports(explained: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def sample_requests(cells: DataFrame, features: Sequence[str], size: int) -> DataFrame:
     """One ``request`` per export, as a struct holding the raw values of its first ``size`` rows."""
-    member = f"struct(row_id, mrn, {array(map(column, features))} AS cells)"
-    grouped = (
-        head_per_group(cells, "export_id", "row_id", size)
-        .groupBy("export_id")
-        .agg(F.expr(f"sort_array(collect_list({member})) AS _members"))
-    )
+    members = _in_order(f"row_id, mrn, {array(map(column, features))} AS cells")
+    grouped = aggregate(head_per_group(cells, "export_id", "row_id", size), ["export_id"], {"_members": members})
     lists = f"transform(sequence(0, {len(features) - 1}), i -> {_each(raw_value('get(m.cells, i)'))})"
     data = {name: f"get(_lists, {place})" for place, name in enumerate(features)}
     data["EntityId"] = _each(f"array({raw_value('m.mrn')}, 'MRN')")

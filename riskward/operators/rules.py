@@ -106,3 +106,6 @@ class RuleSet:
             for name, expression in rule.outputs.items()
             if rule.inputs or name not in columns
         }
+
+
+NO_RULES = RuleSet()

@@ -32,6 +32,7 @@ def _stored_scores(results: DataFrame) -> DataFrame:
 
 def _replayed(spark: SparkSession, inputs: Inputs) -> DataFrame:
     results = open_results(read_table(spark, inputs, "replay_files"))
+    # The log has one row per number, so adaptive execution can split the files of a hot number over many tasks.
     matched = results.join(read_table(spark, inputs, "payload_log"), "log_row", "left")
     decoded = {"entered_at": _ENTERED_AT, "record_date": _RECORD_DATE}
     return _stored_scores(project(matched, results.columns, decoded))

@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from riskward.functions.sql import array
 from riskward.models.icu import IcuInputs, IcuScorer
 from riskward.models.report import ReportScorer
-from riskward.operators.columns import project
+from riskward.operators.columns import extend, project
 from riskward.operators.requests import IS_OK, open_requests, rejected, to_entities
 from riskward.operators.responses import answer_exports, answer_requests, sample_requests, with_pages
 from riskward.profiles import report
-from riskward.session import concurrently
+from riskward.session import cached, concurrently
 from riskward.sources.name_map import NameMap
 from riskward.sources.schemas import REPORT_FEATURES
 from riskward.sources.storage import fresh_dir, save_table, write_document
 from riskward.sources.tables import Inputs, read_table
 
+_PATIENT_KEYS = (*report.KEYS, "page", "excluded")
+
 
 def icu_feature_matrix(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
     """The intensive-care model's input vector for every feed row. Writes ``matrix`` and ``elements.json``."""
@@ -69,16 +71,21 @@ def icu_response_documents(spark: SparkSession, inputs: Inputs, out_dir: str | N
     return save_table(answers, f"{out_dir or fresh_dir(spark, 'icu-responses')}/responses")
 
 
-def _explained_exports(spark: SparkSession, inputs: Inputs, scorer: ReportScorer) -> DataFrame:
-    patients = with_pages(report.recode_cells(read_table(spark, inputs, "report_cells", spread=True)))
-    return scorer.explain(patients, [*report.KEYS, "page", "excluded"])
+def _exported_patients(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return with_pages(report.recode_cells(read_table(spark, inputs, "report_cells", spread=True)))
 
 
-def _score_exports(spark: SparkSession, inputs: Inputs, model_name: str, out_dir: str | None) -> DataFrame:
-    out_dir = out_dir or fresh_dir(spark, f"{model_name}-scores")
-    explained = _explained_exports(spark, inputs, ReportScorer.load(spark, inputs, [model_name]))
-    scores = save_table(explained.drop("log_odds"), f"{out_dir}/scores")
+def _score_and_answer(patients: DataFrame, scorer: ReportScorer, out_dir: str) -> DataFrame:
+    scores = save_table(scorer.explain(patients, _PATIENT_KEYS).drop("log_odds"), f"{out_dir}/scores")
     answer_exports(scores, REPORT_FEATURES).write.parquet(f"{out_dir}/responses")
+    return scores
+
+
+def _score_exports(spark: SparkSession, inputs: Inputs, model_name: str, out_dir: str | None) -> DataFrame:
+    patients, scorer = concurrently(
+        spark, lambda: _exported_patients(spark, inputs), lambda: ReportScorer.load(spark, inputs, [model_name])
+    )
+    scores = _score_and_answer(patients, scorer, out_dir or fresh_dir(spark, f"{model_name}-scores"))
     return scores.selectExpr(*report.KEYS, "excluded", "margin", "score")
 
 
@@ -97,22 +104,37 @@ def explained_response_documents(spark: SparkSession, inputs: Inputs, out_dir: s
 
     Writes ``responses``, one folder per model. An export too large for one document is answered in pages.
     """
-    answers = answer_exports(_explained_exports(spark, inputs, ReportScorer.load(spark, inputs)), REPORT_FEATURES)
+    patients, scorer = concurrently(
+        spark, lambda: _exported_patients(spark, inputs), lambda: ReportScorer.load(spark, inputs)
+    )
+    answers = answer_exports(scorer.explain(patients, _PATIENT_KEYS), REPORT_FEATURES)
     stored = save_table(answers, f"{out_dir or fresh_dir(spark, 'explained')}/responses", ["model_name"])
     return stored.selectExpr("export_id", "model_name", "entities", "scored", "response")
 
 
-def sample_request_scoring(spark: SparkSession, inputs: Inputs, sample_size: int = 8) -> DataFrame:
-    """Send each export's sample request through the mortality and kidney scorers, to test the request path.
+def score_report_requests(spark: SparkSession, inputs: Inputs, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Answer JSON requests to the mortality and kidney models, given as rows of ``export_id`` and ``request``.
 
-    ``pos`` is the patient's place in the request. The scores must equal those of the exported rows themselves.
+    Writes ``scores``, explained ``responses`` and a ``quarantine``. ``pos`` is a patient's place in the request.
     """
     names, scorer = concurrently(
         spark, lambda: NameMap.load(spark, inputs, "report"), lambda: ReportScorer.load(spark, inputs)
     )
+    opened = open_requests(requests.selectExpr("export_id", "request AS log_message"), "log_message")
+    with cached(to_entities(opened, names, REPORT_FEATURES, ["export_id"], with_rejected=True)) as sent:
+        accepted = extend(sent.where(IS_OK), {"row_id": "pos", "mrn": "csn", "page": "0L"})
+        scores = _score_and_answer(report.recode_raw_values(accepted, [*report.KEYS, "page"]), scorer, out_dir)
+        rejected(sent, ["export_id"]).write.parquet(f"{out_dir}/quarantine")
+    return scores.selectExpr("model_name", "export_id", "row_id AS pos", "mrn", "excluded", "score")
+
+
+def sample_request_scoring(
+    spark: SparkSession, inputs: Inputs, out_dir: str | None = None, sample_size: int = 8
+) -> DataFrame:
+    """Send each export's sample request through the mortality and kidney scorers, to test the request path.
+
+    The scores must equal those of the exported rows themselves.
+    """
     samples = sample_requests(read_table(spark, inputs, "report_cells"), REPORT_FEATURES, sample_size)
-    sent = to_entities(open_requests(samples, "to_json(request)"), names, REPORT_FEATURES, ["export_id"])
-    keys = ["export_id", "pos", "mrn"]
-    patients = report.recode_raw_values(sent.withColumnRenamed("csn", "mrn"), keys)
-    scores = scorer.score(patients, [*keys, "excluded"])
-    return project(scores, ["model_name", *keys, "excluded"], {"score": "if(excluded, NULL, score)"})
+    requests = extend(samples, {"request": "to_json(request)"})
+    return score_report_requests(spark, inputs, requests, out_dir or fresh_dir(spark, "sample-requests"))

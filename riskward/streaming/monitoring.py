@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ class DailyDrift:
     def start(self, feed: DataFrame, features: IcuFeatures, every: str | None = None) -> StreamingQuery:
         spec = features.spec.scaled()
         dated = feed.where("sent_at IS NOT NULL").selectExpr("*", f"{times.local_day('sent_at')} AS feed_day")
-        values = IcuFeatures(features.names, spec).values(dated, ["feed_day"])
+        values = replace(features, spec=spec).values(dated, ["feed_day"])
         daily = aggregate(
             to_long(values, ["feed_day"], spec.names, "feature", "value", "double"),
             ["feed_day", "feature"],

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from riskward.functions.values import measurement
+from riskward.models.icu import IcuScorer
 from riskward.models.report import ReportScorer
 from riskward.models.trees import Node, TreeModel, models_table
+from riskward.operators.embedding import WordVectors
 from riskward.operators.responses import answer_exports, with_pages
+from riskward.operators.rules import RuleSet, one_to_one
 from riskward.plans import explanations, requests, scoring
 from riskward.profiles import report
 from riskward.sources.schemas import REPORT_FEATURES
 from riskward.sources.tables import read_table
-from tests.support import frame, inputs_with, records, request, table, tuples
+from tests.support import assert_same, frame, inputs_with, records, request, table, tuples
 
 
 def scores_in(response: dict) -> list[float | None]:
@@ -80,6 +85,44 @@ def test_tree_inputs_without_a_feature_are_reported_and_take_the_null_branch(spa
     assert json.loads(Path(out, "missing_inputs.json").read_text()) == ["retired"]
 
 
+def test_site_rules_add_and_override_features_of_the_scorer(spark):
+    def stump(name, value):
+        leaves = (Node(None, None, None, None, None, leaf, 1.0) for leaf in (0.0, value))
+        return (Node(name, 0.5, 1, 2, 1, None, 2.0), *leaves)
+
+    spec = [{"feature": name, "slot": 1, "kind": "binary"} for name in ("high_lactate", "htn")]
+    trees = models_table(spark, {"icu": TreeModel((stump("high_lactate", 50.0), stump("htn", -50.0)))})
+    rules = RuleSet(
+        one_to_one("lactate", f"int({measurement('lactate')} > 2)", into="high_lactate"),
+        one_to_one("systolic_bp", "int(systolic_bp > 140)", into="htn"),
+    )
+    inputs = inputs_with(feature_spec=table(spark, "feature_spec", spec), model_trees=trees)
+    scorer = IcuScorer.load(spark, inputs, rules)
+    message = request(["1", "2", "3"], lactate=["4", "1", None], systolic_bp=["90", "180", "90"], htn=["0", "0", "1"])
+    scores = scorer.score_requests(table(spark, "payload_log", [(1, 1, message)]))
+    assert [score for _, score in tuples(scores.select("pos", "score"))] == pytest.approx([100, 0, 50])
+
+
+def test_scores_are_the_same_with_a_vocabulary_too_large_to_broadcast(spark, awkward):
+    scorer, log = IcuScorer.load(spark, awkward), read_table(spark, awkward, "payload_log")
+    joined = WordVectors.of(scorer.inputs.vectors.table, max_broadcast_bytes=0)
+    joining = replace(scorer, inputs=replace(scorer.inputs, vectors=joined))
+    assert_same(joining.score_requests(log, with_rejected=True), scorer.score_requests(log, with_rejected=True))
+
+
+def test_requests_to_the_report_models_are_explained_or_quarantined(spark, out):
+    good = request(["7", "8"], age=["80", "80"], anesthesia_type=["1", "0"]).replace("'", '"')
+    # The second request is cut off on purpose.
+    sent = frame(spark, "export_id bigint, request string", [(1, good), (2, good[:9])])
+    scoring.score_report_requests(spark, inputs_with(), sent, out)
+    assert tuples(spark.read.parquet(f"{out}/quarantine")) == [(2, "bad_json", good[:9])]
+    responses = [json.loads(row["response"]) for row in records(spark.read.parquet(f"{out}/responses"))]
+    assert sorted(response["ScoreDisplayed"] for response in responses) == ["AKI", "Death_in_30d"]
+    for response in responses:
+        assert [score is None for score in scores_in(response)] == [False, True]
+        assert response["FeatureContributions"]["age"]["Contributions"][0] > 0
+
+
 def test_the_matrix_is_stored_with_its_element_names(spark, out):
     matrix = records(scoring.icu_feature_matrix(spark, inputs_with(), out))
     names = json.loads(Path(out, "elements.json").read_text())
