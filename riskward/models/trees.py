@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from riskward.functions.sql import Sql, array, literal, one_of
 from riskward.models import kernels
 from riskward.operators.columns import project
-from riskward.session import collect_at_most
 from riskward.sources.schemas import TABLES, ddl
 
-MAX_TREES = 10_000
+# Models are fetched and broadcast whole. This is room for 60 full trees of depth 15.
+MAX_NODES = 4_000_000
 
 # Up to this many nodes a model is evaluated as a SQL expression; a larger one takes too long to compile.
 MAX_COMPILED_NODES = 10_000
@@ -139,8 +139,11 @@ def _balanced_sum(terms: Sequence[Sql]) -> Sql:
 
 def load_models(table: DataFrame, names: Sequence[str]) -> dict[str, TreeModel]:
     """The named models of a ``model_trees`` table."""
-    rows = collect_at_most(table.where(one_of("model_name", names)), MAX_TREES, "The table of model trees")
-    rows.sort(key=lambda row: row.tree_id)
+    trees = table.where(one_of("model_name", names))
+    (nodes,) = trees.selectExpr("coalesce(sum(array_size(nodes)), 0)").first()
+    if nodes > MAX_NODES:
+        raise ValueError(f"The models {list(names)} have more than {MAX_NODES} nodes")
+    rows = sorted(trees.collect(), key=lambda row: row.tree_id)
     models = {
         name: TreeModel(tuple(tuple(Node(*node) for node in row.nodes) for row in rows if row.model_name == name))
         for name in names

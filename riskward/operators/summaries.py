@@ -39,6 +39,19 @@ def value_counts(
     return aggregate(cells, [*groups, "column_name", "value"], {"n": "count(*)"})
 
 
+def form_counts(rows: DataFrame, names: Sequence[str], form: Sql) -> DataFrame:
+    """Partial counts ``n`` per ``column_name`` and ``form``, an expression on ``value`` that is never null.
+
+    Short values repeat, so they are counted first and classified once. Long ones seldom do, so they are
+    classified where they lie and never shuffled.
+    """
+    is_long = "octet_length(value) > 8"
+    cells = to_long(rows, [], names, "column_name", "value", "string")
+    keyed = extend(cells, {"value": f"if({is_long}, NULL, value)", "form": f"if({is_long}, {form}, NULL)"})
+    counts = aggregate(keyed, ["column_name", "value", "form"], {"n": "count(*)"})
+    return project(counts, ["column_name", "n"], {"form": f"coalesce(form, {form})"})
+
+
 def number_counts(rows: DataFrame, names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """``value_counts`` of text and numeric columns alike, with each value as a finite number or null.
 

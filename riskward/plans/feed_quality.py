@@ -9,7 +9,7 @@ from riskward.functions.values import is_blank, is_empty, is_integer, is_nan, is
 from riskward.models.icu import IcuFeatures
 from riskward.models.spec import SCALED_KINDS
 from riskward.operators.columns import aggregate, existing, extend, project, rename, to_long
-from riskward.operators.summaries import aggregate_for_each, total, value_counts, with_share
+from riskward.operators.summaries import aggregate_for_each, form_counts, total, value_counts, with_share
 from riskward.profiles import icu
 from riskward.sources.name_map import NameMap
 from riskward.sources.schemas import FEED_LABS, feature_columns
@@ -23,11 +23,10 @@ ERROR_PRONE = ("weight_oz", "ethnicity", "pain_score", "race")
 
 
 def _per_column(spark: SparkSession, inputs: Inputs, form: Sql, figures: dict[str, Sql]) -> DataFrame:
-    """Figures for every feature column, from the ``form`` and the count ``n`` of each distinct ``value``."""
+    """Figures for every feature column, from the counts ``n`` of each ``form`` that its values take."""
     feed = read_table(spark, inputs, "live_feed")
     names = feature_columns(feed.columns)
-    classified = project(value_counts(feed, names), ["column_name", "n"], {"form": form})
-    return aggregate_for_each(classified, "column_name", names, figures)
+    return aggregate_for_each(form_counts(feed, names, form), "column_name", names, figures)
 
 
 def feed_null_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -33,7 +33,7 @@ def run_with_a_crash(spark, awkward, tmp_path, monkeypatch):
         random.Random(1).shuffle(rows)
         write_table(tmp_path / name / f"{part}.parquet", name, rows[part::3])
 
-    def run(job, tables: list[str], *resources, crash: bool = True) -> None:
+    def run(job, tables: list[str], *resources, publishes: bool = True) -> None:
         def catch_up() -> None:
             streams = (read_arrivals(spark, str(tmp_path / name), name, files_per_batch=1) for name in tables)
             job.start(*streams, *resources).awaitTermination()
@@ -46,10 +46,15 @@ def run_with_a_crash(spark, awkward, tmp_path, monkeypatch):
             deliver(name, 0)
         catch_up()
         deliver(tables[0], 1)
-        if crash:
+        if publishes:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
                 patch.setattr(storage, "publish", publish_and_crash)
                 catch_up()
+        else:
+            # Spark's own file sink cannot be interrupted from here. Losing the batch's commit has the same effect.
+            catch_up()
+            for record in Path(job.out_dir, "checkpoint/commits").glob("*1*"):
+                record.unlink()
         for name, part in [*((name, 1) for name in tables[1:]), *((name, 2) for name in tables)]:
             deliver(name, part)
         catch_up()
@@ -72,7 +77,7 @@ def test_each_request_is_answered_once(spark, awkward, out, run_with_a_crash):
 
 def test_report_rows_are_scored_once_with_their_contributions(spark, awkward, out, run_with_a_crash):
     job = ReportScoring(spark, out)
-    run_with_a_crash(job, ["report_cells"], ReportScorer.load(spark, awkward), crash=False)
+    run_with_a_crash(job, ["report_cells"], ReportScorer.load(spark, awkward), publishes=False)
     assert_same(job.read(), run_sql(final_tables_sql.REPORT_SCORES, awkward))
     for row in records(job.read(with_contributions=True)):
         assert tuple(dict(row["aki_points"] or ())) == (() if row["excluded"] else REPORT_FEATURES)

@@ -96,6 +96,13 @@ def test_imputer_recovers_a_linear_relation_and_works_on_new_rows(spark, out):
     assert tuples(new)[0] == pytest.approx((0, 1, 1, 6, 7, None), abs=0.02)
 
 
+def test_imputer_stays_near_the_data_when_there_are_fewer_cases_than_columns(spark):
+    draw, names = np.random.default_rng(3), [f"x{n}" for n in range(30)]
+    values = np.where(draw.random((12, 30)) < 0.4, None, draw.normal(size=(12, 30)))
+    cases = frame(spark, ", ".join(f"{name} double" for name in names), map(tuple, values))
+    assert np.abs(tuples(IterativeImputer.fit(cases, names, max_rounds=9).transform(cases))).max() < 10
+
+
 def test_imputation_keeps_observed_values_and_beats_the_mean_for_bmi(spark):
     before = cohort.training_extract(spark, data_dir("sf0.01")).toArrow().to_pandas().set_index("caseid").sort_index()
     result = cohort.iterative_imputation(spark, data_dir("sf0.01"))

@@ -106,6 +106,12 @@ def test_models_survive_their_table(spark, model):
         load_models(stored, ["m", "other"])
 
 
+def test_a_model_too_large_to_broadcast_is_refused(spark, model, monkeypatch):
+    monkeypatch.setattr("riskward.models.trees.MAX_NODES", model.size - 1)
+    with pytest.raises(ValueError, match="nodes"):
+        load_models(models_table(spark, {"m": model}), ["m"])
+
+
 @pytest.fixture(scope="module")
 def contributions(spark, awkward):
     by_patient = defaultdict(list)
