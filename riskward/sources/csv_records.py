@@ -1,58 +1,119 @@
-"""Reading one huge CSV file with many tasks although its quoted cells span lines.
+"""What Spark's CSV source lacks for reports: skipping a file's first records, and splitting multi-line files.
 
-Spark gives such a file to a single task, because a task in the middle cannot tell whether a line break is
-inside a cell. It is exactly where an odd number of quotes precedes it, and that can be counted in parallel.
+Both depend on the order of the rows within a file, so both run on Arrow batches straight off the scan.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from riskward.functions.sql import replace_pattern
+from riskward.functions.sql import Sql, replace_pattern
 from riskward.operators.columns import aggregate, extend, project
+from riskward.session import collect_at_most
+
+# These functions travel with the tasks that call them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Two numbers per split are broadcast. At Spark's usual 128 MB per split, this is room for 250 TB.
+MAX_SPLITS = 2_000_000
+
+_PART = "xxhash64(_metadata.file_path, _metadata.file_block_start)"
+
+
+def _by_part(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """A task's batches, regrouped by the file or split (``_part``) that their rows come from."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            parts = batch["_part"].to_numpy()
+            borders = [0, *(np.flatnonzero(parts[1:] != parts[:-1]) + 1), len(parts)]
+            yield from (batch[start:end] for start, end in zip(borders, borders[1:]))
+
+    return groupby(slices(), key=lambda rows: rows["_part"][0].as_py())
+
+
+def after_header(records: DataFrame, is_header: Sql, at_most: int) -> DataFrame:
+    """Drop each file's records up to its header, and no more than ``at_most`` of them."""
+    names = records.columns
+
+    def drop_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, file in _by_part(batches):
+            to_skip = at_most
+            for rows in file:
+                while to_skip and len(rows):
+                    to_skip, rows = 0 if rows["_header"][0].as_py() else to_skip - 1, rows[1:]
+                yield rows.select(names)
 
-_SPLITS_OF_FILE = "PARTITION BY file ORDER BY split"
-_LINES_OF_SPLIT = "PARTITION BY file, split ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return extend(records, {"_part": _PART, "_header": is_header}).mapInArrow(drop_openings, records.schema)
 
 
 def read_records(spark: SparkSession, path: str, larger_than: int, skip_lines: int) -> DataFrame:
-    """The text of each ``record`` in the files above a size, after the first lines of each file."""
+    """The text of each ``record`` in the files above a size, after the first lines of each, read by many tasks.
+
+    A line break lies inside a cell exactly if an odd number of quotes precedes it. A first pass counts the
+    quotes of every split. In the second, each task joins its own lines, and records cut by a border are mended.
+    """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(f"_metadata.file_size > {larger_than}")
     lines = text.selectExpr(
+        f"{_PART} AS _part",
         "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
+        "_metadata.file_block_start AS start",
         "value",
         """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS toggles""",
     )
-    # Only the order of the places within a split is used, and that is the same in every attempt of a task.
-    placed = extend(lines, {"place": "monotonically_increasing_id()"}).join(_splits(lines), ["file", "split"])
-    ends_record = f"int((toggles_before + sum(toggles) OVER ({_LINES_OF_SPLIT} CURRENT ROW)) % 2 = 0)"
-    numbered = extend(
-        extend(placed, {"ends": ends_record}),
-        {
-            "line": f"row_number() OVER ({_LINES_OF_SPLIT} CURRENT ROW)",
-            "number": f"sum(ends) OVER ({_LINES_OF_SPLIT} CURRENT ROW) - ends",
-            "finished": f"sum(ends) OVER ({_LINES_OF_SPLIT} UNBOUNDED FOLLOWING)",
-        },
-    )
-    # Lines after a split's last finished record belong to the first record of the split that finishes it.
-    keyed = extend(
-        numbered.where(f"split > 0 OR line > {skip_lines}"),
-        {"home": "if(number < finished, split, next_toggle)", "number": "if(number < finished, number, 0)"},
-    )
-    joined = "array_join(sort_array(collect_list(struct(split, line, value))).value, '\\n')"
-    records = aggregate(keyed, ["file", "home", "number"], {"record": replace_pattern(joined, r"\r\z")})
+    borders = spark.sparkContext.broadcast(_borders(lines))
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, split in _by_part(batches):
+            yield from _pieces(split, part, *borders.value[part], skip_lines)
+
+    schema = "home bigint, start bigint, number bigint, piece string"
+    cut = lines.select("_part", "value", "toggles").mapInArrow(join_lines, schema)
+    mended = "array_join(sort_array(collect_list(struct(start, piece))).piece, '\\n')"
+    records = aggregate(cut, ["home", "number"], {"record": replace_pattern(mended, r"\r\z")})
     return records.where("record != ''").select("record")
 
 
-def _splits(lines: DataFrame) -> DataFrame:
-    """Per split: how many earlier lines open or close a quoted cell, and the next split with such a line."""
-    later = f"{_SPLITS_OF_FILE} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return project(
-        aggregate(lines, ["file", "split"], {"toggles": "sum(toggles)"}),
-        ["file", "split"],
+def _pieces(
+    split: Iterable[pa.RecordBatch], part: int, start: int, toggles: int, closing_part: int, skip_lines: int
+) -> Iterator[pa.RecordBatch]:
+    """A split's lines joined by record. A record is known by the split in which it ends and its number there."""
+
+    def joined(lines: pa.Array, offsets: Sequence[int], home: int, first_number: int) -> pa.RecordBatch:
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, lines), pa.scalar("\n", lines.type))
+        keys = {"home": np.full(len(texts), home), "start": np.full(len(texts), start)}
+        return pa.record_batch({**keys, "number": first_number + np.arange(len(texts)), "piece": texts})
+
+    to_skip, finished, unfinished = skip_lines if start == 0 else 0, 0, pa.array([], pa.string())
+    for batch in split:
+        is_open = (toggles + np.cumsum(batch["toggles"].to_numpy())) % 2
+        lines = pa.concat_arrays([unfinished.cast(batch["value"].type), batch["value"][to_skip:]])
+        offsets = np.append(0, len(unfinished) + np.flatnonzero(is_open[to_skip:] == 0) + 1)
+        yield joined(lines, offsets, part, finished)
+        toggles, to_skip = is_open[-1], max(to_skip - len(batch), 0)
+        finished, unfinished = finished + len(offsets) - 1, lines[offsets[-1] :]
+    if len(unfinished):
+        yield joined(unfinished, [0, len(unfinished)], closing_part, 0)
+
+
+def _borders(lines: DataFrame) -> dict[int, tuple[int, int, int]]:
+    """Per split: its start, how many earlier lines open or close a cell, and the next split with such a line."""
+    later = "PARTITION BY file ORDER BY start DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    splits = project(
+        aggregate(lines, ["_part", "file", "start"], {"toggles": "sum(toggles)"}),
+        ["_part", "start"],
         {
-            "toggles_before": f"sum(toggles) OVER ({_SPLITS_OF_FILE}) - toggles",
-            "next_toggle": f"min(if(toggles > 0, split, NULL)) OVER ({later})",
+            "toggles_before": "sum(toggles) OVER (PARTITION BY file ORDER BY start) - toggles",
+            # A cell that is never closed runs to the end of its own file.
+            "closing_part": f"coalesce(last(if(toggles > 0, _part, NULL), true) OVER ({later}), xxhash64(file))",
         },
     )
+    return {part: tuple(border) for part, *border in collect_at_most(splits, MAX_SPLITS, "The list of file splits")}

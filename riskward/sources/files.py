@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from riskward.functions.sql import column, literal, replace_pattern
 from riskward.operators.columns import conform, extend, project
-from riskward.sources.csv_records import read_records
+from riskward.sources.csv_records import after_header, read_records
 from riskward.sources.schemas import ddl
 
 PREAMBLE_LINES = 4
 
-# A CSV file up to this size is streamed through one task. Larger ones are split, at the price of shuffles.
-MAX_WHOLE_FILE_BYTES = 1 << 30
+# A CSV file up to this size is streamed through one task. Larger ones are split, for a second pass and a shuffle.
+MAX_WHOLE_FILE_BYTES = 256 << 20
 
 # Quoted fields with doubled inner quotes, and no trimming.
 _CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -51,9 +51,11 @@ def read_report(
     names = list(types)
     schema = ddl(dict.fromkeys(names, "string"))
     records = _of_small_files(spark.read.schema(schema).csv(path, lineSep="\n", **_MULTI_LINE))
+    # The CSV parser drops blank lines, so the header may come earlier than the preamble's length suggests.
+    is_header = f"replace(lower({column(names[0])}), ' ', '_') <=> {literal(names[0].lower())}"
     # Fixing the line end protects carriage returns in fields, but leaves that of a Windows line behind.
     last_field = replace_pattern(column(names[-1]), r"\r\z")
-    rows = extend(_after_header(records, names, preamble_lines), {names[-1]: f"nullif({last_field}, '')"})
+    rows = extend(after_header(records, is_header, preamble_lines + 1), {names[-1]: f"nullif({last_field}, '')"})
     return conform(_with_large_files(rows, path, schema, skip_lines=preamble_lines + 1), [], types)
 
 
@@ -69,28 +71,6 @@ def _with_large_files(rows: DataFrame, path: str, schema: str, skip_lines: int)
     return rows.union(records.select(F.inline(F.array(F.from_csv("record", schema, _CSV)))))
 
 
-def _after_header(records: DataFrame, names: Sequence[str], preamble_lines: int) -> DataFrame:
-    """Drop the preamble and header of each file as its records stream by. Spark SQL cannot count them."""
-    # The CSV parser drops blank lines, so the header may come earlier than the preamble's length suggests.
-    is_header = f"replace(lower({column(names[0])}), ' ', '_') <=> {literal(names[0].lower())}"
-    marked = extend(records, {"_file": "xxhash64(_metadata.file_path)", "_header": is_header})
-
-    def drop_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_file, to_skip = None, 0
-        for batch in batches:
-            files, headers = batch["_file"].to_numpy(), batch["_header"]
-            starts = [0, *((files[1:] != files[:-1]).nonzero()[0] + 1)]
-            for start, end in zip(starts, [*starts[1:], len(files)]):
-                if files[start] != current_file:
-                    current_file, to_skip = files[start], preamble_lines + 1
-                while to_skip and start < end:
-                    to_skip = 0 if headers[start].as_py() else to_skip - 1
-                    start += 1
-                yield batch.slice(start, end - start).select(names)
-
-    return marked.mapInArrow(drop_openings, records.schema)
-
-
 def read_unquoted(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read comma-separated lines in which quotes are ordinary text.
 

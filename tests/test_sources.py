@@ -30,7 +30,9 @@ def any_file_size(request, spark, monkeypatch):
     if request.param == "split files":
         monkeypatch.setattr(files, "MAX_WHOLE_FILE_BYTES", 5000)
         spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
