@@ -12,6 +12,7 @@ from riskward.functions.text import raw_value
 from riskward.operators.columns import aggregate, extend, project, project_once
 from riskward.operators.requests import IS_OK
 from riskward.operators.sampling import head_per_group
+from riskward.session import broadcast_if_small
 
 # What each model's score is called in a response.
 SCORE_NAMES = {"icu": "ICU", "mortality": "Death_in_30d", "aki": "AKI"}
@@ -53,7 +54,8 @@ def with_pages(rows: DataFrame, max_entities: int = MAX_DOCUMENT_ENTITIES) -> Da
     if oversized.isEmpty():
         return extend(rows, {"page": "0L"})
     span = f"(row_id - pmod(row_id, {max_entities})) div {max_entities}"
-    return extend(rows.join(oversized, "export_id", "left"), {"page": f"if(count IS NULL, 0, {span})"}).drop("count")
+    marked = rows.join(broadcast_if_small(oversized), "export_id", "left")
+    return extend(marked, {"page": f"if(count IS NULL, 0, {span})"}).drop("count")
 
 
 def answer_exports(explained: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from riskward.functions.sql import Sql
 from riskward.functions.values import finite, is_empty, number
 from riskward.operators.columns import aggregate, extend, listing, project, stack, to_long
+from riskward.session import broadcast_if_small
 from riskward.sources.storage import materialize
 
 
@@ -70,7 +71,7 @@ def number_counts(rows: DataFrame, names: Sequence[str], groups: Sequence[str] =
 def with_share(counts: DataFrame, group: str, count: str) -> DataFrame:
     """Add each count's ``share`` of its group. A join, as a window would put the whole group in one task."""
     stored = materialize(counts)
-    totals = aggregate(stored, [group], {"_total": f"sum({count})"})
+    totals = broadcast_if_small(aggregate(stored, [group], {"_total": f"sum({count})"}))
     return extend(stored.join(totals, group), {"share": f"{count} / _total"}).drop("_total")
 
 

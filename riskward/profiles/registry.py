@@ -12,6 +12,7 @@ from riskward.functions.sql import Sql, column, recode
 from riskward.functions.values import finite, truncate
 from riskward.operators.columns import aggregate, extend, project
 from riskward.operators.sampling import drop_copies, one_random_row, uniform
+from riskward.session import broadcast_if_small
 from riskward.sources.name_map import Entry, NameMap
 from riskward.sources.schemas import LABELS, REPORT_CATEGORIES
 
@@ -57,7 +58,7 @@ def _with_service_codes(cases: DataFrame, services: DataFrame, surg_type: str) -
     The map is folded to one row per type first, so the join cannot multiply cases.
     """
     codes = {"codes": "sort_array(collect_list(struct(service))).service"}
-    by_type = aggregate(services.withColumnRenamed("surg_type", "_type"), ["_type"], codes)
+    by_type = aggregate(broadcast_if_small(services).withColumnRenamed("surg_type", "_type"), ["_type"], codes)
     return cases.join(by_type, F.expr(f"{column(surg_type)} <=> _type"), "left").drop("_type")
 
 

@@ -36,6 +36,14 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark a table of short rows for broadcast if it has few, so that joining it on a hot key shuffles nothing.
+
+    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
+    """
+    return rows.hint("broadcast") if rows.limit(max_rows + 1).count() <= max_rows else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -10,6 +10,7 @@ from riskward.models.icu import IcuScorer
 from riskward.operators import ranks, sampling
 from riskward.operators.requests import IS_OK, parse_requests
 from riskward.plans import backtest, drift, explanations, recodes, requests
+from riskward.session import broadcast_if_small
 from riskward.sources.tables import read_table
 from tests.support import inputs_with
 
@@ -69,6 +70,15 @@ def test_hot_groups_shrink_before_they_are_shuffled(unspread, plan_of):
     assert "8, Partial" in plan_of(sampling.head_per_group(unspread["report_cells"], "export_id", "row_id", 8))
 
 
+def test_cases_are_not_shuffled_by_surgery_type_even_without_automatic_broadcasts(spark, plan_of):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin LeftOuter" in plan_of(backtest.cohort_backtest(spark, inputs_with()))
+        assert "Broadcast" not in plan_of(spark.range(9).join(broadcast_if_small(spark.range(4), max_rows=3), "id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_one_large_group_is_ranked_in_many_even_ranges(spark, plan_of):
     rows = spark.range(200_000).selectExpr("exp(id / 1000) AS x", "1L AS n")
     ranked = ranks.with_running_totals(rows, [], "x", ["n"], rows_per_range=100)
