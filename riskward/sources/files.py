@@ -12,6 +12,7 @@ from riskward.functions.sql import column, literal, replace_pattern
 from riskward.operators.columns import conform, extend, project
 from riskward.sources.csv_records import after_header, read_records
 from riskward.sources.schemas import ddl
+from riskward.sources.storage import scanned_paths
 
 PREAMBLE_LINES = 4
 
@@ -100,6 +101,7 @@ def read_documents(spark: SparkSession, folder: str, name_pattern: str = "*") ->
     found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
     documents = found.selectExpr("_metadata.file_path", "string(content) AS body")
     # Spark lists files of zero bytes but gives no row for them, and a crashed scorer leaves just those.
-    paths = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
+    paths = spark.createDataFrame(pa.table({"path": pa.array(scanned_paths(found), pa.string())}))
     listed = paths.selectExpr("regexp_replace(path, '^file:///', 'file:/') AS file_path", "'' AS body")
-    return documents.union(listed.join(documents, "file_path", "left_anti"))
+    everything = documents.union(listed.join(documents, "file_path", "left_anti"))
+    return extend(everything, {"file_path": "url_decode(replace(file_path, '+', '%2B'))"})

@@ -6,7 +6,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +52,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
-def first_file_name(spark: SparkSession, path: str) -> str | None:
-    """The name of some data file at or below a path, found without listing all of them."""
-    files, location = _locate(spark, path)
-    root, listing = files.makeQualified(location).toString(), files.listFiles(location, True)
-    while listing.hasNext():
-        found = listing.next().getPath()
-        if not re.search("/[_.]", found.toString().removeprefix(root)):
-            return found.getName()
-    return None
+def data_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each visible file at or below a path or glob. Listing stops when the caller does."""
+    files, location = _locate(spark, pattern)
+    for match in files.globStatus(location) or ():
+        root, listing = match.getPath().toString(), files.listFiles(match.getPath(), True)
+        while listing.hasNext():
+            status = listing.next()
+            path = status.getPath().toString()
+            if not re.search("/[_.]", path.removeprefix(root)):
+                yield path.rpartition("/")[2], status.getLen()
+
+
+def scanned_paths(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()`` in one call to the JVM rather than one per file."""
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\r\n", rows._jdf.inputFiles()).splitlines()
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def read_table(spark: SparkSession, inputs: Inputs, table: str, spread: bool = F
         return source
     rows = _read_path(spark, str(source), table)
     cores = spark.sparkContext.defaultParallelism
-    if spread and _is_small(rows, cores):
+    if spread and _is_small(spark, str(source), cores):
         return rows.repartition(cores, next(iter(TABLES[table])))
     return rows
 
@@ -40,7 +41,7 @@ def _read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     types = TABLES[table]
     if table == "unquoted_export":
         return files.read_unquoted(spark, path, types)
-    name = path if path.endswith((".parquet", ".csv")) else storage.first_file_name(spark, path) or ""
+    name = path if path.endswith((".parquet", ".csv")) else next(storage.data_files(spark, path), (path, 0))[0]
     if name.endswith(".parquet"):
         return (spark.read if table in _OPEN_LAYOUT else spark.read.schema(ddl(types))).parquet(path)
     if table == "replay_files":
@@ -54,11 +55,9 @@ def _read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     return files.read_csv(spark, path, types, _OPEN_LAYOUT.get(table, "string"))
 
 
-def _is_small(rows: DataFrame, cores: int) -> bool:
-    paths = rows.inputFiles()
-    if len(paths) >= cores:
-        return False
-    return sum(storage.size_in_bytes(rows.sparkSession, path) for path in paths) < cores * _SMALL_BYTES_PER_CORE
+def _is_small(spark: SparkSession, path: str, cores: int) -> bool:
+    sizes = [size for _, size in islice(storage.data_files(spark, path), cores)]
+    return len(sizes) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:

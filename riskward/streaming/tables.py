@@ -28,10 +28,10 @@ class AppendTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless an earlier attempt already did."""
-        storage.publish(self.spark, self._folder(batch_id), rows.write.parquet)
+        storage.publish(self.spark, self.folder(batch_id), rows.write.parquet)
 
     def has(self, batch_id: int) -> bool:
-        return storage.exists(self.spark, self._folder(batch_id))
+        return storage.exists(self.spark, self.folder(batch_id))
 
     def batch_ids(self) -> list[int]:
         names = storage.child_names(self.spark, self.path)
@@ -41,12 +41,12 @@ class AppendTable:
         """The rows of the given batches or of all, with their ``batch``."""
         if batch_ids is None:
             return self.spark.read.parquet(self.path)
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+        return self.spark.read.option("basePath", self.path).parquet(*map(self.folder, batch_ids))
 
     def size_in_bytes(self, batch_ids: list[int]) -> int:
-        return sum(storage.size_in_bytes(self.spark, self._folder(batch_id)) for batch_id in batch_ids)
+        return sum(storage.size_in_bytes(self.spark, self.folder(batch_id)) for batch_id in batch_ids)
 
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
 
@@ -55,7 +55,7 @@ class UpsertTable:
 
     A batch stores only its changes; ``merge`` reduces the rows of several batches to the current ones when
     the table is read. Once the changes outweigh the last snapshot a new one is written, which keeps reading
-    proportional to the table's size. Older batches are then unused, and left to the storage's retention rule.
+    proportional to the table's size. Nothing is ever deleted here; see ``superseded``.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Merge, snapshot_every: int = 16) -> None:
@@ -82,6 +82,12 @@ class UpsertTable:
         rows = self.snapshots.read(snapshot)
         return (self.merge(rows.unionByName(self.changes.read(pending))) if pending else rows).drop("batch")
 
+    def superseded(self) -> list[str]:
+        """The folders that the latest snapshot has made unnecessary, for a clean-up job to remove."""
+        latest = max(self.snapshots.batch_ids(), default=0)
+        parts = (self.changes, self.snapshots)
+        return [part.folder(batch_id) for part in parts for batch_id in part.batch_ids() if batch_id < latest]
+
     def _current_batches(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the batches of changes after it."""
         snapshot = self.snapshots.batch_ids()[-1:]

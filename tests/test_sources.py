@@ -18,7 +18,7 @@ from riskward.sources import files, storage
 from riskward.sources.name_map import NameMap
 from riskward.sources.schemas import TABLES
 from riskward.sources.tables import read_table
-from tests.support import assert_same, inputs_with, records, request, table, tuples
+from tests.support import assert_same, inputs_with, records, request, table, tuples, write_table
 
 # Blank lines, a line that could pass for data, and quoted commas.
 PREAMBLES = ["Log report\n\nRun by,someone\n\n", '7,8,{},x,y\n"a, b",,\nc\nd\n']
@@ -108,7 +108,7 @@ def test_word_vectors_from_one_json_object(spark, tmp_path):
 
 def test_result_folder_reads_like_its_table_and_lists_unreadable_files(spark, tmp_path, out):
     # The first two are made up for the test: a failed run and an empty file.
-    results = [("replay_out/row_9001", "scoring failed"), ("replay_out/row_9002", "")]
+    results = [("replay_out/row 9001", "scoring failed"), ("replay_out/row 9002", "")]
     results += [(path, body or "") for path, body in tuples(read_table(spark, inputs_with(), "replay_files"))]
     (tmp_path / "replay_out").mkdir()
     for path, body in results:
@@ -116,7 +116,9 @@ def test_result_folder_reads_like_its_table_and_lists_unreadable_files(spark, tm
 
     from_folder = reconciliation.replay_scores(spark, inputs_with(replay_files=str(tmp_path / "replay_out")), out)
     assert_same(from_folder.drop("file_path"), reconciliation.replay_scores(spark, inputs_with()).drop("file_path"))
-    assert {9001, 9002} <= {row["log_row"] for row in records(spark.read.parquet(f"{out}/unreadable_files"))}
+    unreadable = [row["log_row"] for row in records(spark.read.parquet(f"{out}/unreadable_files"))]
+    assert unreadable.count(9001) == unreadable.count(9002) == 1
+    assert not {row["log_row"] for row in records(from_folder)} & set(unreadable)
 
 
 def test_archive_has_a_folder_per_day_and_takes_each_row_once(spark, out):
@@ -128,6 +130,18 @@ def test_archive_has_a_folder_per_day_and_takes_each_row_once(spark, out):
     assert folders == {"day_label=9_1_2024", "day_label=NA", "day_label=007"}
 
 
+def test_only_a_table_of_few_small_files_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for part in range(cores):
+        write_table(tmp_path / f"day{part}/outcomes.parquet", "case_outcomes", [(part, 0.0, 0.0)])
+    (tmp_path / "day0/_SUCCESS").touch()
+    assert [name for name, _ in storage.data_files(spark, f"{tmp_path}/day0")] == ["outcomes.parquet"]
+    for path, is_spread in ((f"{tmp_path}/day0", cores > 1), (f"{tmp_path}/day*", False)):
+        plain, spread = (read_table(spark, {"case_outcomes": path}, "case_outcomes", flag) for flag in (False, True))
+        assert plain.sameSemantics(spread) != is_spread
+        assert_same(spread, plain)
+
+
 def test_a_given_folder_is_never_overwritten(spark, out):
     storage.save_table(spark.range(3), out)
     with pytest.raises(AnalysisException):

@@ -131,3 +131,6 @@ def test_upserts_read_the_same_before_and_after_snapshots(spark, out):
         assert dict(tuples(table.read())) == expected
     assert table.snapshots.batch_ids() == [1, 3]
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
+
+    unused = {folder.removeprefix(out) for folder in table.superseded()}
+    assert unused == {"/changes/batch=0", "/changes/batch=1", "/changes/batch=2", "/snapshots/batch=1"}
