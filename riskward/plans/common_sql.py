@@ -46,6 +46,12 @@ def local(timestamp: str) -> str:
     return f"timezone('America/Chicago', {timestamp})"
 
 
+def in_utc(query: str, *timestamps: str) -> str:
+    """A query with the given columns as plain UTC timestamps, which read the same in every session."""
+    converted = ", ".join(f"timezone('UTC', {name}) AS {name}" for name in timestamps)
+    return f"SELECT * REPLACE ({converted}) FROM ({query})"
+
+
 def instant(text: str) -> str:
     head = f"split_part({text}, chr(13), 1)"
     seconds = f"TRY_CAST(regexp_extract({head}, '^([0-9]{{1,10}})[^0-9]', 1) AS BIGINT)"

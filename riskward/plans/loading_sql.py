@@ -1,6 +1,6 @@
 """What the jobs of ``loading`` return, in DuckDB SQL."""
 
-from riskward.plans.common_sql import day, instant, local, measurement, missing, number
+from riskward.plans.common_sql import day, in_utc, instant, local, measurement, missing, number
 from riskward.sources.schemas import REPORT_FEATURES
 
 LOG_REPORT_LOAD = f"""
@@ -22,7 +22,7 @@ SELECT filing_id,
 FROM score_log
 """
 
-SCORE_LOG_LOAD = f"SELECT DISTINCT * FROM ({DECODED_FILINGS})"
+SCORE_LOG_LOAD = in_utc(f"SELECT DISTINCT * FROM ({DECODED_FILINGS})", "rule_filed_at", "score_filed_at", "entered_at")
 
 _CELLS = ("mrn", *REPORT_FEATURES)
 _RAW = ", ".join(f"regexp_extract({name}, '(?s)[{{](.*)[}}]', 1) AS {name}" for name in _CELLS)

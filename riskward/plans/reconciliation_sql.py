@@ -1,6 +1,6 @@
 """What the jobs of ``reconciliation`` return, in DuckDB SQL."""
 
-from riskward.plans.common_sql import day, instant, local, number
+from riskward.plans.common_sql import day, in_utc, instant, local, number
 from riskward.plans.loading_sql import DECODED_FILINGS
 from riskward.plans.scoring_sql import ICU_REQUEST_SCORING
 
@@ -10,7 +10,7 @@ _LOG = f"""(
 _REQUESTS = f"(SELECT * FROM {_LOG} WHERE error_id IS NOT NULL)"
 _FILINGS = f"({DECODED_FILINGS})"
 
-REPLAY_SCORES = f"""
+_REPLAYED = f"""
 WITH results AS (
     SELECT file_path, regexp_extract(file_path, '[0-9]+$') AS digits, if(json_valid(body), body, NULL) AS doc,
            json_extract_string(doc, '$.Outputs.Classification1.Scores.ICU.Values[*]') AS texts
@@ -24,18 +24,20 @@ SELECT file_path, pos, log_row, {number("val")} AS score, entered_at, record_dat
 FROM scores LEFT JOIN {_LOG} USING (log_row)
 """
 
+REPLAY_SCORES = in_utc(_REPLAYED, "entered_at")
+
 REPLAY_REGRESSION_CHECK = f"""
 SELECT log_row, count(DISTINCT fresh.pos) AS fresh_scores, count(file_path) AS stored_scores,
        count(fresh.score - kept.score) AS pairs, avg(fresh.score - kept.score) AS mean_shift,
        max(abs(fresh.score - kept.score)) AS max_gap
-FROM ({ICU_REQUEST_SCORING}) fresh FULL JOIN ({REPLAY_SCORES}) kept USING (log_row, pos)
+FROM ({ICU_REQUEST_SCORING}) fresh FULL JOIN ({_REPLAYED}) kept USING (log_row, pos)
 WHERE log_row IS NOT NULL GROUP BY log_row
 """
 
 _SCORES = f"""(
     SELECT is_filed, score, {local("entered_at")} AS entered_local FROM (
         SELECT true AS is_filed, score, entered_at FROM {_FILINGS}
-        UNION ALL SELECT false, score, entered_at FROM ({REPLAY_SCORES})
+        UNION ALL SELECT false, score, entered_at FROM ({_REPLAYED})
     ) WHERE score IS NOT NULL AND entered_at IS NOT NULL
 )"""
 _SIDE_COUNTS = "count(*) FILTER (is_filed) AS filed, count(*) FILTER (NOT is_filed) AS replayed"

@@ -1,7 +1,7 @@
 """What the streams hold once they have caught up, in DuckDB SQL."""
 
 from riskward.plans import requests_sql, scoring_sql
-from riskward.plans.common_sql import instant, local
+from riskward.plans.common_sql import in_utc, instant, local
 
 _ENTERED_AT = instant("instant_of_entry")
 
@@ -15,14 +15,16 @@ SELECT row_id, m.export_id, m.mrn, m.excluded, m.score AS mortality_score, a.sco
 FROM ({scoring_sql.MORTALITY_SCORING}) m JOIN ({scoring_sql.AKI_SCORING}) a USING (row_id)
 """
 
-LATEST_SCORES = f"""
+_LATEST_SENDS = f"""
 SELECT csn, feed_id, sent_at, score,
        count(*) OVER (PARTITION BY csn) AS sends, max(score) OVER (PARTITION BY csn) AS peak_score
 FROM ({scoring_sql.ICU_FEED_SCORING}) JOIN live_feed USING (feed_id, csn)
 QUALIFY row_number() OVER (PARTITION BY csn ORDER BY sent_at DESC NULLS LAST, feed_id DESC) = 1
 """
 
-HOURLY_HEALTH = f"""
+LATEST_SCORES = in_utc(_LATEST_SENDS, "sent_at")
+
+_HOURLY_COUNTS = f"""
 SELECT to_timestamp(floor(epoch({_ENTERED_AT}) / 3600) * 3600) AS hour_start,
        count(*) FILTER (status = 'ok') AS ok, count(*) FILTER (status = 'bad_json') AS bad_json,
        count(*) FILTER (status = 'no_entities') AS no_entities, count(*) FILTER (status = 'ragged') AS ragged,
@@ -30,6 +32,8 @@ SELECT to_timestamp(floor(epoch({_ENTERED_AT}) / 3600) * 3600) AS hour_start,
 FROM ({requests_sql.PARSED_REQUESTS}) GROUP BY 1
 """
 
+HOURLY_HEALTH = in_utc(_HOURLY_COUNTS, "hour_start")
+
 DAILY_DRIFT = f"""
 SELECT {local("sent_at")}::DATE AS feed_day, feature, count(*) AS feed_rows, 1 - count(val) / count(*) AS null_share,
        avg(val) AS live_mean, (avg(val) - train_mean) / train_std AS shift

@@ -86,13 +86,20 @@ def run_sql(sql: str, inputs: str | Mapping[str, str]) -> pa.Table:
 def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Equal column names and rows, in any order and up to floating-point noise."""
     assert actual.columns == (expected.columns if isinstance(expected, DataFrame) else expected.column_names)
-    found, wanted = tuples(actual), tuples(expected)
+    found, wanted = (tuples(_without_zones(rows)) for rows in (actual, expected))
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for left, right in zip(found, wanted):
         wrong = {name: (a, b) for name, a, b in zip(actual.columns, left, right) if not _is_close(a, b)}
         assert not wrong, f"row {left[:2]} differs in {wrong}"
 
 
+def _without_zones(rows: DataFrame | pa.Table) -> pa.Table:
+    """The rows with every instant as its plain UTC time."""
+    fetched = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    plain = [item.cast(pa.timestamp("us")) if pa.types.is_timestamp(item.type) else item for item in fetched.columns]
+    return pa.table(plain, names=fetched.column_names)
+
+
 def _is_close(a: Any, b: Any) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9)
