@@ -50,14 +50,17 @@ def flag(condition: Sql) -> Sql:
 
 
 def matches(text: Sql, pattern: str) -> Sql:
+    """Whether a Java regular expression occurs in the text."""
     return f"regexp_like({text}, {literal(pattern)})"
 
 
 def replace_pattern(text: Sql, pattern: str, replacement: str = "") -> Sql:
+    """Replace every match of a Java regular expression."""
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
 
 def one_of(value: Sql, options: Iterable[Any]) -> Sql:
+    """Whether the value is among the options; null for a null value, unless there are no options."""
     listed = ", ".join(literal(option) for option in options)
     return f"({value} IN ({listed}))" if listed else "false"
 

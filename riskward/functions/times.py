@@ -47,6 +47,7 @@ def local_time(timestamp: Sql, zone: str = HOSPITAL_ZONE) -> Sql:
 
 
 def local_day(timestamp: Sql, zone: str = HOSPITAL_ZONE) -> Sql:
+    """The calendar day of a timestamp in a zone."""
     return f"CAST({local_time(timestamp, zone)} AS date)"
 
 

@@ -47,6 +47,7 @@ def is_integer(text: Sql) -> Sql:
 
 
 def is_blank(text: Sql) -> Sql:
+    """Empty or spaces only. Other white space is text."""
     return f"(trim({text}) = '')"
 
 
@@ -55,6 +56,7 @@ def is_nan(text: Sql) -> Sql:
 
 
 def is_sentinel(text: Sql) -> Sql:
+    """Whether the text is a number equal to -1, however it is spelled."""
     negative_number = f"startswith(ltrim({text}), '-') AND {matches(text, _NUMBER)}"
     return f"({negative_number} AND try_cast({text} AS double) = {SENTINEL}D)"
 

@@ -16,6 +16,8 @@ from riskward.operators.columns import aggregate, project, project_once
 
 @dataclass(frozen=True)
 class LinearExplainer:
+    """A logistic model's coefficients, and the mean of each input over the cases to be explained."""
+
     preparation: Preparation
     intercept: float
     coefficients: list[float]
@@ -40,6 +42,7 @@ class LinearExplainer:
         return [name.partition("=")[0] for name in self.preparation.encoder.inputs]
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
+        """One row per model input, and one for the intercept."""
         columns = {
             "input_name": ["(intercept)", *self.preparation.encoder.inputs],
             "feature": [None, *self._sources],

@@ -57,6 +57,7 @@ class Feature:
 
 
 def z_score(value: Sql, mean: Sql, std: Sql) -> Sql:
+    """Standard scaling. Like the other forms, it is null where its divisor is 0."""
     return f"try_divide({value} - {mean}, {std})"
 
 
@@ -71,10 +72,13 @@ def min_over_max(value: Sql, low: Sql, high: Sql) -> Sql:
 
 @dataclass(frozen=True)
 class FeatureSpec:
+    """A model's features in the order of its input vector."""
+
     features: tuple[Feature, ...]
 
     @classmethod
     def from_table(cls, table: DataFrame) -> FeatureSpec:
+        """Read a ``feature_spec`` table, ordered by ``slot``."""
         rows = sorted(collect_at_most(table, MAX_FEATURES, "The feature spec"), key=lambda row: (row.slot, row.feature))
         return cls(tuple(Feature.from_record(row.asDict()) for row in rows))
 

@@ -53,6 +53,7 @@ class TreeModel:
 
     @cached_property
     def inputs(self) -> list[str]:
+        """The names that the trees split on."""
         return sorted({node.input_name for tree in self.trees for node in tree if node.input_name is not None})
 
     @cached_property

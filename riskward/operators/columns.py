@@ -105,6 +105,7 @@ def rename(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
 
 
 def move_to_front(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Put those of the named columns that exist first, in the order given."""
     return project(rows, dict.fromkeys([*existing(rows, names), *rows.columns]), {})
 
 

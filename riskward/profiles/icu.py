@@ -174,6 +174,7 @@ def lab_rules(names: NameMap) -> RuleSet:
 
 
 def all_rules(names: NameMap) -> RuleSet:
+    """Every feature that the profile can derive."""
     return MEASUREMENTS + CODES + SERVICE + SCREENINGS + ASSESSMENTS + COMBINED_FLAGS + lab_rules(names)
 
 

@@ -16,6 +16,8 @@ MAX_ENTRIES = 10_000
 
 @dataclass(frozen=True)
 class Entry:
+    """One feature's names, its type (``float``, ``int`` or ``str``) and, for a lab, the level of each finding."""
+
     field_name: str
     display_name: str
     train_name: str

@@ -3,4 +3,7 @@
 Each keeps its tables and its checkpoint in one ``out_dir`` on shared storage. Started again on the same
 folder, it goes on where it stopped, without losing or repeating a row. No job sets a watermark: a row counts
 however late it comes.
+
+All jobs have the same two methods. ``start`` takes the arriving tables as streams, the static resources and
+optionally an interval ``every``, and returns the running query. ``read`` returns the job's current table.
 """

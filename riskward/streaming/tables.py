@@ -64,6 +64,7 @@ class UpsertTable:
         self.merge, self.snapshot_every = merge, snapshot_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch of changed rows, once, and take a snapshot if one is due."""
         self.changes.add(rows, batch_id)
         if (batch_id + 1) % self.snapshot_every == 0:
             snapshot, pending = self._current_batches()
