@@ -104,6 +104,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of rows in the shared folder. Unlike ``materialize``, this keeps partitions and order."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_dir(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
     """Make a folder appear whole or not at all, unless it is there already.
 
