@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +105,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one for tables that only the enclosed block reads. It is removed afterwards."""
+    path = fresh_dir(spark, "scratch")
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    try:
+        yield path
+    finally:
+        files.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of rows in the shared folder. Unlike ``materialize``, this keeps partitions and order."""
     context = rows.sparkSession.sparkContext

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, inputs: Inputs, table: str, spread: bool = F
         return source
     rows = _read_path(spark, str(source), table)
     cores = spark.sparkContext.defaultParallelism
-    if spread and _is_small(spark, str(source), cores):
+    if spread and is_small(spark, str(source), cores):
         return rows.repartition(cores, next(iter(TABLES[table])))
     return rows
 
@@ -55,7 +55,8 @@ def _read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     return files.read_csv(spark, path, types, _OPEN_LAYOUT.get(table, "string"))
 
 
-def _is_small(spark: SparkSession, path: str, cores: int) -> bool:
+def is_small(spark: SparkSession, path: str, cores: int) -> bool:
+    """Whether the files at a path are too few and too small to give every core a share of the scan."""
     sizes = [size for _, size in islice(storage.data_files(spark, path), cores)]
     return len(sizes) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE
 
