@@ -10,13 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskward.llm import mixing
-from riskward.llm.corpus import keep, read_corpus_table, read_documents
+from riskward.llm.corpus import fold, keep, labelled_sample, read_corpus_table, read_documents, words
 from riskward.llm.decontamination import find_contamination
+from riskward.llm.jaccard import JaccardJoin
+from riskward.llm.language_id import LanguageIdentifier
+from riskward.llm.lm_scoring import LanguageModel
+from riskward.llm.quality import KneserNey
 from riskward.llm.secret_scan import SHAPES, SecretScanner
+from riskward.llm.substrings import remove_repeats
+from riskward.llm.toxicity import THRESHOLD, ToxicityModel
 
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_MAX_RATE = 2.0
+MAX_TRUSTED_BYTES = 8 << 20
 
 
 def production_rates(sizes: DataFrame) -> DataFrame:
@@ -55,3 +62,57 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(joined(of_kinds(*known)), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    return JaccardJoin().components(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def quality_decisions(spark: SparkSession, sf_dir: str, max_trusted_bytes: int = MAX_TRUSTED_BYTES) -> DataFrame:
+    """Each document's perplexity, and whether it is among the best 90% of its language.
+
+    The trigram model is fitted on at most ``max_trusted_bytes`` of the documents labelled as good.
+    """
+    docs = read_documents(spark, sf_dir)
+    good = read_corpus_table(spark, sf_dir, "labels").where("quality = 1").selectExpr("doc_id", "quality AS label")
+    trusted = labelled_sample(docs, good, max_trusted_bytes).repartition(spark.sparkContext.defaultParallelism)
+    return KneserNey.fit(trusted).classify(docs)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences (``start:end``). A fifth of the labels is held out."""
+    docs, held_out = read_documents(spark, sf_dir), fold(5) == 0
+    model = ToxicityModel.fit(docs, read_corpus_table(spark, sf_dir, "labels").where(~held_out))
+    places = F.transform("sentences", lambda sentence: F.concat_ws(":", sentence["start"], sentence["end"]))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.array_join(places, ",").alias("sentences"),
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages of 20 words, and a digest of the words it keeps."""
+    cut = remove_repeats(read_documents(spark, sf_dir))
+    kept = F.sha2(F.concat_ws(" ", words(F.col("text"))), 256)
+    return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of the corpus, beside a unigram baseline."""
+    docs, held_out = read_documents(spark, sf_dir), fold(7) == 2
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language as its text suggests. The stated language of a fifth of them is held out."""
+    docs, held_out = read_documents(spark, sf_dir), fold(5) == 0
+    identified = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskward.llm.arrays import bind, running
-from riskward.llm.corpus import whole_text
+from riskward.llm.corpus import unused_name, whole_text
 
 
 @dataclass(frozen=True)
@@ -83,13 +83,18 @@ class SecretScanner:
         spans = F.transform(self._spans(), lambda span: F.struct(*(span[name].alias(name) for name in fields)))
         return docs.select("doc_id", spans.alias("spans"))
 
-    def redact(self, docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
+    def redact(self, docs: DataFrame, mask: str = "[REDACTED]", length_column: str | None = None) -> DataFrame:
         """All rows and columns, with ``mask`` in place of each secret. Spans that overlap or touch get one mask.
 
-        A text without secrets, null included, stays as it is.
+        A row without secrets, as one with a null text, stays as it is. In the others, ``length_column`` is set to the
+        new length if there is such a column.
         """
-        masked = bind(self._spans(), lambda spans: F.when(F.size(spans) > 0, _masked(spans, mask)))
-        return docs.withColumn("text", F.coalesce(masked, "text"))
+        masked = unused_name(docs, "masked")
+        changes = {"text": F.coalesce(masked, "text")}
+        if length_column in docs.columns:
+            changes[length_column] = F.coalesce(F.length(masked), length_column)
+        redacted = bind(self._spans(), lambda spans: F.when(F.size(spans) > 0, _masked(spans, mask)))
+        return docs.withColumn(masked, redacted).withColumns(changes).drop(masked)
 
     def _spans(self) -> Column:
         found = [*map(_shape_findings, self.shapes), *map(self._entropy_findings, self.classes)]
