@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from riskward.jobs import BATCH_JOBS, STREAMS, Stream
 from riskward.session import build_session
 from riskward.sources.files import write_csv
-from riskward.sources.schemas import TABLES
+from riskward.sources.schemas import OPTIONAL_TABLES, TABLES
 from riskward.sources.tables import Inputs, read_arrivals
 
 
@@ -76,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     placed = dict(options.table)
     if unknown := sorted(set(placed) - set(TABLES)):
         parser.error(f"unknown table {', '.join(unknown)}; the tables are {', '.join(TABLES)}")
-    inputs = {table: f"{options.data}/{table}.parquet" for table in TABLES} | placed
+    inputs = {table: f"{options.data}/{table}.parquet" for table in TABLES if table not in OPTIONAL_TABLES} | placed
 
     if stream := STREAMS.get(options.job):
         if not options.out or not set(stream.arriving) <= set(placed):

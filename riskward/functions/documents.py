@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from riskward.functions.sql import Sql, literal, replace_pattern, struct
+import json
+from collections.abc import Mapping
+
+from riskward.functions.sql import Sql, literal, replace_pattern
 
 # Spark's JSON parsers stop after the first value and ignore what follows. Parsed as the head of a list whose
 # second element must be this marker, a text with trailing junk no longer passes.
 ROOT = "$[0]"
 _END_MARKER = "riskward: end of document"
 
+# A variant holds 128 MB. A text below this size always fits, so there a failed parse means broken JSON.
+_ALWAYS_FITS_BYTES = 16 << 20
+
 
 def repair_quotes(message: Sql) -> Sql:
     """Turn the log's single quotes into double ones, sparing apostrophes between two letters."""
@@ -16,8 +22,14 @@ def repair_quotes(message: Sql) -> Sql:
 
 
 def parse_document(text: Sql) -> Sql:
-    """Parse text to a variant that holds the document under the path ``ROOT``; see ``is_whole``."""
-    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARKER}"]'))"""
+    """Parse text to a variant that holds the document under the path ``ROOT``; see ``is_whole``.
+
+    A valid document that is too large for a variant fails the job, so that it is never taken for a broken one.
+    """
+    listed = f"""concat('[', {text}, ',"{_END_MARKER}"]')"""
+    too_large = f"octet_length({text}) > {_ALWAYS_FITS_BYTES} AND json_array_length({listed}) = 2"
+    error = f"raise_error(concat('A valid JSON document of ', octet_length({text}), ' bytes is too large to parse'))"
+    return f"coalesce(try_parse_json({listed}), if({too_large}, {error}, NULL))"
 
 
 def is_whole(parsed: Sql) -> Sql:
@@ -25,21 +37,28 @@ def is_whole(parsed: Sql) -> Sql:
     return f"(try_variant_get({parsed}, '$[1]', 'string') <=> '{_END_MARKER}')"
 
 
-def response(score_name: Sql, scores: Sql, entity_ids: Sql, contributions: Sql | None = None) -> Sql:
-    """The JSON text that answers a request.
+def list_items(values: Sql) -> Sql:
+    """The JSON text of an array without its brackets, so that pieces of a list can be joined by commas."""
+    return f"transform(array(to_json({values})), _json -> substring(_json, 2, length(_json) - 2))[0]"
+
+
+def response(score_name: Sql, scores: Sql, entity_ids: Sql, contributions: Mapping[str, Sql] | None = None) -> Sql:
+    """The JSON text that answers a request, from the ``list_items`` of its lists.
 
-    ``scores`` is an array of percentages, ``entity_ids`` an array of (id, id type) arrays in the same order
-    and ``contributions`` a map from feature to ``struct<Contributions: array<double>>``.
+    These are the scores as text, the (id, id type) pairs in the same order, and each feature's contributions.
     """
-    named_scores = f"map({score_name}, {struct({'Values': f'CAST({scores} AS array<string>)'})})"
-    fields = {
-        "Outputs": struct({"Classification1": struct({"Scores": named_scores})}),
-        "ScoreDisplayed": score_name,
-        "EntityId": entity_ids,
-    }
+    name = list_items(f"array({score_name})")
+    parts = [
+        *(literal('{"Outputs":{"Classification1":{"Scores":{'), name, literal(':{"Values":['), scores, "']}}}}'"),
+        *(literal(',"ScoreDisplayed":'), name, literal(',"EntityId":['), entity_ids, "']'"),
+    ]
     if contributions:
-        fields["FeatureContributions"] = contributions
-    return f"to_json({struct(fields)})"
+        lists = (
+            f"""concat({literal(json.dumps(feature))}, ':{{"Contributions":[', {items}, ']}}')"""
+            for feature, items in contributions.items()
+        )
+        parts += [literal(',"FeatureContributions":{'), f"concat_ws(',', {', '.join(lists)})", "'}'"]
+    return f"concat({', '.join(parts)}, '}}')"
 
 
 def response_scores(parsed: Sql, score_name: str) -> Sql:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskward.models.icu import IcuFeatures, IcuScorer
 from riskward.models.report import ReportScorer
 from riskward.plans import (
+    alignment,
+    archive,
+    audit,
     backtest,
     cohort,
     drift,
@@ -39,12 +42,15 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         loading.report_cell_values,
         loading.unquoted_export_read,
         loading.score_log_load,
+        loading.inferred_csv_load,
         requests.request_validation,
         requests.request_cells,
         requests.live_extract,
         requests.request_layouts,
         requests.column_set_diff,
-        requests.payload_archive,
+        archive.payload_archive,
+        archive.archive_replay,
+        audit.live_audit,
         requests.report_to_requests,
         recodes.recode_measurements,
         recodes.recode_codes,
@@ -82,6 +88,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         feed_quality.non_numeric_values,
         feed_quality.code_frequencies,
         feed_quality.unmapped_lab_texts,
+        feed_quality.level_map_load,
         feed_quality.training_range_check,
         feed_quality.approx_feed_profile,
         drift.distinct_live_cases,
@@ -90,6 +97,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         drift.drift_by_surgery_type,
         drift.quantile_drift,
         drift.report_training_skew,
+        alignment.lab_rank_alignment,
         reconciliation.replay_scores,
         reconciliation.replay_regression_check,
         reconciliation.score_reconciliation,
@@ -105,11 +113,13 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         cohort.training_extract,
         cohort.train_test_split,
         cohort.feature_spec_fit,
+        cohort.saved_spec_encoding,
         cohort.fitted_scaling,
         cohort.fitted_one_hot,
         cohort.iterative_imputation,
         training.train_mortality_model,
         training.train_aki_model,
+        training.name_map_retraining,
         training.train_logistic_models,
         training.train_forest_models,
         release.model_release,

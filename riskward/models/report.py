@@ -11,8 +11,10 @@ from riskward.functions.risk import percent, points
 from riskward.functions.sql import Sql, array, column, literal, struct
 from riskward.models.trees import TreeModel, load_models, with_margins
 from riskward.operators.columns import extend, project
-from riskward.sources.schemas import LABELS, REPORT_CATEGORIES, REPORT_FEATURES, REPORT_NUMBERS
-from riskward.sources.tables import Inputs, read_table
+from riskward.profiles.report import DEPLOYED, Features
+from riskward.sources.name_map import NameMap
+from riskward.sources.schemas import LABELS
+from riskward.sources.tables import Inputs, read_table, source_of
 
 
 @dataclass(frozen=True)
@@ -20,19 +22,24 @@ class ReportScorer:
     """Tree models over the report features, by name. No method shuffles, so all of them work on streams."""
 
     models: Mapping[str, TreeModel]
+    features: Features = DEPLOYED
 
     @classmethod
     def load(cls, spark: SparkSession, inputs: Inputs, names: Sequence[str] = tuple(LABELS)) -> ReportScorer:
-        return cls(load_models(read_table(spark, inputs, "model_trees"), names))
+        """Read the trees. If a name map is saved beside them, as with every trained model, it names their features."""
+        path = source_of(inputs, "model_trees")
+        saved = NameMap.saved_in(spark, f"{path}/..") if isinstance(path, str) else None
+        models = load_models(read_table(spark, inputs, "model_trees"), names)
+        return cls(models, Features.of(saved) if saved else DEPLOYED)
 
     @property
     def _inputs(self) -> dict[str, Sql]:
         """Numbers go in as they are; ``service=250`` is 1 for that category and 0 for any other or none."""
-        inputs = {name: column(name) for name in REPORT_NUMBERS}
+        inputs = {name: column(name) for name in self.features.numbers}
         for model in self.models.values():
             for name in model.inputs:
                 feature, equals, level = name.partition("=")
-                if equals and feature in REPORT_CATEGORIES:
+                if equals and feature in self.features.categories:
                     inputs[name] = f"if({column(feature)} = {literal(level)}, 1D, 0D)"
         return inputs
 
@@ -45,13 +52,13 @@ class ReportScorer:
     def with_explanations(self, patients: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per patient with a struct per model, which is null where ``excluded`` is true.
 
-        It holds ``margin``, ``score`` and, in the order of the report features, their contributions as
+        It holds ``margin``, ``score`` and, in the order of the features, their contributions as
         ``log_odds`` and as percentage ``points``.
         """
         explained = patients.select(
             *dict.fromkeys([*keep, "excluded"]),
             *(
-                model.explanation_udf(patients.sparkSession, self._inputs, REPORT_FEATURES).alias(name)
+                model.explanation_udf(patients.sparkSession, self._inputs, self.features.names).alias(name)
                 for name, model in self.models.items()
             ),
         )
@@ -78,7 +85,7 @@ class ReportScorer:
         carried = ["model_name", *keep, "base", "margin", "score"]
         # A plain explode would add a filter on the array, for which Catalyst would explain each row twice.
         parts = self.explain(patients, keep).selectExpr(*carried, "posexplode_outer(log_odds) AS (slot, log_odds)")
-        derived = {"feature": f"get({literal(REPORT_FEATURES)}, slot)", "points": points("margin", "log_odds")}
+        derived = {"feature": f"get({literal(self.features.names)}, slot)", "points": points("margin", "log_odds")}
         return extend(parts.where("slot IS NOT NULL"), derived)
 
     def _per_model(self, rows: DataFrame, keep: Sequence[str], fields: Callable[[str], dict[str, Sql]]) -> DataFrame:

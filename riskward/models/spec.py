@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskward.functions.sql import Sql, array, column, double, literal, lookup, one_of
-from riskward.functions.values import is_missing, observed
-from riskward.operators.columns import aggregate, extend, to_long
+from riskward.functions.sql import Sql, array, column, double, literal, lookup
+from riskward.functions.values import is_missing, observed, present
+from riskward.operators.columns import aggregate, conform, extend, map_columns, to_long
 from riskward.operators.ranks import quantiles
 from riskward.operators.summaries import value_counts
 from riskward.session import collect_at_most, concurrently
 from riskward.sources import storage
+from riskward.sources.tables import Inputs, read_table, source_of
 
 MAX_FEATURES = 10_000
 MAX_LEVELS = 100_000
@@ -44,12 +45,18 @@ class Feature:
         """What a missing value is taken to be."""
         return {"binary": 0.0, "continuous": self.train_mean, "ordinal": self.train_median}.get(self.kind)
 
-    def encoded(self) -> dict[str, Sql]:
+    def level_values(self, as_numbers: bool = False) -> list[Sql]:
+        """What the column is compared with. ``as_numbers`` suits a numeric one, which no word can equal."""
+        return [f"try_cast({literal(level)} AS double)" if as_numbers else literal(level) for level in self.levels]
+
+    def encoded(self, as_numbers: bool = False) -> dict[str, Sql]:
         """The model inputs that the column of this feature turns into, by name."""
         value = column(self.feature)
         if self.kind == "categorical":
-            indicators = {f"{self.feature}={level}": f"if({value} = {literal(level)}, 1D, 0D)" for level in self.levels}
-            return {**indicators, f"{self.feature}=nan": f"if({one_of(value, self.levels)}, 0D, 1D)"}
+            tests = [f"{value} = {level}" for level in self.level_values(as_numbers)]
+            indicators = {f"{self.feature}={level}": f"if({test}, 1D, 0D)" for level, test in zip(self.levels, tests)}
+            listed = f"{value} IN ({', '.join(self.level_values(as_numbers)) or 'NULL'})"
+            return {**indicators, f"{self.feature}=nan": f"if({listed}, 0D, 1D)"}
         filled = f"coalesce({value}, {double(self.stand_in)})"
         if self.kind == "binary":
             return {self.feature: filled}
@@ -76,6 +83,13 @@ class FeatureSpec:
 
     features: tuple[Feature, ...]
 
+    @classmethod
+    def from_inputs(cls, spark: SparkSession, inputs: Inputs) -> FeatureSpec:
+        """A job's ``feature_spec``: a saved document if its path ends in ``.json``, else a table."""
+        source = source_of(inputs, "feature_spec")
+        is_document = isinstance(source, str) and source.endswith(".json")
+        return cls.load(spark, source) if is_document else cls.from_table(read_table(spark, inputs, "feature_spec"))
+
     @classmethod
     def from_table(cls, table: DataFrame) -> FeatureSpec:
         """Read a ``feature_spec`` table, ordered by ``slot``."""
@@ -118,9 +132,16 @@ class FeatureSpec:
         """The continuous and ordinal features."""
         return FeatureSpec(tuple(feature for feature in self.features if feature.kind in SCALED_KINDS))
 
-    def encoded(self) -> dict[str, Sql]:
+    def values(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The kept columns and the features as ``encoded`` reads them, null where they are absent or missing."""
+        texts = tuple(feature.feature for feature in self.features if any(isinstance(x, str) for x in feature.levels))
+        numbers = tuple(name for name in self.names if name not in texts)
+        typed = conform(rows, keep, dict.fromkeys(texts, "string") | dict.fromkeys(numbers, "double"))
+        return map_columns(typed, {texts: [present], numbers: [observed]})
+
+    def encoded(self, as_numbers: bool = False) -> dict[str, Sql]:
         """All model inputs by name and in order: imputed, scaled, and one-hot against the fixed levels."""
-        return {name: value for feature in self.features for name, value in feature.encoded().items()}
+        return {name: value for feature in self.features for name, value in feature.encoded(as_numbers).items()}
 
     def by_name(self, statistic: str) -> Sql:
         """A statistic of the feature that a row's ``feature`` column names."""

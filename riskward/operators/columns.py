@@ -10,8 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskward.functions.sql import Sql, array, column, literal, struct
-from riskward.functions.values import measurement, present
+from riskward.functions.sql import Sql, array, column, first_match, literal, matches, one_of, struct
+from riskward.functions.values import measurement, number, present
 
 
 def project(rows: DataFrame, keep: Iterable[str], derived: Mapping[str, Sql]) -> DataFrame:
@@ -128,3 +128,18 @@ def cast_declared(rows: DataFrame, dtypes: Mapping[str, str]) -> DataFrame:
     integers = existing(rows, (name for name in numbers if dtypes[name] == "int"))
     typed = map_columns(rows, {texts: [present], numbers: [measurement]})
     return extend(typed, {name: f"try_cast({column(name)} AS bigint)" for name in integers})
+
+
+def infer_types(texts: DataFrame) -> dict[str, str]:
+    """The narrowest type that holds every value of each text column. One odd value decides, and nulls do not."""
+    is_whole = matches("value", r"\A *+[+-]?+[0-9]{1,38}+ *+\z")
+    fits = {
+        "bigint": f"{is_whole} AND try_cast(value AS bigint) IS NOT NULL",
+        "decimal(38,0)": is_whole,
+        "double": f"{one_of('value', ('NaN', 'Inf', '-Inf'))} OR {number('value')} IS NOT NULL",
+        "string": "true",
+    }
+    cells = to_long(texts, [], texts.columns, "name", "value", "string").where("value IS NOT NULL")
+    width = first_match((condition, str(place)) for place, condition in enumerate(fits.values()))
+    widest = dict(aggregate(cells, ["slot"], {"width": f"max({width})"}).collect())
+    return {name: list(fits)[widest.get(slot, -1)] for slot, name in enumerate(texts.columns)}

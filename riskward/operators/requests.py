@@ -138,10 +138,12 @@ def to_entities(
     return project(entities, [*keep, "pos", "csn", "id_type"], cells)
 
 
-def to_live_rows(requests: DataFrame, names: NameMap, with_rejected: bool = False) -> DataFrame:
+def to_live_rows(
+    requests: DataFrame, names: NameMap, with_rejected: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """``to_entities`` with all feed features, the request's ``record_date`` and the anesthesia ``start_at``."""
     dated = extend(requests, {"record_date": times.date("record_creation_date")})
-    patients = to_entities(dated, names, FEED_FEATURES, ["error_id", "log_row", "record_date"], with_rejected)
+    patients = to_entities(dated, names, FEED_FEATURES, ["error_id", "log_row", "record_date", *keep], with_rejected)
     start_at = times.at_second("record_date", times.second_of_day(measurement("an_start")))
     timed = patients.selectExpr("*", f"{start_at} AS start_at")
     return move_to_front(timed, ["error_id", "pos", "log_row", "csn", "id_type", "record_date", "start_at"])

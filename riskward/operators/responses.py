@@ -6,19 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskward.functions.documents import parse_document, response, response_scores
+from riskward.functions.documents import list_items, parse_document, response, response_scores
 from riskward.functions.sql import Sql, array, column, literal, lookup, matches, struct
 from riskward.functions.text import raw_value
 from riskward.operators.columns import aggregate, extend, project, project_once
 from riskward.operators.requests import IS_OK
 from riskward.operators.sampling import head_per_group
-from riskward.session import broadcast_if_small
 
 # What each model's score is called in a response.
 SCORE_NAMES = {"icu": "ICU", "mortality": "Death_in_30d", "aki": "AKI"}
 
-# An explained patient takes about 1 KB, so this keeps a document within what one task holds with ease.
-MAX_DOCUMENT_ENTITIES = 200_000
+# The rows of an export are rendered in pieces, each of at most this many consecutive row ids.
+IDS_PER_PIECE = 4096
+# Spark holds no value above 2 GB. An explained patient takes up to 1 KB.
+MAX_DOCUMENT_BYTES = 2_000_000_000
+
+_SCORE_TEXTS = list_items("CAST(_members.score AS array<string>)")
 
 
 def _in_order(fields: Sql) -> Sql:
@@ -30,49 +33,47 @@ def _each(field: Sql) -> Sql:
     return f"transform(_members, m -> {field})"
 
 
-def answer_requests(scored: DataFrame, model_name: str) -> DataFrame:
-    """One response or error per ``log_row``, from its scored patients or its row of rejection.
+def answer_requests(scored: DataFrame, model_name: str, keys: Sequence[str] = ("log_row",)) -> DataFrame:
+    """One response or error per request, known by its ``keys``, from its scored patients or its row of rejection.
 
     A group is never larger than the one log message it was unpacked from.
     """
     figures = {"entities": "int(count(pos))", "_members": _in_order("pos, score, csn, id_type")}
-    grouped = aggregate(scored, ["log_row", "status"], figures)
-    document = response(literal(SCORE_NAMES[model_name]), "_members.score", _each("array(m.csn, m.id_type)"))
+    grouped = aggregate(scored, [*keys, "status"], figures)
+    document = response(literal(SCORE_NAMES[model_name]), _SCORE_TEXTS, list_items(_each("array(m.csn, m.id_type)")))
     return project(
         grouped,
-        ["log_row", "entities"],
+        [*keys, "entities"],
         {"error": f"if({IS_OK}, NULL, status)", "response": f"if({IS_OK}, {document}, NULL)"},
     )
 
 
-def with_pages(rows: DataFrame, max_entities: int = MAX_DOCUMENT_ENTITIES) -> DataFrame:
-    """Add ``page``: 0 in an export that fits one document, else a number shared by at most that many rows.
-
-    Pages are spans of the unique ``row_id``, so a huge export is split without being sorted or gathered.
-    """
-    oversized = rows.groupBy("export_id").count().where(f"count > {max_entities}")
-    if oversized.isEmpty():
-        return extend(rows, {"page": "0L"})
-    span = f"(row_id - pmod(row_id, {max_entities})) div {max_entities}"
-    marked = rows.join(broadcast_if_small(oversized), "export_id", "left")
-    return extend(marked, {"page": f"if(count IS NULL, 0, {span})"}).drop("count")
-
-
-def answer_exports(explained: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One response per export, ``page`` and model, with the scores and each feature's ``points``.
+def answer_exports(explained: DataFrame, features: Sequence[str], max_bytes: int = MAX_DOCUMENT_BYTES) -> DataFrame:
+    """One response per export and model, with the scores and each feature's ``points`` in ``row_id`` order.
 
-    Rows without a score keep their place in every list, as nulls.
+    Rows without a score keep their place in every list, as nulls. Many tasks render an export's pieces, and the
+    last step only joins their text. A document above ``max_bytes`` fails the job; none is ever cut or split.
     """
+    keys = ["export_id", "model_name"]
+    spans = extend(explained, {"_span": f"row_id - pmod(row_id, {IDS_PER_PIECE})"})
     figures = {"entities": "count(*)", "scored": "count(score)", "_members": _in_order("row_id, mrn, score, points")}
-    grouped = aggregate(explained, ["export_id", "page", "model_name"], figures)
-    lists = f"transform(sequence(0, {len(features) - 1}), i -> {struct({'Contributions': _each('get(m.points, i)')})})"
-    document = response(
-        lookup("model_name", SCORE_NAMES, "model_name"),
-        "_members.score",
-        _each("array(m.mrn, 'MRN')"),
-        f"map_from_arrays({literal(features)}, {lists})",
+    by_feature = f"transform(sequence(0, {len(features) - 1}), i -> {list_items(_each('get(m.points, i)'))})"
+    entity_ids = list_items(_each("array(m.mrn, 'MRN')"))
+    pieces = project(
+        aggregate(spans, [*keys, "_span"], figures),
+        [*keys, "_span", "entities", "scored"],
+        {"_lists": f"concat(array({_SCORE_TEXTS}, {entity_ids}), {by_feature})"},
     )
-    return project(grouped, ["export_id", "page", "model_name", "entities", "scored"], {"response": document})
+
+    size = "sum(octet_length(array_join(_lists, ','))) OVER (PARTITION BY export_id, model_name)"
+    error = f"raise_error(concat('The response to export ', export_id, ' would exceed {max_bytes} bytes'))"
+    checked = extend(pieces, {"_size": size}).where(f"if(_size > {max_bytes}, {error}, true)")
+    figures = {"entities": "sum(entities)", "scored": "sum(scored)", "_members": _in_order("_span, _lists")}
+    joined = f"transform(sequence(0, {len(features) + 1}), i -> array_join({_each('m._lists[i]')}, ','))"
+    whole = project(aggregate(checked, keys, figures), [*keys, "entities", "scored"], {"_whole": joined})
+    contributions = {feature: f"_whole[{place}]" for place, feature in enumerate(features, start=2)}
+    document = response(lookup("model_name", SCORE_NAMES, "model_name"), "_whole[0]", "_whole[1]", contributions)
+    return project(whole, [*keys, "entities", "scored"], {"response": document})
 
 
 def sample_requests(cells: DataFrame, features: Sequence[str], size: int) -> DataFrame:

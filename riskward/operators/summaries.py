@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from riskward.functions.sql import Sql
+from riskward.functions.sql import Sql, column, first_match, literal, lookup, one_of
 from riskward.functions.values import finite, is_empty, number
 from riskward.operators.columns import aggregate, extend, listing, project, stack, to_long
 from riskward.session import broadcast_if_small
@@ -68,6 +68,29 @@ def number_counts(rows: DataFrame, names: Sequence[str], groups: Sequence[str] =
     return stack(parts)
 
 
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Per text or numeric column: its ``place``, what it holds (``inferred``), and counts and extremes.
+
+    Of a numeric column only the finite values count as ``distinct_values``, though NaN is not null.
+    """
+    numeric = [name for name, sql_type in rows.dtypes if sql_type != "string"]
+    # As text, large whole numbers stay apart. Adding zero makes the two zeros one.
+    texts = extend(rows, {name: f"string({column(name)} + 0)" for name in numeric})
+    is_number = one_of("column_name", numeric)
+    parsed = {"number": f"if({is_number}, {finite('try_cast(value AS double)')}, NULL)"}
+    kinds = [("count(value) = 0", literal("empty")), (is_number, literal("number"))]
+    figures = {
+        "place": lookup("column_name", {name: place for place, name in enumerate(rows.columns, start=1)}),
+        "inferred": first_match(kinds, literal("text")),
+        "row_count": total("n"),
+        "null_count": total("n", "value IS NULL"),
+        "distinct_values": f"if({is_number}, count(number), count(value))",
+        "min_value": "min(number)",
+        "max_value": "max(number)",
+    }
+    return aggregate_for_each(extend(value_counts(texts, rows.columns), parsed), "column_name", rows.columns, figures)
+
+
 def with_share(counts: DataFrame, group: str, count: str) -> DataFrame:
     """Add each count's ``share`` of its group. A join, as a window would put the whole group in one task."""
     stored = materialize(counts)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskward.functions.sql import first_match
 from riskward.models.report import ReportScorer
-from riskward.operators.columns import extend
+from riskward.operators.columns import extend, listing, stack
 from riskward.operators.ranks import binned_roc_auc, roc_auc
 from riskward.plans.cohort import read_registry
 from riskward.profiles import registry
@@ -22,10 +22,15 @@ def cohort_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return scores.selectExpr("model_name", "caseid", "surg_type", f"{label} AS label", "margin", "score")
 
 
+def _scores_of_every_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The backtest and an unlabelled row per model, which counts for nothing but keeps the model in every report."""
+    return stack([cohort_backtest(spark, inputs), extend(listing(spark, "model_name", LABELS), {"margin": "0D"})])
+
+
 def backtest_auc(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The exact area under the ROC curve of each deployed model: over ``all`` cases and by surgery ``type``."""
     scopes = "explode(if(label IS NULL, array('all'), array('all', 'type'))) AS scope"
-    scoped = cohort_backtest(spark, inputs).selectExpr("*", scopes)
+    scoped = _scores_of_every_model(spark, inputs).selectExpr("*", scopes)
     typed = extend(scoped, {"surg_type": "if(scope = 'type', surg_type, NULL)"})
     return roc_auc(typed, ["model_name", "scope", "surg_type"], "margin")
 
@@ -35,7 +40,7 @@ def approx_backtest_auc(spark: SparkSession, inputs: Inputs, tolerance: float =
 
     Should scores crowd into so few bins that the tolerance cannot be proven, the exact area is computed.
     """
-    scores = cohort_backtest(spark, inputs)
+    scores = _scores_of_every_model(spark, inputs)
     estimates = binned_roc_auc(scores, ["model_name"], "margin").toArrow()
     if any(error is not None and error > tolerance for error in estimates["max_error"].to_pylist()):
         return roc_auc(scores, ["model_name"], "margin")

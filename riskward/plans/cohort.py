@@ -8,20 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskward.functions import risk
-from riskward.functions.sql import first_match, flag, literal
+from riskward.functions.sql import array, column, first_match, flag, literal
 from riskward.functions.values import finite, observed
 from riskward.models.encoder import OneHotEncoder
 from riskward.models.imputer import IterativeImputer
 from riskward.models.spec import SCALED_KINDS, FeatureSpec, min_max, min_over_max, z_score
-from riskward.operators.columns import aggregate, existing, extend, project, stack, to_long
+from riskward.operators.columns import aggregate, extend, project, stack, to_long
 from riskward.operators.sampling import with_split
 from riskward.operators.summaries import aggregate_for_each, total
 from riskward.profiles import registry, report
 from riskward.session import cached, concurrently
 from riskward.sources.files import read_csv, write_csv
-from riskward.sources.name_map import NameMap
-from riskward.sources.schemas import CASE_KINDS, LABELS, REPORT_CATEGORIES, REPORT_NUMBERS
-from riskward.sources.storage import fresh_dir, materialize, save_table
+from riskward.sources.name_map import Entry, NameMap
+from riskward.sources.schemas import CASE_KINDS, LABELS, REPORT_CATEGORIES, REPORT_FEATURES
+from riskward.sources.storage import fresh_dir, materialize, save_table, write_document
 from riskward.sources.tables import Inputs, read_table
 
 MEMBERSHIPS = ("no_id", "cases_only", "outcomes_only", "both")
@@ -82,8 +82,9 @@ def read_registry(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataF
 
 def training_numbers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The numeric features of the training set, for which nothing has to be drawn."""
-    features = registry.case_features(read_table(spark, inputs, "preop_cases"), NameMap.load(spark, inputs, "report"))
-    numbers = project(features, ["caseid", *REPORT_NUMBERS], {})
+    names = NameMap.load(spark, inputs, "report")
+    features = registry.case_features(read_table(spark, inputs, "preop_cases"), names)
+    numbers = project(features, ["caseid", *report.Features.of(names).numbers], {})
     return registry.having_outcome(numbers, read_table(spark, inputs, "case_outcomes"))
 
 
@@ -91,10 +92,12 @@ def training_extract(spark: SparkSession, inputs: Inputs, out_dir: str | None =
     """The training set, under the names and codes that live scoring uses.
 
     Writes it as ``table``, and as the CSV folders ``features`` and ``labels``. Both are ordered by
-    ``caseid`` across their part files and carry it, so that nothing relies on the row order.
+    ``caseid`` across their part files and carry it, so that nothing relies on the row order. The name map is kept too.
     """
     out_dir = out_dir or fresh_dir(spark, "training-extract")
-    with cached(registry.training_set(*read_registry(spark, inputs)).orderBy("caseid")) as extract:
+    cases, outcomes, names, services = read_registry(spark, inputs)
+    names.save(spark, out_dir)
+    with cached(registry.training_set(cases, outcomes, names, services).orderBy("caseid")) as extract:
         table = save_table(extract, f"{out_dir}/table")
         concurrently(
             spark,
@@ -104,9 +107,15 @@ def training_extract(spark: SparkSession, inputs: Inputs, out_dir: str | None =
     return table
 
 
+def extract_names(spark: SparkSession, folder: str) -> NameMap:
+    """The name map of an extract. CSV files that come without one hold the features of the deployed models."""
+    entries = (Entry(name, name, name, "str" if name in REPORT_CATEGORIES else "float") for name in REPORT_FEATURES)
+    return NameMap.saved_in(spark, folder) or NameMap(tuple(entries))
+
+
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The training set from the CSV files of ``training_extract``. Category codes stay text."""
-    types = {"caseid": "bigint", **dict.fromkeys(REPORT_CATEGORIES, "string")}
+    types = {"caseid": "bigint", **dict.fromkeys(report.Features.of(extract_names(spark, folder)).categories, "string")}
     features, labels = (read_csv(spark, f"{folder}/{part}", types, "double") for part in ("features", "labels"))
     return features.join(labels, "caseid")
 
@@ -119,7 +128,7 @@ def train_test_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def _fit_spec(spark: SparkSession, inputs: Inputs, kinds: dict[str, str]) -> tuple[DataFrame, FeatureSpec]:
     cases = read_table(spark, inputs, "preop_cases")
-    kinds = {name: kinds[name] for name in existing(cases, kinds)}
+    kinds = {name: kinds[name] for name in cases.columns if name in kinds}
     distinct = materialize(registry.distinct_cases(project(cases, ["caseid", *kinds], {})))
     return distinct, FeatureSpec.fit(distinct, kinds)
 
@@ -133,6 +142,23 @@ def feature_spec_fit(spark: SparkSession, inputs: Inputs, out_dir: str | None =
     return spark.createDataFrame(pa.Table.from_pylist(records, _SPEC_SCHEMA))
 
 
+def saved_spec_encoding(
+    spark: SparkSession, inputs: Inputs, out_dir: str | None = None, spec_path: str | None = None
+) -> DataFrame:
+    """Each case's model input vector under the spec document at ``spec_path``, or under one fitted and saved first.
+
+    Writes ``matrix`` and its ordered ``elements.json``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "case-matrix")
+    if not spec_path:
+        spec_path = f"{out_dir}/feature_spec.json"
+        _fit_spec(spark, inputs, CASE_KINDS)[1].save(spark, spec_path)
+    spec = FeatureSpec.load(spark, spec_path)
+    cases = spec.values(registry.distinct_cases(read_table(spark, inputs, "preop_cases")), ["caseid"])
+    write_document(spark, f"{out_dir}/elements.json", list(spec.encoded()))
+    return save_table(project(cases, ["caseid"], {"features": array(spec.encoded().values())}), f"{out_dir}/matrix")
+
+
 def fitted_scaling(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every measurement and grade of every case, imputed and scaled in three ways by the cases' own statistics."""
     cases, spec = _fit_spec(spark, inputs, {name: kind for name, kind in CASE_KINDS.items() if kind in SCALED_KINDS})
@@ -160,11 +186,12 @@ def fitted_one_hot(spark: SparkSession, inputs: Inputs, out_dir: str | None = No
     """Learn all levels that training can produce, save them as ``encoder.json`` and encode the exported patients."""
     path = f"{out_dir or fresh_dir(spark, 'encoder')}/encoder.json"
     cases, services = read_table(spark, inputs, "preop_cases"), read_table(spark, inputs, "service_map")
-    numbers = [name for name in NameMap.load(spark, inputs, "report").by("field_name") if name not in REPORT_CATEGORIES]
+    numbers = report.Features.of(NameMap.load(spark, inputs, "report")).numbers
     OneHotEncoder.fit(registry.possible_categories(cases, services), REPORT_CATEGORIES, numbers).save(spark, path)
 
     encoder = OneHotEncoder.load(spark, path)
-    patients = report.recode_included(read_table(spark, inputs, "report_cells"))
+    features = report.Features((*encoder.levels, *encoder.numbers))
+    patients = report.recode_included(read_table(spark, inputs, "report_cells"), features)
     return project(patients, ["row_id"], {"encoded": encoder.encoded(), "unseen": encoder.unseen()})
 
 
@@ -173,7 +200,7 @@ def iterative_imputation(
 ) -> DataFrame:
     """Fill the training set's missing numbers by predicting each from all others. Writes ``imputer.json``."""
     cases = materialize(training_numbers(spark, inputs))
-    imputer = IterativeImputer.fit(cases, REPORT_NUMBERS, max_rounds)
+    imputer = IterativeImputer.fit(cases, cases.drop("caseid").columns, max_rounds)
     imputer.save(spark, f"{out_dir or fresh_dir(spark, 'imputer')}/imputer.json")
-    gaps = " + ".join(flag(f"{name} IS NULL") for name in imputer.columns) or "0"
+    gaps = " + ".join(flag(f"{column(name)} IS NULL") for name in imputer.columns) or "0"
     return imputer.transform(extend(cases, {"imputed": gaps, "rounds": str(len(imputer.rounds))}))

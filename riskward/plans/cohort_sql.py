@@ -77,6 +77,22 @@ FROM (SELECT name, if({missing("val")}, NULL, val) AS level FROM {long(_CASES, "
 GROUP BY name
 """
 
+SAVED_SPEC_ENCODING = f"""
+WITH spec AS MATERIALIZED ({FEATURE_SPEC_FIT}), parts AS (
+    SELECT caseid, feature, [CASE kind
+        WHEN 'binary' THEN coalesce(val, 0)
+        ELSE (coalesce(val, if(kind = 'ordinal', train_median, train_mean)) - train_mean) / nullif(train_std, 0)
+    END] AS elements
+    FROM ({_NUMERIC_CELLS}) JOIN spec USING (feature, kind)
+    UNION ALL
+    SELECT caseid, feature, [(val IS NOT DISTINCT FROM x)::DOUBLE FOR x IN levels]
+           || [(NOT coalesce(list_contains(levels, val), false))::DOUBLE]
+    FROM {long(_CASES, "caseid", CASE_COLUMNS["categorical"])} JOIN spec ON feature = name
+)
+SELECT caseid, flatten(list(elements ORDER BY cid)) AS features
+FROM parts JOIN pragma_table_info('preop_cases') ON name = feature GROUP BY caseid
+"""
+
 FITTED_SCALING = f"""
 SELECT caseid, feature, val IS NULL AS imputed,
        (x - train_mean) / nullif(train_std, 0) AS z_score,

@@ -4,37 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskward.functions.sql import array, literal
-from riskward.models.learners import TrainedModel, boosted_trees, load_as_trees, logistic_regression, with_label
+from riskward.functions.sql import array, column, literal
+from riskward.models.learners import DEPTH, LEAF_CASES, TrainedModel, boosted_trees, load_as_trees, logistic_regression
 from riskward.models.linear import LinearExplainer
 from riskward.models.report import ReportScorer
 from riskward.operators.columns import aggregate, extend
-from riskward.plans.training import imputing_preparations, plain_preparation, split_cases
+from riskward.plans.training import TrainingSet
 from riskward.profiles import report
-from riskward.sources.schemas import LABELS, REPORT_FEATURES
 from riskward.sources.storage import fresh_dir
 from riskward.sources.tables import Inputs, read_table
 
 
-def _patients(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return report.recode_included(read_table(spark, inputs, "report_cells", spread=True))
+def _patients(spark: SparkSession, inputs: Inputs, scorer: ReportScorer) -> DataFrame:
+    return report.recode_included(read_table(spark, inputs, "report_cells", spread=True), scorer.features)
 
 
 def tree_contributions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Exact Shapley values of the deployed models per patient and feature, in log-odds and percentage points."""
-    contributions = ReportScorer.load(spark, inputs).contributions(_patients(spark, inputs), ["row_id"])
+    scorer = ReportScorer.load(spark, inputs)
+    contributions = scorer.contributions(_patients(spark, inputs, scorer), ["row_id"])
     return contributions.selectExpr("model_name", "row_id", "feature", "base", "log_odds", "points")
 
 
 def top_contributors(spark: SparkSession, inputs: Inputs, count: int = 5) -> DataFrame:
     """The features that move each patient's score most. They are ranked within the row, without a shuffle."""
+    scorer = ReportScorer.load(spark, inputs)
     # Rounding keeps floating-point dust from outranking features that do nothing at all.
     ranks = f"""transform(points, (shift, i) -> struct(
-        -floor(abs(shift) * 1e9 + 0.5D) AS rank, {literal(REPORT_FEATURES)}[i] AS feature, shift AS points
+        -floor(abs(shift) * 1e9 + 0.5D) AS rank, {literal(scorer.features.names)}[i] AS feature, shift AS points
     ))"""
     return (
-        ReportScorer.load(spark, inputs)
-        .explain(_patients(spark, inputs), ["row_id"])
+        scorer.explain(_patients(spark, inputs, scorer), ["row_id"])
         .selectExpr("model_name", "row_id", f"posexplode(slice(sort_array({ranks}), 1, {count})) AS (place, top)")
         .selectExpr("model_name", "row_id", "place + 1 AS place", "top.feature", "top.points")
     )
@@ -42,9 +42,11 @@ def top_contributors(spark: SparkSession, inputs: Inputs, count: int = 5) -> Dat
 
 def feature_importance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How strongly each feature drives the deployed models over all patients, and how it acts when absent."""
-    patients = extend(_patients(spark, inputs), {"absent": array(f"{name} IS NULL" for name in REPORT_FEATURES)})
+    scorer = ReportScorer.load(spark, inputs)
+    absent = array(f"{column(name)} IS NULL" for name in scorer.features.names)
+    patients = extend(_patients(spark, inputs, scorer), {"absent": absent})
     return aggregate(
-        ReportScorer.load(spark, inputs).contributions(patients, ["absent"]),
+        scorer.contributions(patients, ["absent"]),
         ["model_name", "feature"],
         {
             "scored": "count(*)",
@@ -56,20 +58,26 @@ def feature_importance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
-def trained_tree_contributions(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
+def trained_tree_contributions(
+    spark: SparkSession,
+    inputs: Inputs,
+    out_dir: str | None = None,
+    max_depth: int = DEPTH,
+    min_leaf_cases: int = LEAF_CASES,
+    min_info_gain: float = 0.0,
+) -> DataFrame:
     """Train a new mortality model, save it as ``model``, and score and explain the exported patients with it."""
-    folder = f"{out_dir or fresh_dir(spark, 'trained-trees')}/model"
-    cases = with_label(split_cases(spark, inputs), LABELS["mortality"])
-    TrainedModel.fit(cases, plain_preparation(cases), boosted_trees).save(spark, folder)
-    scorer = ReportScorer({"mortality": load_as_trees(spark, folder)})
-    contributions = scorer.contributions(_patients(spark, inputs), ["row_id"])
+    folder, data = f"{out_dir or fresh_dir(spark, 'trained-trees')}/model", TrainingSet.load(spark, inputs)
+    data.train("mortality", data.plain_preparation(), boosted_trees(max_depth, min_leaf_cases, min_info_gain), folder)
+    scorer = ReportScorer({"mortality": load_as_trees(spark, folder)}, data.features)
+    contributions = scorer.contributions(_patients(spark, inputs, scorer), ["row_id"])
     return contributions.selectExpr("row_id", "feature", "score", "margin", "base", "log_odds", "points")
 
 
 def linear_contributions(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
     """Train the logistic mortality model and explain every training case with it. Writes ``coefficients``."""
-    cases = with_label(split_cases(spark, inputs), LABELS["mortality"])
-    preparation = imputing_preparations(cases, ["mortality"])["mortality"]
+    data = TrainingSet.load(spark, inputs)
+    cases, preparation = data.labelled("mortality"), data.imputing_preparations(["mortality"])["mortality"]
     explainer = LinearExplainer.fit(TrainedModel.fit(cases, preparation, logistic_regression), cases)
     explainer.coefficient_table(spark).write.parquet(f"{out_dir or fresh_dir(spark, 'linear-model')}/coefficients")
-    return explainer.contributions(cases, ["caseid"], REPORT_FEATURES)
+    return explainer.contributions(cases, ["caseid"], data.features.names)

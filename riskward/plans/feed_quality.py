@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskward.functions.sql import Sql, first_match, literal, lookup, one_of
+from riskward.functions.sql import Sql, array, first_match, literal, lookup, one_of
 from riskward.functions.values import is_blank, is_empty, is_integer, is_nan, is_sentinel, measurement, number
 from riskward.models.icu import IcuFeatures
 from riskward.models.spec import SCALED_KINDS
-from riskward.operators.columns import aggregate, existing, extend, project, rename, to_long
+from riskward.operators.columns import aggregate, existing, extend, listing, project, rename, stack, to_long
 from riskward.operators.summaries import aggregate_for_each, form_counts, total, value_counts, with_share
 from riskward.profiles import icu
 from riskward.sources.name_map import NameMap
@@ -86,11 +86,29 @@ def code_frequencies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return with_share(aggregate(cells, ["column_name", "raw_value"], figures), "column_name", "feed_rows")
 
 
-def unmapped_lab_texts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Laboratory wordings that silently fall to level 0, so that the level map can be extended."""
+def _lab_findings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """How often (``n``) each spelling of each lab occurs, with its cleaned text and its level."""
     spellings = value_counts(read_table(spark, inputs, "live_feed"), FEED_LABS)
     results = rename(spellings, {"column_name": "lab", "value": "raw_value"})
-    findings = icu.lab_findings(results, NameMap.load(spark, inputs, "feed")).where("cleaned IS NOT NULL")
+    return icu.lab_findings(results, NameMap.load(spark, inputs, "feed"))
+
+
+def level_map_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Load the ``level_map``, a JSON document of lab, text and level, and count the feed rows that use each entry.
+
+    Each lab of the feed also gets a row without a text, at level 0, for all its other rows.
+    """
+    entries = read_table(spark, inputs, "level_map").selectExpr("lab", "explode(levels) AS (lab_text, level)")
+    findings = _lab_findings(spark, inputs).selectExpr("lab", "cleaned AS lab_text", "n")
+    matched = findings.join(extend(entries, {"entry": "lab_text"}), ["lab", "lab_text"], "left")
+    used = project(matched, ["lab", "n"], {"lab_text": "entry", "level": "if(entry IS NULL, 0, level)"})
+    remainders = extend(listing(spark, "lab", FEED_LABS), {"level": "0"})
+    return aggregate(stack([used, entries, remainders]), ["lab", "lab_text", "level"], {"feed_rows": total("n")})
+
+
+def unmapped_lab_texts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Laboratory wordings that silently fall to level 0, so that the level map can be extended."""
+    findings = _lab_findings(spark, inputs).where("cleaned IS NOT NULL")
     figures = {"feed_rows": "sum(n)", "spellings": "count(*)", "example": "min(raw_value)"}
     counts = aggregate(findings, ["lab", "cleaned", "level"], figures)
     return with_share(counts, "lab", "feed_rows").where("level = 0").drop("level")
@@ -101,7 +119,10 @@ def training_range_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     features = IcuFeatures.load(spark, inputs)
     spec = features.spec
     kind = lookup("feature", {feature.feature: feature.kind for feature in spec.features}, "string(NULL)")
-    allowed = [{"categorical": feature.levels, "binary": (0, 1)}.get(feature.kind) for feature in spec.features]
+    allowed = array(
+        {"categorical": array(feature.level_values(as_numbers=True)), "binary": "array(0, 1)"}.get(feature.kind, "NULL")
+        for feature in spec.features
+    )
     values = features.values(read_table(spark, inputs, "live_feed", spread=True), [])
 
     def beyond(comparison: str, limit: str) -> Sql:
@@ -116,7 +137,7 @@ def training_range_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
             "null_count": "count(slot) - count(value)",
             "below_min": beyond("<", "train_min"),
             "above_max": beyond(">", "train_max"),
-            "unlisted": f"count_if(NOT array_contains(CAST({literal(allowed)} AS array<array<double>>)[slot], value))",
+            "unlisted": f"count_if(NOT array_contains(CAST({allowed} AS array<array<double>>)[slot], value))",
         },
     )
 

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskward.functions import times
+from riskward.functions.sql import literal
 from riskward.functions.values import number
-from riskward.operators.columns import columns_matching, extend, project
+from riskward.operators.columns import columns_matching, extend, project, stack
+from riskward.operators.summaries import describe_columns
 from riskward.profiles import report
+from riskward.session import concurrently
+from riskward.sources.files import read_csv_inferred
 from riskward.sources.storage import fresh_dir, save_table
-from riskward.sources.tables import Inputs, read_table
+from riskward.sources.tables import Inputs, read_table, source_of
+
+TRAINING_TABLES = ("preop_cases", "case_outcomes")
 
 
 def log_report_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -55,3 +63,19 @@ def unquoted_export_read(spark: SparkSession, inputs: Inputs, out_dir: str | Non
     broken = lines.where("NOT ok").select("feed_id", "fields", "line")
     broken.write.parquet(f"{out_dir or fresh_dir(spark, 'unquoted-export')}/quarantine")
     return lines.drop("line")
+
+
+def inferred_csv_load(
+    spark: SparkSession, inputs: Inputs, out_dir: str | None = None, tables: tuple[str, ...] = TRAINING_TABLES
+) -> DataFrame:
+    """Load tables from CSV files that come without a schema, and describe each column as it was read.
+
+    Writes every table, under its name, with the inferred types.
+    """
+    out_dir = out_dir or fresh_dir(spark, "inferred")
+
+    def load(name: str) -> DataFrame:
+        table = save_table(read_csv_inferred(spark, source_of(inputs, name)), f"{out_dir}/{name}")
+        return describe_columns(table).selectExpr(f"{literal(name)} AS table_name", "*")
+
+    return stack(concurrently(spark, *(partial(load, name) for name in tables)))

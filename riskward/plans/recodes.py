@@ -132,12 +132,12 @@ def user_recode_rules(spark: SparkSession, inputs: Inputs, rules: RuleSet | str
 
 
 def typed_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The feed under the registry's column names, in the name map's order and with its declared types.
+    """The feed under its field names, in the name map's order and with its declared types. No unit or code changes.
 
     The export may go by field or by display names. Columns without an entry come last, as they are.
     """
     names = NameMap.load(spark, inputs, "feed")
     feed = read_table(spark, inputs, "live_feed")
     naming = names.detect_naming(feed.columns)
-    typed = rename(cast_declared(feed, names.translation(naming, "dtype")), names.translation(naming, "train_name"))
-    return move_to_front(typed, [*FEED_KEYS, *names.by("train_name")])
+    typed = rename(cast_declared(feed, names.translation(naming, "dtype")), names.translation(naming, "field_name"))
+    return move_to_front(typed, [*FEED_KEYS, *names.by("field_name")])

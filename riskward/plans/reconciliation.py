@@ -15,8 +15,8 @@ from riskward.operators.columns import aggregate, extend, project, project_once,
 from riskward.operators.ranks import quantiles
 from riskward.operators.responses import open_results
 from riskward.operators.summaries import aggregate_for_each, overlap_sizes, total
-from riskward.session import concurrently
-from riskward.sources.storage import fresh_dir, save_table
+from riskward.sources.files import listed_documents
+from riskward.sources.storage import fresh_dir, materialize, save_table
 from riskward.sources.tables import Inputs, read_table
 
 _ENTERED_AT = times.instant("instant_of_entry")
@@ -30,23 +30,27 @@ def _stored_scores(results: DataFrame) -> DataFrame:
     return results.selectExpr(*keep, f"posexplode(transform(scores, text -> {number('text')})) AS (pos, score)")
 
 
-def _replayed(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    results = open_results(read_table(spark, inputs, "replay_files"))
+def _replayed(results: DataFrame, inputs: Inputs) -> DataFrame:
     # The log has one row per number, so adaptive execution can split the files of a hot number over many tasks.
-    matched = results.join(read_table(spark, inputs, "payload_log"), "log_row", "left")
+    matched = results.join(read_table(results.sparkSession, inputs, "payload_log"), "log_row", "left")
     decoded = {"entered_at": _ENTERED_AT, "record_date": _RECORD_DATE}
     return _stored_scores(project(matched, results.columns, decoded))
 
 
-def _list_unreadable(spark: SparkSession, inputs: Inputs, out_dir: str) -> None:
-    results = open_results(read_table(spark, inputs, "replay_files"))
-    results.where("scores IS NULL").drop("scores").write.parquet(f"{out_dir}/unreadable_files")
+def _checked_results(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
+    """Parse the result files once, and list those that are unreadable or, as after a scorer's crash, empty."""
+    documents = read_table(spark, inputs, "replay_files")
+    results = materialize(open_results(documents))
+    empty = listed_documents(documents).join(results, "file_path", "left_anti").selectExpr("*", "'' AS body")
+    unreadable = results.where("scores IS NULL").union(open_results(empty))
+    unreadable.drop("scores").write.parquet(f"{out_dir}/unreadable_files")
+    return results
 
 
 def replay_scores(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
     """One row per score in the replay's result files, with the time of its request. Lists ``unreadable_files``."""
-    _list_unreadable(spark, inputs, out_dir or fresh_dir(spark, "replay"))
-    return _replayed(spark, inputs).selectExpr("file_path", "pos", "log_row", "score", "entered_at", "record_date")
+    results = _checked_results(spark, inputs, out_dir or fresh_dir(spark, "replay"))
+    return _replayed(results, inputs).selectExpr("file_path", "pos", "log_row", "score", "entered_at", "record_date")
 
 
 def replay_regression_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -71,11 +75,11 @@ def replay_regression_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return aggregate(per_patient, ["log_row"], counts | distances)
 
 
-def _filed_and_replayed(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def _filed_and_replayed(results: DataFrame, inputs: Inputs) -> DataFrame:
     """The scores of both sides that are numbers and have a readable time."""
     decoded = {"is_filed": "true", "score": number("acuity_rule_score"), "entered_at": _ENTERED_AT}
-    filed = project_once(read_table(spark, inputs, "score_log"), [], decoded)
-    return filed.union(_replayed(spark, inputs).selectExpr("false AS is_filed", "score", "entered_at")).dropna()
+    filed = project_once(read_table(results.sparkSession, inputs, "score_log"), [], decoded)
+    return filed.union(_replayed(results, inputs).selectExpr("false AS is_filed", "score", "entered_at")).dropna()
 
 
 def score_reconciliation(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
@@ -86,17 +90,16 @@ def score_reconciliation(spark: SparkSession, inputs: Inputs, out_dir: str | Non
     """
     out_dir = out_dir or fresh_dir(spark, "reconciliation")
     rounded = {"score_day": times.local_day("entered_at"), "score": "bround(score, 1)"}
-    counts = aggregate(extend(_filed_and_replayed(spark, inputs), rounded), rounded, _SIDE_COUNTS)
+    scores = _filed_and_replayed(_checked_results(spark, inputs, out_dir), inputs)
+    counts = aggregate(extend(scores, rounded), rounded, _SIDE_COUNTS)
     filed_days = extend(counts, {"_any": "max(filed) OVER (PARTITION BY score_day)"}).where("_any > 0").drop("_any")
-    comparison, _ = concurrently(
-        spark, lambda: save_table(filed_days, f"{out_dir}/comparison"), lambda: _list_unreadable(spark, inputs, out_dir)
-    )
-    return comparison
+    return save_table(filed_days, f"{out_dir}/comparison")
 
 
 def hourly_score_volume(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The number and mean of filed and of replayed scores for each hour of the hospital's day."""
-    scores = extend(_filed_and_replayed(spark, inputs), {"hour_of_day": f"hour({times.local_time('entered_at')})"})
+    results = open_results(read_table(spark, inputs, "replay_files"))
+    scores = extend(_filed_and_replayed(results, inputs), {"hour_of_day": f"hour({times.local_time('entered_at')})"})
     means = {"filed_mean": "avg(if(is_filed, score, NULL))", "replayed_mean": "avg(if(is_filed, NULL, score))"}
     return aggregate_for_each(scores, "hour_of_day", range(24), _SIDE_COUNTS | means, "int")
 

@@ -2,6 +2,7 @@
 
 Each stage is a folder of the release that appears only once it is complete::
 
+    settings/       the version and the settings that the release was begun with
     extract/        the training set, as a table and as CSV files
     mortality/      classifier, encoder, name map, manifest, and the trees as a deployable table
     aki/            the same for kidney injury
@@ -10,19 +11,17 @@ Each stage is a folder of the release that appears only once it is complete::
 
 from __future__ import annotations
 
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskward.functions.sql import double, literal
-from riskward.models.learners import TrainedModel, boosted_trees, load_as_trees, with_label
-from riskward.models.trees import models_table
+from riskward.models.learners import DEPTH, LEAF_CASES, Learner, TrainedModel, boosted_trees
 from riskward.operators.columns import project, stack
 from riskward.operators.responses import SCORE_NAMES
 from riskward.operators.sampling import with_split
-from riskward.plans.cohort import training_extract
-from riskward.plans.training import areas_by_split, plain_preparation
+from riskward.plans.cohort import extract_names, training_extract
+from riskward.plans.training import TrainingSet, areas_by_split, make_deployable
 from riskward.profiles import report
 from riskward.session import concurrently
 from riskward.sources.name_map import NameMap
@@ -32,16 +31,30 @@ from riskward.sources.tables import Inputs, read_table
 
 
 def model_release(
-    spark: SparkSession, inputs: Inputs, out_dir: str | None = None, version: str = "1.0", sample_size: int = 8
+    spark: SparkSession,
+    inputs: Inputs,
+    out_dir: str | None = None,
+    version: str = "1.0",
+    sample_size: int = 8,
+    max_depth: int = DEPTH,
+    min_leaf_cases: int = LEAF_CASES,
+    min_info_gain: float = 0.0,
 ) -> DataFrame:
-    """Build a release and return its smoke test. Run again on the same ``out_dir``, it skips finished stages."""
+    """Build a release and return its smoke test.
+
+    Run again on the same ``out_dir``, it skips finished stages. It refuses to resume under another version or with
+    other settings, which would mix two releases.
+    """
     release = out_dir or fresh_dir(spark, "release")
+    boosting = {"max_depth": max_depth, "min_leaf_cases": min_leaf_cases, "min_info_gain": min_info_gain}
+    learner = boosted_trees(**boosting)
+    _claim(spark, release, {"version": version, "sample_size": sample_size, **boosting})
 
     def model_stage(name: str) -> None:
-        publish(spark, f"{release}/{name}", partial(_build_model, spark, inputs, release, name, version))
+        publish(spark, f"{release}/{name}", partial(_build_model, spark, learner, release, name, version))
 
     def smoke_test(folder: str) -> None:
-        sample = report.recode_cells(read_table(spark, inputs, "report_cells").orderBy("row_id").limit(sample_size))
+        sample = read_table(spark, inputs, "report_cells").orderBy("row_id").limit(sample_size)
         trials = concurrently(spark, *(partial(_try_model, sample, f"{release}/{name}") for name in LABELS))
         scores = save_table(stack(trials), f"{folder}/scores")
         if not scores.where("NOT excluded AND NOT coalesce(score BETWEEN 0 AND 100, false)").isEmpty():
@@ -53,25 +66,28 @@ def model_release(
     return spark.read.parquet(f"{release}/smoke_test/scores")
 
 
-def _build_model(spark: SparkSession, inputs: Inputs, release: str, name: str, version: str, folder: str) -> None:
-    cases = with_label(with_split(spark.read.parquet(f"{release}/extract/table"), "caseid"), LABELS[name])
-    model = TrainedModel.fit(cases, plain_preparation(cases), boosted_trees)
+def _claim(spark: SparkSession, release: str, settings: dict) -> None:
+    publish(spark, f"{release}/settings", lambda folder: write_document(spark, f"{folder}/settings.json", settings))
+    if (begun := read_document(spark, f"{release}/settings/settings.json")) != settings:
+        raise ValueError(f"The release in {release} was begun with {begun} and cannot be resumed with {settings}")
+
 
-    def save_model() -> None:
-        model.save(spark, folder)
-        models_table(spark, {name: load_as_trees(spark, folder)}).write.parquet(f"{folder}/model_trees.parquet")
+def _build_model(spark: SparkSession, learner: Learner, release: str, name: str, version: str, folder: str) -> None:
+    cases = with_split(spark.read.parquet(f"{release}/extract/table"), "caseid")
+    data = TrainingSet(cases, extract_names(spark, f"{release}/extract"))
+    model = data.train(name, data.plain_preparation(), learner, folder)
 
-    def save_descriptions() -> None:
-        write_document(spark, f"{folder}/name_map.json", asdict(NameMap.load(spark, inputs, "report")))
-        areas = areas_by_split(model.score(cases, ["split", "label"]))
+    def save_manifest() -> None:
+        areas = areas_by_split(model.score(data.labelled(name), ["split", "label"]))
         manifest = {"name": name, "version": version, "score_name": SCORE_NAMES[name], "cases": cases.count(), **areas}
         write_document(spark, f"{folder}/manifest.json", manifest)
 
-    concurrently(spark, save_model, save_descriptions)
+    concurrently(spark, partial(make_deployable, spark, {name: folder}, folder), save_manifest)
 
 
-def _try_model(sample: DataFrame, folder: str) -> DataFrame:
-    manifest = read_document(sample.sparkSession, f"{folder}/manifest.json")
+def _try_model(cells: DataFrame, folder: str) -> DataFrame:
+    manifest = read_document(cells.sparkSession, f"{folder}/manifest.json")
+    sample = report.recode_cells(cells, report.Features.of(NameMap.saved_in(cells.sparkSession, folder)))
     return project(
         TrainedModel.load(sample.sparkSession, folder).score(sample, ["row_id", "excluded"]),
         [],

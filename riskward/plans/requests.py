@@ -1,24 +1,20 @@
-"""Jobs on the logged scoring requests: checking, unpacking and archiving them, and making test requests."""
+"""Jobs on the logged scoring requests: checking and unpacking them, and making test requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskward.functions import times
-from riskward.functions.documents import repair_quotes
 from riskward.functions.sql import literal, one_of
 from riskward.operators.columns import aggregate, extend, project
-from riskward.operators.ranks import number_rows
 from riskward.operators.requests import IS_OK, field_names, parse_requests, rejected, to_cells, to_live_rows
 from riskward.operators.responses import sample_requests
 from riskward.operators.summaries import aggregate_for_each
 from riskward.sources.name_map import NameMap
 from riskward.sources.schemas import REPORT_FEATURES, feature_columns
-from riskward.sources.storage import exists, fresh_dir, materialize, save_table
+from riskward.sources.storage import fresh_dir, materialize, save_table
 from riskward.sources.tables import Inputs, read_table
 
-_ARCHIVE = "log_row bigint, entry_name string, payload string, day_label string"
-
 
 def _requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return parse_requests(read_table(spark, inputs, "payload_log", spread=True))
@@ -96,29 +92,6 @@ def column_set_diff(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
-def payload_archive(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
-    """Archive the repaired requests under ``payloads``, in one folder per day, and return the whole archive.
-
-    Only log rows that the archive lacks are added, so the job can be rerun. ``batch_no`` is the replay order.
-    """
-    path = f"{out_dir or fresh_dir(spark, 'archive')}/payloads"
-    log = read_table(spark, inputs, "payload_log").where("error_id IS NOT NULL")
-    if exists(spark, path):
-        log = log.join(spark.read.schema(_ARCHIVE).parquet(path).select("log_row"), "log_row", "left_anti")
-    label = "coalesce(nullif(replace(record_creation_date, '/', '_'), ''), 'NA')"
-    # Rebalancing gathers each day into few files but splits a busy day over several tasks.
-    by_day = extend(log, {"day_label": label}).hint("rebalance", "day_label")
-    entries = {
-        "entry_name": "concat('row_', day_label, '-', log_row, '.json')",
-        "payload": repair_quotes("log_message"),
-        # Dates are archived as written, and junk among them may not be a legal folder name.
-        "day_label": "url_encode(day_label)",
-    }
-    project(by_day, ["log_row"], entries).write.partitionBy("day_label").mode("append").parquet(path)
-    numbered = number_rows(spark.read.schema(_ARCHIVE).parquet(path), "log_row", "batch_no")
-    return numbered.selectExpr("log_row", "batch_no", "url_decode(day_label) AS day_label", "entry_name", "payload")
-
-
 def report_to_requests(
     spark: SparkSession, inputs: Inputs, out_dir: str | None = None, sample_size: int = 8
 ) -> DataFrame:

@@ -6,12 +6,12 @@ from riskward.sources.schemas import FEED_FEATURES
 # DuckDB has no look-around. Apostrophes inside words hide behind a private-use character meanwhile, in two
 # passes because neighbouring matches overlap.
 _HIDE = r"'([A-Za-z])''([A-Za-z])', '\1' || chr(57344) || '\2', 'g'"
-_REPAIRED = f"""replace(replace(
+REPAIRED = f"""replace(replace(
     regexp_replace(regexp_replace(log_message, {_HIDE}), {_HIDE}), '''', '"'), chr(57344), ''''
 )"""
 
 PARSED_REQUESTS = f"""
-WITH repaired AS (SELECT *, {_REPAIRED} AS payload FROM payload_log WHERE error_id IS NOT NULL),
+WITH repaired AS (SELECT *, {REPAIRED} AS payload FROM payload_log WHERE error_id IS NOT NULL),
 documents AS (SELECT *, (CASE WHEN json_valid(payload) THEN payload END)::JSON AS doc FROM repaired),
 opened AS (
     SELECT *, json_extract(doc, if(json_exists(doc, '$.modelInput'), '$.modelInput.Data', '$.Data')) AS body
@@ -115,10 +115,3 @@ FROM (
 )
 GROUP BY field_name
 """
-
-PAYLOAD_ARCHIVE = f"""
-SELECT log_row, row_number() OVER (ORDER BY log_row) AS batch_no,
-       if(record_creation_date <> '', replace(record_creation_date, '/', '_'), 'NA') AS day_label,
-       'row_' || day_label || '-' || log_row || '.json' AS entry_name, {_REPAIRED} AS payload
-FROM payload_log WHERE error_id IS NOT NULL
-"""

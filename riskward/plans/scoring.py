@@ -12,7 +12,7 @@ from riskward.models.icu import IcuInputs, IcuScorer
 from riskward.models.report import ReportScorer
 from riskward.operators.columns import extend, project
 from riskward.operators.requests import IS_OK, open_requests, rejected, to_entities
-from riskward.operators.responses import answer_exports, answer_requests, sample_requests, with_pages
+from riskward.operators.responses import answer_exports, answer_requests, sample_requests
 from riskward.profiles import report
 from riskward.session import cached, concurrently
 from riskward.sources.name_map import NameMap
@@ -20,7 +20,7 @@ from riskward.sources.schemas import REPORT_FEATURES
 from riskward.sources.storage import fresh_dir, save_table, write_document
 from riskward.sources.tables import Inputs, read_table
 
-_PATIENT_KEYS = (*report.KEYS, "page", "excluded")
+_PATIENT_KEYS = (*report.KEYS, "excluded")
 
 
 def icu_feature_matrix(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
@@ -71,21 +71,19 @@ def icu_response_documents(spark: SparkSession, inputs: Inputs, out_dir: str | N
     return save_table(answers, f"{out_dir or fresh_dir(spark, 'icu-responses')}/responses")
 
 
-def _exported_patients(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return with_pages(report.recode_cells(read_table(spark, inputs, "report_cells", spread=True)))
+def _exported_patients(spark: SparkSession, inputs: Inputs, scorer: ReportScorer) -> DataFrame:
+    return report.recode_cells(read_table(spark, inputs, "report_cells", spread=True), scorer.features)
 
 
 def _score_and_answer(patients: DataFrame, scorer: ReportScorer, out_dir: str) -> DataFrame:
     scores = save_table(scorer.explain(patients, _PATIENT_KEYS).drop("log_odds"), f"{out_dir}/scores")
-    answer_exports(scores, REPORT_FEATURES).write.parquet(f"{out_dir}/responses")
+    answer_exports(scores, scorer.features.names).write.parquet(f"{out_dir}/responses")
     return scores
 
 
 def _score_exports(spark: SparkSession, inputs: Inputs, model_name: str, out_dir: str | None) -> DataFrame:
-    patients, scorer = concurrently(
-        spark, lambda: _exported_patients(spark, inputs), lambda: ReportScorer.load(spark, inputs, [model_name])
-    )
-    scores = _score_and_answer(patients, scorer, out_dir or fresh_dir(spark, f"{model_name}-scores"))
+    scorer, out_dir = ReportScorer.load(spark, inputs, [model_name]), out_dir or fresh_dir(spark, model_name)
+    scores = _score_and_answer(_exported_patients(spark, inputs, scorer), scorer, out_dir)
     return scores.selectExpr(*report.KEYS, "excluded", "margin", "score")
 
 
@@ -102,12 +100,11 @@ def aki_scoring(spark: SparkSession, inputs: Inputs, out_dir: str | None = None)
 def explained_response_documents(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
     """The documents shown to clinicians: per export and model, all scores and feature contributions.
 
-    Writes ``responses``, one folder per model. An export too large for one document is answered in pages.
+    Writes ``responses``, one folder per model.
     """
-    patients, scorer = concurrently(
-        spark, lambda: _exported_patients(spark, inputs), lambda: ReportScorer.load(spark, inputs)
-    )
-    answers = answer_exports(scorer.explain(patients, _PATIENT_KEYS), REPORT_FEATURES)
+    scorer = ReportScorer.load(spark, inputs)
+    explained = scorer.explain(_exported_patients(spark, inputs, scorer), _PATIENT_KEYS)
+    answers = answer_exports(explained, scorer.features.names)
     stored = save_table(answers, f"{out_dir or fresh_dir(spark, 'explained')}/responses", ["model_name"])
     return stored.selectExpr("export_id", "model_name", "entities", "scored", "response")
 
@@ -121,9 +118,9 @@ def score_report_requests(spark: SparkSession, inputs: Inputs, requests: DataFra
         spark, lambda: NameMap.load(spark, inputs, "report"), lambda: ReportScorer.load(spark, inputs)
     )
     opened = open_requests(requests.selectExpr("export_id", "request AS log_message"), "log_message")
-    with cached(to_entities(opened, names, REPORT_FEATURES, ["export_id"], with_rejected=True)) as sent:
-        accepted = extend(sent.where(IS_OK), {"row_id": "pos", "mrn": "csn", "page": "0L"})
-        scores = _score_and_answer(report.recode_raw_values(accepted, [*report.KEYS, "page"]), scorer, out_dir)
+    with cached(to_entities(opened, names, scorer.features.raw_columns, ["export_id"], with_rejected=True)) as sent:
+        accepted = extend(sent.where(IS_OK), {"row_id": "pos", "mrn": "csn"})
+        scores = _score_and_answer(report.recode_raw_values(accepted, report.KEYS, scorer.features), scorer, out_dir)
         rejected(sent, ["export_id"]).write.parquet(f"{out_dir}/quarantine")
     return scores.selectExpr("model_name", "export_id", "row_id AS pos", "mrn", "excluded", "score")
 

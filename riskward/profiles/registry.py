@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from riskward.functions.risk import comorbidity_index, survival
 from riskward.functions.sql import Sql, column, recode
-from riskward.functions.values import finite, truncate
+from riskward.functions.values import finite, observed, truncate
 from riskward.operators.columns import aggregate, extend, project
 from riskward.operators.sampling import drop_copies, one_random_row, uniform
 from riskward.session import broadcast_if_small
 from riskward.sources.name_map import Entry, NameMap
-from riskward.sources.schemas import LABELS, REPORT_CATEGORIES
+from riskward.sources.schemas import LABELS, REPORT_FEATURES
 
 NO_SERVICE = "NA"
 
@@ -31,16 +31,17 @@ def distinct_cases(cases: DataFrame) -> DataFrame:
 def _feature(entry: Entry, columns: Sequence[str]) -> Sql:
     name = entry.field_name
     source = column(entry.train_name) if entry.train_name in columns else "NULL"
-    if name in REPORT_CATEGORIES:
-        return f"string({source})"
     if name == "sex":
         return recode(f"string({source})", {"1": 0.0, "2": 1.0})
+    if entry.dtype == "str":
+        return f"string({source})"
     value = finite(f"try_cast({source} AS double)")
     if name == "charlson":
         return survival(value if entry.train_name in columns else comorbidity_index())
     if name == "diastolic":
         return f"{truncate(value)} - 1"
-    return value
+    # The deployed models were trained with the sentinel. An added feature loses it, as it does in scoring.
+    return value if name in REPORT_FEATURES else observed(value)
 
 
 def case_features(cases: DataFrame, names: NameMap, keep: Sequence[str] = ()) -> DataFrame:
@@ -64,6 +65,8 @@ def _with_service_codes(cases: DataFrame, services: DataFrame, surg_type: str) -
 
 def _with_service(features: DataFrame, services: DataFrame, at_random: bool) -> DataFrame:
     """Replace the surgery type in ``service`` by one of its live codes: a random one, or the first."""
+    if "service" not in features.columns:
+        return features
     if at_random:
         code = f"get(codes, int({uniform('service', ['caseid'])} * array_size(codes)))"
     else:

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskward.functions.sql import Sql, recode
+from riskward.functions.sql import Sql, column, recode
 from riskward.functions.text import raw_value
 from riskward.functions.values import measurement, number, present
-from riskward.operators.columns import map_columns, project
+from riskward.operators.columns import conform, map_columns, project
+from riskward.sources.name_map import NameMap
 from riskward.sources.schemas import REPORT_CATEGORIES, REPORT_FEATURES
 
 KEYS = ("row_id", "export_id", "mrn")
-TEXT_CELLS = ("mrn", *REPORT_CATEGORIES, "sex")
-NUMBER_CELLS = tuple(name for name in REPORT_FEATURES if name not in TEXT_CELLS)
 NO_ANESTHESIA = "0"
 
 # Chart codes and what the case registry holds in their place. Unlisted values stay.
@@ -39,37 +39,64 @@ SERVICES = {
 }
 
 
-def _typed(rows: DataFrame, keys: Sequence[str], *unwrap: Callable[[Sql], Sql]) -> DataFrame:
-    ordered = project(rows, [*keys, *REPORT_FEATURES], {})
-    return map_columns(ordered, {TEXT_CELLS: [*unwrap, present], NUMBER_CELLS: [*unwrap, measurement]})
+@dataclass(frozen=True)
+class Features:
+    """What a model reads, in order, and which of it are categories. By default, what the deployed models read."""
 
+    names: tuple[str, ...] = REPORT_FEATURES
+    categories: tuple[str, ...] = REPORT_CATEGORIES
 
-def _recoded(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    @classmethod
+    def of(cls, names: NameMap) -> Features:
+        """Every entry of a name map. Those of type ``str`` are categories, but for ``sex``, which becomes 0 or 1."""
+        return cls(tuple(names.by("field_name")), tuple(name for name in names.fields_of_type("str") if name != "sex"))
+
+    @property
+    def numbers(self) -> tuple[str, ...]:
+        return tuple(name for name in self.names if name not in self.categories)
+
+    @property
+    def raw_columns(self) -> tuple[str, ...]:
+        """The features and the anesthesia type, which decides who is scored even where it is no feature."""
+        return tuple(dict.fromkeys([*self.names, "anesthesia_type"]))
+
+
+DEPLOYED = Features()
+
+
+def _typed(rows: DataFrame, keys: Sequence[str], features: Features, *unwrap: Callable[[Sql], Sql]) -> DataFrame:
+    texts = ("mrn", "sex", *REPORT_CATEGORIES, *features.categories)
+    numbers = tuple(name for name in features.names if name not in texts)
+    ordered = conform(rows, keys, dict.fromkeys(features.raw_columns, "string"))
+    return map_columns(ordered, {texts: [*unwrap, present], numbers: [*unwrap, measurement]})
+
+
+def _recoded(values: DataFrame, keys: Sequence[str], features: Features) -> DataFrame:
     recodes = {
         **{name: recode(name, codes, name) for name, codes in CODES.items()},
         "sex": f"nullif({number('sex')}, 3D) - 1",
         "service": recode("service", SERVICES, "coalesce(service, 'NA')"),
         "anesthesia_type": recode("anesthesia_type", ANESTHESIA_TYPES, "coalesce(anesthesia_type, 'Other')"),
     }
-    features = {name: recodes.get(name, name) for name in REPORT_FEATURES}
-    return project(values, keys, {"excluded": f"anesthesia_type <=> '{NO_ANESTHESIA}'", **features})
+    derived = {name: recodes.get(name, column(name)) for name in features.names}
+    return project(values, keys, {"excluded": f"anesthesia_type <=> '{NO_ANESTHESIA}'", **derived})
 
 
-def cell_values(cells: DataFrame) -> DataFrame:
-    """The typed raw value of every ``display {raw}`` cell. Missing and unreadable ones are null."""
-    return _typed(cells, KEYS, raw_value)
+def cell_values(cells: DataFrame, features: Features = DEPLOYED) -> DataFrame:
+    """The typed raw value of every ``display {raw}`` cell. Absent, missing and unreadable ones are null."""
+    return _typed(cells, KEYS, features, raw_value)
 
 
-def recode_cells(cells: DataFrame) -> DataFrame:
+def recode_cells(cells: DataFrame, features: Features = DEPLOYED) -> DataFrame:
     """The keys, ``excluded`` (true without anesthesia, which the models don't cover) and the features."""
-    return _recoded(cell_values(cells), KEYS)
+    return _recoded(cell_values(cells, features), KEYS, features)
 
 
-def recode_raw_values(patients: DataFrame, keys: Sequence[str]) -> DataFrame:
+def recode_raw_values(patients: DataFrame, keys: Sequence[str], features: Features = DEPLOYED) -> DataFrame:
     """``recode_cells`` for patients whose values come without display text, as they do in a request."""
-    return _recoded(_typed(patients, keys), keys)
+    return _recoded(_typed(patients, keys, features), keys, features)
 
 
-def recode_included(cells: DataFrame) -> DataFrame:
+def recode_included(cells: DataFrame, features: Features = DEPLOYED) -> DataFrame:
     """``recode_cells`` of the rows that are not excluded, which are picked before any other cell is parsed."""
-    return recode_cells(cells.where(f"NOT ({raw_value('anesthesia_type')} <=> '{NO_ANESTHESIA}')"))
+    return recode_cells(cells.where(f"NOT ({raw_value('anesthesia_type')} <=> '{NO_ANESTHESIA}')"), features)

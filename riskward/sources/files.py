@@ -1,23 +1,28 @@
-"""The file formats in which the hospital's reporting tools export their data."""
+"""The file formats in which the hospital's reporting tools export their data.
+
+A CSV cell may span lines, so each file is streamed through one task and reading scales with the number of files.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskward.functions.sql import column, literal, replace_pattern
-from riskward.operators.columns import conform, extend, project
-from riskward.sources.csv_records import after_header, read_records
+from riskward.functions.sql import Sql, column, literal, one_of
+from riskward.operators.columns import aggregate, conform, infer_types, project, stack
+from riskward.session import cached, collect_at_most
+from riskward.sources.preambles import after_header
 from riskward.sources.schemas import ddl
 from riskward.sources.storage import scanned_paths
 
 PREAMBLE_LINES = 4
+NO_VALUE = "NA"
 
-# A CSV file up to this size is streamed through one task. Larger ones are split, for a second pass and a shuffle.
-MAX_WHOLE_FILE_BYTES = 256 << 20
+# How many files may end their lines otherwise than most files of the same input.
+MAX_ODD_FILES = 100_000
+_FILE = "xxhash64(_metadata.file_path)"
 
 # Quoted fields with doubled inner quotes, and no trimming.
 _CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -30,46 +35,52 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], other_type: str = "string") -> DataFrame:
-    """Read CSV files by their common header, with declared column types and ``other_type`` for the rest."""
-    reader = spark.read.options(header=True, enforceSchema=False, **_MULTI_LINE)
-    schema = ddl({name: types.get(name, other_type) for name in reader.csv(path).columns})
-    return _with_large_files(_of_small_files(reader.schema(schema).csv(path)), path, schema, skip_lines=1)
+    """Read CSV files by their common header, with declared column types and ``other_type`` for the rest.
+
+    A file with another header fails the job.
+    """
+    names = spark.read.csv(path, header=True, **_MULTI_LINE).columns
+    schema = ddl({name: types.get(name, other_type) for name in names})
+    return stack(_scans(spark, path, schema, header=True, enforceSchema=False))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, as_text: Iterable[str] = ()) -> DataFrame:
-    """Read CSV files of unknown layout. Code columns named in ``as_text`` keep their leading zeros."""
-    guessed = spark.read.csv(path, header=True, inferSchema=True, **_MULTI_LINE).dtypes
-    return read_csv(spark, path, {**dict(guessed), **dict.fromkeys(as_text, "string")})
+    """Read CSV files of unknown layout, with the types that all their values allow. ``NA`` and empty fields are null.
+
+    Code columns named in ``as_text`` keep their leading zeros.
+    """
+    cells = read_csv(spark, path, {})
+    texts = project(cells, [], {name: f"nullif(nullif({column(name)}, '{NO_VALUE}'), '')" for name in cells.columns})
+    return conform(texts, [], infer_types(texts) | dict.fromkeys(as_text, "string"))
 
 
 def read_report(
     spark: SparkSession, path: str, types: Mapping[str, str], preamble_lines: int = PREAMBLE_LINES
 ) -> DataFrame:
-    """Read CSV reports that open with preamble lines and a header, taking the columns by position.
+    """Read CSV reports that open with preamble lines and a header. Fields come back character for character."""
+    scans = _scans(spark, path, ddl(dict.fromkeys(types, "string")))
+    return conform(stack(after_header(records, preamble_lines) for records in scans), [], types)
 
-    Quoted fields come back character for character.
-    """
-    names = list(types)
-    schema = ddl(dict.fromkeys(names, "string"))
-    records = _of_small_files(spark.read.schema(schema).csv(path, lineSep="\n", **_MULTI_LINE))
-    # The CSV parser drops blank lines, so the header may come earlier than the preamble's length suggests.
-    is_header = f"replace(lower({column(names[0])}), ' ', '_') <=> {literal(names[0].lower())}"
-    # Fixing the line end protects carriage returns in fields, but leaves that of a Windows line behind.
-    last_field = replace_pattern(column(names[-1]), r"\r\z")
-    rows = extend(after_header(records, is_header, preamble_lines + 1), {names[-1]: f"nullif({last_field}, '')"})
-    return conform(_with_large_files(rows, path, schema, skip_lines=preamble_lines + 1), [], types)
 
+def _scans(spark: SparkSession, path: str, schema: str, **options: bool) -> list[DataFrame]:
+    """One scan for each kind of line end, going by every file's first line.
 
-def _of_small_files(rows: DataFrame) -> DataFrame:
-    return rows.where(f"_metadata.file_size <= {MAX_WHOLE_FILE_BYTES}")
+    Only a parser that is told the line end leaves the control characters within cells as they are.
+    """
 
+    def scan(line_end: str) -> DataFrame:
+        return spark.read.schema(schema).csv(path, lineSep=line_end, **_MULTI_LINE, **options)
 
-def _with_large_files(rows: DataFrame, path: str, schema: str, skip_lines: int) -> DataFrame:
-    listed = rows.sparkSession.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    if listed.where(f"_metadata.file_size > {MAX_WHOLE_FILE_BYTES}").isEmpty():
-        return rows
-    records = read_records(rows.sparkSession, path, MAX_WHOLE_FILE_BYTES, skip_lines)
-    return rows.union(records.select(F.inline(F.array(F.from_csv("record", schema, _CSV)))))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    marked = lines.selectExpr(f"{_FILE} AS file", r"endswith(value, '\r') AS is_windows")
+    with cached(aggregate(marked, ["file"], {"line_end": r"if(first(is_windows), '\r\n', '\n')"})) as kinds:
+        found = sorted(kinds.groupBy("line_end").count().collect(), key=lambda kind: -kind["count"])
+        usual, *other = [kind.line_end for kind in found] or ["\n"]
+        if not other:
+            return [scan(usual)]
+        odd = collect_at_most(kinds.where(kinds.line_end != usual), MAX_ODD_FILES, "The list of odd line ends")
+    is_odd = one_of(_FILE, (row.file for row in odd))
+    return [scan(usual).where(f"NOT {is_odd}"), scan(other[0]).where(is_odd)]
 
 
 def read_unquoted(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -97,11 +108,18 @@ def read_keyed_json(spark: SparkSession, path: str, types: Mapping[str, str]) ->
 
 
 def read_documents(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """One row of ``file_path`` and ``body`` per file below a folder."""
+    """One row of ``file_path`` and ``body`` per file below a folder, but for the empty ones."""
     found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    documents = found.selectExpr("_metadata.file_path", "string(content) AS body")
-    # Spark lists files of zero bytes but gives no row for them, and a crashed scorer leaves just those.
-    paths = spark.createDataFrame(pa.table({"path": pa.array(scanned_paths(found), pa.string())}))
-    listed = paths.selectExpr("regexp_replace(path, '^file:///', 'file:/') AS file_path", "'' AS body")
-    everything = documents.union(listed.join(documents, "file_path", "left_anti"))
-    return extend(everything, {"file_path": "url_decode(replace(file_path, '+', '%2B'))"})
+    path = F.expr(_decoded("_metadata.file_path")).alias("file_path", metadata={"folder": folder})
+    return found.select(path, F.expr("string(content) AS body"))
+
+
+def listed_documents(documents: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file that ``read_documents`` listed, empty ones too. Other tables give none."""
+    if "folder" not in documents.schema["file_path"].metadata:
+        return documents.select("file_path").limit(0)
+    return project(scanned_paths(documents), [], {"file_path": _decoded("regexp_replace(path, '^file:///', 'file:/')")})
+
+
+def _decoded(uri: Sql) -> Sql:
+    return f"url_decode(replace({uri}, '+', '%2B'))"

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
 from riskward.functions.sql import literal
 from riskward.session import collect_at_most
+from riskward.sources import storage
 from riskward.sources.tables import Inputs, read_table
 
 MAX_ENTRIES = 10_000
+FILE_NAME = "name_map.json"
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,13 @@ class NameMap:
 
     @classmethod
     def load(cls, spark: SparkSession, inputs: Inputs, profile: str) -> NameMap:
-        """Read profile ``feed`` (intensive care) or ``report`` (mortality and kidney injury)."""
+        """Read profile ``feed`` (intensive care) or ``report`` (mortality and kidney injury).
+
+        If the inputs name a ``level_map``, such as a document of lab, text and level, the feed's levels are those.
+        """
         table = read_table(spark, inputs, "name_map").where(f"profile = {literal(profile)}")
         rows = sorted(collect_at_most(table, MAX_ENTRIES, "The name map"), key=lambda row: row.entry_no)
-        return cls(
+        names = cls(
             tuple(
                 Entry(
                     row.field_name,
@@ -48,6 +53,27 @@ class NameMap:
                 for row in rows
             )
         )
+        if profile != "feed" or not isinstance(inputs, Mapping) or "level_map" not in inputs:
+            return names
+        labs = collect_at_most(read_table(spark, inputs, "level_map"), MAX_ENTRIES, "The level map")
+        return names.with_lab_levels(dict(labs))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the map beside what was made with it, such as an extract or a model."""
+        storage.write_document(spark, f"{folder}/{FILE_NAME}", asdict(self))
+
+    @classmethod
+    def saved_in(cls, spark: SparkSession, folder: str) -> NameMap | None:
+        """The map that ``save`` left in a folder, if any."""
+        if not storage.exists(spark, path := f"{folder}/{FILE_NAME}"):
+            return None
+        return cls(tuple(Entry(**entry) for entry in storage.read_document(spark, path)["entries"]))
+
+    def with_lab_levels(self, levels: Mapping[str, Mapping[str, int]]) -> NameMap:
+        """The same names with these lab levels and no others."""
+        added = (Entry(lab, lab, lab, "str") for lab in levels if lab not in self.by("field_name"))
+        entries = (*self.entries, *added)
+        return NameMap(tuple(replace(entry, lab_levels=dict(levels.get(entry.field_name) or ())) for entry in entries))
 
     def by(self, naming: str) -> dict[str, Entry]:
         """The entries by their ``field_name``, ``display_name`` or ``train_name``."""

@@ -19,7 +19,7 @@ FEED_FEATURES = (
 )
 FEED_KEYS = {"feed_id": "bigint", "csn": "bigint", "sent_at": "timestamp", "record_date": "string"}
 
-# The inputs of the mortality and kidney models.
+# The inputs of the deployed mortality and kidney models. A newly trained model takes its own from the name map.
 REPORT_CATEGORIES = ("service", "anesthesia_type")
 REPORT_NUMBERS = tuple(
     """
@@ -90,6 +90,7 @@ TABLES: dict[str, dict[str, str]] = {
         **_text(["profile", "field_name", "display_name", "train_name", "dtype"]),
         "lab_levels": "array<struct<lab_text: string, lab_level: int>>",
     },
+    "level_map": {"lab": "string", "levels": "map<string, int>"},
     "feature_spec": {
         "feature": "string",
         "slot": "bigint",
@@ -107,6 +108,9 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# Where one of these is named among a job's inputs it takes the place of part of another table.
+OPTIONAL_TABLES = ("level_map",)
+
 
 def ddl(types: dict[str, str]) -> str:
     """Column types as the schema text that Spark's readers take."""

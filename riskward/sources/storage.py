@@ -65,10 +65,18 @@ def data_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
                 yield path.rpartition("/")[2], status.getLen()
 
 
-def scanned_paths(rows: DataFrame) -> list[str]:
-    """``rows.inputFiles()`` in one call to the JVM rather than one per file."""
-    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join("\r\n", rows._jdf.inputFiles()).splitlines()
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    files, location = _locate(spark, pattern)
+    return bool(files.globStatus(location))
+
+
+def scanned_paths(rows: DataFrame) -> DataFrame:
+    """The ``path`` of every file of a scan, handed from Spark's own listing to tasks without leaving the JVM."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    listing = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    paths = spark._jsc.parallelize(getattr(jvm, "scala.jdk.javaapi.CollectionConverters").asJava(listing)).rdd()
+    encoder = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark).toDF("path")
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:

@@ -15,11 +15,16 @@ from riskward.sources.schemas import TABLES, ddl
 Inputs = str | Mapping[str, str | DataFrame]
 
 # Sites add and drop columns in these, so their layout is taken from the files.
-_OPEN_LAYOUT = {"live_feed": "string", "preop_cases": "double"}
+_OPEN_LAYOUT = {"live_feed": "string", "report_cells": "string", "preop_cases": "double"}
 _REPORTS_WITH_PREAMBLE = ("payload_log", "score_log")
+_KEYED_DOCUMENTS = ("word_vectors", "level_map")
 _SMALL_BYTES_PER_CORE = 16 << 20
 
 
+def source_of(inputs: Inputs, table: str) -> str | DataFrame:
+    return inputs[table] if isinstance(inputs, Mapping) else f"{inputs}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, inputs: Inputs, table: str, spread: bool = False) -> DataFrame:
     """Read an input table from Parquet, JSON lines, or the CSV or document files in which it is exported.
 
@@ -27,7 +32,7 @@ def read_table(spark: SparkSession, inputs: Inputs, table: str, spread: bool = F
     pays off ahead of heavy work per row. Larger tables are left as they are.
     """
     tune_for_wide_tables(spark)
-    source = inputs[table] if isinstance(inputs, Mapping) else f"{inputs}/{table}.parquet"
+    source = source_of(inputs, table)
     if isinstance(source, DataFrame):
         return source
     rows = _read_path(spark, str(source), table)
@@ -46,7 +51,7 @@ def _read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
         return (spark.read if table in _OPEN_LAYOUT else spark.read.schema(ddl(types))).parquet(path)
     if table == "replay_files":
         return files.read_documents(spark, path, "*[0-9]")
-    if table == "word_vectors" and path.endswith(".json"):
+    if table in _KEYED_DOCUMENTS and path.endswith(".json"):
         return files.read_keyed_json(spark, path, types)
     if name.endswith((".json", ".jsonl")):
         return spark.read.schema(ddl(types)).json(path, mode="FAILFAST")
@@ -62,6 +67,12 @@ def is_small(spark: SparkSession, path: str, cores: int) -> bool:
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, read with the table's declared schema."""
+    """A stream of the Parquet files that arrive in a folder, read with the table's declared schema.
+
+    Where a site may add columns, those of the files that are there at the start are read too.
+    """
     tune_for_wide_tables(spark)
-    return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    types = TABLES[table]
+    if table in _OPEN_LAYOUT and any(storage.data_files(spark, folder)):
+        types = types | {name: found for name, found in spark.read.parquet(folder).dtypes if name not in types}
+    return spark.readStream.schema(ddl(types)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -9,15 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskward.operators.columns import aggregate, project
 from riskward.operators.requests import IS_OK, parse_requests, rejected, to_live_rows
-from riskward.session import cached
+from riskward.session import cached, shuffle_partitions
 from riskward.sources.name_map import NameMap
 from riskward.streaming.tables import UpsertTable, latest_by, start
 
 
 def _latest_messages(patients: DataFrame) -> DataFrame:
     """The patients of each log entry's last message, once. The winners are found from the key columns alone."""
-    winners = aggregate(patients, ["error_id"], {"last": "max(struct(log_row, batch))"}).select("last.*")
-    return project(patients.join(winners, ["log_row", "batch"], "left_semi"), patients.columns, {})
+    winners = aggregate(patients, ["error_id"], {"last": "max(struct(log_row, batch))"}).select("error_id", "last.*")
+    return project(patients.join(winners, winners.columns, "left_semi"), patients.columns, {})
 
 
 class LiveExtract:
@@ -29,14 +29,17 @@ class LiveExtract:
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self.out_dir = out_dir
         self.patients = UpsertTable(spark, f"{out_dir}/patients", _latest_messages)
-        self.quarantine = UpsertTable(spark, f"{out_dir}/quarantine", latest_by("log_row"))
+        self.quarantine = UpsertTable(spark, f"{out_dir}/quarantine", latest_by("log_row", "error_id"))
 
     def start(self, log: DataFrame, names: NameMap, every: str | None = None) -> StreamingQuery:
         return start(log.writeStream.foreachBatch(partial(self.merge, names=names)), self.out_dir, every)
 
     def merge(self, export: DataFrame, batch_id: int, names: NameMap) -> None:
         """Merge one export. Outside a stream, number the exports 0, 1, 2 and so on; a retry keeps its number."""
-        with cached(to_live_rows(parse_requests(export), names, with_rejected=True)) as rows:
+        # One batch may hold several exports that overlap. A fixed number of partitions keeps the parsing spread out.
+        messages = export.where("error_id IS NOT NULL").repartition(shuffle_partitions(export.sparkSession), "log_row")
+        distinct = messages.dropDuplicates(["log_row", "error_id"])
+        with cached(to_live_rows(parse_requests(distinct), names, with_rejected=True)) as rows:
             self.patients.upsert(rows.where(IS_OK).drop("status", "log_message"), batch_id)
             self.quarantine.upsert(rejected(rows), batch_id)
 

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskward.functions import times
-from riskward.functions.sql import one_of
 from riskward.models.icu import IcuFeatures
 from riskward.models.spec import z_score
 from riskward.operators.columns import aggregate, extend, project, project_once, to_long
 from riskward.operators.requests import IS_OK, OK, REJECTIONS, parse_requests
 from riskward.operators.summaries import total
 from riskward.session import cached
-from riskward.streaming.tables import UpsertTable, latest_by, start, start_updates
+from riskward.streaming.tables import Layout, UpsertTable, latest_by, start, start_updates
 
 _ENTERED_AT = times.instant("instant_of_entry")
 _ITEM = ["score_day", "is_request", "id"]
+_LEDGER = Layout("score_day date, is_request boolean, id bigint, version bigint, scores bigint", "score_day")
 
 
 class RequestHealth:
@@ -71,8 +70,8 @@ class DailyDrift:
 
 
 def _counted_so_far(entries: DataFrame) -> DataFrame:
-    """Per item, its latest version and the scores counted for it. Sorting lets readers skip other days."""
-    return aggregate(entries, _ITEM, {"version": "max(version)", "scores": "sum(scores)"}).sortWithinPartitions(*_ITEM)
+    """Per item, its latest version and the scores counted for it."""
+    return aggregate(entries, _ITEM, {"version": "max(version)", "scores": "sum(scores)"})
 
 
 def _add_up(days: DataFrame) -> DataFrame:
@@ -83,12 +82,12 @@ class FilingReconciliation:
     """Counts per day, in ``days``, how many scores were requested and how many filed.
 
     Repeats can come at any time, so what has been counted is kept in the table ``ledger`` rather than in a
-    state store. A batch looks up its own days and ids there and adds only the difference to the daily counts.
+    state store. A batch opens only the folders of its own days there, and adds the difference to the daily counts.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self.out_dir = out_dir
-        self.ledger = UpsertTable(spark, f"{out_dir}/ledger", _counted_so_far)
+        self.ledger = UpsertTable(spark, f"{out_dir}/ledger", _counted_so_far, _LEDGER)
         self.days = UpsertTable(spark, f"{out_dir}/days", _add_up)
 
     def start(self, log: DataFrame, filings: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -115,8 +114,7 @@ class FilingReconciliation:
         if not self.ledger.changes.batch_ids():
             return arrived
         (days,) = arrived.selectExpr("collect_set(string(score_day))").first()
-        counted = self.ledger.read().where(one_of("score_day", map(date.fromisoformat, days)))
-        repeated = counted.join(arrived, _ITEM, "left_semi")
+        repeated = self.ledger.read(only=days).join(arrived, _ITEM, "left_semi")
         earlier = project(repeated, _ITEM, {"old_version": "version", "old_scores": "scores"})
         newer = arrived.join(earlier, _ITEM, "left").where("old_version IS NULL OR old_version < version")
         return project(newer, [*_ITEM, "version"], {"scores": "scores - coalesce(old_scores, 0)"})

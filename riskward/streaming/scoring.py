@@ -15,7 +15,6 @@ from riskward.operators.requests import IS_OK, rejected
 from riskward.operators.responses import answer_requests
 from riskward.profiles import report
 from riskward.session import cached, concurrently
-from riskward.sources.schemas import REPORT_FEATURES
 from riskward.streaming.tables import AppendTable, UpsertTable, start
 
 
@@ -52,10 +51,11 @@ class ReportScoring:
         self.spark, self.out_dir = spark, out_dir
 
     def start(self, cells: DataFrame, scorer: ReportScorer, every: str | None = None) -> StreamingQuery:
-        keep, features = [*report.KEYS, "excluded"], literal(REPORT_FEATURES)
+        keep, features = [*report.KEYS, "excluded"], literal(scorer.features.names)
         scores = {f"{name}_score": f"{name}.score" for name in scorer.models}
         points = {f"{name}_points": f"map_from_arrays({features}, {name}.points)" for name in scorer.models}
-        scored = project(scorer.with_explanations(report.recode_cells(cells), keep), keep, scores | points)
+        patients = report.recode_cells(cells, scorer.features)
+        scored = project(scorer.with_explanations(patients, keep), keep, scores | points)
         return start(scored.writeStream.format("parquet").option("path", f"{self.out_dir}/scores"), self.out_dir, every)
 
     def read(self, with_contributions: bool = False) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,15 +21,25 @@ def start(writer: DataStreamWriter, out_dir: str, every: str | None) -> Streamin
     return triggered.option("checkpointLocation", f"{out_dir}/checkpoint").start()
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A table's ``schema``, with a folder per value of ``column`` in every batch. Values must suit folder names."""
+
+    schema: str
+    column: str
+
+
 class AppendTable:
     """An ordinary Parquet table with one partition ``batch=<id>`` per micro-batch."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
+        self.spark, self.path, self.layout = spark, path, layout
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless an earlier attempt already did."""
-        storage.publish(self.spark, self.folder(batch_id), rows.write.parquet)
+        by = self.layout and self.layout.column
+        writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
+        storage.publish(self.spark, self.folder(batch_id), writer.parquet)
 
     def has(self, batch_id: int) -> bool:
         return storage.exists(self.spark, self.folder(batch_id))
@@ -37,11 +48,18 @@ class AppendTable:
         names = storage.child_names(self.spark, self.path)
         return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
 
-    def read(self, batch_ids: list[int] | None = None) -> DataFrame:
-        """The rows of the given batches or of all, with their ``batch``."""
-        if batch_ids is None:
-            return self.spark.read.parquet(self.path)
-        return self.spark.read.option("basePath", self.path).parquet(*map(self.folder, batch_ids))
+    def read(self, batch_ids: list[int] | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given batches or of all, with their ``batch``.
+
+        ``only`` lists values of the layout's column. The folders of other values are not even opened.
+        """
+        reader = self.spark.read.option("basePath", self.path)
+        if self.layout is None:
+            return reader.parquet(*([self.path] if batch_ids is None else map(self.folder, batch_ids)))
+        schema = f"{self.layout.schema}, batch int"
+        folders = f"{self.path}/batch={_any_of(batch_ids)}/{self.layout.column}={_any_of(only)}"
+        found = [folders] if storage.any_match(self.spark, folders) else []
+        return (reader if found else self.spark.read).schema(schema).parquet(*found)
 
     def size_in_bytes(self, batch_ids: list[int]) -> int:
         return sum(storage.size_in_bytes(self.spark, self.folder(batch_id)) for batch_id in batch_ids)
@@ -50,25 +68,38 @@ class AppendTable:
         return f"{self.path}/batch={batch_id}"
 
 
+def _any_of(values: Collection[object] | None) -> str:
+    return "*" if values is None else f"{{{','.join(map(str, values))}}}"
+
+
 class UpsertTable:
     """A keyed table whose upserts cost the size of the batch, not of the table.
 
     A batch stores only its changes; ``merge`` reduces the rows of several batches to the current ones when
-    the table is read. Once the changes outweigh the last snapshot a new one is written, which keeps reading
-    proportional to the table's size. Nothing is ever deleted here; see ``superseded``.
+    the table is read. A new snapshot is written once the changes outweigh the last one or ``max_pending`` batches
+    have piled up, which bounds both the rows and the folders to read. Nothing is deleted here; see ``superseded``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge, snapshot_every: int = 16) -> None:
-        self.changes = AppendTable(spark, f"{path}/changes")
-        self.snapshots = AppendTable(spark, f"{path}/snapshots")
-        self.merge, self.snapshot_every = merge, snapshot_every
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Merge,
+        layout: Layout | None = None,
+        snapshot_every: int = 16,
+        max_pending: int = 64,
+    ) -> None:
+        self.changes = AppendTable(spark, f"{path}/changes", layout)
+        self.snapshots = AppendTable(spark, f"{path}/snapshots", layout)
+        self.merge, self.snapshot_every, self.max_pending = merge, snapshot_every, max_pending
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch of changed rows, once, and take a snapshot if one is due."""
         self.changes.add(rows, batch_id)
         if (batch_id + 1) % self.snapshot_every == 0:
             snapshot, pending = self._current_batches()
-            if self.changes.size_in_bytes(pending) >= self.snapshots.size_in_bytes(snapshot):
+            piled_up = len(pending) >= self.max_pending
+            if piled_up or self.changes.size_in_bytes(pending) >= self.snapshots.size_in_bytes(snapshot):
                 self.compact()
 
     def compact(self) -> None:
@@ -76,12 +107,13 @@ class UpsertTable:
         if pending := self._current_batches()[1]:
             self.snapshots.add(self.read(), pending[-1])
 
-    def read(self) -> DataFrame:
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        """The current rows; with ``only``, those of some values of the layout's column."""
         snapshot, pending = self._current_batches()
         if not snapshot:
-            return self.merge(self.changes.read()).drop("batch")
-        rows = self.snapshots.read(snapshot)
-        return (self.merge(rows.unionByName(self.changes.read(pending))) if pending else rows).drop("batch")
+            return self.merge(self.changes.read(None, only)).drop("batch")
+        rows = self.snapshots.read(snapshot, only)
+        return (self.merge(rows.unionByName(self.changes.read(pending, only))) if pending else rows).drop("batch")
 
     def superseded(self) -> list[str]:
         """The folders that the latest snapshot has made unnecessary, for a clean-up job to remove."""

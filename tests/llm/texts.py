@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ CLASHING = """
     masked total found component_id n_words threshold shingles
 """.split()
 
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c ", "one", "Two WORDS", "no break space\x1f \x00 😀 İß", "...!?"]
+ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c ", "one", "Two WORDS", "no\xa0break\u2003space\x1f \x00 😀 İß", "...!?"]
 
 
 def prose(seed: int, length: int, syllables: Sequence[str] = SYLLABLES) -> str:
@@ -50,3 +52,13 @@ def corpus(spark: SparkSession, rows: Iterable[tuple], more_columns: str = "") -
 
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+
+
+def assert_gradients(loss: Callable[[], float], parameters: dict, gradients: dict) -> None:
+    """Compare the largest entries of each gradient with finite differences."""
+    for name, gradient in gradients.items():
+        for place in np.argsort(-np.abs(gradient), axis=None)[:40]:
+            before = loss()
+            parameters[name].flat[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient.flat[place], abs=1e-5), name
+            parameters[name].flat[place] -= 1e-7

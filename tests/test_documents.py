@@ -8,16 +8,18 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from riskward.functions.values import measurement
 from riskward.models.icu import IcuScorer
-from riskward.models.report import ReportScorer
+from riskward.models.spec import FeatureSpec
 from riskward.models.trees import Node, TreeModel, models_table
 from riskward.operators.embedding import WordVectors
-from riskward.operators.responses import answer_exports, with_pages
+from riskward.operators.requests import open_requests
+from riskward.operators.responses import answer_exports
 from riskward.operators.rules import RuleSet, one_to_one
-from riskward.plans import explanations, requests, scoring
-from riskward.profiles import report
+from riskward.plans import cohort, explanations, requests, scoring
+from riskward.sources.name_map import NameMap
 from riskward.sources.schemas import REPORT_FEATURES
 from riskward.sources.tables import read_table
 from tests.support import assert_same, frame, inputs_with, records, request, table, tuples
@@ -151,15 +153,58 @@ def test_explained_responses_keep_a_place_for_every_row(spark, awkward, tmp_path
             assert response["FeatureContributions"][feature]["Contributions"] == pytest.approx(expected, abs=1e-12)
 
 
-def test_only_an_oversized_export_is_answered_in_pages_and_no_row_is_lost(spark):
-    rows = [{"row_id": n, "export_id": int(n % 20 == 0), "mrn": f"{{{n + 100}}}"} for n in range(-30, 50)]
-    paged = with_pages(report.recode_cells(table(spark, "report_cells", rows)), max_entities=10)
-    explained = ReportScorer.load(spark, inputs_with(), ["aki"]).explain(paged, [*report.KEYS, "page"])
-    pages = grouped(records(answer_exports(explained, REPORT_FEATURES)), "export_id", "page")
-    assert [page["entities"] for page in pages[1]] == [4]
-    assert max(page["entities"] for page in pages[0]) <= 10
-    in_order = [int(mrn) - 100 for page in pages[0] for mrn, _ in json.loads(page["response"])["EntityId"]]
-    assert in_order == [n for n in range(-30, 50) if n % 20]
+@pytest.mark.parametrize("spacing", [1, 10**6], ids=["dense ids", "sparse ids"])
+def test_a_huge_export_gets_one_whole_ordered_document(spark, spacing):
+    places = range(-100_000, 100_001)
+    explained = spark.range(places.start, places.stop).repartition(5).selectExpr(
+        *(f"id * {spacing} AS row_id", "1L AS export_id", "'aki' AS model_name", "string(id) AS mrn"),
+        *("if(id % 3 = 0, NULL, id / 4) AS score", "if(id % 3 = 0, NULL, array(id / 2, 1D)) AS points"),
+    )
+    ((*counts, text),) = tuples(answer_exports(explained, ["age", 'a "b"']))
+    assert counts == [1, "aki", 200_001, 133_334]
+    response = json.loads(text)
+    assert response["EntityId"] == [[str(n), "MRN"] for n in places]
+    assert scores_in(response) == [n / 4 if n % 3 else None for n in places]
+    assert response["FeatureContributions"] == {
+        "age": {"Contributions": [n / 2 if n % 3 else None for n in places]},
+        'a "b"': {"Contributions": [1 if n % 3 else None for n in places]},
+    }
+    with pytest.raises(SparkRuntimeException, match="export 1 would exceed 1000 bytes"):
+        answer_exports(explained, ["age"], max_bytes=1000).collect()
+
+
+def test_a_valid_request_too_large_to_parse_is_never_called_broken(spark):
+    def status(ending: str) -> list[tuple]:
+        opening = """'{"Data": {"EntityId": [["1", "CSN"]], "note": ["', repeat('x', 21000000)"""
+        log = spark.range(1).selectExpr("id AS log_row", "id AS error_id", f"concat({opening}, id, '{ending}') AS m")
+        return tuples(open_requests(log, "m").select("status"))
+
+    assert status('"]') == [("bad_json",)]
+    with pytest.raises(Exception, match="valid JSON document of .* bytes is too large"):
+        status('"]}}')
+
+
+def test_the_scorer_takes_its_spec_and_lab_levels_as_documents(spark, tmp_path):
+    spec, levels = str(tmp_path / "spec.json"), tmp_path / "levels.json"
+    FeatureSpec.from_inputs(spark, inputs_with()).save(spark, spec)
+    levels.write_text(json.dumps(NameMap.load(spark, inputs_with(), "feed").translation("field_name", "lab_levels")))
+    bare = read_table(spark, inputs_with(), "name_map").drop("lab_levels")
+    documents = inputs_with(feature_spec=spec, level_map=str(levels), name_map=bare)
+    assert_same(scoring.icu_feed_scoring(spark, documents), scoring.icu_feed_scoring(spark, inputs_with()))
+
+
+def test_a_newly_fitted_spec_encodes_other_rows_and_the_feed(spark, out):
+    past = [(1, "1", "HIP", 40, 1), (2, "2", "EYE", 60, 0), (3, "nan", None, 50, -1)]
+    schema, spec = "caseid bigint, sex string, surg_type string, albumin double, htn double", f"{out}/feature_spec.json"
+    cohort.feature_spec_fit(spark, {"preop_cases": frame(spark, schema, past)}, out)
+    new = frame(spark, schema, [(7, "2", "EAR", 70, 1), (8, None, "HIP", -1, None), (8, None, "HIP", -1, None)])
+    assert tuples(cohort.saved_spec_encoding(spark, {"preop_cases": new}, spec_path=spec)) == [
+        (7, [0, 1, 0, 0, 0, 1, 2, 1]),
+        (8, [0, 0, 1, 0, 1, 0, 0, 0]),
+    ]
+    feed = table(spark, "live_feed", [{"feed_id": 1, "sex_id": "2", "albumin": "45"}])
+    ((_, vector),) = tuples(scoring.icu_feature_matrix(spark, inputs_with(feature_spec=spec, live_feed=feed)))
+    assert vector[:8] == [1, 0, 0, 0, 0, 1, -0.5, 0]
 
 
 @pytest.mark.parametrize("size", [8, 3])

@@ -5,6 +5,12 @@ from __future__ import annotations
 import pytest
 
 from riskward.plans import (
+    alignment,
+    alignment_sql,
+    archive,
+    archive_sql,
+    audit,
+    audit_sql,
     backtest,
     backtest_sql,
     cohort,
@@ -37,7 +43,9 @@ SQL_OF_JOB = {
     requests.live_extract: requests_sql.LIVE_EXTRACT,
     requests.request_layouts: requests_sql.REQUEST_LAYOUTS,
     requests.column_set_diff: requests_sql.COLUMN_SET_DIFF,
-    requests.payload_archive: requests_sql.PAYLOAD_ARCHIVE,
+    archive.payload_archive: archive_sql.PAYLOAD_ARCHIVE,
+    audit.live_audit: audit_sql.LIVE_AUDIT,
+    alignment.lab_rank_alignment: alignment_sql.LAB_RANK_ALIGNMENT,
     recodes.recode_measurements: recodes_sql.RECODE_MEASUREMENTS,
     recodes.recode_codes: recodes_sql.RECODE_CODES,
     recodes.recode_service_group: recodes_sql.RECODE_SERVICE_GROUP,
@@ -84,6 +92,7 @@ SQL_OF_JOB = {
     cohort.comorbidity_index: cohort_sql.COMORBIDITY_INDEX,
     cohort.cohort_overlap: cohort_sql.COHORT_OVERLAP,
     cohort.feature_spec_fit: cohort_sql.FEATURE_SPEC_FIT,
+    cohort.saved_spec_encoding: cohort_sql.SAVED_SPEC_ENCODING,
     cohort.fitted_scaling: cohort_sql.FITTED_SCALING,
     cohort.fitted_one_hot: cohort_sql.FITTED_ONE_HOT,
     backtest.cohort_backtest: backtest_sql.COHORT_BACKTEST,

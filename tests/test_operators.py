@@ -48,7 +48,7 @@ def test_typed_feed_is_the_same_under_either_naming(spark):
     by_display = by_field.toDF("feed_id", "extra", "Service", "Weight (oz)", "Age Years")
     for feed in (by_field, by_display):
         typed = recodes.typed_feed(spark, inputs_with(live_feed=feed))
-        assert typed.columns == ["feed_id", "age", "weight_kg", "surg_type", "extra"]
+        assert typed.columns == ["feed_id", "age_years", "weight_oz", "service", "extra"]
         assert tuples(typed) == [(1, 72.0, None, "250", "x"), (2, None, 2880.0, None, None)]
 
 

@@ -10,27 +10,26 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PythonException
 
-from riskward.plans import loading, reconciliation, requests
+from riskward.plans import loading, reconciliation
 from riskward.session import collect_at_most
 from riskward.sources import files, storage
 from riskward.sources.name_map import NameMap
-from riskward.sources.schemas import TABLES
+from riskward.sources.schemas import TABLES, ddl
 from riskward.sources.tables import read_table
-from tests.support import assert_same, inputs_with, records, request, table, tuples, write_table
+from tests.support import assert_same, frame, inputs_with, records, tuples, write_table
 
 # Blank lines, a line that could pass for data, and quoted commas.
 PREAMBLES = ["Log report\n\nRun by,someone\n\n", '7,8,{},x,y\n"a, b",,\nc\nd\n']
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def any_file_size(request, spark, monkeypatch):
-    """Run a test a second time with most files counting as huge, cut into splits shorter than some records."""
-    if request.param == "split files":
-        monkeypatch.setattr(files, "MAX_WHOLE_FILE_BYTES", 5000)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+@pytest.fixture
+def tiny_splits(spark):
+    """Splits and Arrow batches shorter than some records, as a huge file has them."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -51,12 +50,12 @@ def write_reports(folder: Path, rows: list[dict], line_end: str) -> str:
 @pytest.mark.parametrize(
     ("job", "name"), [(loading.log_report_load, "payload_log"), (loading.score_log_load, "score_log")]
 )
-def test_report_files_load_like_their_table(spark, awkward, any_file_size, tmp_path, job, name, line_end):
+def test_report_files_load_like_their_table(spark, awkward, tmp_path, job, name, line_end):
     folder = write_reports(tmp_path / "reports", pq.read_table(f"{awkward}/{name}.parquet").to_pylist(), line_end)
     assert_same(job(spark, {name: folder}), job(spark, awkward))
 
 
-def test_a_cell_may_span_many_splits(spark, any_file_size, tmp_path):
+def test_a_cell_may_span_many_splits(spark, tiny_splits, tmp_path):
     draw = random.Random(1)
     cells = ["".join(draw.choices(['"', "\n", "\r\n", ",", "é", "word"], k=draw.randint(1, 40))) for _ in range(600)]
     cells[300:303] = ["no quote on these lines\n" * 500, "one line " * 1200, '"\n' * 3000]
@@ -67,11 +66,54 @@ def test_a_cell_may_span_many_splits(spark, any_file_size, tmp_path):
     assert [row[1] for row in tuples(files.read_report(spark, str(tmp_path), types, preamble_lines=1))] == cells
 
 
-def test_multi_line_cells_survive_csv(spark, awkward, any_file_size, out):
+def test_multi_line_cells_survive_csv(spark, awkward, tiny_splits, out):
     files.write_csv(read_table(spark, awkward, "report_cells").repartition(3), out)
     assert_same(loading.report_cell_values(spark, {"report_cells": out}), loading.report_cell_values(spark, awkward))
 
 
+ODD_CELLS = [(1, '5 ft 10" tall', "x"), (2, "{4\x007}\n", "9/1/2024\r"), (3, "a\r\nb\rc", None), (4, "\x00", "\r\n")]
+ODD_LINES = ['1,5 ft 10" tall,x', '2,"{4\x007}\n","9/1/2024\r"', '3,"a\r\nb\rc",', '4,"\x00","\r\n"']
+ODD_TYPES = {"id": "int", "cell": "string", "last": "string"}
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["unix", "windows"])
+def test_odd_characters_and_openings_lose_nothing(spark, tmp_path, line_end):
+    def written(*opening):
+        path = tmp_path / f"{len(list(tmp_path.iterdir()))}.csv"
+        path.write_bytes("".join(line + line_end for line in [*opening, *ODD_LINES]).encode())
+        return str(path)
+
+    assert tuples(files.read_csv(spark, written("id,cell,last"), ODD_TYPES)) == ODD_CELLS
+    for opening in (['Paper 11" wide', "b", "c", "d", "ID,Cell,Last"], ["\ufeffTitle", "", "", "d", "Row,Cell,Last"]):
+        assert tuples(files.read_report(spark, written(*opening), ODD_TYPES)) == ODD_CELLS
+
+
+@pytest.mark.parametrize(
+    ("opening", "error"),
+    [
+        ("a\nb\nc\nd\nid,last,cell", "not in the order"),
+        ("a\n\n\nd\nx,y,z", "No header"),
+        ('"never closed\nb\nc\nd\nid,cell,last', "No header"),
+    ],
+)
+def test_a_report_without_the_expected_header_is_refused(spark, tmp_path, opening, error):
+    (tmp_path / "report.csv").write_text(opening + "\n1,a,b" * 9)
+    with pytest.raises(PythonException, match=error):
+        files.read_report(spark, str(tmp_path), ODD_TYPES).collect()
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,cell,last\n1,a,b\n")
+    (tmp_path / "b.csv").write_text("id,last,cell\n2,b,a\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        files.read_csv(spark, str(tmp_path), ODD_TYPES).collect()
+
+
+def test_written_cells_come_back_character_for_character(spark, out):
+    files.write_csv(frame(spark, ddl(ODD_TYPES), ODD_CELLS), out)
+    assert tuples(files.read_csv(spark, out, ODD_TYPES)) == ODD_CELLS
+
+
 def test_unquoted_export_treats_quotes_as_text_and_quarantines_stray_commas(spark, tmp_path, out):
     path = tmp_path / "export.txt"
     path.write_text(",".join(TABLES["unquoted_export"]) + '\n1, 50,,"2880,ICU,hip\n2,50,60,2,880,ICU,knee"\n3,50\n')
@@ -121,15 +163,6 @@ def test_result_folder_reads_like_its_table_and_lists_unreadable_files(spark, tm
     assert not {row["log_row"] for row in records(from_folder)} & set(unreadable)
 
 
-def test_archive_has_a_folder_per_day_and_takes_each_row_once(spark, out):
-    log = [(n, 7, request([str(n)]), None, day) for n, day in enumerate(["9/1/2024", "9/1/2024", None, "007"])]
-    requests.payload_archive(spark, {"payload_log": table(spark, "payload_log", log[1:3])}, out)
-    archive = requests.payload_archive(spark, {"payload_log": table(spark, "payload_log", log)}, out)
-    assert [row[:3] for row in tuples(archive)] == [(0, 1, "9_1_2024"), (1, 2, "9_1_2024"), (2, 3, "NA"), (3, 4, "007")]
-    folders = {path.name for path in Path(out, "payloads").iterdir() if path.is_dir()}
-    assert folders == {"day_label=9_1_2024", "day_label=NA", "day_label=007"}
-
-
 def test_only_a_table_of_few_small_files_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for part in range(cores):

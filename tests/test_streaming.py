@@ -122,6 +122,45 @@ def test_live_extract_keeps_each_entrys_last_message_however_often_it_is_merged(
     assert tuples(job.quarantine.read().select("log_row", "status")) == rejections(awkward)
 
 
+def test_overlapping_exports_in_one_batch_are_merged_once(spark, awkward, tmp_path, out):
+    log = pq.read_table(f"{awkward}/payload_log.parquet").to_pylist()
+    for number, export in enumerate([log, log, log[len(log) // 2 :]]):
+        write_table(tmp_path / f"inbox/{number}.parquet", "payload_log", export)
+    job, inbox = LiveExtract(spark, out), read_arrivals(spark, str(tmp_path / "inbox"), "payload_log")
+    job.start(inbox, NameMap.load(spark, awkward, "feed")).awaitTermination()
+    assert job.patients.changes.batch_ids() == [0]
+    assert_same(job.read(), run_sql(final_tables_sql.CURRENT_PATIENTS, awkward))
+    assert tuples(job.quarantine.read().select("log_row", "status")) == rejections(awkward)
+
+
+def test_a_reconciliation_batch_opens_only_its_own_days(spark, tmp_path, out):
+    job, first_noon = FilingReconciliation(spark, out), 5796043200
+    write_table(tmp_path / "payload_log/0.parquet", "payload_log", [])
+
+    def file_scores(part: int, days: dict[int, int]) -> None:
+        rows = [{"filing_id": n, "instant_of_entry": f"{first_noon + 86400 * day} CDT"} for n, day in days.items()]
+        write_table(tmp_path / f"score_log/{part}.parquet", "score_log", rows)
+        streams = (read_arrivals(spark, str(tmp_path / name), name) for name in ("payload_log", "score_log"))
+        job.start(*streams).awaitTermination()
+
+    file_scores(0, {})
+    file_scores(1, {1: 0, 2: 1})
+    job.ledger.compact()
+    first_day = min(path.name for path in Path(out).glob("ledger/*/*/score_day=*"))
+    for path in Path(out).glob(f"ledger/*/*/{first_day}/*.parquet"):
+        path.write_text("Spoilt for the test: any batch that opens this file fails.")
+    file_scores(2, {2: 1, 3: 1})
+    file_scores(3, {4: 2})
+    assert [row[2] for row in tuples(job.read())] == [1, 2, 1]
+
+
+def test_small_batches_do_not_pile_up_behind_a_large_snapshot(spark, out):
+    table = UpsertTable(spark, out, latest_by("k"), snapshot_every=1, max_pending=3)
+    for batch_id, size in enumerate([20_000, 1, 1, 1, 1]):
+        table.upsert(spark.range(size, numPartitions=1).toDF("k"), batch_id)
+    assert table.snapshots.batch_ids() == [0, 3]
+
+
 def test_upserts_read_the_same_before_and_after_snapshots(spark, out):
     table, expected = UpsertTable(spark, out, latest_by("k"), snapshot_every=2), {}
     for batch_id in [0, 1, 1, 2, 3, 4]:

@@ -22,7 +22,7 @@ from riskward.plans import cohort, cohort_sql, explanations, release, scoring, t
 from riskward.profiles import report
 from riskward.sources.schemas import REPORT_FEATURES, REPORT_NUMBERS
 from riskward.sources.tables import read_table
-from tests.support import assert_same, brute_force_auc, data_dir, frame, inputs_with, records, run_sql, tuples
+from tests.support import assert_same, brute_force_auc, data_dir, frame, inputs_with, records, run_sql, table, tuples
 
 
 def csv_rows(folder: Path) -> list[dict]:
@@ -157,7 +157,7 @@ def test_logistic_fit_minimises_summed_loss_plus_half_the_squared_coefficients(s
     assert [*(errors @ inputs + fitted.coefficients.toArray()), errors.sum()] == pytest.approx([0, 0, 0], abs=0.02)
 
 
-@pytest.mark.parametrize("learner", [learners.boosted_trees, learners.logistic_regression, learners.random_forest])
+@pytest.mark.parametrize("learner", [learners.boosted_trees(), learners.logistic_regression, learners.random_forest])
 def test_learners_cope_without_any_event_but_not_without_labels(spark, learner):
     cases = frame(spark, "caseid bigint, split string, label int, a double", [(n, "train", 0, n) for n in range(30)])
     preparation = Preparation(OneHotEncoder({}, ["a"]))
@@ -166,6 +166,38 @@ def test_learners_cope_without_any_event_but_not_without_labels(spark, learner):
         TrainedModel.fit(cases.where("false"), preparation, learner)
 
 
+def test_boosting_settings_are_the_callers_at_every_size():
+    def settings(estimator):
+        return {parameter.name: value for parameter, value in estimator.extractParamMap().items()}
+
+    assert settings(learners.boosted_trees()(10)) == settings(learners.boosted_trees()(10**9))
+    chosen = learners.boosted_trees(15, 7, 0.5)(100)
+    assert (chosen.getMaxDepth(), chosen.getMinInstancesPerNode(), chosen.getMinInfoGain()) == (15, 7, 0.5)
+
+
+def test_a_feature_added_to_the_name_map_reaches_training_scoring_and_explaining(spark, tmp_path, out):
+    kinds = {"lactate": "float", "age": "float", "ward": "str"}
+    names = table(spark, "name_map", [(n, "report", x, x, f"preop_{x}", kinds[x], []) for n, x in enumerate(kinds)])
+    cases = spark.range(600).selectExpr(
+        "id AS caseid", "double(id % 5 - 1) AS preop_lactate", "50D AS preop_age", "string(id % 2) AS preop_ward"
+    )
+    outcomes = cases.selectExpr("caseid", "double(preop_lactate > 1) AS mortality_30d", "double(preop_ward) AS aki")
+    registry = inputs_with(name_map=names, preop_cases=cases, case_outcomes=outcomes)
+    found = training.name_map_retraining(spark, registry, out)
+    assert tuples(found.where("caseid < 2").select("model_name", "inputs", "used_features", "test_auc")) == [
+        *[("aki", [None, 50], ["ward"], 1), ("aki", [0, 50], ["ward"], 1)],
+        *[("mortality", [None, 50], ["lactate"], 1), ("mortality", [0, 50], ["lactate"], 1)],
+    ]
+
+    cells = [(1, 1, "{7}", "high\n{3}"), (2, 1, "{8}", "low\n{0}")]
+    frame(spark, "row_id long, export_id long, mrn string, lactate string", cells).write.parquet(f"{tmp_path}/cells")
+    deployed = {"report_cells": f"{tmp_path}/cells", "model_trees": f"{out}/model_trees.parquet"}
+    high, low = (row[-1] for row in tuples(scoring.mortality_scoring(spark, deployed)))
+    assert high > 90 and low < 10
+    parts = tuples(explanations.tree_contributions(spark, deployed).where("row_id = 1 AND model_name = 'mortality'"))
+    assert [(row[2], row[-1] > 0) for row in parts] == [("age", False), ("lactate", True), ("ward", False)]
+
+
 def test_linear_contributions_add_up_and_average_zero(spark, awkward, out):
     parts = explanations.linear_contributions(spark, awkward, out).toArrow().to_pandas()
     by_case = parts.groupby("caseid")
@@ -193,18 +225,21 @@ def test_newly_trained_trees_are_explained_exactly_as_spark_scores_them(spark, a
 def test_a_resumed_release_skips_finished_stages_and_can_be_deployed(spark, out, monkeypatch):
     build = release._build_model
 
-    def only_mortality(spark, inputs, folder, name, *rest):
+    def only_mortality(spark, learner, folder, name, *rest):
         if name != "mortality":
             raise RuntimeError("stopped")
-        build(spark, inputs, folder, name, *rest)
+        build(spark, learner, folder, name, *rest)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(release, "_build_model", only_mortality)
-        release.model_release(spark, inputs_with(), out, version="first try")
-    resumed = release.model_release(spark, inputs_with(preop_cases="/not/needed.parquet"), out, version="second try")
+        release.model_release(spark, inputs_with(), out, version="2.0")
+    for other in ({"version": "2.1"}, {"version": "2.0", "max_depth": 9}):
+        with pytest.raises(ValueError, match="cannot be resumed"):
+            release.model_release(spark, inputs_with(), out, **other)
+    resumed = release.model_release(spark, inputs_with(preop_cases="/not/needed.parquet"), out, version="2.0")
     assert_same(resumed, release.model_release(spark, inputs_with()))
     versions = [json.loads(Path(out, name, "manifest.json").read_text())["version"] for name in ("mortality", "aki")]
-    assert versions == ["first try", "second try"]
+    assert versions == ["2.0", "2.0"]
 
     deployed = scoring.aki_scoring(spark, inputs_with(model_trees=f"{out}/aki/model_trees.parquet"))
     sample = deployed.orderBy("row_id").limit(8).select("row_id", "excluded", "score")
