@@ -5,40 +5,30 @@ have equal minimisers, and so have most neighbouring ones. A run of windows with
 that minimiser's bucket as one string, about three words per window instead of k. Each bucket sorts its windows
 and compares their very bytes, so no hash collision can remove a word.
 
-Two things keep buckets even. A string that a task has already packed is known to be a repeat and travels no
-further, which tames copies. The windows of an overly common minimiser travel one by one, by their own hash.
+Two things keep buckets even. Of a task's equal strings only the earliest travels, which tames copies. The windows
+of a crowded minimiser, such as a stock phrase, travel one by one, each by its own hash.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskward.llm import tokens
-from riskward.llm.corpus import ids_and_texts, keep, shuffle_partitions, text_bytes
+from riskward.llm import super_kmers, tokens
+from riskward.llm.corpus import ids_and_texts, keep, text_bytes
 from riskward.llm.tokens import Words
+from riskward.session import shuffle_partitions
+
+# A bucket's fair share of the windows gets some 300 probes, so a minimiser is crowded from a fifth of that share on.
+_STRIDES_PER_BUCKET = 2048
+_CROWDED_PROBES = 64
+_MAX_CROWDED = 1_000_000
 
-_MINIMISER_WORDS = 4
-# A bucket's minimisers fall into this many slots, so that a common one takes few others with it when it is split.
-_SLOTS_PER_BUCKET = 64
-_MAX_SPLIT_SLOTS = 1_000_000
-_PACKED_BYTES_AT_ONCE = 32 << 20
-
-# Where a run of windows begins, in the order in which one is earlier than another. ``variant`` is a checksum that
-# tells apart different texts under one id.
-_PLACE = ("doc_id", "variant", "start")
-_BLOCKS = (
-    "bucket long, doc_id array<long>, variant array<int>, start array<int>, windows array<int>, "
-    "repeat array<boolean>, size long, strings binary"
-)
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
 
@@ -49,9 +39,9 @@ def remove_repeats(docs: DataFrame, width: int = 20, bucket_bytes: int = 3 << 20
     document, and windows are judged on the input. A bucket takes the windows of about ``bucket_bytes`` of text.
 
     Returns for every row ``doc_id``, the remaining ``text`` (a removed word takes the white space after it along),
-    ``n_words``, ``n_removed``, and the ``removed`` ranges of word numbers, from 0 with the end excluded. Repeated
-    rows are not earlier than each other and get equal results. Different texts under one id are ordered by a
-    checksum. A row without an id takes no part and stays whole.
+    ``n_words``, ``n_removed``, and the ``removed`` ranges of word numbers, from 0 with the end excluded. A null text
+    comes back empty. Repeated rows are not earlier than each other and get equal results. Different texts under one
+    id are ordered by a checksum. A row without an id takes no part and stays whole.
     """
     texts = ids_and_texts(docs).withColumn("variant", F.hash("text"))
     repeats = keep(_repeated_windows(texts.dropna(subset="doc_id"), width, bucket_bytes))
@@ -62,148 +52,31 @@ def remove_repeats(docs: DataFrame, width: int = 20, bucket_bytes: int = 3 << 20
 
 
 def _repeated_windows(texts: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
-    buckets = max(math.ceil(text_bytes(texts) / bucket_bytes), 4 * shuffle_partitions(texts.sparkSession))
-    router = _Router(width, buckets)
-    loads = keep(texts.mapInArrow(router.loads, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("load")))
-    fair_load = (loads.agg(F.sum("load")).first()[0] or 0) / buckets
-    crowded = loads.where(F.col("load") > fair_load).orderBy(F.desc("load"), "slot").limit(_MAX_SPLIT_SLOTS)
-    router = replace(router, split_slots=crowded.toArrow()["slot"].to_numpy())
-
-    def resolve(blocks: pa.Table) -> pa.Table:
-        return _repeats_in_bucket(blocks, width)
-
-    by_bucket = texts.mapInArrow(router.blocks, _BLOCKS).groupBy("bucket")
-    return by_bucket.applyInArrow(resolve, "doc_id long, variant int, start int, windows int")
-
-
-@dataclass(frozen=True)
-class _Router:
-    """Sends windows to buckets. Where a window goes depends on its words alone."""
-
-    width: int
-    buckets: int
-    split_slots: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-
-    def loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How many windows each slot gets."""
-        for batch in filter(len, batches):
-            counted = [np.unique_counts(self._route(Words.of(part["text"]))[2]) for part in tokens.slices([batch])]
-            slots, loads = np.concatenate(counted, axis=1)
-            summed = pa.table({"slot": slots, "n": loads}).group_by("slot", use_threads=False).aggregate([("n", "sum")])
-            yield from summed.rename_columns({"n_sum": "n"}).to_batches()
-
-    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The runs of all texts, a compressed block per bucket at a time."""
-        waiting = []
-        for batch in tokens.slices(batches):
-            waiting.append(self._runs(batch))
-            if sum(runs.nbytes for runs in waiting) >= _PACKED_BYTES_AT_ONCE:
-                yield self._pack(pa.concat_batches(waiting))
-                waiting = []
-        if waiting:
-            yield self._pack(pa.concat_batches(waiting))
-
-    def _route(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, the first word and the slot of each window."""
-        counts = np.maximum(words.counts - self.width + 1, 0)
-        first, hashes = tokens.ranges(words.bounds[:-1], counts), words.hashes()
-        phrase = min(_MINIMISER_WORDS, self.width)
-        lowest, reach = tokens.hash_windows(hashes, phrase), 1
-        while step := min(reach, self.width - phrase + 1 - reach):
-            lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
-        slots = self._slot(lowest[first])
-        if (split := np.isin(slots, self.split_slots)).any():
-            slots[split] = self._slot(tokens.hash_windows(hashes, self.width)[first[split]])
-        return tokens.owners(tokens.bounds_of(counts)), first, slots
-
-    def _slot(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(self.buckets * _SLOTS_PER_BUCKET)).view(np.int64)
-
-    def _runs(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words.of(batch["text"])
-        text, first, slots = self._route(words)
-        bounds = tokens.run_bounds(text, slots)
-        text, first, slots, windows = text[bounds[:-1]], first[bounds[:-1]], slots[bounds[:-1]], np.diff(bounds)
-
-        # With one space after each word, equal windows are equal bytes.
-        spaced = words.data.copy()
-        spaced[words.ends] = ord(" ")
-        wanted = np.frombuffer(words.data.tobytes().translate(tokens.NON_SPACE), bool).copy()
-        wanted[words.ends] = True
-        at = tokens.bounds_of(words.ends - words.starts + 1)
-        return pa.record_batch(
-            {
-                "bucket": slots // _SLOTS_PER_BUCKET,
-                "doc_id": batch["doc_id"].take(text),
-                "variant": batch["variant"].take(text),
-                "start": (first - words.bounds[text]).astype(np.int32),
-                "windows": windows.astype(np.int32),
-                "string": _substrings(spaced[wanted].tobytes(), at[first], at[first + windows + self.width - 1]),
-            }
-        )
+    # Buckets are dealt to the partitions in turn, so that each gets equally many.
+    size, partitions = text_bytes(texts), shuffle_partitions(texts.sparkSession)
+    buckets = partitions * max(math.ceil(size / bucket_bytes / partitions), 1)
+    crowded = _crowded_minimisers(texts, width, max(size // buckets // _STRIDES_PER_BUCKET, 1))
 
-    def _pack(self, runs: pa.RecordBatch) -> pa.RecordBatch:
-        place = [runs[name].to_numpy() for name in _PLACE]
-        repeat = _seen_earlier(runs["string"], place)
-        anywhere = self._slot(tokens.mix(place[0].view(np.uint64))) // _SLOTS_PER_BUCKET
-        bucket = np.where(repeat, anywhere, runs["bucket"].to_numpy())
-        order = np.argsort(bucket, kind="stable")
-        bounds = tokens.run_bounds(bucket[order])
-
-        joined = runs["string"].take(order[~repeat[order]]).buffers()[2]
-        sizes = tokens.sums((pc.binary_length(runs["string"]).to_numpy() * ~repeat)[order], bounds)
-        pieces = (joined[start:end] for start, end in pairwise(tokens.bounds_of(sizes).tolist()))
-        strings = [pa.compress(piece, "zstd", asbytes=True) for piece in pieces]
-        return pa.record_batch(
-            {
-                "bucket": bucket[order[bounds[:-1]]],
-                **{name: tokens.to_lists(runs[name].take(order), bounds) for name in (*_PLACE, "windows")},
-                "repeat": tokens.to_lists(repeat[order], bounds),
-                "size": sizes,
-                "strings": pa.array(strings, pa.binary()),
-            }
-        )
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return super_kmers.to_blocks(batches, width, buckets, crowded)
+
+    def resolve(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return super_kmers.repeats_in_bucket(blocks, width)
+
+    blocks = texts.mapInArrow(send, super_kmers.BLOCKS).repartitionById(partitions, "bucket")
+    return blocks.groupBy("bucket").applyInArrow(resolve, super_kmers.SPANS)
 
 
-def _substrings(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.array([raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.large_binary())
-
-
-def _seen_earlier(strings: pa.Array, place: list[np.ndarray]) -> np.ndarray:
-    """Whether each string also occurs at an earlier place. Sorting puts the earliest at the head of its equals."""
-    codes = strings.dictionary_encode().indices.to_numpy()
-    rivals = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    order = rivals[np.lexsort([key[rivals] for key in (*reversed(place), codes)])]
-    bounds = tokens.run_bounds(codes[order])
-    earliest = np.repeat(order[bounds[:-1]], np.diff(bounds))
-    seen = np.zeros(len(codes), bool)
-    seen[order] = np.logical_or.reduce([key[order] != key[earliest] for key in place])
-    return seen
-
-
-def _repeats_in_bucket(blocks: pa.Table, width: int) -> pa.Table:
-    """The runs of windows in one bucket that are not the first of their kind."""
-    arrived = pa.table({name: pc.list_flatten(blocks[name]) for name in (*_PLACE, "windows")})
-    known = pc.list_flatten(blocks["repeat"])
-    doc_id, variant, start, windows = (column.to_numpy() for column in arrived.filter(pc.invert(known)).columns)
-    packed = zip(blocks["strings"].to_pylist(), blocks["size"].to_pylist())
-    pieces = [pa.decompress(strings, size, "zstd", asbytes=True) for strings, size in packed if size]
-    words = Words.of(pa.array([raw := b"".join(pieces)], pa.large_binary()))
-
-    # Only windows whose hash occurs twice need their bytes compared.
-    first_words = tokens.bounds_of(windows + width - 1)
-    first = tokens.ranges(first_words[:-1], windows)
-    hashes = tokens.hash_windows(words.hashes(), width)[first]
-    order = np.argsort(hashes)
-    counts = np.diff(tokens.run_bounds(hashes[order]))
-    first = np.sort(first[order[np.repeat(counts > 1, counts)]])
-    run = np.searchsorted(first_words, first, side="right") - 1
-    place = [doc_id[run], variant[run], (start[run] + first - first_words[run]).astype(np.int32)]
-    later = np.flatnonzero(_seen_earlier(_substrings(raw, words.starts[first], words.ends[first + width - 1]), place))
-
-    bounds = tokens.run_bounds(run[later], first[later] - np.arange(len(later)))
-    found = pa.table([*(key[later[bounds[:-1]]] for key in place), np.diff(bounds)], schema=arrived.schema)
-    return pa.concat_tables([arrived.filter(known), found])
+def _crowded_minimisers(texts: DataFrame, width: int, stride: int) -> np.ndarray:
+    """Found by probing every ``stride``-th window. They only choose the way by which windows meet, never a result."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tokens.slices(batches):
+            yield pa.record_batch({"minimiser": super_kmers.minimisers(batch["text"], width).view(np.int64)[::stride]})
+
+    counts = texts.select("text").mapInArrow(probe, "minimiser long").groupBy("minimiser").count()
+    crowded = counts.where(F.col("count") >= _CROWDED_PROBES).orderBy(F.desc("count")).limit(_MAX_CROWDED)
+    return crowded.toArrow()["minimiser"].to_numpy().view(np.uint64)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

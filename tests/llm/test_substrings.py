@@ -2,11 +2,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from riskward.llm import super_kmers
 from riskward.llm.substrings import remove_repeats
 from tests.llm.texts import ODD_TEXTS, corpus, prose, reworded, words_of
-from tests.support import records, tuples
+from tests.support import arrow, records, tuples
 
 
 def brute_force(rows, width):
@@ -56,6 +59,29 @@ def test_layout_survives_and_odd_ids_have_defined_results(spark):
     ]
 
 
+def blocks_of(rows, buckets, crowded=()):
+    texts = arrow("doc_id long, text string, variant int", [(*row, 0) for row in rows]).to_batches()
+    return list(super_kmers.to_blocks(texts, 20, buckets, np.array(crowded, np.uint64)))
+
+
+def test_the_windows_of_a_crowded_minimiser_spread_over_all_buckets():
+    rows = [(n, f"{prose(n, 3)} {prose(0, 17)}") for n in range(1, 2000)]
+    minimisers, counts = np.unique_counts(super_kmers.minimisers(pa.array([text for _, text in rows]), 20))
+
+    def largest_share(crowded):
+        blocks = pa.Table.from_batches(blocks_of(rows, 16, crowded)).to_pandas()
+        return blocks.groupby("bucket")["size"].sum().max() / blocks["size"].sum()
+
+    assert largest_share(minimisers[counts > 100]) < 0.1 and largest_share([]) > 0.5
+
+
+def test_a_bucket_thins_what_many_tasks_send(monkeypatch):
+    monkeypatch.setattr(super_kmers, "_BYTES_AT_ONCE", 1000)
+    blocks = [block for doc_id in (5, 9, 2, 7, 2, 3) for block in blocks_of([(doc_id, prose(1, 60))], 1)]
+    spans = pa.Table.from_batches(super_kmers.repeats_in_bucket(blocks, 20)).to_pandas()
+    assert spans.groupby("doc_id")["windows"].sum().to_dict() == {3: 41, 5: 41, 7: 41, 9: 41}
+
+
 def test_tables_without_windows(spark):
     assert tuples(remove_repeats(corpus(spark, []))) == []
     assert tuples(remove_repeats(corpus(spark, [(1, None), (2, "a")]))) == [(1, "", 0, 0, []), (2, "a", 1, 0, [])]
