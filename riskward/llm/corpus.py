@@ -22,7 +22,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Each row of a sample is charged this much on top of its text, so a bound on bytes is one on rows too.
 _SAMPLE_BYTES_PER_ROW = 32
+_LOTS_PER_SHARE = 64
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -115,13 +117,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_bytes: int) -> DataF
         .groupBy("label", "draw", "size")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    share = max_bytes // max(offered.select("label").distinct().count(), 1)
+    share = max_bytes / max(offered.select("label").distinct().count(), 1)
     fitting = offered.where(F.col("size") <= share)
     totals = broadcast_if_small(fitting.groupBy("label").agg(F.sum("size").alias("total")))
-    # Only the lowest draws, some eight shares' worth, reach the window.
-    likely = fitting.join(totals, "label").where(F.col("draw") / 2.0**64 + 0.5 <= 8 * share / F.col("total"))
-    filled = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
-    chosen = likely.withColumn("filled", filled).where(F.col("filled") <= share).select("doc_id", "draw", "label")
+    # Draws are taken in small lots, of which only the first few shares' worth reach the window.
+    lot = F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("total") / share * _LOTS_PER_SHARE)
+    likely = fitting.join(totals, "label").withColumn("lot", lot).where(F.col("lot") < 4 * _LOTS_PER_SHARE)
+    filled = F.sum(F.sum("size")).over(Window.partitionBy("label").orderBy("lot"))
+    lots = likely.groupBy("label", "lot").agg(filled.alias("filled")).where(F.col("filled") <= share)
+    chosen = likely.join(F.broadcast(lots), ["label", "lot"]).select("doc_id", "draw", "label")
     return keyed.join(F.broadcast(chosen), ["doc_id", "draw"]).select("text", "label").distinct()
 
 
