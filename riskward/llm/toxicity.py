@@ -36,6 +36,8 @@ _MAX_FEATURES = 20_000
 _STEPS = 400
 _PENALTY = 5.0
 _HIDDEN_SHARE = 0.4
+# Among many thousand words, some reach nearly this log-likelihood ratio by chance.
+_BEYOND_CHANCE = 10.0
 _SCORED = "doc_id long, score double, sentences array<struct<start: int, end: int, score: double>>"
 
 
@@ -131,14 +133,18 @@ def _judge(features: np.ndarray, weights: np.ndarray, texts: pa.Array) -> dict[s
 
 
 def _overrepresented(batches: list[pa.RecordBatch]) -> pd.Series:
-    """The features worth a weight, those in toxic documents well beyond chance, with their log-likelihood ratio."""
+    """The features worth a weight, those found mostly in toxic documents, with their log-likelihood ratio.
+
+    Each word counts once per document, so repeating a word proves nothing, but a stem with several endings does.
+    """
     tallies = []
     for batch in batches:
         sentences = _Sentences.of(batch["text"])
-        features, text = sentences.features().ravel(), owners(sentences.words.bounds * len(_STEM_BYTES))
-        order = np.argsort(features, kind="stable")
-        once = order[run_bounds(features[order], text[order])[:-1]]
-        uses = pd.DataFrame({"toxic": batch["label"].to_numpy()[text[once]], "all": np.int32(1)}, features[once])
+        features, text = sentences.features(), owners(sentences.words.bounds)
+        order = np.argsort(features[:, -1], kind="stable")
+        once = order[run_bounds(features[order, -1], text[order])[:-1]]
+        labels = np.repeat(batch["label"].to_numpy()[text[once]], len(_STEM_BYTES))
+        uses = pd.DataFrame({"toxic": labels, "all": np.int32(1)}, features[once].ravel())
         tallies.append(uses.groupby(level=0).sum())
     tally = pd.concat(tallies).groupby(level=0).sum()
     chance = (tally["toxic"].sum() + 1) / (tally["all"].sum() + 2)
@@ -151,8 +157,9 @@ def _overrepresented(batches: list[pa.RecordBatch]) -> pd.Series:
 def _fit_weights(batches: list[pa.RecordBatch], toxic: np.ndarray, evidence: pd.Series, seed: int) -> np.ndarray:
     """Projected Adam on the noisy-or likelihood, with an L1 penalty that falls as a feature's evidence grows.
 
-    Each step hides some words of the toxic documents. Otherwise the fewest insults that explain them would be all
-    that is learnt. Sentences without any feature have no say and are left out.
+    Features with evidence beyond chance learn from toxic documents with some words hidden. Otherwise the fewest
+    insults that explain those would be all that is learnt. A doubtful feature must explain what no other does, or
+    long clean texts would add up to a conviction. Sentences without any feature have no say and are left out.
     """
     uses, texts_before = [], 0
     for batch in batches:
@@ -169,12 +176,16 @@ def _fit_weights(batches: list[pa.RecordBatch], toxic: np.ndarray, evidence: pd.
     # At zero a weight has no gradient to speak of, so all start out suspect and the penalty clears the innocent.
     weights, penalties = np.full(len(evidence), -_BIAS), _PENALTY / evidence.to_numpy() ** 2
     optimiser, random = Adam({"weights": weights}), np.random.default_rng(seed)
-    for step in range(_STEPS):
-        visible = in_clean_text | (random.random(word[-1] + 1) >= _HIDDEN_SHARE)[word]
+
+    def gradient(visible: np.ndarray | bool) -> np.ndarray:
         logits = _BIAS + sums(weights[feature] * visible, use_bounds)
         hazards = _LEAK + np.bincount(text, np.logaddexp(0, logits), len(toxic))
         by_logit = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)[text] * sigmoid(logits)
-        gradient = np.bincount(feature, by_logit[sentence] * visible, len(weights)) + penalties
-        optimiser.step({"weights": np.clip(gradient, -3, 3)}, 0.3 * (1 - step / _STEPS))
+        return np.bincount(feature, by_logit[sentence] * visible, len(weights)) + penalties
+
+    for step in range(_STEPS):
+        shown = in_clean_text | (random.random(word[-1] + 1) >= _HIDDEN_SHARE)[word]
+        slope = np.where(evidence >= _BEYOND_CHANCE, gradient(shown), gradient(True))
+        optimiser.step({"weights": np.clip(slope, -3, 3)}, 0.3 * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
     return weights
