@@ -68,10 +68,6 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def keep(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, where they outlive any executor, and free the shuffle files behind them."""
     with _freeing_shuffles(rows.sparkSession):

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from riskward.llm import tokens
 from riskward.llm.components import connected_components, relabel
-from riskward.llm.corpus import MAX_BROADCAST_ROWS, Store, keep, scratch, shuffle_partitions
+from riskward.llm.corpus import MAX_BROADCAST_ROWS, Store, keep, scratch
 from riskward.llm.rtree import CountTree, count_vectors, reaches
 from riskward.llm.shingles import shingle_sets
-from riskward.session import broadcast_if_small
+from riskward.session import broadcast_if_small, shuffle_partitions
 
 _QUERIES_AT_ONCE = 64
 # A set fills one place in a tile for every so many shingles, but never more than an eighth of the tile.
@@ -72,11 +72,19 @@ class JaccardJoin:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows, with all their columns, whose id is the smallest of its component.
 
-        Rows that share an id stay or go together, and rows without one stay.
+        Of rows with the same id and text, one stays. Rows without an id all stay.
         """
-        copies = keep(self.components(docs).where("doc_id != component_id").select("doc_id"))
-        copies = broadcast_if_small(copies, MAX_BROADCAST_ROWS)
-        return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+        grouped = self.components(docs).groupBy("doc_id").agg(F.min("component_id"), F.count("*"))
+        affected = keep(grouped.toDF("doc_id", "first", "rows").where("doc_id != first OR rows > 1"))
+
+        def matching(ids: DataFrame, how: str) -> DataFrame:
+            ids = broadcast_if_small(ids.select(F.col("doc_id").alias("id")), MAX_BROADCAST_ROWS)
+            return docs.join(ids, docs["doc_id"] == ids["id"], how)
+
+        single, repeated = matching(affected, "left_anti"), affected.where("doc_id = first")
+        if repeated.isEmpty():
+            return single
+        return single.union(matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link, as the membership (``doc_id``, ``n_shingles``, ``class_id``) and the pairs of classes.

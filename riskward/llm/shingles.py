@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskward.llm import tokens
-from riskward.llm.corpus import ids_and_texts, shuffle_partitions, text_bytes
+from riskward.llm.corpus import ids_and_texts, text_bytes
 from riskward.llm.tokens import Words
+from riskward.session import shuffle_partitions
 
 _PART_BYTES = 6 << 20
 _COUNTS = "part int, shard int, keys array<int>, counts array<int>"

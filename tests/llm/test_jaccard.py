@@ -78,7 +78,7 @@ def test_threshold_is_inclusive_and_odd_ids_have_defined_results(spark):
     ]
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns
-    assert [row[0] for row in tuples(kept)] == [None, 3, 3, 4, 8, 8]
+    assert [row[0] for row in tuples(kept)] == [None, 3, 4, 8, 8]
 
 
 def test_empty_table(spark):

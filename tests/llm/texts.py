@@ -18,7 +18,7 @@ SYLLABLES = "ba ke li mo nu ra se ti vo zu é ñ".split()
 # Names that the operators use for their own columns.
 CLASHING = """
     key row count size copy rate weight target value item doc words variant part start score label draw tree spans
-    masked total found component_id n_words threshold shingles
+    masked total found component_id n_words threshold shingles id first lot bucket mix
 """.split()
 
 ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c ", "one", "Two WORDS", "no\xa0break\u2003space\x1f \x00 😀 İß", "...!?"]
