@@ -57,8 +57,9 @@ def test_sliding_entropy_equals_counting_every_window_anew(spark, characters):
 
 def test_entropy_finds_unknown_shapes_and_the_allow_list_clears_harmless_ones(spark):
     secrets = [f"é {RANDOM_TOKEN}.", "A" * 500 + RANDOM_TOKEN, "9F3A7C21E8B04D6A5F1C"]
-    spans = [("base64_entropy", 2, 26), ("base64_entropy", 0, 524), ("hex_entropy", 0, 20)]
-    assert found_in(spark, secrets) == [[span] for span in spans]
+    # With all sixteen digits, the last one has 3.92 bits, which is enough for either class.
+    both = [("hex_entropy", 0, 20), ("base64_entropy", 0, 20)]
+    assert found_in(spark, secrets) == [[("base64_entropy", 2, 26)], [("base64_entropy", 0, 524)], both]
     harmless = ["quickBrownFoxJumpsOverLazyDog", f"sha256-{RANDOM_TOKEN}", f"{RANDOM_TOKEN}EXAMPLE", "9081726354" * 2]
     assert not any(found_in(spark, harmless))
     assert all(found_in(spark, harmless, SecretScanner(allow_list=())))
