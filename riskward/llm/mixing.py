@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskward.llm.corpus import keep, whole_text, words
+from riskward.llm.corpus import keep, unused_name, whole_text, words
 from riskward.operators.ranks import number_rows
 from riskward.operators.sampling import SEED, uniform
 from riskward.session import broadcast_if_small
@@ -77,11 +77,12 @@ def repeat_documents(docs: DataFrame, rates: DataFrame, seed: int = SEED) -> Dat
     is a hash of ``seed`` and ``doc_id``, so reruns and retries agree, and rows that share an id, or have none,
     share their draw. Every input row counts, repeated or not. A source missing from ``rates`` is left out.
     """
-    rate = F.col("copy")["rate"]
+    mix = unused_name(docs, "mix")
+    rate = F.col(mix)["rate"]
     extra = F.expr(uniform("mix", ["doc_id"], seed)) < rate - F.floor(rate)
     copies = (F.floor(rate) + extra.cast("int")).cast("int")
     numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
-    return with_rates(docs, rates, "copy").withColumn("copy", F.explode(numbers))
+    return with_rates(docs, rates, mix).withColumn("copy", F.explode(numbers)).drop(mix)
 
 
 def mix_sources(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskward.llm import mixing
 from riskward.llm.corpus import fold, keep, labelled_sample, read_corpus_table, read_documents, words
 from riskward.llm.decontamination import find_contamination
+from riskward.llm.fingerprints import fingerprint
 from riskward.llm.jaccard import JaccardJoin
 from riskward.llm.language_id import LanguageIdentifier
 from riskward.llm.lm_scoring import LanguageModel
@@ -35,8 +36,10 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's ``size`` in words, its source's size and ``target``, and the words ``taken`` into the mix."""
     sized = keep(read_documents(spark, sf_dir).select("doc_id", "source", mixing.word_count().alias("size")))
     rates = production_rates(mixing.source_sizes(sized, F.col("size")))
-    taken = mixing.repeat_documents(sized, rates).groupBy("doc_id").agg(F.sum("size").alias("taken"))
-    report = mixing.with_rates(sized, rates, "mix").join(taken, "doc_id", "left").fillna({"taken": 0})
+    # Each input row joins its emissions as copy 0, so rows that were left out or are repeated have their line too.
+    emitted = mixing.repeat_documents(sized, rates).union(sized.withColumn("copy", F.lit(0)))
+    counted = emitted.groupBy(sized.columns).agg(F.expr("size * max(copy) AS taken"), F.expr("count_if(copy = 0) AS n"))
+    report = mixing.with_rates(counted.withColumn("n", F.expr("explode(sequence(1, n))")), rates, "mix")
     return report.select("doc_id", "size", "mix.source_size", "mix.target", "taken")
 
 
@@ -45,6 +48,11 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_contamination(read_documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's Merkle root and tree, to be stored and compared with a later version of the corpus."""
+    return fingerprint(read_documents(spark, sf_dir))
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found."""
 

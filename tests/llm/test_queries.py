@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import duckdb
@@ -12,9 +13,10 @@ import pytest
 
 import corpus_pipeline
 from riskward.llm import queries, queries_sql
+from riskward.llm.__main__ import REPORTS, main
 from riskward.llm.corpus import keep
 from tests.llm.texts import ODD_TEXTS, corpus, prose, reworded
-from tests.support import assert_same, brute_force_auc, data_dir, tuples
+from tests.support import assert_same, brute_force_auc, data_dir, frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -79,11 +81,35 @@ def test_secrets_and_leaks_are_reported(spark, folder):
     assert verbatim and verbatim <= {row[:2] for row in tuples(queries.benchmark_contamination(spark, folder))}
 
 
+@pytest.mark.parametrize("filled", [True, False], ids=["odd rows", "empty tables"])
+def test_every_report_has_a_row_for_each_input_row(spark, tmp_path, filled):
+    rows = [(n, text, "a", None) for n, text in enumerate([*ODD_TEXTS, prose(1, 60), prose(1, 60)])]
+    rows = [*rows, rows[-1], (None, prose(2, 30), None, "b")] * filled
+    corpus(spark, rows, "lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(7, 1, 0), (7, 1, 0), (3, 0, 1), (0, 1, 1), (4, None, None), (None, 1, 1)] * filled
+    frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+    items = [(1, prose(2, 20)), (1, prose(2, 20)), (None, None)] * filled
+    frame(spark, "item_id long, text string", items).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    for name, report in REPORTS.items():
+        expected = rows[-1:] if report is queries.benchmark_contamination else rows
+        found = report(spark, str(tmp_path)).toArrow().to_pydict()
+        assert Counter(found["doc_id"]) == Counter(row[0] for row in expected), name
+        if report is queries.source_mix:
+            assert all(taken <= 2 * size for taken, size in zip(found["taken"], found["size"]))
+
+
+def test_the_command_line_stores_a_report(spark, folder, out):
+    main(["document_fingerprints", "--data", folder, "--result", out])
+    prints = beside(spark.read.parquet(out).drop("tree"), folder, "documents")
+    assert prints.fingerprint.nunique() == prints.text.nunique() < len(prints)
+
+
 def test_every_stage_takes_effect_and_spares_odd_rows(spark, folder):
     texts = pd.read_parquet(f"{folder}/documents.parquet").merge(pd.read_parquet(f"{folder}/labels.parquet"))
-    # The token is made up for the test.
+    # A few labels are wrong, so several toxic texts are joined. The token is made up for the test.
     planted = [
-        max(texts.query("toxic == 1 and lang == 'en'").text, key=len),
+        "\n".join(texts.query("toxic == 1 and lang == 'en'").text[:3]),
         reworded(prose(1, 200), 1, 1),
         f"{prose(2, 50)} {pd.read_parquet(f'{folder}/benchmark.parquet').text[0]}",
         "token = abcdef123",
@@ -94,7 +120,7 @@ def test_every_stage_takes_effect_and_spares_odd_rows(spark, folder):
         kept = keep(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
         changed[name], docs = [row[0] for row in tuples(docs.exceptAll(kept))], kept
-    assert changed == {"toxicity": [100], "near_duplicates": [101], "decontamination": [102], "secrets": [103]}
+    assert changed == {"toxicity": [100], "near_duplicates": [3, 101], "decontamination": [102], "secrets": [103]}
     assert tuples(docs.where("doc_id = 103").select("text", "n_chars")) == [("token = [REDACTED]", 18)]
 
     mixed = corpus_pipeline.mix(spark, docs, folder)
