@@ -99,4 +99,6 @@ def recode_raw_values(patients: DataFrame, keys: Sequence[str], features: Featur
 
 def recode_included(cells: DataFrame, features: Features = DEPLOYED) -> DataFrame:
     """``recode_cells`` of the rows that are not excluded, which are picked before any other cell is parsed."""
-    return recode_cells(cells.where(f"NOT ({raw_value('anesthesia_type')} <=> '{NO_ANESTHESIA}')"), features)
+    if "anesthesia_type" in cells.columns:
+        cells = cells.where(f"NOT ({raw_value('anesthesia_type')} <=> '{NO_ANESTHESIA}')")
+    return recode_cells(cells, features)

@@ -166,7 +166,7 @@ def test_learners_cope_without_any_event_but_not_without_labels(spark, learner):
         TrainedModel.fit(cases.where("false"), preparation, learner)
 
 
-def test_boosting_settings_are_the_callers_at_every_size():
+def test_boosting_settings_are_the_callers_at_every_size(spark):
     def settings(estimator):
         return {parameter.name: value for parameter, value in estimator.extractParamMap().items()}
 
