@@ -77,10 +77,10 @@ def evaluate(spark: SparkSession, expression: str, values: Iterable[Any], value_
     return [result for _, result in tuples(rows.selectExpr("place", f"{expression} AS result"))]
 
 
-def run_sql(sql: str, inputs: str | Mapping[str, str]) -> pa.Table:
+def run_sql(sql: str, inputs: str | Mapping[str, str], tables: Iterable[str] = STORED_TABLES) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in STORED_TABLES:
+        for name in tables:
             path = inputs[name] if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
         return pa.table(connection.sql(sql))
