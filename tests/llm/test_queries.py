@@ -6,9 +6,7 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
-import duckdb
 import pandas as pd
-import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -16,7 +14,7 @@ from riskward.llm import queries, queries_sql
 from riskward.llm.__main__ import REPORTS, main
 from riskward.llm.corpus import keep
 from tests.llm.texts import ODD_TEXTS, corpus, prose, reworded
-from tests.support import assert_same, brute_force_auc, data_dir, frame, tuples
+from tests.support import assert_same, brute_force_auc, data_dir, frame, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -24,10 +22,8 @@ def folder():
     return data_dir("sf0.01")
 
 
-def run_sql(sql, folder):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
-        return pa.table(connection.sql(sql))
+def stated(sql, folder):
+    return run_sql(sql, folder, ["documents"])
 
 
 def beside(result, folder, table):
@@ -35,13 +31,13 @@ def beside(result, folder, table):
 
 
 def test_exact_reports_equal_their_sql(spark, folder):
-    assert_same(queries.near_duplicate_groups(spark, folder), run_sql(queries_sql.NEAR_DUPLICATE_GROUPS, folder))
-    assert_same(queries.repeated_passages(spark, folder), run_sql(queries_sql.REPEATED_PASSAGES, folder))
+    assert_same(queries.near_duplicate_groups(spark, folder), stated(queries_sql.NEAR_DUPLICATE_GROUPS, folder))
+    assert_same(queries.repeated_passages(spark, folder), stated(queries_sql.REPEATED_PASSAGES, folder))
 
 
 def test_the_mix_comes_near_its_targets(spark, folder):
     report = queries.source_mix(spark, folder)
-    assert_same(report.drop("taken"), run_sql(queries_sql.MIX_TARGETS, folder))
+    assert_same(report.drop("taken"), stated(queries_sql.MIX_TARGETS, folder))
     docs = beside(report, folder, "documents")
     assert (docs.taken <= 2 * docs["size"]).all()
     sources = docs.groupby("source").agg({"taken": "sum", "target": "first"})
@@ -52,7 +48,7 @@ def test_the_mix_comes_near_its_targets(spark, folder):
 def test_the_language_model_has_the_sqls_baseline_and_beats_it(spark, folder):
     found = queries.language_model_scores(spark, folder).toArrow().sort_by("doc_id").to_pandas()
     held_out = tuple(doc_id for doc_id in found.doc_id if zlib.crc32(str(doc_id).encode()) % 7 == 2)
-    expected = run_sql(queries_sql.unigram_scores(f"doc_id IN {held_out}"), folder).sort_by("doc_id").to_pandas()
+    expected = stated(queries_sql.unigram_scores(f"doc_id IN {held_out}"), folder).sort_by("doc_id").to_pandas()
     pd.testing.assert_frame_equal(found.drop(columns="score"), expected, rtol=1e-9)
     assert (found.score > found.base_score)[found.held_out].mean() > 0.9
 

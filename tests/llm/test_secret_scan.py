@@ -68,7 +68,8 @@ def test_entropy_finds_unknown_shapes_and_the_allow_list_clears_harmless_ones(sp
 
 def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else(spark):
     many = "é token=abcdef " * 20_000
-    rows = [(1, f'😀 token = "{"0f3a9c" * 5}" é {RANDOM_TOKEN}', 0), (None, RANDOM_TOKEN, 0), (2, None, 7), (3, many, 0)]
+    overlapping = f'😀 token = "{"0f3a9c" * 5}" é {RANDOM_TOKEN}'
+    rows = [(1, overlapping, 0), (None, RANDOM_TOKEN, 0), (2, None, 7), (3, many, 0)]
     docs = corpus(spark, [*rows, (4, "clean", None), (4, "clean", None)], "n_chars long")
     redacted = SecretScanner().redact(docs, "#", "n_chars")
     assert redacted.dtypes == docs.dtypes and not runs_python(redacted)
