@@ -80,8 +80,10 @@ class KneserNey:
                     level = level.join(below.select("key", "p").toDF(f"gram_{n - 1}", "lower"), f"gram_{n - 1}")
                 backed_off = F.col("backoff") * F.col("lower")
                 p = (F.col("n") - F.col("discount")) / F.col("all") + backed_off
-                estimates = {"key": F.col(f"gram_{n}"), "p": p, "weight": F.log(p / backed_off)}
-                below = store(level.withColumns(estimates).select(*estimates, "uses"))
+                # A word seen once comes back far more often than a phrase seen once, so it ranks as used twice.
+                uses = F.col("uses") + int(n == 1)
+                estimates = {"key": F.col(f"gram_{n}"), "p": p, "weight": F.log(p / backed_off), "uses": uses}
+                below = store(level.withColumns(estimates).select(*estimates))
                 terms += [below.drop("p"), contexts.select("context", F.log("backoff"), "met")]
 
             summed = reduce(DataFrame.union, terms).groupBy("key")

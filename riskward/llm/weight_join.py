@@ -8,11 +8,11 @@ nearly all keys that the table lacks. Neither changes a result.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,27 +31,22 @@ _FILTER_SHIFTS = (40, 46, 52, 58)
 
 @dataclass(frozen=True)
 class Summaries:
-    """What every task knows of a table."""
+    """What every task knows of a table: its hot keys, their weights and the filter. A worker loads them once."""
 
-    hot_keys: np.ndarray
-    hot_units: np.ndarray
-    bloom: np.ndarray
-
-    @cached_property
-    def _hot(self) -> pd.Index:
-        return pd.Index(self.hot_keys)
+    shared: Broadcast[tuple[pd.Index, np.ndarray, np.ndarray]]
 
     def look_up(self, keys: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
         """The ``PARTIAL_SUMS`` for a ragged array of keys."""
+        hot_keys, hot_units, bloom = self.shared.value
         keys = keys.view(np.int64)
-        word = self.bloom[keys & (len(self.bloom) - 1)]
+        word = bloom[keys & (len(bloom) - 1)]
         present = np.bitwise_and.reduce([word >> (keys >> shift & 63) for shift in _FILTER_SHIFTS])
         passed = np.flatnonzero(present & 1 == 1)
         keys, bounds = keys[passed], np.searchsorted(passed, bounds)
-        place = self._hot.get_indexer(keys)
+        place = hot_keys.get_indexer(keys)
         found = tokens.sums(place >= 0, bounds)
         return {
-            "total": tokens.sums(self.hot_units[place[place >= 0]], tokens.bounds_of(found)),
+            "total": tokens.sums(hot_units[place[place >= 0]], tokens.bounds_of(found)),
             "found": found,
             "open_keys": tokens.to_lists(keys[place < 0], bounds - tokens.bounds_of(found)),
         }
@@ -78,7 +73,8 @@ class WeightTable:
         mask = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
         filled = rows.groupBy(F.col("key").bitwiseAND(len(bloom) - 1)).agg(F.bit_or(F.expr(mask))).toArrow()
         bloom[filled[0].to_numpy()] = filled[1].to_numpy()
-        summaries = Summaries(hot["key"].to_numpy(), hot["units"].to_numpy(), bloom)
+        arrays = pd.Index(hot["key"].to_numpy()), hot["units"].to_numpy(), bloom
+        summaries = Summaries(weights.sparkSession.sparkContext.broadcast(arrays))
         return cls(summaries, rows.where(F.col("uses") < least_uses).drop("uses"))
 
     def complete(self, partial: DataFrame) -> DataFrame:
