@@ -21,6 +21,9 @@ REPORTS = {
         queries.repeated_passages,
         queries.language_model_scores,
         queries.predicted_languages,
+        queries.source_divergence,
+        queries.repeated_strings,
+        queries.whitened_embeddings,
     )
 }
 
@@ -31,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         prog="riskward.llm", epilog=f"reports:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("report", choices=REPORTS, metavar="REPORT")
-    parser.add_argument("--data", default=".", help="folder that holds documents, labels and benchmark as Parquet")
+    parser.add_argument("--data", default=".", help="folder that holds the input tables as Parquet")
     parser.add_argument("--result", help="new folder for the report; without it, the first rows are shown")
     options = parser.parse_args(arguments)
     rows = REPORTS[options.report](build_session(), options.data)

@@ -1,7 +1,8 @@
 """Each corpus operator applied to a folder of tables, with the settings of the production corpus.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) and
-``benchmark`` (item_id, text). Where an operator's output is bulky, these reports give its counts and digests.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Where an operator's output is bulky, these
+reports give its counts and digests.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from riskward.llm import mixing
 from riskward.llm.corpus import fold, keep, labelled_sample, read_corpus_table, read_documents, words
 from riskward.llm.decontamination import find_contamination
+from riskward.llm.divergence import audit_sources
 from riskward.llm.fingerprints import fingerprint
 from riskward.llm.jaccard import JaccardJoin
 from riskward.llm.language_id import LanguageIdentifier
@@ -19,12 +21,15 @@ from riskward.llm.lm_scoring import LanguageModel
 from riskward.llm.quality import KneserNey
 from riskward.llm.secret_scan import SHAPES, SecretScanner
 from riskward.llm.substrings import remove_repeats
+from riskward.llm.suffix_dedup import remove_repeated_bytes
 from riskward.llm.toxicity import THRESHOLD, ToxicityModel
+from riskward.llm.whitening import Grid, Whitening, identity_error
 
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_MAX_RATE = 2.0
 MAX_TRUSTED_BYTES = 8 << 20
+EMBEDDING_GRID = Grid(scale=1024, offset=100_000)
 
 
 def production_rates(sizes: DataFrame) -> DataFrame:
@@ -124,3 +129,35 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, sf_dir), fold(5) == 0
     identified = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source lies from every other of its language, and the 200 terms that it overuses most."""
+    return audit_sources(read_documents(spark, sf_dir))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes each document loses to strings of 200 that occur twice, and a digest of the bytes it keeps."""
+    cut = remove_repeated_bytes(read_documents(spark, sf_dir))
+    n_spans, kept = F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, kept)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each usable embedding's whitened value on the eight leading components, and how well the whitening holds.
+
+    ``deviation`` is null where it outgrows 64 bits, which ``exact_deviation`` does not.
+    """
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    model = Whitening.fit(embeddings, components=8, grid=EMBEDDING_GRID)
+    whitened = keep(model.transform(embeddings))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.size).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+        F.col("deviation").alias("exact_deviation"),
+    )

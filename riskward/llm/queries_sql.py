@@ -2,7 +2,8 @@
 
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _AS_WRITTEN = _WORDS.format("coalesce(text, '')")
-_LOWERED = _WORDS.format("translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
+_LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = _WORDS.format(_LOWER_TEXT)
 
 # All columns but ``taken``, which is drawn. Of the levels at which some sources are full, the highest is the one.
 MIX_TARGETS = f"""
@@ -53,6 +54,48 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (covered) AS n_removed,
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
 
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), uses AS MATERIALIZED (SELECT doc, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS overall FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+shares AS MATERIALIZED (
+    SELECT lang, source, term, n,
+           1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p,
+           1 + 1000000000 * (overall + 1) // sum(overall + 1) OVER (PARTITION BY lang, source) AS q
+    FROM (
+        SELECT lang, source, term, overall, count(doc) AS n
+        FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+    )
+), pairs AS (
+    SELECT lang, a.source, b.source AS item, (a.p - b.p) * (a.p - b.p) // b.p AS f
+    FROM shares a JOIN shares b USING (lang, term)
+    UNION ALL SELECT lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, sum(f)::BIGINT AS value FROM pairs WHERE source != item GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
+
+# The exact columns of the whitening report, once per row of ``embeddings``.
+EMBEDDING_DEVIATIONS = """
+WITH entries AS (
+    SELECT place, vec_id, generate_subscripts(embedding, 1) AS dimension,
+           floor(1024 * unnest(embedding)::DOUBLE)::BIGINT + 100000 AS x
+    FROM (SELECT *, row_number() OVER () AS place FROM embeddings)
+    WHERE list_bool_and([coalesce(isfinite(c), false) FOR c IN embedding])
+), centred AS (
+    SELECT place, vec_id, count(*) OVER alike AS n, n * x - sum(x) OVER alike AS y
+    FROM entries WINDOW alike AS (PARTITION BY dimension)
+)
+SELECT vec_id, n, sum(y * y)::BIGINT AS deviation FROM centred GROUP BY place, vec_id, n
+"""
+
 
 def unigram_scores(held_out: str) -> str:
     """All columns of the language model's report but ``score``, given the condition for being held out."""

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -23,7 +24,7 @@ def folder():
 
 
 def stated(sql, folder):
-    return run_sql(sql, folder, ["documents"])
+    return run_sql(sql, folder, ["documents", "embeddings"])
 
 
 def beside(result, folder, table):
@@ -33,6 +34,17 @@ def beside(result, folder, table):
 def test_exact_reports_equal_their_sql(spark, folder):
     assert_same(queries.near_duplicate_groups(spark, folder), stated(queries_sql.NEAR_DUPLICATE_GROUPS, folder))
     assert_same(queries.repeated_passages(spark, folder), stated(queries_sql.REPEATED_PASSAGES, folder))
+    assert_same(queries.source_divergence(spark, folder), stated(queries_sql.SOURCE_DIVERGENCE, folder))
+
+
+def test_whitened_embeddings_have_exact_deviations_and_unit_covariance(spark, folder):
+    report = queries.whitened_embeddings(spark, folder)
+    exact = report.where("component = 8").select("vec_id", "n", "deviation")
+    assert_same(exact, stated(queries_sql.EMBEDDING_DEVIATIONS, folder))
+    found = report.toArrow().to_pandas()
+    covariance = found.pivot(index="vec_id", columns="component", values="whitened").cov(ddof=0)
+    assert covariance.values == pytest.approx(np.eye(8), abs=1e-9) and found.identity_error.max() < 1e-9
+    assert found.groupby("component").explained.first().is_monotonic_decreasing
 
 
 def test_the_mix_comes_near_its_targets(spark, folder):
@@ -78,7 +90,7 @@ def test_secrets_and_leaks_are_reported(spark, folder):
 
 
 @pytest.mark.parametrize("filled", [True, False], ids=["odd rows", "empty tables"])
-def test_every_report_has_a_row_for_each_input_row(spark, tmp_path, filled):
+def test_every_report_on_documents_has_a_row_for_each_input_row(spark, tmp_path, filled):
     rows = [(n, text, "a", None) for n, text in enumerate([*ODD_TEXTS, prose(1, 60), prose(1, 60)])]
     rows = [*rows, rows[-1], (None, prose(2, 30), None, "b")] * filled
     corpus(spark, rows, "lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
@@ -88,6 +100,8 @@ def test_every_report_has_a_row_for_each_input_row(spark, tmp_path, filled):
     frame(spark, "item_id long, text string", items).write.parquet(f"{tmp_path}/benchmark.parquet")
 
     for name, report in REPORTS.items():
+        if report in (queries.source_divergence, queries.whitened_embeddings):
+            continue
         expected = rows[-1:] if report is queries.benchmark_contamination else rows
         found = report(spark, str(tmp_path)).toArrow().to_pydict()
         assert Counter(found["doc_id"]) == Counter(row[0] for row in expected), name
