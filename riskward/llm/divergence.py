@@ -3,24 +3,32 @@
 A term's share of a source or language is its add-one frequency in billionths, rounded down, plus one. A share p
 departs from a share q by (p - q)² / q, rounded down, and the sum over all terms is a chi-square divergence.
 
-All terms that a source never uses have one share, its ``least``. So a pair of sources starts from the divergence of
-two sources that use no term, and is corrected for the terms that one of them uses, by distinct share, and for those
-that both use. No pair is ever set against the whole vocabulary.
+All terms that a source never uses have one share, its least. So a divergence starts from that of a source without
+terms, and is corrected for the entries of the source's sparse vector. Each block of terms is evaluated by a task of
+its own, and the more sources a language has, the narrower the blocks are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskward.functions.sql import Sql
+from riskward.llm import tokens
 from riskward.llm.corpus import keep
-from riskward.llm.term_counts import count_terms
-from riskward.operators.columns import aggregate, extend, project, rename, stack
-from riskward.session import broadcast_if_small
+from riskward.llm.term_counts import BLOCK, count_terms
+from riskward.operators.columns import aggregate, extend, project, stack
 
 _GROUP = ["lang", "source"]
-_ITEM = [*_GROUP, "item"]
+_SCALE = 10**9
+_MAX_BLOCK_TERMS = 1 << 14
+_MAX_BLOCK_ENTRIES = 1 << 21
+_ITEMS = "lang string, source string, part string, item string, value long"
 
 
 def audit_sources(
@@ -37,53 +45,85 @@ def audit_sources(
     are 0. Repeated rows are separate documents, and a very long text counts whole.
     """
     texts = project(docs, [], {name: f"make_valid_utf8(coalesce(string({name}), ''))" for name in (*_GROUP, "text")})
-    counts = count_terms(texts, min_documents, shelf_bytes)
-    groups = broadcast_if_small(keep(_groups(texts, counts)))
-    shares = extend(counts.join(groups, _GROUP), {"p": _share("count", "mass")})
-    terms = _ranked(_overused(shares, counts), "term").where(F.col("rank") <= top_terms)
-    return _ranked(_pairs(groups, shares), "pair").union(terms)
-
-
-def _share(count: Sql, mass: Sql) -> Sql:
-    return f"1 + CAST({count} + 1 AS decimal(20, 0)) * 1000000000 div greatest({mass}, 1)"
-
-
-def _departure(p: Sql, q: Sql) -> Sql:
-    return f"(({p} - {q}) * ({p} - {q}) div {q})"
-
-
-def _groups(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each source of each language with the number of ``terms`` kept. A mass is a sum of counts plus that number."""
-    own = aggregate(stack([texts.select(_GROUP), counts]), _GROUP, {"own": "coalesce(sum(count), 0)"})
-    languages = aggregate(counts, ["lang"], {"terms": "count(DISTINCT term)", "overall": "sum(count)"})
-    masses = {"mass": "own + terms", "language_mass": "overall + terms", "least": _share("0", "own + terms")}
-    return project(own.join(languages, "lang", "left").fillna(0), [*_GROUP, "terms"], masses)
-
-
-def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
-    def against(own: DataFrame, other: DataFrame, keys: list[str], value: Sql) -> DataFrame:
-        theirs = rename(other, {"source": "item", "p": "q", "least": "other_least"})
-        return aggregate(own.join(theirs, keys).where("source != item"), _ITEM, {"value": f"sum({value})"})
-
-    neither, first = _departure("least", "other_least"), _departure("p", "other_least")
-    second, both = _departure("least", "q"), _departure("p", "q")
-    unused, used = groups.select(*_GROUP, "least"), shares.select(*_GROUP, "term", "p", "least")
-    levels = aggregate(used, [*_GROUP, "p", "least"], {"terms": "count(*)"})
-    parts = [
-        against(groups, unused, ["lang"], f"terms * {neither}"),
-        against(levels, unused, ["lang"], f"terms * ({first} - {neither})"),
-        against(unused, levels, ["lang"], f"terms * ({second} - {neither})"),
-        against(used, used, ["lang", "term"], f"{both} - {first} - {second} + {neither}"),
-    ]
-    return aggregate(stack(parts), _ITEM, {"value": "sum(value)"})
-
-
-def _overused(shares: DataFrame, counts: DataFrame) -> DataFrame:
-    overall = aggregate(counts, ["lang", "term"], {"overall": "sum(count)"})
-    compared = extend(shares.join(overall, ["lang", "term"]), {"q": _share("overall", "language_mass")})
-    return project(compared.where("p > q"), _GROUP, {"item": "term", "value": _departure("p", "q")})
-
-
-def _ranked(items: DataFrame, part: str) -> DataFrame:
-    rank = "row_number() OVER (PARTITION BY lang, source ORDER BY value DESC, item)"
-    return project(items, _GROUP, {"part": f"'{part}'", "item": "item", "value": "value", "rank": rank})
+    groups = keep(texts.select(_GROUP).distinct())
+    most_sources = groups.groupBy("lang").count().agg(F.max("count")).first()[0] or 1
+    block_terms = min(_MAX_BLOCK_ENTRIES // most_sources + 1, _MAX_BLOCK_TERMS)
+    counted = count_terms(texts, min_documents, block_terms, shelf_bytes)
+
+    totals = aggregate(stack([groups, counted.vectors]), _GROUP, {"uses": "sum(total)"})
+    sizes = aggregate(counted.vocabulary, ["lang"], {"kept": "sum(array_size(terms))"})
+    # Every source takes part in every block of its language, and a language without terms has one empty block.
+    parties = totals.join(sizes, "lang", "left").join(counted.vocabulary.select(BLOCK), "lang", "left").fillna(0)
+    blocks = stack([parties.join(counted.vectors, [*BLOCK, "source"], "left"), counted.vocabulary])
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = _Block.of(pa.concat_batches(list(batches)))
+        yield from block.divergences()
+        yield from block.overused(top_terms)
+
+    items = blocks.groupBy(BLOCK).applyInArrow(evaluate, _ITEMS)
+    summed = keep(aggregate(items, [*_GROUP, "part", "item"], {"value": "sum(value)"}))
+    rank = {"rank": "row_number() OVER (PARTITION BY lang, source ORDER BY value DESC, item)"}
+    pairs, terms = (extend(summed.where(F.col("part") == part), rank) for part in ("pair", "term"))
+    return pairs.union(terms.where(F.col("rank") <= top_terms))
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Some terms of a language. ``places`` and ``shares`` are ragged arrays with a row for each of its sources."""
+
+    lang: pa.Scalar
+    sources: pa.Array
+    terms: pa.Array
+    bounds: np.ndarray
+    places: np.ndarray
+    shares: np.ndarray
+    least_shares: np.ndarray
+    language_shares: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> _Block:
+        terms, vectors = rows["terms"].flatten(), rows.filter(rows["source"].is_valid())
+        (places, bounds), (counts, _) = (tokens.from_lists(vectors[name]) for name in ("places", "counts"))
+        uses, kept = vectors["uses"].to_numpy(), max(vectors["kept"][0].as_py(), 1)
+        overall = np.zeros(len(terms), np.int64)
+        np.add.at(overall, places, counts)
+        own, least = _share(counts, (uses + kept)[tokens.owners(bounds)]), _share(np.zeros_like(uses), uses + kept)
+        language = _share(overall, uses.sum() + kept)
+        return cls(rows["lang"][0], vectors["source"], terms, bounds, places, own, least, language)
+
+    def divergences(self) -> Iterator[pa.RecordBatch]:
+        """What these terms add to the divergence of every source from every other."""
+        numbers, least = np.arange(len(self.sources)), self.least_shares[tokens.owners(self.bounds)]
+        for other, (first, end) in enumerate(pairwise(self.bounds)):
+            theirs = np.full(len(self.terms), self.least_shares[other])
+            theirs[self.places[first:end]] = self.shares[first:end]
+            levels, counts = np.unique(theirs, return_counts=True)
+            q = theirs[self.places]
+            corrections = tokens.sums(_departure(self.shares, q) - _departure(least, q), self.bounds)
+            values = _departure(self.least_shares[:, None], levels) @ counts + corrections
+            own = np.delete(numbers, other)
+            yield self._items(own, "pair", pa.repeat(self.sources[other], len(own)), values[own])
+
+    def overused(self, top_terms: int) -> Iterator[pa.RecordBatch]:
+        """Each source's leading terms of this block, among which are all that lead over the whole vocabulary."""
+        q = self.language_shares[self.places]
+        for source, (first, end) in enumerate(pairwise(self.bounds)):
+            above = first + np.flatnonzero(self.shares[first:end] > q[first:end])
+            terms, values = self.terms.take(self.places[above]), _departure(self.shares[above], q[above])
+            items = self._items(np.full(len(above), source), "term", terms, values)
+            yield items.sort_by([("value", "descending"), ("item", "ascending")])[:top_terms]
+
+    def _items(self, sources: np.ndarray, part: str, items: pa.Array, values: np.ndarray) -> pa.RecordBatch:
+        group = {"lang": pa.repeat(self.lang, len(items)), "source": self.sources.take(sources)}
+        return pa.record_batch(group | {"part": pa.repeat(part, len(items)), "item": items, "value": values})
+
+
+def _share(counts: np.ndarray, masses: np.ndarray) -> np.ndarray:
+    """From nine billion uses of a term on, the product needs more than 64 bits."""
+    wide = counts.astype(object) if counts.max(initial=0) >= 9 * _SCALE else counts
+    return (1 + _SCALE * (wide + 1) // masses).astype(np.int64)
+
+
+def _departure(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) * (p - q) // q

@@ -12,7 +12,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,58 +31,121 @@ from riskward.session import collect_at_most
 from riskward.sources import storage
 
 MAX_LANGUAGES = 100_000
+BLOCK = ["lang", "shelf", "block"]
 
 _TERM_BYTES = bytes(bytes([byte]).isalpha() or byte > 127 for byte in range(256))
 _NO_VOCABULARY_LIMIT = 2**31 - 1
-_SHELVES_AT_ONCE = 4
+_MAX_SHELVES_AT_ONCE = 4
 # What a term takes in a vocabulary besides its own bytes, and how much of a vocabulary one probe stands for.
 _BYTES_PER_TERM = 64
 _BYTES_PER_PROBE = 8192
-_COUNTS = "lang string, source string, term string, count long"
+_ENTRIES_AT_ONCE = 1 << 20
+_VECTORS = "block long, source string, places array<int>, counts array<long>, total long"
+_VOCABULARY = "block long, terms array<string>"
 
 
-def count_terms(texts: DataFrame, min_documents: int = 3, shelf_bytes: int = 32 << 20) -> DataFrame:
-    """``lang``, ``source``, ``term`` and its ``count`` above zero, for the terms in ``min_documents`` of a language.
+@dataclass(frozen=True)
+class TermCounts:
+    """Two tables whose rows belong to a ``BLOCK`` of a language's terms.
 
-    ``texts`` has ``lang``, ``source`` and ``text`` without nulls, and every row is a document. A vocabulary takes
-    about ``shelf_bytes`` at most, and four are held at a time.
+    ``vocabulary`` has each block's ``terms``. ``vectors`` has, for each ``source`` that uses some of them, their
+    ``places`` in that list, their ``counts`` and the ``total`` of those.
     """
-    spark = texts.sparkSession
-    shelves = _shelves_per_language(texts, min_documents, shelf_bytes)
+
+    vocabulary: DataFrame
+    vectors: DataFrame
+
+
+def count_terms(
+    texts: DataFrame, min_documents: int = 3, block_terms: int = 1 << 14, shelf_bytes: int = 32 << 20
+) -> TermCounts:
+    """Count the terms that occur in ``min_documents`` of their language, in blocks of at most ``block_terms``.
+
+    ``texts`` has ``lang``, ``source`` and ``text`` without nulls, and every row is a document. The vocabularies
+    that are held at one time take about ``shelf_bytes`` at most.
+    """
+    spark, sizes = texts.sparkSession, _vocabulary_bytes(texts, min_documents)
+    shelves = {lang: math.ceil(size / shelf_bytes) for lang, size in sizes.items()}
     language_of = [lang for lang, count in shelves.items() for _ in range(count)]
     with storage.scratch_dir(spark) as folder:
         dealt = texts.mapInArrow(partial(_deal, shelves=shelves), "shelf long, source string, terms string")
-        dealt.write.parquet(f"{folder}/terms", partitionBy="shelf")
-        names = [name for name in storage.child_names(spark, f"{folder}/terms") if name.startswith("shelf=")]
+        dealt.write.parquet(f"{folder}/dealt", partitionBy="shelf")
+        filled = [shelf for shelf in range(len(language_of)) if storage.exists(spark, f"{folder}/dealt/shelf={shelf}")]
+
+        def count_shelf(shelf: int) -> None:
+            counted = _vectorize(spark.read.parquet(f"{folder}/dealt/shelf={shelf}"), min_documents, block_terms)
+            for name, rows in vars(counted).items():
+                named = rows.withColumns({"lang": F.lit(language_of[shelf]), "shelf": F.lit(shelf)})
+                named.write.parquet(f"{folder}/{name}/{shelf}")
 
-        def count_shelf(name: str) -> str:
-            sums = _summed_vectors(spark.read.parquet(f"{folder}/terms/{name}"), min_documents)
-            lang = F.lit(language_of[int(name.removeprefix("shelf="))])
-            sums.withColumn("lang", lang).write.parquet(path := f"{folder}/counts/{name}")
-            return path
+        def gathered(name: str, schema: str) -> DataFrame:
+            paths = (f"{folder}/{name}/{shelf}" for shelf in filled)
+            return keep(spark.read.schema(f"lang string, shelf int, {schema}").parquet(*paths))
 
-        with ThreadPoolExecutor(_SHELVES_AT_ONCE) as pool:
-            paths = [pool.submit(inheritable_thread_target(spark)(count_shelf), name) for name in names]
-        return keep(spark.read.schema(_COUNTS).parquet(*(path.result() for path in paths)))
+        side_by_side = min(max(shelf_bytes // max(sizes.values(), default=1), 1), _MAX_SHELVES_AT_ONCE)
+        with ThreadPoolExecutor(side_by_side) as pool:
+            for counting in [pool.submit(inheritable_thread_target(spark)(count_shelf), shelf) for shelf in filled]:
+                counting.result()
+        return TermCounts(gathered("vocabulary", _VOCABULARY), gathered("vectors", _VECTORS))
 
 
-def _summed_vectors(shelf: DataFrame, min_documents: int) -> DataFrame:
-    """Each source's sum of document vectors. Spark's own summarizer would make them dense and round them."""
-    documents = shelf.withColumn("terms", F.split("terms", " "))
+def _vectorize(shelf: DataFrame, min_documents: int, block_terms: int) -> TermCounts:
+    """A vocabulary runs from common to rare terms, so they are dealt to the blocks in turn."""
+    spark, documents = shelf.sparkSession, shelf.withColumn("terms", F.split("terms", " "))
     vectorizer = CountVectorizer(minDF=min_documents, vocabSize=_NO_VOCABULARY_LIMIT, inputCol="terms", outputCol="v")
     model = vectorizer.fit(documents)
-    vectors = model.transform(documents).select("source", F.unwrap_udt("v").alias("v"))
-    entries = vectors.select("source", F.inline(F.arrays_zip("v.indices", "v.values")).alias("index", "count"))
-    sums = entries.groupBy("source", "index").agg(F.sum(F.col("count").cast("long")).alias("count"))
-    listed = shelf.sparkSession.createDataFrame(pa.table({"terms": pa.array([model.vocabulary], pa.list_(pa.string()))}))
-    return sums.join(listed.select(F.posexplode("terms").alias("index", "term")).hint("shuffle_hash"), "index")
+    terms = model.vocabulary
+    blocks = math.ceil(len(terms) / block_terms)
+    # The terms go straight to a task, since a plan that held them would be copied many times on the driver.
+    lines = spark.sparkContext.parallelize([(block, " ".join(terms[block::blocks])) for block in range(blocks)], 1)
+    vocabulary = spark.createDataFrame(lines, "block long, terms string").withColumn("terms", F.split("terms", " "))
+
+    sparse = F.unwrap_udt("v").alias("v")
+    vectors = model.transform(documents).select("source", sparse).select("source", "v.indices", "v.values")
+    per_batch = vectors.mapInArrow(partial(_sum_documents, blocks=blocks, width=block_terms), _VECTORS)
+    return TermCounts(vocabulary, per_batch.groupBy("block", "source").applyInArrow(_sum_batches, _VECTORS))
+
+
+def _sum_documents(batches: Iterator[pa.RecordBatch], blocks: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Each batch's sum of vectors per source. Spark's own summarizer would make them dense, and round them."""
+    for batch in batches:
+        filled = np.cumsum(batch["indices"].value_lengths()) // _ENTRIES_AT_ONCE
+        for documents in (batch[first:end] for first, end in pairwise(tokens.run_bounds(filled))):
+            sources = documents["source"].dictionary_encode()
+            indices, bounds = tokens.from_lists(documents["indices"])
+            source = sources.indices.to_numpy().astype(np.int64)[tokens.owners(bounds)]
+            cells = (source * blocks + indices % blocks) * width + indices // blocks
+            cells, counts = _sums_by(cells, tokens.from_lists(documents["values"])[0].astype(np.int64))
+            bounds = tokens.run_bounds(cells // width)
+            source, block = np.divmod(cells[bounds[:-1]] // width, blocks)
+            yield _vectors(block, sources.dictionary.take(source), cells % width, counts, bounds)
+
+
+def _sum_batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    summed = np.zeros((2, 0), np.int64)
+    for batch in parts:
+        summed = _sums_by(*np.hstack([summed, [tokens.from_lists(batch[name])[0] for name in ("places", "counts")]]))
+    yield _vectors(batch["block"][:1], batch["source"][:1], *summed, np.array([0, len(summed[0])]))
+
+
+def _sums_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    bounds = tokens.run_bounds(keys[order])
+    return keys[order[bounds[:-1]]], tokens.sums(values[order], bounds)
+
+
+def _vectors(
+    block: np.ndarray | pa.Array, source: pa.Array, places: np.ndarray, counts: np.ndarray, bounds: np.ndarray
+) -> pa.RecordBatch:
+    lists = {"places": tokens.to_lists(places.astype(np.int32), bounds), "counts": tokens.to_lists(counts, bounds)}
+    return pa.record_batch({"block": block, "source": source, **lists, "total": tokens.sums(counts, bounds)})
 
 
 def _terms(batch: pa.RecordBatch) -> Words:
     return Words.of(pc.ascii_lower(batch["text"]), _TERM_BYTES)
 
 
-def _shelves_per_language(texts: DataFrame, min_documents: int, shelf_bytes: int) -> dict[str, int]:
+def _vocabulary_bytes(texts: DataFrame, min_documents: int) -> dict[str, int]:
     """Terms are probed by hash, with a chance that follows their size. A full shelf is measured to within 2%."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +160,7 @@ def _shelves_per_language(texts: DataFrame, min_documents: int, shelf_bytes: int
     probes = texts.select("lang", "text").mapInArrow(probe, "lang string, probes array<struct<hash: long, size: long>>")
     found = probes.select("lang", F.inline_outer(F.array_distinct("probes"))).groupBy("lang", "hash", "size").count()
     sizes = found.groupBy("lang").agg(F.sum(F.when(F.col("count") >= min_documents, F.col("size"))))
-    listed = collect_at_most(sizes, MAX_LANGUAGES, "The list of languages")
-    return {lang: math.ceil((size or 1) / shelf_bytes) for lang, size in listed}
+    return {lang: size or 1 for lang, size in collect_at_most(sizes, MAX_LANGUAGES, "The list of languages")}
 
 
 def _deal(batches: Iterator[pa.RecordBatch], shelves: dict[str, int]) -> Iterator[pa.RecordBatch]:
