@@ -16,6 +16,7 @@ from riskward.plans import (
     archive,
     audit,
     backtest,
+    boosting,
     cohort,
     drift,
     explanations,
@@ -122,6 +123,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         training.name_map_retraining,
         training.train_logistic_models,
         training.train_forest_models,
+        boosting.train_deployable_trees,
         release.model_release,
         backtest.cohort_backtest,
         backtest.backtest_auc,

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +126,21 @@ def scratch_dir(spark: SparkSession) -> Iterator[str]:
         files.delete(location, True)
 
 
+@contextmanager
+def replaceable_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows and then removes the table it stored before, for steps that build on each other."""
+    with scratch_dir(spark) as folder:
+        versions = count()
+
+        def replace(rows: DataFrame) -> DataFrame:
+            stored = save_table(rows, f"{folder}/{(version := next(versions))}")
+            files, previous = _locate(spark, f"{folder}/{version - 1}")
+            files.delete(previous, True)
+            return stored
+
+        yield replace
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of rows in the shared folder. Unlike ``materialize``, this keeps partitions and order."""
     context = rows.sparkSession.sparkContext
