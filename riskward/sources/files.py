@@ -5,12 +5,13 @@ A CSV cell may span lines, so each file is streamed through one task and reading
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from riskward.functions.sql import Sql, column, literal, one_of
+from riskward.functions.sql import Sql, array, column, literal, one_of
 from riskward.operators.columns import aggregate, conform, infer_types, project, stack
 from riskward.session import cached, collect_at_most
 from riskward.sources.preambles import after_header
@@ -20,7 +21,10 @@ from riskward.sources.storage import scanned_paths
 PREAMBLE_LINES = 4
 NO_VALUE = "NA"
 
-# How many files may end their lines otherwise than most files of the same input.
+# The names of a replay's result files.
+RESULT_NAMES = "*[0-9]"
+
+# How many files of one input may have a quoted cell that ends in a carriage return.
 MAX_ODD_FILES = 100_000
 _FILE = "xxhash64(_metadata.file_path)"
 
@@ -34,14 +38,24 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, header=True, **_CSV)
 
 
+def write_in_parts(lines: DataFrame, keys: Sequence[str], order: Sequence[str], folder: str) -> None:
+    """Write each document's lines of ``text``, in order, to a folder named by its numeric or boolean keys.
+
+    The document is that folder's files joined in the order of their names. Each is streamed out by one task.
+    """
+    place = [column(name) for name in (*keys, *order)]
+    ordered = lines.repartitionByRange(*place).sortWithinPartitions(*place)
+    project(ordered, [*keys, "text"], {}).write.partitionBy(*keys).text(folder)
+
+
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], other_type: str = "string") -> DataFrame:
     """Read CSV files by their common header, with declared column types and ``other_type`` for the rest.
 
     A file with another header fails the job.
     """
     names = spark.read.csv(path, header=True, **_MULTI_LINE).columns
-    schema = ddl({name: types.get(name, other_type) for name in names})
-    return stack(_scans(spark, path, schema, header=True, enforceSchema=False))
+    typed = {name: types.get(name, other_type) for name in names}
+    return conform(stack(_scans(spark, path, names, header=True)), [], typed)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, as_text: Iterable[str] = ()) -> DataFrame:
@@ -58,29 +72,57 @@ def read_report(
     spark: SparkSession, path: str, types: Mapping[str, str], preamble_lines: int = PREAMBLE_LINES
 ) -> DataFrame:
     """Read CSV reports that open with preamble lines and a header. Fields come back character for character."""
-    scans = _scans(spark, path, ddl(dict.fromkeys(types, "string")))
+    scans = _scans(spark, path, list(types), header=False)
     return conform(stack(after_header(records, preamble_lines) for records in scans), [], types)
 
 
-def _scans(spark: SparkSession, path: str, schema: str, **options: bool) -> list[DataFrame]:
-    """One scan for each kind of line end, going by every file's first line.
+def _scans(spark: SparkSession, path: str, names: Sequence[str], header: bool) -> list[DataFrame]:
+    """Scans that together give all records as text, whether they end in LF, in CRLF, or now in one and now the other.
 
-    Only a parser that is told the line end leaves the control characters within cells as they are.
+    Records are cut at line feeds, and a carriage return that ends one is dropped. That would also drop one that
+    ends a quoted cell. So a file with such a cell is read by the end of its first line, and refused if it mixes ends.
     """
 
-    def scan(line_end: str) -> DataFrame:
-        return spark.read.schema(schema).csv(path, lineSep=line_end, **_MULTI_LINE, **options)
+    def scan(line_end: str, **options: str) -> DataFrame:
+        reader = spark.read.schema(ddl(dict.fromkeys(names, "string")))
+        return reader.csv(path, lineSep=line_end, header=header, **_MULTI_LINE | options)
+
+    def of_first_line(value: Sql) -> Sql:
+        return f"first(if(opens, {value}, NULL), true)"
+
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    traits = {
+        "first_line": of_first_line(r"""xxhash64(lower(regexp_replace(value, '[\r"\ufeff]', '')))""" if header else "0"),
+        "is_windows": of_first_line(r"endswith(value, '\r')"),
+        "is_odd": r"""bool_or(contains(value, '\r"'))""",
+    }
+    marked = lines.selectExpr(f"{_FILE} AS file", "_metadata.file_block_start = 0 AS opens", "value")
+    with cached(aggregate(marked, ["file"], traits)) as found:
+        if header and found.select("first_line").distinct().count() > 1:
+            raise ValueError(f"The files of {path} do not all have the same header")
+        odd = collect_at_most(found.where("is_odd"), MAX_ODD_FILES, "The list of files with quoted carriage returns")
+
+    scans = [_without_line_ends(scan("\n").where(f"NOT {one_of(_FILE, (row.file for row in odd))}"))]
+    for is_windows in {row.is_windows for row in odd}:
+        chosen = one_of(_FILE, (row.file for row in odd if row.is_windows == is_windows))
+        scans.append(scan("\r\n" if is_windows else "\n").where(chosen))
+        if _shape(scans[-1]) != _shape(scan("\n", ignoreTrailingWhiteSpace="true").where(chosen)):
+            raise ValueError(f"A file of {path} mixes line ends and has cells that end in a carriage return")
+    return scans
+
+
+def _without_line_ends(records: DataFrame) -> DataFrame:
+    """In a file whose quoted cells never end in a carriage return, a cell that does is the last of its record."""
+    first, *others = map(column, records.columns)
+    is_blank = " AND ".join([rf"{first} <=> '\r'", *(f"{name} IS NULL" for name in others)])
+    cut = r"if(endswith({0}, '\r'), nullif(left({0}, length({0}) - 1), ''), {0})"
+    return project(records.where(f"NOT ({is_blank})"), [], {name: cut.format(column(name)) for name in records.columns})
 
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    marked = lines.selectExpr(f"{_FILE} AS file", r"endswith(value, '\r') AS is_windows")
-    with cached(aggregate(marked, ["file"], {"line_end": r"if(first(is_windows), '\r\n', '\n')"})) as kinds:
-        found = sorted(kinds.groupBy("line_end").count().collect(), key=lambda kind: -kind["count"])
-        usual, *other = [kind.line_end for kind in found] or ["\n"]
-        if not other:
-            return [scan(usual)]
-        odd = collect_at_most(kinds.where(kinds.line_end != usual), MAX_ODD_FILES, "The list of odd line ends")
-    is_odd = one_of(_FILE, (row.file for row in odd))
-    return [scan(usual).where(f"NOT {is_odd}"), scan(other[0]).where(is_odd)]
+
+def _shape(records: DataFrame) -> tuple:
+    """What trimming unquoted cells must not change: how many cells have text, and how many end in a carriage return."""
+    cells = records.selectExpr(f"explode({array(map(column, records.columns))}) AS cell")
+    return cells.selectExpr(r"count_if(cell RLIKE '[^\\x00-\\x20]')", r"count_if(endswith(cell, '\r'))").first()
 
 
 def read_unquoted(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -109,17 +151,39 @@ def read_keyed_json(spark: SparkSession, path: str, types: Mapping[str, str]) ->
 
 def read_documents(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """One row of ``file_path`` and ``body`` per file below a folder, but for the empty ones."""
-    found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    path = F.expr(_decoded("_metadata.file_path")).alias("file_path", metadata={"folder": folder})
-    return found.select(path, F.expr("string(content) AS body"))
+    return _documents(spark.read, folder, name_pattern)
+
+
+def follow_documents(spark: SparkSession, folder: str, name_pattern: str, files_per_batch: int) -> DataFrame:
+    """``read_documents`` as a stream that gives each file once."""
+    return _documents(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, name_pattern)
+
+
+def folder_of(documents: DataFrame) -> str | None:
+    """The folder that documents are read from, unless they come from a table."""
+    return documents.schema["file_path"].metadata.get("folder")
 
 
 def listed_documents(documents: DataFrame) -> DataFrame:
     """The ``file_path`` of every file that ``read_documents`` listed, empty ones too. Other tables give none."""
-    if "folder" not in documents.schema["file_path"].metadata:
+    if not folder_of(documents):
         return documents.select("file_path").limit(0)
     return project(scanned_paths(documents), [], {"file_path": _decoded("regexp_replace(path, '^file:///', 'file:/')")})
 
 
+def empty_documents(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """The rows that ``read_documents`` leaves out. No file is opened."""
+    documents = read_documents(spark, folder, name_pattern)
+    return listed_documents(documents).join(documents, "file_path", "left_anti").selectExpr("*", "'' AS body")
+
+
+def _documents(reader: DataFrameReader | DataStreamReader, folder: str, name_pattern: str) -> DataFrame:
+    layout = "path string, modificationTime timestamp, length long, content binary"
+    # A stream would otherwise pass over a file that is a week older than the newest it has seen.
+    options = {"recursiveFileLookup": True, "pathGlobFilter": name_pattern, "maxFileAge": "36500d"}
+    path = F.expr(_decoded("_metadata.file_path")).alias("file_path", metadata={"folder": folder})
+    return reader.load(folder, "binaryFile", layout, **options).select(path, F.expr("string(content) AS body"))
+
+
 def _decoded(uri: Sql) -> Sql:
     return f"url_decode(replace({uri}, '+', '%2B'))"

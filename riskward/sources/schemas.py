@@ -73,6 +73,7 @@ TABLES: dict[str, dict[str, str]] = {
         "error_id": "bigint",
         **_text(["log_message", "instant_of_entry", "record_creation_date"]),
     },
+    "bulk_requests": {"request_no": "bigint", "request": "string"},
     "replay_files": _text(["file_path", "body"]),
     "score_log": {
         "filing_id": "bigint",

@@ -6,13 +6,16 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Left alone, Parquet gathers a hundred rows before it looks at their size.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -99,16 +102,18 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def save_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+def save_table(
+    rows: DataFrame, path: str, folders: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write rows as a new Parquet table, with one folder per value of ``folders``, and return that table."""
-    rows.write.parquet(path, partitionBy=list(folders) or None)
+    rows.write.options(**options or {}).parquet(path, partitionBy=list(folders) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor but not the application."""
     path = fresh_dir(rows.sparkSession, "intermediate")
-    stored = save_table(rows, path)
+    stored = save_table(rows, path, options=options)
     files, location = _locate(rows.sparkSession, path)
     files.deleteOnExit(location)
     return stored

@@ -46,11 +46,14 @@ def _read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     types = TABLES[table]
     if table == "unquoted_export":
         return files.read_unquoted(spark, path, types)
-    name = path if path.endswith((".parquet", ".csv")) else next(storage.data_files(spark, path), (path, 0))[0]
+    name = _first_name(spark, path)
     if name.endswith(".parquet"):
         return (spark.read if table in _OPEN_LAYOUT else spark.read.schema(ddl(types))).parquet(path)
     if table == "replay_files":
-        return files.read_documents(spark, path, "*[0-9]")
+        return files.read_documents(spark, path, files.RESULT_NAMES)
+    if table == "bulk_requests":
+        numbered = ("xxhash64(file_path) AS request_no", "file_path", "body AS request")
+        return files.read_documents(spark, path).selectExpr(*numbered)
     if table in _KEYED_DOCUMENTS and path.endswith(".json"):
         return files.read_keyed_json(spark, path, types)
     if name.endswith((".json", ".jsonl")):
@@ -60,6 +63,11 @@ def _read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     return files.read_csv(spark, path, types, _OPEN_LAYOUT.get(table, "string"))
 
 
+def _first_name(spark: SparkSession, path: str) -> str:
+    """The name whose ending tells the format."""
+    return path if path.endswith((".parquet", ".csv")) else next(storage.data_files(spark, path), (path, 0))[0]
+
+
 def is_small(spark: SparkSession, path: str, cores: int) -> bool:
     """Whether the files at a path are too few and too small to give every core a share of the scan."""
     sizes = [size for _, size in islice(storage.data_files(spark, path), cores)]
@@ -69,9 +77,12 @@ def is_small(spark: SparkSession, path: str, cores: int) -> bool:
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, read with the table's declared schema.
 
-    Where a site may add columns, those of the files that are there at the start are read too.
+    Where a site may add columns, those of the files that are there at the start are read too. A replay's
+    results are read as one document per file, unless their folder holds Parquet files.
     """
     tune_for_wide_tables(spark)
+    if table == "replay_files" and not _first_name(spark, folder).endswith(".parquet"):
+        return files.follow_documents(spark, folder, files.RESULT_NAMES, files_per_batch)
     types = TABLES[table]
     if table in _OPEN_LAYOUT and any(storage.data_files(spark, folder)):
         types = types | {name: found for name, found in spark.read.parquet(folder).dtypes if name not in types}

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from riskward.sources.schemas import TABLES, ddl
 
-STORED_TABLES = [name for name in TABLES if name not in ("unquoted_export", "level_map")]
+STORED_TABLES = [name for name in TABLES if name not in ("unquoted_export", "level_map", "bulk_requests")]
 
 
 def data_dir(name: str) -> str:

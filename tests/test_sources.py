@@ -10,7 +10,6 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PythonException
 
 from riskward.plans import loading, reconciliation
@@ -102,10 +101,26 @@ def test_a_report_without_the_expected_header_is_refused(spark, tmp_path, openin
         files.read_report(spark, str(tmp_path), ODD_TYPES).collect()
 
 
+@pytest.mark.parametrize("opening_end", ["\n", "\r\n"], ids=["unix", "windows"])
+@pytest.mark.parametrize(("read", "preamble"), [(files.read_report, list("abcd")), (files.read_csv, [])])
+def test_mixed_line_ends_give_all_rows_or_a_clear_error(spark, tmp_path, read, preamble, opening_end):
+    def mixed(name: str, lines: list[str], ends: list[str]) -> list[tuple]:
+        body = "".join(line + ends[n % len(ends)] for n, line in enumerate(lines))
+        (tmp_path / name).write_bytes(opening_end.join([*preamble, "id,cell,last", body]).encode())
+        return tuples(read(spark, str(tmp_path / name), ODD_TYPES))
+
+    other_end = "\r\n" if opening_end == "\n" else "\n"
+    rows = [(n, "a\r\nb\nc", ["9/1/2024", None, "x, y", "x "][n % 4]) for n in range(100)]
+    lines = [f'{n},"{cell}",' + {None: "", "x, y": '"x, y"'}.get(last, last) for n, cell, last in rows]
+    assert mixed("other.csv", lines, [other_end]) == mixed("both.csv", lines, ["\n", "\r\n", "\r\n\r\n"]) == rows
+    with pytest.raises(ValueError, match="mixes line ends"):
+        mixed("odd.csv", ODD_LINES, [other_end])
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,cell,last\n1,a,b\n")
     (tmp_path / "b.csv").write_text("id,last,cell\n2,b,a\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(ValueError, match="not all have the same header"):
         files.read_csv(spark, str(tmp_path), ODD_TYPES).collect()
 
 
