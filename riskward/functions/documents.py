@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from riskward.functions.sql import Sql, literal, replace_pattern
+from riskward.functions.sql import Sql, bind, literal, replace_pattern
 
 # Spark's JSON parsers stop after the first value and ignore what follows. Parsed as the head of a list whose
 # second element must be this marker, a text with trailing junk no longer passes.
@@ -15,6 +15,8 @@ _END_MARKER = "riskward: end of document"
 # A variant holds 128 MB. A text below this size always fits, so there a failed parse means broken JSON.
 _ALWAYS_FITS_BYTES = 16 << 20
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
 
 def repair_quotes(message: Sql) -> Sql:
     """Turn the log's single quotes into double ones, sparing apostrophes between two letters."""
@@ -37,28 +39,48 @@ def is_whole(parsed: Sql) -> Sql:
     return f"(try_variant_get({parsed}, '$[1]', 'string') <=> '{_END_MARKER}')"
 
 
+def from_json(text: Sql, schema: str, **options: str) -> Sql:
+    """Parse standard JSON of any size by a schema. Where that asks for a string, any value comes as its JSON text."""
+    settings = ", ".join(literal(word) for setting in (_STRICT | options).items() for word in setting)
+    return f"from_json({text}, {literal(schema)}, map({settings}))"
+
+
+def is_object(text: Sql) -> Sql:
+    """Whether a text of any size is one complete, valid JSON object. It is read through, and nothing is kept."""
+    listed = f"""concat('{{"listed":[', {text}, ',{{"{_END_MARKER}":""}}]}}')"""
+    schema = f"listed array<struct<`{_END_MARKER}`: string>>, fault string"
+    two_objects = "array_size(_read.listed) = 2 AND get(_read.listed, 0) IS NOT NULL"
+    whole = f"_read.fault IS NULL AND {two_objects} AND get(_read.listed, 1).`{_END_MARKER}` <=> ''"
+    return bind(from_json(listed, schema, columnNameOfCorruptRecord="fault"), "_read", whole)
+
+
 def list_items(values: Sql) -> Sql:
     """The JSON text of an array without its brackets, so that pieces of a list can be joined by commas."""
     return f"transform(array(to_json({values})), _json -> substring(_json, 2, length(_json) - 2))[0]"
 
 
-def response(score_name: Sql, scores: Sql, entity_ids: Sql, contributions: Mapping[str, Sql] | None = None) -> Sql:
-    """The JSON text that answers a request, from the ``list_items`` of its lists.
+def response_frame(score_name: Sql, features: Sequence[str] = ()) -> list[Sql]:
+    """The text of a response before, between and after its lists.
 
     These are the scores as text, the (id, id type) pairs in the same order, and each feature's contributions.
     """
     name = list_items(f"array({score_name})")
-    parts = [
-        *(literal('{"Outputs":{"Classification1":{"Scores":{'), name, literal(':{"Values":['), scores, "']}}}}'"),
-        *(literal(',"ScoreDisplayed":'), name, literal(',"EntityId":['), entity_ids, "']'"),
+    before_scores = [literal('{"Outputs":{"Classification1":{"Scores":{'), name, literal(':{"Values":[')]
+    before_ids = [literal(']}}}},"ScoreDisplayed":'), name, literal(',"EntityId":[')]
+    links = ['],"FeatureContributions":{', *["]},"] * len(features)]
+    return [
+        *(f"concat({', '.join(parts)})" for parts in (before_scores, before_ids)),
+        *(literal(link + json.dumps(feature) + ':{"Contributions":[') for link, feature in zip(links, features)),
+        literal("]}}}" if features else "]}"),
     ]
-    if contributions:
-        lists = (
-            f"""concat({literal(json.dumps(feature))}, ':{{"Contributions":[', {items}, ']}}')"""
-            for feature, items in contributions.items()
-        )
-        parts += [literal(',"FeatureContributions":{'), f"concat_ws(',', {', '.join(lists)})", "'}'"]
-    return f"concat({', '.join(parts)}, '}}')"
+
+
+def response(score_name: Sql, scores: Sql, entity_ids: Sql, contributions: Mapping[str, Sql] | None = None) -> Sql:
+    """The JSON text that answers a request: the ``list_items`` of its lists within the ``response_frame``."""
+    contributions = contributions or {}
+    *openings, end = response_frame(score_name, list(contributions))
+    lists = zip(openings, [scores, entity_ids, *contributions.values()])
+    return f"concat({', '.join(part for pair in lists for part in pair)}, {end})"
 
 
 def response_scores(parsed: Sql, score_name: str) -> Sql:

@@ -44,6 +44,11 @@ def struct(fields: Mapping[str, Sql]) -> Sql:
     return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"
 
 
+def bind(value: Sql, name: str, body: Sql) -> Sql:
+    """The body, in which the name stands for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def flag(condition: Sql) -> Sql:
     """1 where the condition holds, 0 where it is false or unknown."""
     return f"if({condition}, 1, 0)"

@@ -1,28 +1,30 @@
 """Scoring requests: columnar JSON with one list per feature and one list element per patient.
 
-A request is checked and unpacked where it lies; nothing in this module shuffles.
+A request is checked and unpacked where it lies; nothing in this module shuffles. ``unpacking`` spreads large ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskward.functions import times
-from riskward.functions.documents import ROOT, is_whole, parse_document, repair_quotes
-from riskward.functions.sql import Sql, array, column, first_match, literal, lookup, struct
-from riskward.functions.values import measurement, number, present
-from riskward.operators.columns import extend, move_to_front, project, project_once
+from riskward.functions.documents import ROOT, from_json, is_object, is_whole, parse_document, repair_quotes
+from riskward.functions.sql import Sql, array, bind, column, first_match, literal, lookup, one_of, struct
+from riskward.functions.values import number, present
+from riskward.operators.columns import extend, project, project_once
 from riskward.sources.name_map import NameMap
-from riskward.sources.schemas import FEED_FEATURES
 
 OK = "ok"
 REJECTIONS = ("bad_json", "no_entities", "ragged")
 IS_OK = f"status = '{OK}'"
 
+# A longer request is never parsed into values as a whole, only into the texts of its lists.
+MAX_WHOLE_BYTES = 4 << 20
+
+ENTITY_KEY = "EntityId"
 # Keys of a request's Data object that are not features.
-RESERVED_KEYS = ("OutputType", "PredictiveContext", "EntityId")
+RESERVED_KEYS = ("OutputType", "PredictiveContext", ENTITY_KEY)
 
 # The sender writes [] where it has no value. This stands for the real text "[]" until the two are told apart.
 _QUOTED_BRACKETS = "[\ue000]"
@@ -34,35 +36,67 @@ def parse_requests(log: DataFrame) -> DataFrame:
 
 
 def open_requests(rows: DataFrame, text: Sql) -> DataFrame:
-    """Parse and check the JSON text of one request per row. Broken ones are marked, never raised.
+    """Parse and check the JSON text of one request per row. Broken ones are marked, and size refuses none.
 
     Adds ``status`` (``ok`` or one of ``REJECTIONS``), ``naming`` (``display`` or ``field``), ``entity_ids``,
-    ``lists`` (a map from each feature key to its values), the ``payload`` and whether it is ``wrapped``.
+    ``lists`` (a map from each feature key to its values), the ``payload`` and whether it is ``wrapped``. A large
+    request has nulls in ``lists``, and the JSON text of each list in ``list_texts``.
     """
-    keep = [*rows.columns, "payload"]
-    parsed = project_once(extend(rows, {"payload": text}), keep, {"_parsed": parse_document("payload")})
-    located = extend(parsed, {"wrapped": f"{_part('.modelInput', 'variant')} IS NOT NULL"})
-    is_feature = " AND ".join(f"key != '{reserved}'" for reserved in RESERVED_KEYS)
+    keep, large = [*rows.columns, "payload"], is_large("payload")
+    readings = {
+        "_parsed": f"if({large}, NULL, {parse_document('payload')})",
+        "_outline": f"if({large}, {outline('payload')}, NULL)",
+    }
+    parsed = project_once(extend(rows, {"payload": text}), keep, readings)
+    located = extend(parsed, {"wrapped": f"coalesce(_outline.wrapped, {_part('.modelInput', 'variant')} IS NOT NULL)"})
+    listed_ids = from_json(f"_outline.data['{ENTITY_KEY}']", "array<variant>")
+    unparsed = "transform_values(_outline.data, (key, _) -> CAST(NULL AS array<variant>))"
     opened = project_once(
         located,
         [*keep, "wrapped"],
         {
-            "_is_object": f"{is_whole('_parsed')} AND {_part('', 'struct<_: int>')} IS NOT NULL",
-            "entity_ids": _data(".EntityId", "array<variant>"),
-            "lists": f"map_filter({_data('', 'map<string, array<variant>>')}, (key, _) -> {is_feature})",
+            "_is_object": f"_outline IS NOT NULL OR {is_whole('_parsed')} AND {_part('', 'struct<_: int>')} IS NOT NULL",
+            "entity_ids": f"coalesce({_data(f'.{ENTITY_KEY}', 'array<variant>')}, {listed_ids})",
+            "lists": features_of(f"coalesce({_data('', 'map<string, array<variant>>')}, {unparsed})"),
+            "list_texts": features_of("_outline.data"),
         },
     )
-    fits = "array_size(list) <=> 0 OR array_size(list) <=> array_size(entity_ids)"
+    lengths = f"coalesce({list_lengths('list_texts')}, transform(map_values(lists), list -> array_size(list)))"
+    return extend(opened, verdict("_is_object", "array_size(entity_ids)", lengths, "lists")).drop("_is_object")
+
+
+def is_large(text: Sql) -> Sql:
+    return f"(coalesce(octet_length({text}), 0) > {MAX_WHOLE_BYTES})"
+
+
+def outline(text: Sql) -> Sql:
+    """Whether a request is ``wrapped``, and its ``data`` as a map to JSON texts. Null unless it is a valid object."""
+    inner = from_json("_text", "modelInput struct<Data: map<string, string>>") + ".modelInput.Data"
+    outer = from_json("_text", "Data map<string, string>") + ".Data"
+    parts = struct({"wrapped": "_wrapped", "data": f"if(_wrapped, {inner}, {outer})"})
+    described = bind("array_contains(json_object_keys(_text), 'modelInput')", "_wrapped", parts)
+    return bind(text, "_text", f"if({is_object('_text')}, {described}, NULL)")
+
+
+def features_of(data: Sql) -> Sql:
+    return f"map_filter({data}, (key, _) -> NOT {one_of('key', RESERVED_KEYS)})"
+
+
+def list_lengths(list_texts: Sql) -> Sql:
+    return f"transform(map_values({list_texts}), list -> json_array_length(list))"
+
+
+def verdict(valid: Sql, entities: Sql, lengths: Sql, lists: Sql) -> dict[str, Sql]:
+    """``status`` and ``naming``, from the number of entities and the lengths and keys of the feature lists."""
     faults = {
-        "bad_json": "NOT _is_object",
-        "no_entities": "coalesce(array_size(entity_ids), 0) = 0",
-        "ragged": f"NOT forall(map_values(lists), list -> {fits})",
+        "bad_json": f"NOT {valid}",
+        "no_entities": f"coalesce({entities}, 0) = 0",
+        "ragged": f"NOT forall({lengths}, _length -> _length <=> 0 OR _length <=> {entities})",
     }
-    verdict = {
+    return {
         "status": first_match(((faults[reason], literal(reason)) for reason in REJECTIONS), literal(OK)),
-        "naming": "if(exists(map_keys(lists), key -> contains(key, ' ')), 'display', 'field')",
+        "naming": f"if(exists(map_keys({lists}), key -> contains(key, ' ')), 'display', 'field')",
     }
-    return extend(opened, verdict).drop("_is_object")
 
 
 def _part(path: str, sql_type: str) -> Sql:
@@ -85,24 +119,43 @@ def field_names(names: NameMap) -> Sql:
     return f"if(naming = 'display', transform(map_keys(lists), k -> {translated}), map_keys(lists))"
 
 
+def feature_keys(names: NameMap, features: Sequence[str]) -> list[str]:
+    """The keys under which a request may carry the features."""
+    by_display = names.translation("display_name", "field_name")
+    return list(dict.fromkeys([*(key for key, field in by_display.items() if field in features), *features]))
+
+
+def feature_lists(sent: Mapping[str, Sql], names: NameMap, features: Sequence[str]) -> Sql:
+    """An array with the list of each feature, given the list under each of the ``feature_keys``."""
+    by_display = names.translation("display_name", "field_name")
+
+    def list_of(feature: str) -> Sql:
+        displayed = ", ".join([*(sent[key] for key in sent if by_display.get(key, key) == feature), "NULL"])
+        return f"if(naming = 'display', coalesce({displayed}), {sent[feature]})"
+
+    return array(map(list_of, features))
+
+
+def mark_brackets(text: Sql) -> Sql:
+    """JSON text whose lists can be parsed as lists of strings for ``explode_entities``."""
+    return f"""replace({text}, '"[]"', '"{_QUOTED_BRACKETS}"')"""
+
+
 def _with_feature_lists(requests: DataFrame, names: NameMap, features: Sequence[str]) -> DataFrame:
     """Add ``_texts``, the list of each feature as text. Parsing again by schema is quicker than casting variants."""
-    by_display = names.translation("display_name", "field_name")
-    keys = list(dict.fromkeys([*(key for key, field in by_display.items() if field in features), *features]))
+    keys, marked = feature_keys(names, features), mark_brackets("payload")
     data = f"struct<{', '.join(f'{column(key)}: array<string>' for key in keys)}>"
-    marked = f"""replace(payload, '"[]"', '"{_QUOTED_BRACKETS}"')"""
     inner = f"from_json({marked}, {literal(f'modelInput struct<Data: {data}>')}).modelInput.Data"
     outer = f"from_json({marked}, {literal(f'Data {data}')}).Data"
     # Keys may differ in case alone, so they go on by number.
     numbered = f"struct<{', '.join(f'key{place}: array<string>' for place in range(len(keys)))}>"
     sent = {key: f"_sent.key{place}" for place, key in enumerate(keys)}
+    parsed = extend(requests, {"_sent": f"CAST(if(wrapped, {inner}, {outer}) AS {numbered})"})
+    return extend(parsed, {"_texts": feature_lists(sent, names, features)})
 
-    def list_of(feature: str) -> Sql:
-        displayed = ", ".join([*(sent[key] for key in keys if by_display.get(key, key) == feature), "NULL"])
-        return f"if(naming = 'display', coalesce({displayed}), {sent[feature]})"
 
-    parsed = extend(requests, {"_sent": f"CAST(if(wrapped, {inner}, {outer}) AS {numbered})"})
-    return extend(parsed, {"_texts": array(map(list_of, features))})
+def entity_csn(entity: Sql) -> Sql:
+    return _id_part(entity, 0, "ID")
 
 
 def _id_part(entity: Sql, place: int, key: str) -> Sql:
@@ -122,31 +175,26 @@ def to_entities(
     if with_rejected:
         keep = [*keep, "status", "log_message"]
         requests = extend(requests, {"log_message": f"if({IS_OK}, NULL, log_message)"})
+    return explode_entities(_with_feature_lists(requests, names, features), features, keep, outer=with_rejected)
+
+
+def explode_entities(
+    listed: DataFrame, features: Sequence[str], keep: Sequence[str], first_pos: Sql = "0", outer: bool = False
+) -> DataFrame:
+    """Zip the ``entity_ids`` and ``_texts`` of the accepted rows. With ``outer``, each other row gives one of nulls."""
     cell = f"if(get(texts, i) = '[]', NULL, replace(get(texts, i), '{_QUOTED_BRACKETS}', '[]'))"
     entity = struct(
         {
-            "pos": "i",
-            "csn": _id_part("e", 0, "ID"),
+            "pos": f"{first_pos} + i",
+            "csn": entity_csn("e"),
             "id_type": _id_part("e", 1, "Type"),
             "_cells": f"transform(_texts, texts -> {cell})",
         }
     )
-    generator = "inline_outer" if with_rejected else "inline"
+    generator = "inline_outer" if outer else "inline"
     patients = f"{generator}(if({IS_OK}, transform(entity_ids, (e, i) -> {entity}), NULL))"
-    entities = _with_feature_lists(requests, names, features).selectExpr(*map(column, keep), patients)
     cells = {name: f"get(_cells, {place})" for place, name in enumerate(features)}
-    return project(entities, [*keep, "pos", "csn", "id_type"], cells)
-
-
-def to_live_rows(
-    requests: DataFrame, names: NameMap, with_rejected: bool = False, keep: Sequence[str] = ()
-) -> DataFrame:
-    """``to_entities`` with all feed features, the request's ``record_date`` and the anesthesia ``start_at``."""
-    dated = extend(requests, {"record_date": times.date("record_creation_date")})
-    patients = to_entities(dated, names, FEED_FEATURES, ["error_id", "log_row", "record_date", *keep], with_rejected)
-    start_at = times.at_second("record_date", times.second_of_day(measurement("an_start")))
-    timed = patients.selectExpr("*", f"{start_at} AS start_at")
-    return move_to_front(timed, ["error_id", "pos", "log_row", "csn", "id_type", "record_date", "start_at"])
+    return project(listed.selectExpr(*map(column, keep), patients), [*keep, "pos", "csn", "id_type"], cells)
 
 
 def to_cells(requests: DataFrame, names: NameMap, keep: Sequence[str]) -> DataFrame:
@@ -157,11 +205,13 @@ def to_cells(requests: DataFrame, names: NameMap, keep: Sequence[str]) -> DataFr
         field = lookup("sent_key", names.translation("field_name", attribute), otherwise)
         return f"if(naming = 'display', {display}, {field})"
 
+    entries = "arrays_zip(map_keys(lists), map_values(lists), coalesce(map_values(list_texts), array()))"
     lists = requests.where(IS_OK).selectExpr(
-        *keep, "naming", "array_size(entity_ids) AS _entities", "explode_outer(lists) AS (sent_key, _list)"
+        *keep, "naming", "array_size(entity_ids) AS _entities", f"inline_outer({entries}) AS (sent_key, _list, _json)"
     )
+    parsed = {"_list": f"coalesce(_list, {from_json('_json', 'array<variant>')})"}
     named = project(
-        lists.where("sent_key IS NOT NULL"),
+        extend(lists.where("sent_key IS NOT NULL"), parsed),
         [*keep, "sent_key", "_entities", "_list"],
         {
             "_texts": "try_cast(_list AS array<string>)",

@@ -6,12 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskward.functions.documents import list_items, parse_document, response, response_scores
+from riskward.functions.documents import list_items, parse_document, response, response_frame, response_scores
 from riskward.functions.sql import Sql, array, column, literal, lookup, matches, struct
 from riskward.functions.text import raw_value
+from riskward.functions.values import number
 from riskward.operators.columns import aggregate, extend, project, project_once
 from riskward.operators.requests import IS_OK
 from riskward.operators.sampling import head_per_group
+from riskward.session import broadcast_if_small
+from riskward.sources.files import write_in_parts
 
 # What each model's score is called in a response.
 SCORE_NAMES = {"icu": "ICU", "mortality": "Death_in_30d", "aki": "AKI"}
@@ -52,19 +55,10 @@ def answer_exports(explained: DataFrame, features: Sequence[str], max_bytes: int
     """One response per export and model, with the scores and each feature's ``points`` in ``row_id`` order.
 
     Rows without a score keep their place in every list, as nulls. Many tasks render an export's pieces, and the
-    last step only joins their text. A document above ``max_bytes`` fails the job; none is ever cut or split.
+    last step only joins their text. A document above ``max_bytes`` fails the job; see ``write_export_parts``.
     """
     keys = ["export_id", "model_name"]
-    spans = extend(explained, {"_span": f"row_id - pmod(row_id, {IDS_PER_PIECE})"})
-    figures = {"entities": "count(*)", "scored": "count(score)", "_members": _in_order("row_id, mrn, score, points")}
-    by_feature = f"transform(sequence(0, {len(features) - 1}), i -> {list_items(_each('get(m.points, i)'))})"
-    entity_ids = list_items(_each("array(m.mrn, 'MRN')"))
-    pieces = project(
-        aggregate(spans, [*keys, "_span"], figures),
-        [*keys, "_span", "entities", "scored"],
-        {"_lists": f"concat(array({_SCORE_TEXTS}, {entity_ids}), {by_feature})"},
-    )
-
+    pieces = _export_pieces(explained, keys, features)
     size = "sum(octet_length(array_join(_lists, ','))) OVER (PARTITION BY export_id, model_name)"
     error = f"raise_error(concat('The response to export ', export_id, ' would exceed {max_bytes} bytes'))"
     checked = extend(pieces, {"_size": size}).where(f"if(_size > {max_bytes}, {error}, true)")
@@ -76,6 +70,48 @@ def answer_exports(explained: DataFrame, features: Sequence[str], max_bytes: int
     return project(whole, [*keys, "entities", "scored"], {"response": document})
 
 
+def write_export_parts(explained: DataFrame, model_name: str, features: Sequence[str], folder: str) -> None:
+    """Write one model's documents of ``answer_exports``, of any size, as a folder of ordered part files each."""
+    own = explained.where(f"model_name = {literal(model_name)}")
+    frame = response_frame(literal(SCORE_NAMES.get(model_name, model_name)), features)
+    firsts = aggregate(own, ["export_id"], {"_first": f"min({_span('row_id')})"})
+    pieces = _export_pieces(own, ["export_id"], features).join(broadcast_if_small(firsts), "export_id")
+    _write_parts(pieces, ["export_id"], frame, folder)
+
+
+def write_request_parts(scored: DataFrame, model_name: str, keys: Sequence[str], folder: str) -> None:
+    """The same for the documents of ``answer_requests``, from the patients of accepted requests with numeric keys."""
+    members = {"_members": _in_order("pos, score, csn, id_type")}
+    grouped = aggregate(extend(scored, {"_span": _span("pos")}), [*keys, "_span"], members)
+    lists = array([_SCORE_TEXTS, list_items(_each("array(m.csn, m.id_type)"))])
+    pieces = extend(grouped, {"_lists": lists, "_first": "0"})
+    _write_parts(pieces, keys, response_frame(literal(SCORE_NAMES[model_name])), folder)
+
+
+def _write_parts(pieces: DataFrame, keys: Sequence[str], frame: Sequence[Sql], folder: str) -> None:
+    """A document's ``_first`` piece brings the frame along, and every other a comma before each of its ``_lists``."""
+    framed = f"zip_with({array(frame)}, _lists, (before, items) -> concat_ws('', before, items))"
+    texts = f"if(_span = _first, {framed}, transform(_lists, items -> concat(',', items)))"
+    lines = pieces.selectExpr(*map(column, keys), "_span", f"posexplode({texts}) AS (_list, text)")
+    write_in_parts(lines, keys, ["_list", "_span"], folder)
+
+
+def _span(place: Sql) -> Sql:
+    return f"{place} - pmod({place}, {IDS_PER_PIECE})"
+
+
+def _export_pieces(explained: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """For each ``_span`` of an export's row ids, what it adds to each of the response's ``_lists``."""
+    figures = {"entities": "count(*)", "scored": "count(score)", "_members": _in_order("row_id, mrn, score, points")}
+    by_feature = f"transform(sequence(0, {len(features) - 1}), i -> {list_items(_each('get(m.points, i)'))})"
+    entity_ids = list_items(_each("array(m.mrn, 'MRN')"))
+    return project(
+        aggregate(extend(explained, {"_span": _span("row_id")}), [*keys, "_span"], figures),
+        [*keys, "_span", "entities", "scored"],
+        {"_lists": f"concat(array({_SCORE_TEXTS}, {entity_ids}), {by_feature})"},
+    )
+
+
 def sample_requests(cells: DataFrame, features: Sequence[str], size: int) -> DataFrame:
     """One ``request`` per export, as a struct holding the raw values of its first ``size`` rows."""
     members = _in_order(f"row_id, mrn, {array(map(column, features))} AS cells")
@@ -111,3 +147,9 @@ def open_results(files: DataFrame, model_name: str = "icu") -> DataFrame:
             "scores": response_scores("_parsed", SCORE_NAMES[model_name]),
         },
     )
+
+
+def stored_scores(results: DataFrame) -> DataFrame:
+    """One row per element of each list of ``open_results``, with its ``pos`` and its ``score`` if it is a number."""
+    keep = [name for name in results.columns if name != "scores"]
+    return results.selectExpr(*keep, f"posexplode(transform(scores, text -> {number('text')})) AS (pos, score)")

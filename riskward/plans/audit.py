@@ -18,8 +18,9 @@ from riskward.functions.sql import column
 from riskward.functions.values import number
 from riskward.models.icu import IcuScorer
 from riskward.operators.columns import aggregate, project, stack, to_long
-from riskward.operators.requests import IS_OK, parse_requests, rejected, to_live_rows
+from riskward.operators.requests import IS_OK, rejected
 from riskward.operators.summaries import total
+from riskward.operators.unpacking import to_live_rows
 from riskward.plans.archive import add_to_archive
 from riskward.plans.drift import AS_FEED, first_sends, patients_drift
 from riskward.session import concurrently
@@ -36,10 +37,9 @@ def live_audit(spark: SparkSession, inputs: Inputs, out_dir: str | None = None)
     ``matched`` counts the scores that both sides have, to one decimal. Unreadable times share one null day.
     """
     out_dir, scorer = out_dir or fresh_dir(spark, "audit"), IcuScorer.load(spark, inputs)
-    requests = parse_requests(read_table(spark, inputs, "payload_log", spread=True).selectExpr("*", _SCORE_DAY))
-    rows = to_live_rows(
-        requests, scorer.inputs.features.names, with_rejected=True, keep=["score_day", "record_creation_date"]
-    )
+    log = read_table(spark, inputs, "payload_log", spread=True).selectExpr("*", _SCORE_DAY)
+    keep = ["score_day", "record_creation_date"]
+    rows = to_live_rows(log, scorer.inputs.features.names, with_rejected=True, keep=keep)
     unpacked, _ = concurrently(
         spark, lambda: materialize(rows), lambda: add_to_archive(read_table(spark, inputs, "payload_log"), out_dir)
     )

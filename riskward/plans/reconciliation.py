@@ -13,7 +13,7 @@ from riskward.functions.values import number
 from riskward.models.icu import IcuScorer
 from riskward.operators.columns import aggregate, extend, project, project_once, rename, stack, to_long
 from riskward.operators.ranks import quantiles
-from riskward.operators.responses import open_results
+from riskward.operators.responses import open_results, stored_scores
 from riskward.operators.summaries import aggregate_for_each, overlap_sizes, total
 from riskward.sources.files import listed_documents
 from riskward.sources.storage import fresh_dir, materialize, save_table
@@ -24,17 +24,11 @@ _RECORD_DATE = times.date("record_creation_date")
 _SIDE_COUNTS = {"filed": "count_if(is_filed)", "replayed": "count_if(NOT is_filed)"}
 
 
-def _stored_scores(results: DataFrame) -> DataFrame:
-    """One row per element of each result's list of scores."""
-    keep = [name for name in results.columns if name != "scores"]
-    return results.selectExpr(*keep, f"posexplode(transform(scores, text -> {number('text')})) AS (pos, score)")
-
-
 def _replayed(results: DataFrame, inputs: Inputs) -> DataFrame:
     # The log has one row per number, so adaptive execution can split the files of a hot number over many tasks.
     matched = results.join(read_table(results.sparkSession, inputs, "payload_log"), "log_row", "left")
     decoded = {"entered_at": _ENTERED_AT, "record_date": _RECORD_DATE}
-    return _stored_scores(project(matched, results.columns, decoded))
+    return stored_scores(project(matched, results.columns, decoded))
 
 
 def _checked_results(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
@@ -57,7 +51,7 @@ def replay_regression_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rescore the logged requests and measure, per request, how far the stored results lie from the fresh ones."""
     log = read_table(spark, inputs, "payload_log", spread=True)
     fresh = IcuScorer.load(spark, inputs).score_requests(log).selectExpr("log_row", "pos", "score AS fresh")
-    stored = _stored_scores(open_results(read_table(spark, inputs, "replay_files")).where("log_row IS NOT NULL"))
+    stored = stored_scores(open_results(read_table(spark, inputs, "replay_files")).where("log_row IS NOT NULL"))
     # Any number of files may carry one request's number. Their count, sum and extremes stand for all pairs.
     per_patient = aggregate(
         stack([fresh, stored]),

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskward.functions import times
 from riskward.functions.sql import literal, one_of
 from riskward.operators.columns import aggregate, extend, project
-from riskward.operators.requests import IS_OK, field_names, parse_requests, rejected, to_cells, to_live_rows
+from riskward.operators.requests import IS_OK, field_names, parse_requests, rejected, to_cells
 from riskward.operators.responses import sample_requests
 from riskward.operators.summaries import aggregate_for_each
+from riskward.operators.unpacking import to_live_rows
 from riskward.sources.name_map import NameMap
 from riskward.sources.schemas import REPORT_FEATURES, feature_columns
 from riskward.sources.storage import fresh_dir, materialize, save_table
@@ -46,7 +47,7 @@ def request_cells(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def live_extract(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The patients of all accepted requests as a table with the feed's feature columns."""
-    return to_live_rows(_requests(spark, inputs), NameMap.load(spark, inputs, "feed"))
+    return to_live_rows(read_table(spark, inputs, "payload_log", spread=True), NameMap.load(spark, inputs, "feed"))
 
 
 def request_layouts(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that score patients with the deployed models and answer with response documents.
 
-A document is stored as a row beside its key. As one file each, there would be billions of them.
+A document is stored as a row beside its key. As one file each, there would be billions of them. Only the response to
+a very large export is stored as ordered part files, so that no task has to hold it.
 """
 
 from __future__ import annotations
@@ -10,16 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from riskward.functions.sql import array
 from riskward.models.icu import IcuInputs, IcuScorer
 from riskward.models.report import ReportScorer
-from riskward.operators.columns import extend, project
-from riskward.operators.requests import IS_OK, open_requests, rejected, to_entities
-from riskward.operators.responses import answer_exports, answer_requests, sample_requests
+from riskward.operators.columns import aggregate, extend, project, stack
+from riskward.operators.requests import IS_OK, rejected
+from riskward.operators.responses import answer_exports, answer_requests, sample_requests, write_export_parts
+from riskward.operators.unpacking import unpack_requests
 from riskward.profiles import report
-from riskward.session import cached, concurrently
+from riskward.session import broadcast_if_small, cached, concurrently
 from riskward.sources.name_map import NameMap
 from riskward.sources.schemas import REPORT_FEATURES
-from riskward.sources.storage import fresh_dir, save_table, write_document
+from riskward.sources.storage import fresh_dir, materialize, save_table, write_document
 from riskward.sources.tables import Inputs, read_table
 
+# An explained patient takes up to 1 KB of a response.
+MAX_RESPONSE_PATIENTS = 100_000
+MAX_RETURNED_PATIENTS = 1_500_000
+
 _PATIENT_KEYS = (*report.KEYS, "excluded")
 
 
@@ -75,9 +81,23 @@ def _exported_patients(spark: SparkSession, inputs: Inputs, scorer: ReportScorer
     return report.recode_cells(read_table(spark, inputs, "report_cells", spread=True), scorer.features)
 
 
+def _responses(explained: DataFrame, rows: DataFrame, scorer: ReportScorer, out_dir: str, limit: int) -> DataFrame:
+    """``answer_exports``, but an export with more ``rows`` than the limit has its response in ``response_parts``."""
+    features, large = scorer.features.names, rows.groupBy("export_id").count().where(f"count > {limit}")
+    if not large.count():
+        return answer_exports(explained, features)
+    large = broadcast_if_small(materialize(large))
+    patients = materialize(explained.join(large, "export_id", "left_semi"))
+    for name in scorer.models:
+        write_export_parts(patients, name, features, f"{out_dir}/response_parts/model_name={name}")
+    counts = aggregate(patients, ["export_id", "model_name"], {"entities": "count(*)", "scored": "count(score)"})
+    return stack([answer_exports(explained.join(large, "export_id", "left_anti"), features), counts])
+
+
 def _score_and_answer(patients: DataFrame, scorer: ReportScorer, out_dir: str) -> DataFrame:
     scores = save_table(scorer.explain(patients, _PATIENT_KEYS).drop("log_odds"), f"{out_dir}/scores")
-    answer_exports(scores, scorer.features.names).write.parquet(f"{out_dir}/responses")
+    rows = scores.where(scores.model_name == next(iter(scorer.models)))
+    _responses(scores, rows, scorer, out_dir, MAX_RESPONSE_PATIENTS).write.parquet(f"{out_dir}/responses")
     return scores
 
 
@@ -97,15 +117,18 @@ def aki_scoring(spark: SparkSession, inputs: Inputs, out_dir: str | None = None)
     return _score_exports(spark, inputs, "aki", out_dir)
 
 
-def explained_response_documents(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
+def explained_response_documents(
+    spark: SparkSession, inputs: Inputs, out_dir: str | None = None, max_patients: int = MAX_RETURNED_PATIENTS
+) -> DataFrame:
     """The documents shown to clinicians: per export and model, all scores and feature contributions.
 
-    Writes ``responses``, one folder per model.
+    Writes ``responses``, one folder per model. The document of an export with more than ``max_patients`` might not fit
+    one value. It is null there, and whole in a folder of ordered part files below ``response_parts``.
     """
-    scorer = ReportScorer.load(spark, inputs)
+    out_dir, scorer = out_dir or fresh_dir(spark, "explained"), ReportScorer.load(spark, inputs)
     explained = scorer.explain(_exported_patients(spark, inputs, scorer), _PATIENT_KEYS)
-    answers = answer_exports(explained, scorer.features.names)
-    stored = save_table(answers, f"{out_dir or fresh_dir(spark, 'explained')}/responses", ["model_name"])
+    answers = _responses(explained, read_table(spark, inputs, "report_cells"), scorer, out_dir, max_patients)
+    stored = save_table(answers, f"{out_dir}/responses", ["model_name"])
     return stored.selectExpr("export_id", "model_name", "entities", "scored", "response")
 
 
@@ -117,8 +140,8 @@ def score_report_requests(spark: SparkSession, inputs: Inputs, requests: DataFra
     names, scorer = concurrently(
         spark, lambda: NameMap.load(spark, inputs, "report"), lambda: ReportScorer.load(spark, inputs)
     )
-    opened = open_requests(requests.selectExpr("export_id", "request AS log_message"), "log_message")
-    with cached(to_entities(opened, names, scorer.features.raw_columns, ["export_id"], with_rejected=True)) as sent:
+    messages, features = requests.selectExpr("export_id", "request AS log_message"), scorer.features.raw_columns
+    with cached(unpack_requests(messages, "log_message", names, features, ["export_id"], with_rejected=True)) as sent:
         accepted = extend(sent.where(IS_OK), {"row_id": "pos", "mrn": "csn"})
         scores = _score_and_answer(report.recode_raw_values(accepted, report.KEYS, scorer.features), scorer, out_dir)
         rejected(sent, ["export_id"]).write.parquet(f"{out_dir}/quarantine")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskward.operators.columns import aggregate, project
-from riskward.operators.requests import IS_OK, parse_requests, rejected, to_live_rows
+from riskward.operators.requests import IS_OK, rejected
+from riskward.operators.unpacking import to_live_rows
 from riskward.session import cached, shuffle_partitions
 from riskward.sources.name_map import NameMap
 from riskward.streaming.tables import UpsertTable, latest_by, start
@@ -39,7 +40,7 @@ class LiveExtract:
         # One batch may hold several exports that overlap. A fixed number of partitions keeps the parsing spread out.
         messages = export.where("error_id IS NOT NULL").repartition(shuffle_partitions(export.sparkSession), "log_row")
         distinct = messages.dropDuplicates(["log_row", "error_id"])
-        with cached(to_live_rows(parse_requests(distinct), names, with_rejected=True)) as rows:
+        with cached(to_live_rows(distinct, names, with_rejected=True)) as rows:
             self.patients.upsert(rows.where(IS_OK).drop("status", "log_message"), batch_id)
             self.quarantine.upsert(rejected(rows), batch_id)
 

@@ -173,15 +173,14 @@ def test_a_huge_export_gets_one_whole_ordered_document(spark, spacing):
         answer_exports(explained, ["age"], max_bytes=1000).collect()
 
 
-def test_a_valid_request_too_large_to_parse_is_never_called_broken(spark):
+def test_a_request_too_large_to_parse_at_once_is_still_checked(spark):
     def status(ending: str) -> list[tuple]:
         opening = """'{"Data": {"EntityId": [["1", "CSN"]], "note": ["', repeat('x', 21000000)"""
         log = spark.range(1).selectExpr("id AS log_row", "id AS error_id", f"concat({opening}, id, '{ending}') AS m")
         return tuples(open_requests(log, "m").select("status"))
 
     assert status('"]') == [("bad_json",)]
-    with pytest.raises(Exception, match="valid JSON document of .* bytes is too large"):
-        status('"]}}')
+    assert status('"]}}') == [("ok",)]
 
 
 def test_the_scorer_takes_its_spec_and_lab_levels_as_documents(spark, tmp_path):
