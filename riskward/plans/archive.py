@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskward.functions.documents import repair_quotes
-from riskward.functions.sql import matches
+from riskward.functions.sql import matches, one_of
 from riskward.models.icu import IcuScorer
 from riskward.operators.columns import aggregate, extend, project, rename
 from riskward.operators.ranks import with_running_totals
 from riskward.operators.requests import IS_OK
 from riskward.operators.responses import answer_requests
-from riskward.session import broadcast_if_small
-from riskward.sources.storage import exists, fresh_dir, materialize, save_table
+from riskward.session import broadcast_if_small, collect_at_most
+from riskward.sources.storage import child_names, exists, fresh_dir, materialize, save_table, write_document
 from riskward.sources.tables import Inputs, read_table
 
 # Up to this many entries get their number by broadcast, so that no payload moves at all.
 MAX_BROADCAST_ENTRIES = 2_000_000
+MAX_DAYS_PER_DELIVERY = 100_000
 
 _ARCHIVE = """
-    log_row bigint, error_id bigint, day_label string, entry_name string, payload string, checksum bigint, day string
+    log_row bigint, error_id bigint, day_label string, entry_name string, payload string, checksum bigint,
+    delivery string, day string
 """
 # Every report numbers its rows from the start, so an entry is known by its number and by what it holds.
 _ENTRY = ["log_row", "checksum"]
@@ -30,8 +35,11 @@ _FOLDER = f"if({matches('day_label', r'\A(NA|[0-9_]{1,10})\z')}, day_label, conc
 def add_to_archive(log: DataFrame, archive_dir: str) -> None:
     """Add the repaired requests of a log report to ``payloads``, a folder per day, unless they are there already.
 
-    A log runs in order of time, so each task writes to few days and the payloads need no shuffle by day.
+    A log runs in order of time, so each task writes to few days and the payloads need no shuffle by day. Only the
+    folders of the report's own days are opened. Its entries count once its receipt is in ``deliveries``, which is
+    written last, so a delivery that crashes adds nothing and can simply be made again.
     """
+    spark, delivery = log.sparkSession, uuid.uuid4().hex
     label = "coalesce(nullif(replace(record_creation_date, '/', '_'), ''), 'NA')"
     entries = project(
         extend(log.where("error_id IS NOT NULL"), {"day_label": label}),
@@ -40,18 +48,26 @@ def add_to_archive(log: DataFrame, archive_dir: str) -> None:
             "entry_name": "concat('row_', day_label, '-', log_row, '.json')",
             "payload": repair_quotes("log_message"),
             "checksum": "xxhash64(day_label, error_id, isnull(log_message), log_message)",
+            "delivery": f"'{delivery}'",
             "day": _FOLDER,
         },
     )
-    if exists(log.sparkSession, f"{archive_dir}/payloads"):
-        stored = read_archive(log.sparkSession, archive_dir).select(_ENTRY)
+    if exists(spark, f"{archive_dir}/payloads"):
+        days = collect_at_most(entries.select("day").distinct(), MAX_DAYS_PER_DELIVERY, "The list of a report's days")
+        stored = read_archive(spark, archive_dir, [row.day for row in days]).select(_ENTRY)
         known = materialize(entries.select(_ENTRY).join(stored, _ENTRY, "left_semi"))
         entries = entries.join(broadcast_if_small(known, MAX_BROADCAST_ENTRIES), _ENTRY, "left_anti")
     entries.write.partitionBy("day").mode("append").parquet(f"{archive_dir}/payloads")
+    write_document(spark, f"{archive_dir}/deliveries/{delivery}", {"application": spark.sparkContext.applicationId})
 
 
-def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    return spark.read.schema(_ARCHIVE).parquet(f"{archive_dir}/payloads")
+def read_archive(spark: SparkSession, archive_dir: str, days: Iterable[str] | None = None) -> DataFrame:
+    """The entries of all finished deliveries; with ``days``, only those in the folders of these names."""
+    finished, root = child_names(spark, f"{archive_dir}/deliveries"), f"{archive_dir}/payloads"
+    folders = [root] if days is None else [path for day in days if exists(spark, path := f"{root}/day={day}")]
+    reader = spark.read.option("basePath", root) if folders else spark.read
+    # Entries from before there were receipts name no delivery.
+    return reader.schema(_ARCHIVE).parquet(*folders).where(f"delivery IS NULL OR {one_of('delivery', finished)}")
 
 
 def payload_archive(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:

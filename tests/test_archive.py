@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+
 from riskward.plans import archive, archive_sql, reconciliation, scoring
 from riskward.sources.tables import read_table
 from tests.support import STORED_TABLES, assert_same, request, run_sql, table, tuples
@@ -35,6 +37,29 @@ def test_another_report_with_the_same_row_numbers_loses_nothing(spark, out):
     ]
 
 
+def test_a_delivery_opens_only_its_own_days(spark, out):
+    log = [(1, 1, "a", None, "9/1/2024"), (2, 2, "b", None, "9/2/2024"), (3, 3, "c", None, "9/3/2024")]
+    archived(spark, out, log[:2])
+    for path in Path(out, "payloads", "day=9_1_2024").glob("*.parquet"):
+        path.write_text("spoilt on purpose, so that opening it would fail")
+    archive.add_to_archive(table(spark, "payload_log", log[1:]), out)
+    assert tuples(archive.read_archive(spark, out, ["9_2_2024", "9_3_2024"]).select("payload")) == [("b",), ("c",)]
+    assert archive.read_archive(spark, out, ["1_1_2000"]).isEmpty()
+
+
+def test_a_crashed_delivery_adds_nothing_and_can_be_made_again(spark, out, monkeypatch):
+    def crash(*_):
+        raise RuntimeError("power cut")
+
+    log = [(n, n, "text", None, f"9/{n}/2024") for n in range(1, 5)]
+    before = archived(spark, out, log[:1])
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="power cut"):
+        patched.setattr(archive, "write_document", crash)
+        archived(spark, out, log)
+    assert archived(spark, out, []) == before
+    assert [row[:2] for row in archived(spark, out, log)] == [(n, n) for n in range(1, 5)]
+
+
 def test_replay_gives_the_scores_of_the_log_as_readable_result_files(spark, awkward, tmp_path, out):
     log, folder = read_table(spark, awkward, "payload_log"), str(tmp_path / "archive")
     for delivery in ("log_row % 2 = 0", "log_row % 2 != 0 OR log_row % 3 = 0"):
