@@ -1,6 +1,6 @@
 """What the streams hold once they have caught up, in DuckDB SQL."""
 
-from riskward.plans import requests_sql, scoring_sql
+from riskward.plans import reconciliation_sql, requests_sql, scoring_sql
 from riskward.plans.common_sql import in_utc, instant, local
 
 _ENTERED_AT = instant("instant_of_entry")
@@ -50,3 +50,22 @@ SELECT score_day, coalesce(sum(entities), 0)::BIGINT AS requested, count(DISTINC
        requested - filed AS unfiled
 FROM (FROM requests UNION ALL BY NAME FROM filings) WHERE score_day IS NOT NULL GROUP BY score_day
 """
+
+REPLAY_PROGRESS = f"""
+WITH requests AS MATERIALIZED (
+    SELECT log_row, status, if(status = 'ok', entities, NULL) AS entities FROM ({requests_sql.REQUEST_VALIDATION})
+), counts AS (
+    SELECT digits::BIGINT AS log_row, count(*) AS n
+    FROM (SELECT regexp_extract(file_path, '[0-9]+$') AS digits FROM replay_files)
+    WHERE length(digits) BETWEEN 1 AND 18 GROUP BY ALL
+), answers AS (
+    SELECT log_row, count(DISTINCT pos) AS places
+    FROM ({reconciliation_sql.REPLAY_SCORES}) JOIN requests USING (log_row)
+    WHERE score IS NOT NULL AND pos < entities GROUP BY ALL
+)
+SELECT log_row, entities, coalesce(n, 0) AS files, coalesce(places, 0) AS answered,
+       CASE WHEN status IS NULL THEN 'orphan' WHEN status != 'ok' THEN 'rejected' WHEN n IS NULL THEN 'missing'
+            WHEN places IS NULL THEN 'failed' WHEN places < entities THEN 'partial' ELSE 'complete'
+       END AS state
+FROM requests FULL JOIN counts USING (log_row) LEFT JOIN answers USING (log_row)
+"""

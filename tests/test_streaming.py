@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import os
 import random
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from riskward.models.icu import IcuFeatures, IcuScorer
 from riskward.models.report import ReportScorer
-from riskward.plans import requests_sql, scoring_sql
+from riskward.plans import reconciliation_sql, requests_sql, scoring_sql
 from riskward.sources import storage
 from riskward.sources.name_map import NameMap
 from riskward.sources.schemas import REPORT_FEATURES
@@ -19,9 +21,10 @@ from riskward.sources.tables import read_arrivals, read_table
 from riskward.streaming import final_tables_sql
 from riskward.streaming.extract import LiveExtract
 from riskward.streaming.monitoring import DailyDrift, FilingReconciliation, RequestHealth
+from riskward.streaming.replay import ReplayProgress
 from riskward.streaming.scoring import LatestScores, ReportScoring, RequestScoring
 from riskward.streaming.tables import UpsertTable, latest_by
-from tests.support import assert_same, frame, records, run_sql, tuples, write_table
+from tests.support import assert_same, frame, records, request, run_sql, table, tuples, write_table
 
 
 @pytest.fixture
@@ -173,3 +176,41 @@ def test_upserts_read_the_same_before_and_after_snapshots(spark, out):
 
     unused = {folder.removeprefix(out) for folder in table.superseded()}
     assert unused == {"/changes/batch=0", "/changes/batch=1", "/changes/batch=2", "/snapshots/batch=1"}
+
+
+def test_replay_progress_counts_every_file_once(spark, awkward, out, run_with_a_crash):
+    job = ReplayProgress(spark, out)
+    run_with_a_crash(job, ["replay_files"], read_table(spark, awkward, "payload_log"))
+    assert_same(job.read(), run_sql(final_tables_sql.REPLAY_PROGRESS, awkward))
+    scores = f"SELECT file_path, log_row, pos, score FROM ({reconciliation_sql.REPLAY_SCORES}) WHERE log_row NOT NULL"
+    assert_same(job.scores.read().drop("batch"), run_sql(scores, awkward))
+
+
+def test_a_later_run_over_a_result_folder_opens_only_its_new_files(spark, tmp_path, out):
+    log = [(n, n, request(["a", "b"])) for n in range(1, 6)] + [(6, 6, "no JSON"), (7, None, None)]
+    (folder := tmp_path / "results").mkdir()
+
+    def run(**results: list[str] | None) -> list[tuple]:
+        for name, values in results.items():
+            document = {"Outputs": {"Classification1": {"Scores": {"ICU": {"Values": values}}}}}
+            (folder / name).write_text(json.dumps(document) if values else "")
+        # A copied file may keep a time of long ago.
+        os.utime(folder / name, (1, 1))
+        job = ReplayProgress(spark, out)
+        job.start(read_arrivals(spark, str(folder), "replay_files"), table(spark, "payload_log", log)).awaitTermination()
+        return tuples(job.read())
+
+    assert run(row_1=["1", "nan"], row_2=None)[:3] == [
+        (1, 2, 1, 1, "partial"),
+        (2, 2, 1, 0, "failed"),
+        (3, 2, 0, 0, "missing"),
+    ]
+    assert run(row_2=["8", "9"], again_1=["x", "2", "3"], row_3=["4"], row_4=None, row_6=["5"], row_7=["6"]) == [
+        (1, 2, 2, 2, "complete"),
+        (2, 2, 1, 0, "failed"),
+        (3, 2, 1, 1, "partial"),
+        (4, 2, 1, 0, "failed"),
+        (5, 2, 0, 0, "missing"),
+        (6, None, 1, 0, "rejected"),
+        (7, None, 1, 0, "orphan"),
+    ]
