@@ -130,13 +130,14 @@ def impute(standardized: np.ndarray, rounds: Sequence[np.ndarray]) -> np.ndarray
     """Fill NaN cells with 0, then in each round predict them column by column from the current values.
 
     The result has a last column of ones; row ``j`` of a round holds the coefficients that predict column ``j``.
+    A round that is still being fitted has fewer rows.
     """
     missing = np.isnan(standardized)
     filled = np.column_stack([np.where(missing, 0.0, standardized), np.ones(len(standardized))])
     gaps = [np.flatnonzero(column) for column in missing.T]
     for coefficients in rounds:
-        for place, cases in enumerate(gaps):
-            filled[cases, place] = (filled[cases] * coefficients[place]).sum(axis=1)
+        for place, (cases, row) in enumerate(zip(gaps, coefficients)):
+            filled[cases, place] = (filled[cases] * row).sum(axis=1)
     return filled
 
 
