@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskward.functions.sql import Sql, array, column, double, literal, lookup
 from riskward.functions.values import is_missing, observed, present
+from riskward.models import metadata
 from riskward.operators.columns import aggregate, conform, extend, map_columns, to_long
 from riskward.operators.ranks import quantiles
 from riskward.operators.summaries import value_counts
@@ -23,7 +24,10 @@ SCALED_KINDS = ("continuous", "ordinal")
 
 @dataclass(frozen=True)
 class Feature:
-    """A ``binary``, ``categorical``, ``ordinal`` or ``continuous`` feature. ``filled`` counts its training values."""
+    """A ``binary``, ``categorical``, ``ordinal`` or ``continuous`` feature. ``filled`` counts its training values.
+
+    A ``fill_value`` takes the place of the usual ``stand_in`` of its kind.
+    """
 
     feature: str
     kind: str
@@ -33,7 +37,8 @@ class Feature:
     train_median: float | None = None
     train_min: float | None = None
     train_max: float | None = None
-    levels: tuple[int | str, ...] = ()
+    levels: tuple[float | str, ...] = ()
+    fill_value: float | None = None
 
     @classmethod
     def from_record(cls, record: Mapping) -> Feature:
@@ -43,6 +48,8 @@ class Feature:
     @property
     def stand_in(self) -> float | None:
         """What a missing value is taken to be."""
+        if self.fill_value is not None:
+            return self.fill_value
         return {"binary": 0.0, "continuous": self.train_mean, "ordinal": self.train_median}.get(self.kind)
 
     def level_values(self, as_numbers: bool = False) -> list[Sql]:
@@ -120,9 +127,16 @@ class FeatureSpec:
     def save(self, spark: SparkSession, path: str) -> None:
         storage.write_document(spark, path, {"features": [asdict(feature) for feature in self.features]})
 
+    def save_as_metadata(self, spark: SparkSession, path: str) -> None:
+        """Save in the layout of a site's ``metadata`` document."""
+        storage.write_document(spark, path, metadata.to_document([asdict(feature) for feature in self.features]))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureSpec:
-        return cls(tuple(map(Feature.from_record, storage.read_document(spark, path)["features"])))
+        """Read a document in either layout."""
+        document = storage.read_document(spark, path)
+        records = document["features"] if "features" in document else metadata.to_records(document)
+        return cls(tuple(map(Feature.from_record, records)))
 
     @property
     def names(self) -> list[str]:
