@@ -31,6 +31,8 @@ from riskward.plans import (
     requests_sql,
     scoring,
     scoring_sql,
+    tracing,
+    tracing_sql,
 )
 from tests.support import assert_same, run_sql
 
@@ -89,6 +91,7 @@ SQL_OF_JOB = {
     reconciliation.instant_overlap: reconciliation_sql.INSTANT_OVERLAP,
     reconciliation.instant_quantiles: reconciliation_sql.INSTANT_QUANTILES,
     reconciliation.daily_median_gap: reconciliation_sql.DAILY_MEDIAN_GAP,
+    tracing.filed_score_tracing: tracing_sql.FILED_SCORE_TRACING,
     cohort.comorbidity_index: cohort_sql.COMORBIDITY_INDEX,
     cohort.cohort_overlap: cohort_sql.COHORT_OVERLAP,
     cohort.feature_spec_fit: cohort_sql.FEATURE_SPEC_FIT,
