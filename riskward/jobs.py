@@ -17,23 +17,28 @@ from riskward.plans import (
     audit,
     backtest,
     boosting,
+    bulk,
     cohort,
     drift,
     explanations,
     feed_quality,
     loading,
+    metadata,
+    packaging,
     procedures,
     recodes,
     reconciliation,
     release,
     requests,
     scoring,
+    tracing,
     training,
 )
 from riskward.sources.name_map import NameMap
-from riskward.sources.tables import Inputs
+from riskward.sources.tables import Inputs, read_table
 from riskward.streaming.extract import LiveExtract
 from riskward.streaming.monitoring import DailyDrift, FilingReconciliation, RequestHealth
+from riskward.streaming.replay import ReplayProgress
 from riskward.streaming.scoring import LatestScores, ReportScoring, RequestScoring
 
 BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -78,6 +83,8 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         scoring.aki_scoring,
         scoring.explained_response_documents,
         scoring.sample_request_scoring,
+        bulk.bulk_request_scoring,
+        metadata.metadata_document_load,
         explanations.tree_contributions,
         explanations.top_contributors,
         explanations.feature_importance,
@@ -109,6 +116,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         reconciliation.approx_instant_overlap,
         reconciliation.instant_quantiles,
         reconciliation.daily_median_gap,
+        tracing.filed_score_tracing,
         cohort.comorbidity_index,
         cohort.cohort_overlap,
         cohort.training_extract,
@@ -124,6 +132,8 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         training.train_logistic_models,
         training.train_forest_models,
         boosting.train_deployable_trees,
+        packaging.report_imputation,
+        packaging.packaged_model_scoring,
         release.model_release,
         backtest.cohort_backtest,
         backtest.backtest_auc,
@@ -149,4 +159,5 @@ STREAMS = {
     "stream_request_health": Stream(RequestHealth, ("payload_log",)),
     "stream_daily_drift": Stream(DailyDrift, ("live_feed",), (IcuFeatures.load,)),
     "stream_reconciliation": Stream(FilingReconciliation, ("payload_log", "score_log")),
+    "stream_replay_progress": Stream(ReplayProgress, ("replay_files",), (partial(read_table, table="payload_log"),)),
 }
