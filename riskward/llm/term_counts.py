@@ -2,6 +2,9 @@
 
 Terms are the runs of ASCII letters and of characters beyond ASCII, with A to Z in lower case.
 
+Vectorizers are fitted on digests. The digest of many documents lists each of their terms once per document that
+has it, but no more often than the minimum to be kept, so it yields the same vocabulary from a fraction of the words.
+
 A vectorizer's vocabulary is fetched and broadcast, so its size is measured first. A language whose vocabulary is
 too large is dealt by term hash onto several shelves, each with a vectorizer of its own. Whether a term is kept
 depends on that term alone, so the shelves change no count.
@@ -40,6 +43,8 @@ _MAX_SHELVES_AT_ONCE = 4
 _BYTES_PER_TERM = 64
 _BYTES_PER_PROBE = 8192
 _ENTRIES_AT_ONCE = 1 << 20
+_TERMS_PER_DIGEST_ROW = 1024
+_DEALT = "shelf long, is_digest boolean, source string, terms string"
 _VECTORS = "block long, source string, places array<int>, counts array<long>, total long"
 _VOCABULARY = "block long, terms array<string>"
 
@@ -64,27 +69,35 @@ def count_terms(
     ``texts`` has ``lang``, ``source`` and ``text`` without nulls, and every row is a document. The vocabularies
     that are held at one time take about ``shelf_bytes`` at most.
     """
-    spark, sizes = texts.sparkSession, _vocabulary_bytes(texts, min_documents)
-    shelves = {lang: math.ceil(size / shelf_bytes) for lang, size in sizes.items()}
-    language_of = [lang for lang, count in shelves.items() for _ in range(count)]
+    spark = texts.sparkSession
+    languages = [row.lang for row in collect_at_most(texts.select("lang").distinct(), MAX_LANGUAGES, "The languages")]
     with storage.scratch_dir(spark) as folder:
-        dealt = texts.mapInArrow(partial(_deal, shelves=shelves), "shelf long, source string, terms string")
-        dealt.write.parquet(f"{folder}/dealt", partitionBy="shelf")
-        filled = [shelf for shelf in range(len(language_of)) if storage.exists(spark, f"{folder}/dealt/shelf={shelf}")]
+
+        def deal(shelves: list[int], name: str) -> DataFrame:
+            dealer = partial(_deal, shelves=dict(zip(languages, shelves)), min_documents=min_documents)
+            return storage.save_table(texts.mapInArrow(dealer, _DEALT), f"{folder}/{name}", ["shelf", "is_digest"])
+
+        dealt = deal([1] * len(languages), "by-language")
+        sizes = _vocabulary_bytes(dealt.where("is_digest"), len(languages), min_documents)
+        shelves = [math.ceil(size / shelf_bytes) for size in sizes]
+        if sum(shelves) > len(languages):
+            dealt = deal(shelves, "by-hash")
+        language_of = [lang for lang, count in zip(languages, shelves) for _ in range(count)]
+        numbers = range(len(language_of))
 
         def count_shelf(shelf: int) -> None:
-            counted = _vectorize(spark.read.parquet(f"{folder}/dealt/shelf={shelf}"), min_documents, block_terms)
+            counted = _vectorize(dealt.where(F.col("shelf") == shelf), min_documents, block_terms)
             for name, rows in vars(counted).items():
                 named = rows.withColumns({"lang": F.lit(language_of[shelf]), "shelf": F.lit(shelf)})
                 named.write.parquet(f"{folder}/{name}/{shelf}")
 
         def gathered(name: str, schema: str) -> DataFrame:
-            paths = (f"{folder}/{name}/{shelf}" for shelf in filled)
+            paths = (f"{folder}/{name}/{shelf}" for shelf in numbers)
             return keep(spark.read.schema(f"lang string, shelf int, {schema}").parquet(*paths))
 
-        side_by_side = min(max(shelf_bytes // max(sizes.values(), default=1), 1), _MAX_SHELVES_AT_ONCE)
+        side_by_side = min(max(shelf_bytes // max(sizes, default=1), 1), _MAX_SHELVES_AT_ONCE)
         with ThreadPoolExecutor(side_by_side) as pool:
-            for counting in [pool.submit(inheritable_thread_target(spark)(count_shelf), shelf) for shelf in filled]:
+            for counting in [pool.submit(inheritable_thread_target(spark)(count_shelf), shelf) for shelf in numbers]:
                 counting.result()
         return TermCounts(gathered("vocabulary", _VOCABULARY), gathered("vectors", _VECTORS))
 
@@ -93,15 +106,15 @@ def _vectorize(shelf: DataFrame, min_documents: int, block_terms: int) -> TermCo
     """A vocabulary runs from common to rare terms, so they are dealt to the blocks in turn."""
     spark, documents = shelf.sparkSession, shelf.withColumn("terms", F.split("terms", " "))
     vectorizer = CountVectorizer(minDF=min_documents, vocabSize=_NO_VOCABULARY_LIMIT, inputCol="terms", outputCol="v")
-    model = vectorizer.fit(documents)
+    model = vectorizer.fit(documents.where("is_digest"))
     terms = model.vocabulary
     blocks = math.ceil(len(terms) / block_terms)
     # The terms go straight to a task, since a plan that held them would be copied many times on the driver.
     lines = spark.sparkContext.parallelize([(block, " ".join(terms[block::blocks])) for block in range(blocks)], 1)
     vocabulary = spark.createDataFrame(lines, "block long, terms string").withColumn("terms", F.split("terms", " "))
 
-    sparse = F.unwrap_udt("v").alias("v")
-    vectors = model.transform(documents).select("source", sparse).select("source", "v.indices", "v.values")
+    sparse = model.transform(documents.where("NOT is_digest")).withColumn("v", F.unwrap_udt("v"))
+    vectors = sparse.select("source", "v.indices", "v.values")
     per_batch = vectors.mapInArrow(partial(_sum_documents, blocks=blocks, width=block_terms), _VECTORS)
     return TermCounts(vocabulary, per_batch.groupBy("block", "source").applyInArrow(_sum_batches, _VECTORS))
 
@@ -141,42 +154,62 @@ def _vectors(
     return pa.record_batch({"block": block, "source": source, **lists, "total": tokens.sums(counts, bounds)})
 
 
-def _terms(batch: pa.RecordBatch) -> Words:
-    return Words.of(pc.ascii_lower(batch["text"]), _TERM_BYTES)
-
-
-def _vocabulary_bytes(texts: DataFrame, min_documents: int) -> dict[str, int]:
-    """Terms are probed by hash, with a chance that follows their size. A full shelf is measured to within 2%."""
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tokens.slices(batches):
-            terms = _terms(batch)
-            hashes, sizes = terms.hashes().view(np.int64), terms.ends - terms.starts + _BYTES_PER_TERM
-            probed = np.flatnonzero(hashes >> 32 & (_BYTES_PER_PROBE - 1) < sizes)
-            probes = tokens.to_structs(hash=hashes[probed], size=np.maximum(sizes[probed], _BYTES_PER_PROBE))
-            per_text = tokens.to_lists(probes, np.searchsorted(probed, terms.bounds))
-            yield pa.record_batch({"lang": batch["lang"], "probes": per_text})
-
-    probes = texts.select("lang", "text").mapInArrow(probe, "lang string, probes array<struct<hash: long, size: long>>")
-    found = probes.select("lang", F.inline_outer(F.array_distinct("probes"))).groupBy("lang", "hash", "size").count()
-    sizes = found.groupBy("lang").agg(F.sum(F.when(F.col("count") >= min_documents, F.col("size"))))
-    return {lang: size or 1 for lang, size in collect_at_most(sizes, MAX_LANGUAGES, "The list of languages")}
+def _vocabulary_bytes(digests: DataFrame, shelves: int, min_documents: int) -> list[int]:
+    """Terms are probed by hash, with a chance that follows their size. A full shelf is measured to about 2%."""
+    size = f"octet_length(term) + {_BYTES_PER_TERM}"
+    terms = digests.selectExpr("shelf", "explode(split(terms, ' ')) AS term")
+    probed = terms.where(f"pmod(xxhash64(term), {_BYTES_PER_PROBE}) < {size}").groupBy("shelf", "term").count()
+    kept = probed.where(F.col("count") >= min_documents)
+    sizes = dict(kept.groupBy("shelf").agg(F.expr(f"sum(greatest({size}, {_BYTES_PER_PROBE}))")).collect())
+    return [sizes.get(shelf, 1) for shelf in range(shelves)]
 
 
-def _deal(batches: Iterator[pa.RecordBatch], shelves: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """For each document and shelf, the terms that belong there, joined by spaces."""
+def _deal(batches: Iterator[pa.RecordBatch], shelves: dict[str, int], min_documents: int) -> Iterator[pa.RecordBatch]:
+    """For each document and shelf, the terms that belong there, joined by spaces; and digests of those rows."""
     languages, counts = pa.array(list(shelves), pa.string()), np.array(list(shelves.values()), np.int64)
+    tallies = []
     for batch in tokens.slices(batches):
-        terms, language = _terms(batch), pc.index_in(batch["lang"], languages).to_numpy()
-        text, order = tokens.owners(terms.bounds), np.arange(len(terms.starts))
+        words = Words.of(pc.ascii_lower(batch["text"]), _TERM_BYTES)
+        language = pc.index_in(batch["lang"], languages).to_numpy()
+        text, order = tokens.owners(words.bounds), np.arange(len(words.starts))
         shelf = tokens.bounds_of(counts)[language][text]
         if counts[language].max() > 1:
-            shelf += terms.hashes().astype(np.uint32) % counts[language][text]
+            shelf += words.hashes().astype(np.uint32) % counts[language][text]
             order = np.argsort(shelf.astype(np.min_scalar_type(counts.sum())), kind="stable")
         # Read as strings, the bytes are terms and the gaps between them in turn.
-        edges = np.append(np.column_stack([terms.starts, terms.ends]), len(terms.data))
-        strings = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(terms.data))
-        bounds = tokens.run_bounds(text[order], shelf[order])
-        joined = pc.binary_join(tokens.to_lists(strings.take(2 * order).cast(pa.string()), bounds), " ")
+        edges = np.append(np.column_stack([words.starts, words.ends]), len(words.data))
+        strings = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(words.data))
+        terms, bounds = strings.take(2 * order).cast(pa.string()), tokens.run_bounds(text[order], shelf[order])
         heads = order[bounds[:-1]]
-        yield pa.record_batch({"shelf": shelf[heads], "source": batch["source"].take(text[heads]), "terms": joined})
+        yield _dealt(shelf[heads], batch["source"].take(text[heads]), terms, bounds)
+
+        tallies.append(_tally(shelf[heads], terms, bounds))
+        if sum(map(len, tallies)) >= _ENTRIES_AT_ONCE:
+            yield from _digest(tallies, min_documents)
+            tallies = []
+    if tallies:
+        yield from _digest(tallies, min_documents)
+
+
+def _tally(shelf: np.ndarray, terms: pa.Array, bounds: np.ndarray) -> pa.Table:
+    """In how many rows of each shelf each term occurs."""
+    coded = terms.dictionary_encode()
+    uses = np.sort(tokens.owners(bounds) << 32 | coded.indices.to_numpy())
+    once = uses[tokens.run_bounds(uses)[:-1]]
+    keys, rows = np.unique(shelf[once >> 32] << 32 | once.astype(np.int32), return_counts=True)
+    return pa.table({"shelf": keys >> 32, "term": coded.dictionary.take(keys.astype(np.int32)), "rows": rows})
+
+
+def _digest(tallies: list[pa.Table], min_documents: int) -> Iterator[pa.RecordBatch]:
+    grouped = pa.concat_tables(tallies).group_by(["shelf", "term"], use_threads=False)
+    summed = grouped.aggregate([("rows", "sum")]).sort_by("shelf")
+    for listed in range(min_documents):
+        more = summed.filter(pc.field("rows_sum") > listed)
+        shelf = more["shelf"].to_numpy()
+        bounds = tokens.run_bounds(shelf, np.arange(len(more)) // _TERMS_PER_DIGEST_ROW)
+        yield _dealt(shelf[bounds[:-1]], pa.nulls(len(bounds) - 1, pa.string()), more["term"].combine_chunks(), bounds)
+
+
+def _dealt(shelf: np.ndarray, source: pa.Array, terms: pa.Array, bounds: np.ndarray) -> pa.RecordBatch:
+    joined = pc.binary_join(tokens.to_lists(terms, bounds), " ")
+    return pa.record_batch({"shelf": shelf, "is_digest": source.is_null(), "source": source, "terms": joined})
