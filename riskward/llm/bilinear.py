@@ -1,93 +1,156 @@
 """A log-bilinear language model, trained by noise-contrastive estimation (Mnih and Teh, 2012).
 
-Each preceding symbol's embedding passes through a matrix for its distance, and the sum predicts the embedding of
-the next symbol. A symbol's score is its product with that prediction, plus a bias and the log of its frequency. An
-event is a row of preceding symbols followed by the one to predict.
+Each preceding symbol's vector passes through a matrix for its distance, and the sum predicts the next symbol's
+vector. Symbols are grouped into classes by frequency, and a symbol's probability is that of its class times its own
+within the class (Goodman, 2001), so normalising takes a few hundred products however many symbols there are. A class
+or symbol scores its product with the prediction plus the log of its frequency. The prediction's last entry is
+always 1, which makes the last entry of their vectors a bias.
+
+An event is a row of preceding symbols followed by the one to predict.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
+
 import numpy as np
 
-from riskward.llm.descent import Adam, Parameters, sigmoid, sum_rows_by
+from riskward.llm.descent import sigmoid
+from riskward.llm.tokens import owners, run_bounds, sums
 
-_NOISE_SAMPLES = 16
-# Events that share their noise samples, which turns the products with those into matrix products.
+_CLASSES = 128
+_NOISE_CLASSES = 8
+# Events that share their noise classes, which turns the products with those into matrix products.
 _GROUP = 32
-_BATCH = 128 * _GROUP
-_SCORED_AT_ONCE = 256
-
-
-def initial(symbols: int, context: int, dimensions: int, random: np.random.Generator) -> Parameters:
-    """Parameters under which the model is that of the frequencies alone."""
-    parameters = {
-        "inputs": random.normal(0, 0.1, (symbols, dimensions)),
-        "distances": np.tile(np.eye(dimensions), (context, 1, 1)),
-        "outputs": np.zeros((symbols, dimensions)),
-        "bias": np.zeros(symbols),
-    }
-    return {name: value.astype(np.float32) for name, value in parameters.items()}
-
-
-def log_probabilities(parameters: Parameters, frequencies: np.ndarray, events: np.ndarray) -> np.ndarray:
-    """The natural log of each event's probability, normalised over all symbols."""
-    offsets = parameters["bias"] + np.log(frequencies)
-    outputs = np.vstack([parameters["outputs"].T, offsets]).astype(np.float32)
-    result, ones = np.empty(len(events)), np.ones(len(frequencies), np.float32)
-    for first in range(0, len(events), _BATCH):
-        batch = events[first : first + _BATCH]
-        predicted = np.column_stack([_predict(parameters, batch), np.ones(len(batch), np.float32)])
-        # Noise-contrastive training keeps the sums near one, so the exponentials need no shifting.
-        blocks = np.split(predicted, range(_SCORED_AT_ONCE, len(batch), _SCORED_AT_ONCE))
-        totals = np.concatenate([np.exp(scores := block @ outputs, out=scores) @ ones for block in blocks])
-        result[first : first + _BATCH] = np.einsum("nd,nd->n", predicted, outputs.T[batch[:, -1]]) - np.log(totals)
-    return result
-
-
-def gradients(parameters: Parameters, events: np.ndarray, noise: np.ndarray) -> Parameters:
-    """The gradient of the mean logistic loss of telling each true symbol from its group's row of ``noise``.
-
-    Noise is drawn by frequency, so the frequencies cancel out of the log-odds.
+_MAX_BATCH = 48 * _GROUP
+_MIN_STEPS = 16
+_SCORES_AT_ONCE = 1 << 17
+
+
+@dataclass(frozen=True)
+class Network:
+    """The shape of a model over symbols whose ``frequencies`` fall with their numbers.
+
+    Its weights are one matrix. The rows are the symbols as context, the symbols as predicted, the classes, and the
+    matrices of the distances.
     """
-    outputs, bias, symbols = parameters["outputs"], parameters["bias"], len(parameters["bias"])
-    true, prior = events[:, -1], float(np.log(noise.shape[1]))
-    predicted = _predict(parameters, events)
-    grouped = predicted.reshape(len(noise), -1, predicted.shape[1])
-    true_rows, noise_rows = outputs.take(true, axis=0), outputs.take(noise, axis=0)
-    by_true = (sigmoid(np.einsum("nd,nd->n", predicted, true_rows) + bias[true] - prior) - 1)[:, None] / len(events)
-    by_noise = sigmoid(noise_rows @ grouped.mT + (bias[noise] - prior)[:, :, None]) / len(events)
-
-    by_predicted = by_true * true_rows + (by_noise.mT @ noise_rows).reshape(predicted.shape)
-    by_predicted = np.asfortranarray(by_predicted, np.float64)
-    by_term = np.stack([sum_rows_by(before, by_predicted, symbols) for before in events[:, :-1].T])
-    return {
-        "inputs": (by_term @ parameters["distances"].mT).sum(axis=0),
-        "distances": parameters["inputs"].T @ by_term,
-        "outputs": sum_rows_by(true, by_true * predicted, symbols) + sum_rows_by(noise, by_noise @ grouped, symbols),
-        "bias": np.bincount(np.append(true, noise), np.append(by_true, by_noise.sum(axis=2)), symbols),
-    }
+
+    frequencies: np.ndarray
+    context: int
+    dimensions: int
+
+    @cached_property
+    def class_bounds(self) -> np.ndarray:
+        """Classes have equal sums of root frequencies, which makes the class of an average token smallest."""
+        roots = np.sqrt(self.frequencies)
+        return run_bounds(np.floor((np.cumsum(roots) - roots) / roots.sum() * _CLASSES))
+
+    @cached_property
+    def classes(self) -> np.ndarray:
+        return owners(self.class_bounds)
+
+    def parts(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Views of the four kinds of rows."""
+        symbols = len(self.frequencies)
+        return np.split(weights, [symbols, 2 * symbols, len(weights) - self.context * self.dimensions])
+
+    def initial(self, random: np.random.Generator) -> np.ndarray:
+        """Weights under which the model is that of the frequencies alone."""
+        inputs = random.normal(0, 0.1, (len(self.frequencies), self.dimensions))
+        predicted = np.zeros((len(self.frequencies) + len(self.class_bounds) - 1, self.dimensions))
+        return np.vstack([inputs, predicted, *[np.eye(self.dimensions) / 2] * self.context], dtype=np.float32)
+
+    def log_probabilities(self, weights: np.ndarray, events: np.ndarray) -> np.ndarray:
+        """The natural log of each event's probability, normalised over all symbols."""
+        _, outputs, class_outputs, _ = self.parts(weights)
+        order = np.argsort(self.classes[events[:, -1]].astype(np.uint8), kind="stable")
+        events, result = events[order], np.empty(len(events))
+        predicted, own = self._predict(weights, events)[1], self.classes[events[:, -1]]
+        logs = _log_softmax(predicted, class_outputs, sums(self.frequencies, self.class_bounds), own)
+        for first, end in pairwise(run_bounds(own)):
+            members = slice(*self.class_bounds[own[first] : own[first] + 2])
+            chosen = events[first:end, -1] - members.start
+            logs[first:end] += _log_softmax(predicted[first:end], outputs[members], self.frequencies[members], chosen)
+        result[order] = logs
+        return result
+
+    def gradients(
+        self, weights: np.ndarray, events: np.ndarray, noise_classes: np.ndarray, noise_symbols: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rows, and their gradients of the summed logistic loss of telling what is true from noise.
+
+        Each class is set against its group's row of ``noise_classes``, and each symbol against one noise symbol of
+        its class. Noise is drawn by frequency, so the frequencies cancel out of the log-odds.
+        """
+        symbols, (before, predicted) = len(self.frequencies), self._predict(weights, events)
+        prior = np.float32(np.log(noise_classes.shape[1]))
+        own = np.array([self.classes[events[:, -1]] + symbols, events[:, -1], noise_symbols]) + symbols
+        shared = noise_classes + 2 * symbols
+        own_rows, shared_rows = weights.take(own, axis=0), weights.take(shared, axis=0)
+        odds = np.einsum("knd,nd->kn", own_rows, predicted) - np.float32([[prior], [0], [0]])
+        by_own = sigmoid(odds) - np.float32([[1], [1], [0]])
+        grouped = predicted.reshape(len(shared), -1, self.dimensions)
+        by_shared = sigmoid(shared_rows @ grouped.mT - prior)
+
+        by_predicted = np.einsum("kn,knd->nd", by_own, own_rows) + (by_shared.mT @ shared_rows).reshape(predicted.shape)
+        by_predicted[:, -1] = 0
+        distances = self.parts(weights)[-1]
+        return _summed(
+            (events[:, :-1], by_predicted @ distances.T),
+            (own, by_own[:, :, None] * predicted),
+            (shared, by_shared @ grouped),
+            (np.arange(len(weights) - len(distances), len(weights)), before.T @ by_predicted),
+        )
+
+    def _predict(self, weights: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        before = weights.take(events[:, :-1], axis=0).reshape(len(events), -1)
+        predicted = before @ self.parts(weights)[-1]
+        predicted[:, -1] = 1
+        return before, predicted
 
 
 class Trainer:
-    """Improves a copy of some parameters, one pass over a set of events at a time."""
-
-    def __init__(self, parameters: Parameters, frequencies: np.ndarray, seed: int) -> None:
-        self.parameters = {name: value.copy() for name, value in parameters.items()}
-        self._optimiser = Adam(self.parameters)
-        self._frequencies = frequencies
-        self._random = np.random.default_rng(seed)
-
-    def learn(self, events: np.ndarray, rate: float) -> None:
-        order = self._random.permutation(len(events))
-        for first in range(0, len(events), _BATCH):
-            chosen = order[first : first + _BATCH]
+    """Improves a copy of some weights. Only the rows in use move, each by less the more it has moved (Adagrad)."""
+
+    def __init__(self, network: Network, weights: np.ndarray, rate: float, random: np.random.Generator) -> None:
+        self.weights, self._squares = weights.copy(), np.full(len(weights), 0.1, np.float32)
+        self._network, self._rate, self._random = network, rate, random
+        self._below = np.append(0, np.cumsum(network.frequencies))
+
+    def learn(self, events: np.ndarray) -> None:
+        """Make one pass over the events."""
+        order, classes = self._random.permutation(len(events)), self._network.classes
+        shares = self._below[self._network.class_bounds]
+        for chosen in filter(len, np.array_split(order, max(len(order) // _MAX_BATCH, _MIN_STEPS))):
             groups = -(-len(chosen) // _GROUP)
-            drawn = self._random.multinomial(groups * _NOISE_SAMPLES, self._frequencies)
-            noise = self._random.permutation(np.repeat(np.arange(len(drawn)), drawn)).reshape(groups, -1)
-            batch = events.take(np.resize(chosen, groups * _GROUP), axis=0).astype(np.intp, order="F")
-            self._optimiser.step(gradients(self.parameters, batch, noise), rate * (len(chosen) / _BATCH) ** 0.5)
-
-
-def _predict(parameters: Parameters, events: np.ndarray) -> np.ndarray:
-    terms = parameters["inputs"] @ parameters["distances"]
-    return sum(term.take(before, axis=0) for term, before in zip(terms, events.T))
+            batch = events.take(np.resize(chosen, groups * _GROUP), axis=0)
+            low, width = shares[classes[batch[:, -1]]], np.diff(shares)[classes[batch[:, -1]]]
+            noise_classes = np.searchsorted(shares[1:-1], self._random.random((groups, _NOISE_CLASSES)))
+            noise_symbols = np.searchsorted(self._below[1:-1], low + width * self._random.random(len(batch)))
+            rows, gradients = self._network.gradients(self.weights, batch, noise_classes, noise_symbols)
+            self._squares[rows] += np.einsum("nd,nd->n", gradients, gradients) / gradients.shape[1]
+            gradients *= (self._rate / np.sqrt(self._squares[rows]))[:, None]
+            self.weights[rows] = self.weights.take(rows, axis=0) - gradients
+
+
+def _summed(*uses: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows among pairs of row numbers and their gradients, and the sum for each."""
+    numbers, width = np.concatenate([rows.ravel() for rows, _ in uses]), uses[-1][1].shape[-1]
+    used = np.zeros(numbers.max() + 1, np.int32)
+    used[numbers] = 1
+    rows = np.flatnonzero(used != 0)
+    used[rows] = np.arange(len(rows)) * width
+    total, places = np.zeros(len(rows) * width, uses[-1][1].dtype), used[numbers][:, None] + np.arange(width)
+    np.add.at(total, places.ravel(), np.concatenate([gradients.ravel() for _, gradients in uses]))
+    return rows, total.reshape(-1, width)
+
+
+def _log_softmax(predicted: np.ndarray, outputs: np.ndarray, frequencies: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    outputs = np.column_stack([outputs[:, :-1], outputs[:, -1] + np.log(frequencies / frequencies.sum())])
+    outputs, ones = outputs.astype(predicted.dtype), np.ones(len(outputs), predicted.dtype)
+    blocks = np.array_split(predicted, len(predicted) * len(outputs) // _SCORES_AT_ONCE + 1)
+    # Noise-contrastive training keeps the sums near one, so the exponentials need no shifting.
+    totals = np.concatenate([np.exp(scores := block @ outputs.T, out=scores) @ ones for block in blocks])
+    return np.einsum("nd,nd->n", predicted, outputs.take(chosen, axis=0)) - np.log(totals)

@@ -2,7 +2,8 @@
 
 The network predicts symbols: the end token, each of the commonest words, and for all other words their ending.
 Within its symbol a word has the share of its count plus one, and each ending keeps one such share for unseen words,
-so probabilities sum to one. The counts stay a sharded table that grows with the corpus.
+so probabilities sum to one. Every task holds the network, so the number of words with vectors of their own is a
+parameter. The counts stay a sharded table that grows with the corpus.
 
 Tokens are the runs between ASCII white space, with A to Z in lower case, and then one end token. Words are known by
 64-bit hashes.
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -22,55 +24,62 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskward.llm import bilinear, tokens
-from riskward.llm.corpus import fetch_sample, ids_and_texts, keep
-from riskward.llm.descent import Parameters
+from riskward.llm import tokens
+from riskward.llm.bilinear import Network, Trainer
+from riskward.llm.corpus import ids_and_texts, keep
 from riskward.llm.tokens import Words
 from riskward.llm.weight_join import PARTIAL_SUMS, WeightTable
 from riskward.operators.sampling import SEED
 
-# The key of the end token, and its symbol, which also stands before the first word.
+# The key of the end token, which also stands before the first word.
 _END = 0
-_WARM_UP_BYTES = 2 << 20
-_WARM_UP_RATES = (0.02, 0.01, 0.005)
-_RATE = 0.002
+_ENDINGS = 255
+_RATE = 0.2
+_MIN_REPLICAS = 4
+_TOKENS_PER_REPLICA = 2_500_000
+_WEIGHTS_PER_PIECE = 1 << 16
+# Changes are summed as multiples of this, so that their mean does not depend on the order in which they arrive.
+_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
 class Symbols:
-    """In order: the end token, some ``words``, some ``endings``, and one symbol for all other endings.
+    """The symbols of the end token, some ``words``, some ``endings``, and all other endings, in that order.
 
-    ``masses`` has for each the sum of count plus one over its words, the share of unseen ones included.
+    Their ``numbers`` go by falling mass, which is the sum of count plus one over a symbol's words, the share of
+    unseen ones included. ``masses`` is in the order of the numbers.
     """
 
     words: np.ndarray
     endings: np.ndarray
+    numbers: np.ndarray
     masses: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame, size: int) -> Symbols:
-        massed = counts.withColumn("mass", F.col("uses") + 1)
-        rest = massed.where(F.col("key") != _END)
-        words = rest.orderBy(F.desc("mass"), "key").limit(size // 2 - 1).toArrow()
-        rest = rest.where(~F.col("key").isin(words["key"].to_pylist()))
-        by_ending = rest.groupBy("ending").agg(F.sum("mass").alias("mass")).toArrow()
-        by_ending = by_ending.sort_by([("mass", "descending"), ("ending", "ascending")])
-        endings, others = by_ending[: size // 2 - 1], by_ending[size // 2 - 1 :]
+    def of(cls, counts: DataFrame, max_words: int) -> Symbols:
+        massed = counts.where(F.col("key") != _END).withColumn("mass", F.col("uses") + 1)
+        # A word that was seen once says too little for a vector, and its ending then learns what unseen words are like.
+        words = massed.where("uses > 1").orderBy(F.desc("mass"), "key").limit(max_words).toArrow()
+        by_ending = massed.groupBy("ending").agg(F.sum("mass").alias("mass")).toArrow()
+        everything, taken = (np.bincount(rows["ending"], rows["mass"], 1 << 16) for rows in (by_ending, words))
+        left = everything - taken
+        endings = np.argsort(-left, kind="stable")[: min(_ENDINGS, np.count_nonzero(left))]
         ends = sum(row.uses for row in counts.where(F.col("key") == _END).collect())
-        masses = [[ends + 1], words["mass"], endings["mass"].to_numpy() + 1, [others["mass"].to_numpy().sum() + 1]]
-        return cls(words["key"].to_numpy(), endings["ending"].to_numpy(), np.concatenate(masses))
+        masses = np.concatenate([[ends + 1], words["mass"], left[endings] + 1, [left.sum() - left[endings].sum() + 1]])
+        order = np.argsort(-masses, kind="stable")
+        return cls(words["key"].to_numpy(), endings, np.argsort(order).astype(np.int32), masses[order])
 
-    @property
-    def frequencies(self) -> np.ndarray:
-        return self.masses / self.masses.sum()
+    @cached_property
+    def _word_index(self) -> pd.Index:
+        return pd.Index(self.words)
 
     def events(self, words: Words, keys: np.ndarray, context: int) -> np.ndarray:
-        """For each token, the ``context`` symbols before it and its own."""
-        symbols = pd.Index(self.words).get_indexer(keys) + 1
+        """For each token, the numbers of the ``context`` symbols before it and of its own."""
+        symbols = self._word_index.get_indexer(keys) + 1
         rare = np.flatnonzero(symbols == 0)
         ending = pd.Index(self.endings).get_indexer(_endings(words)[rare])
         symbols[rare] = 1 + len(self.words) + ending % (len(self.endings) + 1)
-        framed = tokens.frame(symbols.astype(np.int32), words.bounds, context, _END, _END)
+        framed = self.numbers[tokens.frame(symbols, words.bounds, context, _END, _END)]
         firsts = tokens.ranges(tokens.bounds_of(words.counts + context + 1)[:-1], words.counts + 1)
         return np.lib.stride_tricks.sliding_window_view(framed, context + 1)[firsts]
 
@@ -78,36 +87,45 @@ class Symbols:
 @dataclass(frozen=True)
 class LanguageModel:
     symbols: Symbols
-    parameters: Parameters
+    network: Network
+    weights: np.ndarray
     log_counts: WeightTable
     train_tokens: int
     distinct_tokens: int
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, symbols: int = 512, context: int = 4, dimensions: int = 16, seed: int = SEED
+        cls,
+        docs: DataFrame,
+        max_words: int = 50_000,
+        context: int = 4,
+        dimensions: int = 16,
+        rounds: int = 6,
+        seed: int = SEED,
     ) -> LanguageModel:
-        """Count all tokens of ``docs`` and train the network on all of them.
+        """Count all tokens of ``docs`` and train the network once on each, repeated rows included.
 
-        A short warm-up gives every task the same starting point. Each then trains on its own documents, and the
-        results are averaged by their number of tokens; they depend slightly on how the input is partitioned.
+        A hash deals every document to one of the ``rounds`` and to a replica there. The replicas of a round start
+        from the same weights, and their changes are averaged. How the input is partitioned plays no part. A very
+        long text is learnt and scored whole by one task, which needs about a hundred times its size in memory.
         """
         texts = ids_and_texts(docs)
         counted = texts.mapInArrow(_count_tokens, "key long, ending int, uses long")
         counts = keep(counted.groupBy("key").agg(F.min("ending").alias("ending"), F.sum("uses").alias("uses")))
-        train_tokens, distinct_tokens = counts.agg(F.sum("uses"), F.count("*")).first()
-        known = Symbols.of(counts, symbols)
-
-        start = bilinear.initial(len(known.masses), context, dimensions, np.random.default_rng(seed))
-        trainer = bilinear.Trainer(start, known.frequencies, seed)
-        sample = fetch_sample(texts, texts.select("doc_id", F.lit(0).alias("label")), _WARM_UP_BYTES)
-        for rate in _WARM_UP_RATES:
-            for batch in tokens.slices(sample.take(np.random.default_rng(seed).permutation(len(sample))).to_batches()):
-                trainer.learn(known.events(*_tokenise(batch), context), rate)
-
-        parameters = _train_everywhere(texts, known, trainer.parameters, seed)
+        train_tokens, distinct_tokens = counts.agg(F.zeroifnull(F.sum("uses")), F.count("*")).first()
+        symbols = Symbols.of(counts, max_words)
+        network = Network(symbols.masses / symbols.masses.sum(), context, dimensions)
+
+        replicas = max(math.ceil(train_tokens / rounds / _TOKENS_PER_REPLICA), _MIN_REPLICAS)
+        drawn = texts.select("text", F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"))
+        replica = F.pmod(F.shiftright("draw", 32), F.lit(replicas)).cast("int")
+        weights = network.initial(np.random.default_rng(seed))
+        for number in range(rounds):
+            dealt = drawn.where(F.pmod("draw", F.lit(rounds)) == number).repartitionById(replicas, replica)
+            rate = _RATE * (1 - number / rounds)
+            weights += _mean_change(dealt.sortWithinPartitions("draw"), symbols, network, weights, rate, (seed, number))
         log_counts = WeightTable.of(counts.withColumn("weight", F.log10(F.col("uses") + 1)))
-        return cls(known, parameters, log_counts, train_tokens or 0, distinct_tokens)
+        return cls(symbols, network, weights, log_counts, train_tokens, distinct_tokens)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row, whatever its id: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and two scores.
@@ -115,13 +133,13 @@ class LanguageModel:
         ``score`` is the log10 probability of the text. ``base_score`` is the same under add-one token frequencies,
         the figure to beat. An empty text is its end token alone.
         """
-        symbols, parameters, summaries = self.symbols, self.parameters, self.log_counts.summaries
+        symbols, network, weights, summaries = self.symbols, self.network, self.weights, self.log_counts.summaries
 
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in tokens.slices(batches):
                 words, keys = _tokenise(batch)
-                events = symbols.events(words, keys, len(parameters["distances"]))
-                logs = bilinear.log_probabilities(parameters, symbols.frequencies, events)
+                events = symbols.events(words, keys, network.context)
+                logs = network.log_probabilities(weights, events)
                 bounds = tokens.bounds_of(words.counts + 1)
                 per_mass = tokens.sums(logs - np.log(symbols.masses)[events[:, -1]], bounds) / math.log(10)
                 own = {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "per_mass": per_mass}
@@ -164,20 +182,29 @@ def _merge_counts(keys: np.ndarray, endings: np.ndarray, uses: np.ndarray | None
     return distinct, ending, np.bincount(codes, uses).astype(np.int64)
 
 
-def _train_everywhere(texts: DataFrame, symbols: Symbols, start: Parameters, seed: int) -> Parameters:
-    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, seen = bilinear.Trainer(start, symbols.frequencies, seed + TaskContext.get().partitionId()), 0
+def _mean_change(
+    texts: DataFrame, symbols: Symbols, network: Network, start: np.ndarray, rate: float, seeds: tuple[int, ...]
+) -> np.ndarray:
+    """Train a replica on each partition. A weight's change is the mean over the replicas that moved it."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = Trainer(network, start, rate, np.random.default_rng([*seeds, TaskContext.get().partitionId()]))
         for batch in tokens.slices(batches):
-            events = symbols.events(*_tokenise(batch), len(start["distances"]))
-            trainer.learn(events, _RATE)
-            seen += len(events)
-        if seen:
-            values = np.concatenate([value.ravel() for value in trainer.parameters.values()], dtype=np.float64)
-            yield pa.record_batch({"place": np.arange(len(values)), "value": values, "seen": [seen] * len(values)})
-
-    trained = texts.mapInArrow(changes, "place long, value double, seen long")
-    means = trained.groupBy("place").agg(F.expr("float(sum(value * seen) / sum(seen)) AS mean")).toArrow()
+            trainer.learn(symbols.events(*_tokenise(batch), network.context))
+        changes = np.rint((trainer.weights - start).ravel() / _UNIT).astype(np.int32)
+        pieces = np.split(changes, range(_WEIGHTS_PER_PIECE, len(changes), _WEIGHTS_PER_PIECE))
+        yield pa.record_batch({"piece": np.arange(len(pieces)), "changes": [piece.tobytes() for piece in pieces]})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = movers = 0
+        for batch in batches:
+            changes = np.frombuffer(b"".join(batch["changes"].to_pylist()), np.int32).reshape(len(batch), -1)
+            total, movers = total + changes.sum(axis=0, dtype=np.int64), movers + np.count_nonzero(changes, axis=0)
+        means = (total * _UNIT / np.maximum(movers, 1)).astype(np.float32)
+        yield pa.record_batch({"piece": batch["piece"][:1], "changes": [means.tobytes()]})
+
+    trained = texts.select("text").mapInArrow(train, "piece long, changes binary")
+    means = trained.groupBy("piece").applyInArrow(average, trained.schema).toArrow().sort_by("piece")
     if not len(means):
-        return start
-    pieces = np.split(means.sort_by("place")["mean"].to_numpy(), np.cumsum([value.size for value in start.values()]))
-    return {name: piece.reshape(value.shape) for (name, value), piece in zip(start.items(), pieces)}
+        return np.zeros_like(start)
+    return np.frombuffer(b"".join(means["changes"].to_pylist()), np.float32).reshape(start.shape)

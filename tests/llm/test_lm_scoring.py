@@ -5,10 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskward.llm import bilinear
+from riskward.llm.bilinear import Network
 from riskward.llm.lm_scoring import LanguageModel
+from riskward.llm.tokens import Words
 from tests.llm.texts import ODD_TEXTS, assert_gradients, corpus, words_of
 from tests.support import records, tuples
 
@@ -26,31 +28,79 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return LanguageModel.fit(corpus(spark, enumerate(training)), symbols=48)
+    return LanguageModel.fit(corpus(spark, enumerate(training)), max_words=23)
 
 
 @pytest.fixture
-def parameters():
+def network():
+    return Network((shares := 1 / np.arange(1, 301)) / shares.sum(), context=2, dimensions=3)
+
+
+@pytest.fixture
+def weights(network):
     draw = np.random.default_rng(0)
-    return {name: draw.normal(0, 0.5, value.shape) for name, value in bilinear.initial(5, 2, 3, draw).items()}
+    return draw.normal(0, 0.5, network.initial(draw).shape)
 
 
-def test_gradient_equals_finite_differences(parameters):
+def prediction(network, weights, before):
+    inputs, _, _, distances = network.parts(weights)
+    summed = sum(inputs[symbol] @ matrix for symbol, matrix in zip(before, np.split(distances, network.context)))
+    return np.append(summed[:-1], 1)
+
+
+def test_gradient_equals_finite_differences(network, weights):
     draw = np.random.default_rng(1)
-    events, noise = draw.integers(0, 5, (6, 3)), draw.integers(0, 5, (2, 4))
+    events, noise_symbols = draw.integers(280, 290, (6, 3)), draw.integers(280, 290, 6)
+    noise_classes = draw.integers(0, 5, (2, 4))
 
     def loss():
-        predicted = sum(parameters["inputs"][events[:, at]] @ parameters["distances"][at] for at in range(2))
-        odds = predicted @ parameters["outputs"].T + parameters["bias"] - math.log(4)
-        mistaken = np.logaddexp(0, np.take_along_axis(odds, np.repeat(noise, 3, axis=0), axis=1)).sum(axis=1)
-        return (np.logaddexp(0, -odds[np.arange(6), events[:, 2]]) + mistaken).mean()
+        total, (_, outputs, class_outputs, _) = 0, network.parts(weights)
+        for (*before, true), classes, symbol in zip(events, np.repeat(noise_classes, 3, axis=0), noise_symbols):
+            predicted = prediction(network, weights, before)
+            odds, class_odds = outputs @ predicted, class_outputs @ predicted - math.log(4)
+            mistakes = [-class_odds[network.classes[true]], *class_odds[classes], -odds[true], odds[symbol]]
+            total += np.logaddexp(0, mistakes).sum()
+        return total
 
-    assert_gradients(loss, parameters, bilinear.gradients(parameters, events, noise))
+    rows, gradients = network.gradients(weights, events, noise_classes, noise_symbols)
+    (dense := np.zeros_like(weights))[rows] = gradients
+    assert_gradients(loss, dict(enumerate(network.parts(weights))), dict(enumerate(network.parts(dense))))
 
 
-def test_probabilities_sum_to_one(parameters, model):
-    events = np.array([[3, 1, symbol] for symbol in range(5)])
-    assert np.exp(bilinear.log_probabilities(parameters, np.full(5, 0.2), events)).sum() == pytest.approx(1, abs=1e-5)
+def test_scores_equal_a_plain_loop_over_the_tokens(spark, training, model):
+    counts = Counter(token for text in training for token in [*words_of(text, lower=True), " "])
+    symbols, network = model.symbols, model.network
+    _, outputs, class_outputs, _ = network.parts(model.weights)
+
+    def number(token):
+        if token == " ":
+            return symbols.numbers[0]
+        key, ending = Words.of(pa.array([token])).hashes().view(np.int64)[0], int.from_bytes(token.encode()[-2:])
+        places = [*(symbols.words == key), *(symbols.endings == ending), True]
+        return symbols.numbers[1 + places.index(True)]
+
+    texts = [counting(7, 60), "unseen w1 W2", *ODD_TEXTS]
+    for text, found in zip(texts, tuples(model.score(corpus(spark, enumerate(texts)))), strict=True):
+        before, expected = [number(" ")] * network.context, 0
+        for token in [*words_of(text, lower=True), " "]:
+            predicted, own = prediction(network, model.weights, before), number(token)
+            classes = np.exp(class_outputs @ predicted) * np.bincount(network.classes, symbols.masses)
+            members = np.exp(outputs @ predicted) * symbols.masses * (network.classes == network.classes[own])
+            chance = classes[network.classes[own]] / classes.sum() * members[own] / members.sum()
+            expected += math.log10(chance * (counts[token] + 1) / symbols.masses[own])
+            before = [*before[1:], own]
+        assert found[-1] == pytest.approx(expected, rel=1e-4)
+
+
+def test_partitioning_changes_no_weight(spark, training):
+    docs = corpus(spark, enumerate(training[-60:]))
+    one, many = (LanguageModel.fit(docs.repartition(partitions), rounds=2) for partitions in (1, 23))
+    assert one.weights.tolist() == many.weights.tolist()
+
+
+def test_probabilities_sum_to_one(network, weights, model):
+    events = np.array([[3, 1, symbol] for symbol in range(300)])
+    assert np.exp(network.log_probabilities(weights, events)).sum() == pytest.approx(1, abs=1e-5)
     unseen_shares = len(model.symbols.endings) + 1
     assert model.symbols.masses.sum() == model.train_tokens + model.distinct_tokens + unseen_shares
 
