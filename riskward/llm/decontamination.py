@@ -4,7 +4,7 @@ An item of 40 words inside a book has a Jaccard similarity near zero, so only th
 sketch is probed with all shingles of a document. Items are partitioned by size, in powers of two. A partition's
 upper bound sets the length k of its bottom-k sketches, and its lower bound rules out documents too short to hold
 its items. Since k exceeds the number of shingles that a contained item may lack, the search misses nothing.
-Candidates are then verified on the shingles themselves.
+Candidates are then verified by a join on the shingles themselves, so a page costs its length plus that of its items.
 
 Words are runs of letters and digits in lower case, so punctuation and markup hide nothing. An item shorter than a
 shingle is sought as one phrase, and one without words is never found.
@@ -12,6 +12,7 @@ shingle is sought as one phrase, and one without words is never found.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,8 @@ from riskward.llm.arrays import bind
 from riskward.llm.corpus import MAX_BROADCAST_ROWS, keep, whole_text
 from riskward.session import broadcast_if_small
 
+logger = logging.getLogger(__name__)
+
 _WORD = r"[\p{L}\p{N}]+"
 # Every candidate hits at least this many values of a sketch, so one common phrase does not make one.
 _MIN_HITS = 3
@@ -40,9 +43,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     return found.join(item_ids, "item").groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """The rows of ``docs`` that hold no item, with all their columns. Each row is judged by its own text."""
-    found = _contained_items(docs, benchmark, percent, width)
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, percent: int = 80, width: int = 5, min_item_words: int = 5
+) -> DataFrame:
+    """The rows of ``docs`` that hold no item, with all their columns. Each row is judged by its own text.
+
+    An item of one common word would empty the corpus. So items below ``min_item_words`` remove nothing, and a
+    warning says how many there are; ``find_contamination`` still reports them.
+    """
+    n_words = F.size(_words())
+    if short := benchmark.where((n_words > 0) & (n_words < min_item_words)).count():
+        logger.warning("%d benchmark items have fewer than %d words and remove no document", short, min_item_words)
+    found = _contained_items(docs, benchmark.where(n_words >= min_item_words), percent, width)
     tainted = broadcast_if_small(keep(found.select("doc_id", "doc").distinct()), MAX_BROADCAST_ROWS)
     same_row = docs["doc_id"].eqNullSafe(tainted["doc_id"]) & (_doc_key(docs) == tainted["doc"])
     return docs.join(tainted, same_row, "left_anti")
@@ -52,20 +64,21 @@ def _contained_items(docs: DataFrame, benchmark: DataFrame, percent: int, width:
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     items = keep(_shingled_items(benchmark, width))
-    item_bytes = F.sum(F.octet_length(F.array_join("shingles", "")) + 16 * F.size("shingles"))
+    item_bytes = F.sum(F.octet_length(F.array_join("shingles", "")) + 64 * F.size("shingles"))
     widths, size = items.agg(F.collect_set("width"), item_bytes).first()
     widths = sorted(widths) or [width]
 
     keyed = docs.select("doc_id", _doc_key(docs).alias("doc"), "text")
     candidates = keep(_candidates(keyed, keep(_sketches(items, percent, width)), widths))
-    paired = keyed.join(broadcast_if_small(candidates, MAX_BROADCAST_ROWS), "doc").join(
-        F.broadcast(items) if (size or 0) <= _MAX_BROADCAST_BYTES else items, "item"
-    )
-    shared = F.size(F.array_intersect(_shingles(widths), "shingles"))
-    enough = bind(shared, lambda n: F.when(n * 100.0 >= F.size("shingles") * float(percent), n / F.size("shingles")))
-    # Exploding keeps the filter behind the projection, so the intersection is computed once.
-    verified = paired.select("doc_id", "doc", "item", F.explode(F.array(enough)).alias("containment"))
-    return verified.dropna(subset="containment")
+    sought = items.select("item", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    if (size or 0) <= _MAX_BROADCAST_BYTES:
+        sought = F.broadcast(sought)
+    suspects = keyed.join(broadcast_if_small(candidates, MAX_BROADCAST_ROWS), "doc", "left_semi")
+    held = suspects.select("doc_id", "doc", F.explode_outer(_shingles(widths)).alias("shingle"))
+    relevant = held.join(sought, "shingle", "left_semi").distinct()
+    matched = relevant.join(candidates.join(sought, "item"), ["doc", "shingle"])
+    shared = matched.groupBy("doc_id", "doc", "item", "size").count().where(f"100 * count >= {percent} * bigint(size)")
+    return shared.selectExpr("doc_id", "doc", "item", "count / size AS containment")
 
 
 def _shingled_items(benchmark: DataFrame, width: int) -> DataFrame:

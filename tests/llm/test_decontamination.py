@@ -59,6 +59,18 @@ def test_each_row_is_judged_by_its_own_text_and_keeps_its_columns(spark):
     assert [row[:2] for row in tuples(kept)] == [(None, clean), (1, clean), (2, None), (2, None)]
 
 
+def test_a_page_with_a_whole_benchmark_holds_every_item(spark):
+    items = [(n, prose(n, 30)) for n in range(10_000)]
+    found = find_contamination(corpus(spark, [(1, "\n".join(text for _, text in items))]), benchmark(spark, items))
+    assert tuples(found) == [(1, n, 1.0) for n in range(10_000)]
+
+
+def test_a_one_word_item_removes_nothing_unless_asked_to(spark, caplog):
+    docs, items = corpus(spark, [(1, "the cat"), (2, "a dog")]), benchmark(spark, [(1, "The")])
+    assert decontaminate(docs, items).count() == 2 and "1 benchmark items have fewer than 5 words" in caplog.text
+    assert decontaminate(docs, items, min_item_words=1).count() == 1
+
+
 def test_empty_tables(spark):
     assert tuples(find_contamination(corpus(spark, []), benchmark(spark, [(1, "a b c")]))) == []
     assert decontaminate(corpus(spark, [(1, "a b c")]), benchmark(spark, [])).count() == 1
