@@ -3,6 +3,7 @@
 Known shapes are found by pattern. Unknown ones are found by their randomness: every long run of one character
 class is a candidate, a window slides over it, and the candidate is a secret if the Shannon entropy of any window
 reaches the threshold of its class. An allow list suppresses entropy findings, never those of a pattern.
+The cost is in proportion to the length of a text, however long it is.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskward.functions.sql import literal
 from riskward.llm.arrays import bind, running
 from riskward.llm.corpus import unused_name, whole_text
 
@@ -48,26 +50,26 @@ SHAPES = (
     Shape("hex", r"[0-9a-f]{24,}"),
 )
 
-# Twenty random characters have about 3.4 bits in hex and 4.0 in base64.
+# Twenty random characters have about 3.4 bits in hex and 4.0 in base64. Nineteen in twenty reach these thresholds.
 CLASSES = (
-    CharacterClass("hex_entropy", string.hexdigits, window=20, min_bits=3.0),
-    CharacterClass("base64_entropy", string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.9),
+    CharacterClass("hex_entropy", string.hexdigits, window=20, min_bits=2.98),
+    CharacterClass("base64_entropy", string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.8),
 )
 
-# Numbers, words and identifiers, constants, UUIDs, integrity digests, and the placeholders of documentation.
+# Numbers, words and identifiers, constants, UUIDs, integrity digests, and path segments with a placeholder.
 ALLOW_LIST = (
     r"^[0-9]+$",
     r"^(?!.*[A-Z]{2})[A-Za-z/_-]+$",
     r"^[A-Z/_-]+$",
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"^sha(256|384|512)-",
-    r"(?i)example|placeholder|abcdefgh|01234567",
+    r"^sha(256|384|512)-.*",
+    r"(?i)(?<![^/])[^/]*?(example|placeholder|abcdefgh|01234567)[^/]*",
 )
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """What to look for. ``allow_list`` holds Java patterns, any of which clears a candidate that it is found in."""
+    """What to look for. ``allow_list`` holds Java patterns. No window counts that overlaps a match of one."""
 
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CLASSES
@@ -103,45 +105,54 @@ class SecretScanner:
         return F.sort_array(F.flatten(F.array_compact(F.array(*spans))))
 
     def _entropy_findings(self, characters: CharacterClass) -> Column:
+        def is_random(piece: Column) -> Column:
+            enough = peak_entropy(piece, characters, stop_at=characters.min_bits) >= characters.min_bits
+            return (F.length(piece) >= characters.window) & enough
+
         def secret(candidate: Column) -> Column:
-            allowed = candidate.rlike("|".join(f"(?:{pattern})" for pattern in self.allow_list) or "(?!)")
-            return F.when(~allowed & (peak_entropy(candidate, characters) >= characters.min_bits), candidate)
+            pieces = F.split(candidate, "|".join(f"(?:{pattern})" for pattern in self.allow_list) or "(?!)")
+            return F.when(F.exists(pieces, is_random), candidate)
 
         return _findings(f"[{_as_ranges(characters.alphabet)}]{{{characters.window},}}", secret)
 
 
-def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, characters: CharacterClass, stop_at: float = math.inf) -> Column:
     """The highest entropy, in bits per character, among the windows of a string that fills at least one.
 
     A window's entropy is log2(w) - sum(c * log2(c)) / w over its character counts c. Each step takes one character
-    out of the counts and puts one in, and corrects the sum for those two counts only.
+    out of the counts and puts one in, and corrects the sum for those two counts only. The counts are the code
+    points of a string, in which one is cheap to replace. The search ends at the first window above ``stop_at``.
     """
     window = characters.window
+    if not 0 < window < 128:
+        raise ValueError("A window has from 1 to 127 characters")
+    # What a count adds to the sum when it rises by one.
+    rises = F.expr(literal((n + 1) * math.log2(n + 1) - n * math.log2(n or 1) for n in range(window)))
+
+    def state_of(counts: Column, mass: Column, least: Column) -> Column:
+        return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
 
-    def mass(count: Column) -> Column:
-        return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
+    def counted(state: Column, symbol: Column, change: int, least: Column) -> Column:
+        def changed(old: Column) -> Column:
+            mass = state["mass"] + change * F.get(rises, old + min(change, 0))
+            return state_of(F.overlay(state["counts"], F.char(old + change), symbol, 1), mass, least)
 
-    def counted(state: Column, symbol: Column, change: int) -> Column:
-        old = F.get(state["counts"], symbol)
-        counts = F.transform(state["counts"], lambda count, at: F.when(at == symbol, count + change).otherwise(count))
-        return state.withField("counts", counts).withField("mass", state["mass"] - mass(old) + mass(old + change))
+        return bind(F.ascii(F.substr(state["counts"], symbol, F.lit(1))), changed)
 
     def least_mass(symbols: Column) -> Column:
         def close_window(state: Column, place: Column) -> Column:
-            noted = state.withField("least", F.least(state["least"], state["mass"]))
-            return F.when(place < window - 1, state).otherwise(counted(noted, F.get(symbols, place - window + 1), -1))
+            closed = counted(state, F.get(symbols, place - window + 1), -1, F.least(state["least"], state["mass"]))
+            return F.when(place < window - 1, state).otherwise(closed)
 
         def step(state: Column, place: Column) -> Column:
-            return bind(counted(state, F.get(symbols, place), 1), lambda entered: close_window(entered, place))
+            entered = counted(state, F.get(symbols, place), 1, state["least"])
+            is_done = state["least"] < (math.log2(window) - stop_at) * window
+            return F.when(is_done, state).otherwise(bind(entered, lambda bound: close_window(bound, place)))
 
-        empty = F.struct(
-            F.array_repeat(F.lit(0), len(characters.alphabet)).alias("counts"),
-            F.lit(0.0).alias("mass"),
-            F.lit(math.inf).alias("least"),
-        )
+        empty = state_of(F.lit("\0" * len(characters.alphabet)), F.lit(0.0), F.lit(math.inf))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["least"]
 
-    symbols = F.transform(F.split(candidate, ""), lambda char: F.position(char, F.lit(characters.alphabet)) - 1)
+    symbols = F.transform(F.split(candidate, ""), lambda char: F.position(char, F.lit(characters.alphabet)))
     return math.log2(window) - bind(symbols, least_mass) / window
 
 

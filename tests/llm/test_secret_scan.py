@@ -66,6 +66,16 @@ def test_entropy_finds_unknown_shapes_and_the_allow_list_clears_harmless_ones(sp
     assert found_in(spark, ["token=example"]) == [[("assign", 6, 13)]]
 
 
+def test_a_placeholder_clears_only_its_own_part_of_a_path(spark):
+    assert found_in(spark, [f"host/example/hooks/{RANDOM_TOKEN}"]) == [[("base64_entropy", 0, 43)]]
+
+
+@pytest.mark.parametrize("alphabet", [CLASSES[1].alphabet[:64], "0123456789ABCDEF"], ids=["base64", "hex"])
+def test_nine_in_ten_of_the_shortest_random_tokens_are_found(spark, alphabet):
+    draw = random.Random(2)
+    assert sum(map(bool, found_in(spark, ["".join(draw.choices(alphabet, k=20)) for _ in range(1000)]))) >= 900
+
+
 def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else(spark):
     many = "é token=abcdef " * 20_000
     overlapping = f'😀 token = "{"0f3a9c" * 5}" é {RANDOM_TOKEN}'
