@@ -2,7 +2,8 @@
 
 The root covers sections, a section covers paragraphs (lines), and a paragraph covers its sentences, so that an
 edit can be placed within a long paragraph too. A section ends with a blank line, or with a paragraph whose digest
-is in the lowest eighth. Those ends depend on content only: an insertion leaves all other sections as they were.
+is in the lowest eighth. A long sentence, as in text without such marks, is cut further after the words that a
+checksum picks. All those ends depend on content only: an insertion leaves all other branches as they were.
 Nothing is normalised, so two roots are equal exactly when the texts are.
 """
 
@@ -15,6 +16,10 @@ from riskward.llm.arrays import bind, running, total
 from riskward.llm.corpus import ids_and_texts, keep
 
 _SENTENCE = r"[^.!?]*+[.!?]++\x20*+|[^.!?]++"
+# An ASCII word, or one character of a script that may have no spaces.
+_WORD = r"(?s)(?:[!-~]{1,16}|.)\x20*"
+_LONG_SENTENCE_BYTES = 160
+_BYTES_PER_PIECE = 64
 _DIGEST_LENGTH = 64
 
 
@@ -43,9 +48,19 @@ def _leaf(sentence: Column) -> Column:
     return F.struct(digest.alias("digest"), F.length(sentence).alias("length"))
 
 
+def _pieces(sentence: Column) -> Column:
+    def marked(word: Column) -> Column:
+        ends_piece = F.crc32(word) % _BYTES_PER_PIECE < F.octet_length(word)
+        return F.when(ends_piece, F.concat(word, F.lit("\n"))).otherwise(word)
+
+    lines = F.array_join(F.transform(F.regexp_extract_all(sentence, F.lit(_WORD), 0), marked), "")
+    is_long = F.octet_length(sentence) > _LONG_SENTENCE_BYTES
+    return F.when(is_long, F.array_remove(F.split(lines, "\n"), "")).otherwise(F.array(sentence))
+
+
 def _paragraphs(lines: Column) -> Column:
     def paragraph(line: Column, next_start: Column) -> Column:
-        sentences = F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), _leaf)
+        sentences = F.transform(F.flatten(F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), _pieces)), _leaf)
         return _branch("sentences", sentences, (next_start - F.length(line) - 1).alias("start"))
 
     return F.zip_with(lines, running(F.transform(lines, lambda line: F.length(line) + 1)), paragraph)
@@ -85,6 +100,31 @@ def likeness(tree: Column, other: Column) -> Column:
     return F.when(tree["digest"] == other["digest"], 1.0).otherwise(bind(F.array(leaves(tree), leaves(other)), dice))
 
 
+def first_edit(tree: Column, other: Column) -> Column:
+    """Where, in code points, the first sentence starts at which a text parts from another; null if they are equal.
+
+    Only the first differing branch of each level is opened. A text that the other merely goes on from gives its end.
+    """
+
+    def shared(nodes: Column, others: Column) -> Column:
+        alike = F.zip_with(nodes["digest"], F.coalesce(others["digest"], F.array()), lambda a, b: a.eqNullSafe(b))
+        return (F.array_position(F.array_append(alike, False), False) - 1).cast("int")
+
+    def descend(pair: Column, name: str) -> Column:
+        def differing(both: Column) -> Column:
+            place = F.least(shared(both[0][name], both[1][name]), F.size(both[0][name]) - 1)
+            return bind(place, lambda at: F.transform(both, lambda node: F.get(node[name], at)))
+
+        return bind(pair, differing)
+
+    def start(paragraphs: Column) -> Column:
+        own = paragraphs[0]["sentences"]
+        return paragraphs[0]["start"] + total(F.slice(own["length"], 1, shared(own, paragraphs[1]["sentences"])))
+
+    paragraphs = descend(descend(F.array(tree, other), "sections"), "paragraphs")
+    return F.when(tree["digest"] != other["digest"], bind(paragraphs, start))
+
+
 def fingerprint(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``fingerprint`` (the root) and ``tree`` for every row, whatever its id. Nothing is shuffled."""
     trees = ids_and_texts(docs).select("doc_id", merkle_tree(F.col("text")).alias("tree"))

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import re
+import zlib
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskward.llm.fingerprints import fingerprint, likeness, locate_edits, merkle_tree
+from riskward.llm.fingerprints import fingerprint, first_edit, likeness, locate_edits, merkle_tree
 from tests.llm.texts import ODD_TEXTS, corpus, prose, runs_python
 from tests.support import frame, records, tuples
 
@@ -15,9 +16,18 @@ def brute_force_root(text):
     def digest(*parts):
         return sha256(":".join(parts).encode()).hexdigest()
 
+    def pieces(sentence):
+        cut, is_long = [""], len(sentence.encode()) > 160
+        for word in re.findall(r"(?s)(?:[!-~]{1,16}|.) *", sentence):
+            cut[-1] += word
+            if is_long and zlib.crc32(word.encode()) % 64 < len(word.encode()):
+                cut.append("")
+        return filter(None, cut)
+
     sections, open_section = [], []
     for line in (text or "").split("\n"):
-        leaves = (digest("text", sentence) for sentence in re.findall(r"[^.!?]*[.!?]+ *|[^.!?]+", line))
+        sentences = re.findall(r"[^.!?]*[.!?]+ *|[^.!?]+", line)
+        leaves = (digest("text", piece) for sentence in sentences for piece in pieces(sentence))
         open_section.append(digest("sentences", *leaves))
         if not line or open_section[-1][0] in "01":
             sections, open_section = [*sections, digest("paragraphs", *open_section)], []
@@ -26,7 +36,7 @@ def brute_force_root(text):
 
 def test_roots_equal_brute_force_and_tell_all_texts_apart(spark):
     texts = [*ODD_TEXTS, "\n", "\n\n", "a\nb", "b\na", "a\nb\n", "a\n\nb", "a. b", "a.\nb", "x" * 10**6]
-    texts.append("\n".join(map(str, range(50_000))))
+    texts += ["\n".join(map(str, range(50_000))), prose(1, 900)]
     prints = fingerprint(corpus(spark, [*enumerate(texts), (None, "one"), (3, "one")]))
     roots = tuples(prints.select("doc_id", "fingerprint"))
     assert dict(roots) == dict(enumerate(map(brute_force_root, texts))) | {None: brute_force_root("one")}
@@ -48,6 +58,22 @@ def test_likeness_is_the_shared_share_of_the_sentences(spark):
         assert found == pytest.approx(expected)
 
 
+def test_texts_without_sentence_marks_stay_alike_after_an_insertion(spark):
+    texts = [prose(1, 400).replace(".", ""), "".join(chr(0x4E00 + n * n % 997) for n in range(900))]
+    rows = frame(spark, "a string, b string", [(text, f"{text[:300]}新{text[300:]}") for text in texts])
+    trees = merkle_tree(F.col("a")), merkle_tree(F.col("b"))
+    for near, start in tuples(rows.select(likeness(*trees), first_edit(*trees))):
+        assert 0.8 < near < 1 and 100 < start <= 300
+
+
+def test_the_first_edit_is_found_along_the_differing_branches(spark):
+    text = "😀 Title\n\nOne. Two. Three.\nEnd"
+    pairs = [(text, text.replace("Two", "2"), 14), (text, text, None), (text, text + "\nmore", 29), (None, "new", 0)]
+    rows = frame(spark, "a string, b string, expected long", [*pairs, (text, "😀 Title\n", 9)])
+    found = tuples(rows.select(first_edit(merkle_tree(F.col("a")), merkle_tree(F.col("b"))), "expected"))
+    assert all(start == expected for start, expected in found)
+
+
 def test_edits_are_located_in_code_points(spark):
     old = [(1, "😀 Title\n\nOne. Two. Three.\nEnd"), (2, "same"), (2, "same"), (3, "gone"), (4, "a\nb"), (5, None)]
     new = [(1, "😀 Title\n\nOne. Zwei! Three.\nEnd\nMore"), (2, "same"), (4, "b\na"), (5, "")]
