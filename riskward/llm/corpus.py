@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskward.session import broadcast_if_small
 from riskward.sources import storage
 from riskward.sources.tables import is_small
 
@@ -25,6 +24,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Each row of a sample is charged this much on top of its text, so a bound on bytes is one on rows too.
 _SAMPLE_BYTES_PER_ROW = 32
 _LOTS_PER_SHARE = 64
+_MAX_OVERDRAFT = 8
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -87,6 +87,18 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
+@contextmanager
+def relay(spark: SparkSession) -> Iterator[Store]:
+    """Like ``scratch``, for steps that each read only the one before: a table goes once the next is stored."""
+    with storage.replaceable_table(spark) as replace:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with _freeing_shuffles(spark):
+                return replace(rows)
+
+        yield store
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Left alone, Spark holds shuffle files until the next garbage collection, and a job's steps add up on disk."""
@@ -102,8 +114,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_bytes: int) -> DataF
     """Whole documents of at most ``max_bytes`` in all, as ``text`` and ``label``, to fit a classifier on.
 
     ``labels`` has ``doc_id`` and ``label``. Each label gets an equal share of the bytes and fills it with distinct
-    texts in the order of their hash, so the sample does not depend on partitioning. Empty texts, null ids and
-    labels, and texts longer than a share are not drawn.
+    texts in the order of their hash, so the sample does not depend on partitioning. Empty texts and null ids and
+    labels are not drawn. A label's shortest text always is, so that no label is lost even if all its texts exceed
+    its share. Should those alone be more than eight times ``max_bytes``, a ValueError says so.
     """
     keyed = ids_and_texts(docs).withColumn("draw", F.xxhash64("text"))
     sized = keyed.select("doc_id", "draw", (F.octet_length("text") + _SAMPLE_BYTES_PER_ROW).alias("size"))
@@ -113,15 +126,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_bytes: int) -> DataF
         .groupBy("label", "draw", "size")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    share = max_bytes / max(offered.select("label").distinct().count(), 1)
-    fitting = offered.where(F.col("size") <= share)
-    totals = broadcast_if_small(fitting.groupBy("label").agg(F.sum("size").alias("total")))
+    shortest = keep(offered.groupBy("label").agg(F.min(F.struct("size", "draw", "doc_id")).alias("shortest")))
+    n_labels, reserved = shortest.agg(F.count("*"), F.zeroifnull(F.sum("shortest.size"))).first()
+    if reserved > _MAX_OVERDRAFT * max_bytes:
+        raise ValueError(f"One text of each label takes {reserved} bytes; raise the sample size of {max_bytes} bytes")
+    share = max_bytes / max(n_labels, 1)
+    fitting = offered.join(F.broadcast(shortest), "label").where(f"size <= {share} AND draw != shortest.draw")
+    totals = F.broadcast(fitting.groupBy("label").agg(F.sum("size").alias("total")))
     # Draws are taken in small lots, of which only the first few shares' worth reach the window.
     lot = F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("total") / share * _LOTS_PER_SHARE)
     likely = fitting.join(totals, "label").withColumn("lot", lot).where(F.col("lot") < 4 * _LOTS_PER_SHARE)
-    filled = F.sum(F.sum("size")).over(Window.partitionBy("label").orderBy("lot"))
+    filled = F.sum(F.sum("size")).over(Window.partitionBy("label").orderBy("lot")) + F.max("shortest.size")
     lots = likely.groupBy("label", "lot").agg(filled.alias("filled")).where(F.col("filled") <= share)
-    chosen = likely.join(F.broadcast(lots), ["label", "lot"]).select("doc_id", "draw", "label")
+    drawn = likely.join(F.broadcast(lots), ["label", "lot"]).select("doc_id", "draw", "label")
+    chosen = drawn.union(shortest.select("shortest.doc_id", "shortest.draw", "label"))
     return keyed.join(F.broadcast(chosen), ["doc_id", "draw"]).select("text", "label").distinct()
 
 

@@ -32,7 +32,6 @@ _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]"
 # The log-odds of a sentence without evidence, and the hazard of a document that is toxic for no visible reason.
 _BIAS = -18.0
 _LEAK = 0.01
-_MAX_FEATURES = 20_000
 _STEPS = 400
 _PENALTY = 5.0
 _HIDDEN_SHARE = 0.4
@@ -93,7 +92,8 @@ class ToxicityModel:
         """``doc_id``, ``score`` (0 to 1) and the offending ``sentences`` for every row, whatever its id.
 
         A sentence has its ``start`` and ``end`` in code points, and its own ``score``. Listed are those that reach
-        the threshold alone, and a toxic document's worst in any case. A text without words scores 0.01.
+        the threshold alone, and a toxic document's worst in any case. A text without words scores 0.01. A very long
+        text is scored whole by one task, at a cost in proportion to its length.
         """
         judge = partial(_judge, self.features, self.weights)
 
@@ -132,6 +132,12 @@ def _judge(features: np.ndarray, weights: np.ndarray, texts: pa.Array) -> dict[s
     return {"score": scores, "sentences": to_lists(located, np.searchsorted(listed, sentences.bounds))}
 
 
+def noisy_or_slopes(logits: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How the negative log-likelihood of the ``toxic`` labels changes with the log-odds of each sentence of a text."""
+    hazards = _LEAK + np.bincount(text, np.logaddexp(0, logits), len(toxic))
+    return np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)[text] * sigmoid(logits)
+
+
 def _overrepresented(batches: list[pa.RecordBatch]) -> pd.Series:
     """The features worth a weight, those found mostly in toxic documents, with their log-likelihood ratio.
 
@@ -151,7 +157,7 @@ def _overrepresented(batches: list[pa.RecordBatch]) -> pd.Series:
     tally = tally[(tally["toxic"] > 1) & (tally["toxic"] > chance * tally["all"])]
     share = np.minimum(tally["toxic"] / tally["all"], 1 - 1e-9)
     surprise = tally["all"] * (share * np.log(share / chance) + (1 - share) * np.log((1 - share) / (1 - chance)))
-    return surprise[share > (1 + chance) / 2].nlargest(_MAX_FEATURES)
+    return surprise[share > (1 + chance) / 2]
 
 
 def _fit_weights(batches: list[pa.RecordBatch], toxic: np.ndarray, evidence: pd.Series, seed: int) -> np.ndarray:
@@ -178,9 +184,7 @@ def _fit_weights(batches: list[pa.RecordBatch], toxic: np.ndarray, evidence: pd.
     optimiser, random = Adam({"weights": weights}), np.random.default_rng(seed)
 
     def gradient(visible: np.ndarray | bool) -> np.ndarray:
-        logits = _BIAS + sums(weights[feature] * visible, use_bounds)
-        hazards = _LEAK + np.bincount(text, np.logaddexp(0, logits), len(toxic))
-        by_logit = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)[text] * sigmoid(logits)
+        by_logit = noisy_or_slopes(_BIAS + sums(weights[feature] * visible, use_bounds), text, toxic)
         return np.bincount(feature, by_logit[sentence] * visible, len(weights)) + penalties
 
     for step in range(_STEPS):

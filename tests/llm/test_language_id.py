@@ -39,6 +39,34 @@ def test_backpropagation_equals_finite_differences():
     )
 
 
+def plain_probabilities(parameters, text):
+    """The mean over all bytes of their labels' probabilities, one window, direction and byte at a time."""
+    logits = np.tile(parameters["bias"].astype(float), (len(text), 1))
+    for first in range(0, len(text), 64):
+        window = range(first, min(first + 64, len(text)))
+        for direction, places in enumerate((window, reversed(window))):
+            state = np.zeros(parameters["output"].shape[-1])
+            for place in places:
+                read = parameters["inputs"][:, direction, text[place]]
+                recalled = state @ parameters["recurrent"][:, direction]
+                update, reset = 1 / (1 + np.exp(-read[:2] - recalled[:2]))
+                state = (1 - update) * state + update * np.tanh(read[2] + reset * recalled[2])
+                logits[place] += parameters["output"][direction] @ state
+    return (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def test_probabilities_equal_a_plain_loop_over_the_bytes(spark, model):
+    texts = [prose(1, 30, LANGUAGES["back"]) + prose(2, 9, LANGUAGES["greek"]), "a", "Other wörds 😀"]
+    for text, found in zip(texts, tuples(model.identify(corpus(spark, enumerate(texts)))), strict=True):
+        expected = plain_probabilities(model.parameters, text.encode())
+        assert dict(found[-1]) == pytest.approx(dict(zip(model.languages, expected)), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = LanguageIdentifier(model.languages, {name: 0 * value for name, value in model.parameters.items()})
+    assert tuples(undecided.identify(corpus(spark, [(1, "abc")])))[0][1:3] == ("back", pytest.approx(1 / 3))
+
+
 def test_held_out_documents_are_identified(docs, model):
     for row in records(model.identify(docs.where("doc_id >= 120"))):
         assert row["lang_pred"] == list(LANGUAGES)[row["doc_id"] % 3]

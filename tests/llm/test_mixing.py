@@ -4,8 +4,9 @@ from collections import Counter
 
 import pytest
 
-from riskward.llm import mixing
-from tests.llm.texts import ODD_TEXTS, corpus, runs_python
+from riskward.llm import mixing, queries
+from riskward.operators.sampling import uniform
+from tests.llm.texts import ODD_TEXTS, corpus, prose, runs_python
 from tests.support import frame, tuples
 
 
@@ -50,6 +51,15 @@ def test_documents_come_floor_times_and_once_more_by_a_repeatable_draw(spark):
     assert tuples(mixing.mix_sources(docs, listed, seed=1).select("doc_id", "copy")) != emitted
 
 
+def test_the_words_taken_equal_a_plain_loop_over_the_documents(spark, tmp_path):
+    docs = corpus(spark, [(n, prose(n, 1 + n % 9), "abc"[n % 7 % 3]) for n in range(200)], "source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    draws = dict(tuples(docs.selectExpr("doc_id", uniform("mix", ["doc_id"]))))
+    for doc_id, size, source_size, target, taken in tuples(queries.source_mix(spark, str(tmp_path))):
+        whole, fraction = divmod(target / source_size, 1)
+        assert (size, taken) == (1 + doc_id % 9, size * (whole + (draws[doc_id] < fraction)))
+
+
 def test_odd_rows_all_count(spark):
     rows = [*((1, text, "a") for text in ODD_TEXTS), (None, "word " * 300_000, "a")]
     docs = corpus(spark, rows, "source string")

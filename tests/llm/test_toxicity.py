@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskward.llm.corpus import labelled_sample
-from riskward.llm.toxicity import ToxicityModel
-from tests.llm.texts import ODD_TEXTS, corpus, prose
+from riskward.llm.tokens import Words
+from riskward.llm.toxicity import ToxicityModel, noisy_or_slopes
+from tests.llm.texts import ODD_TEXTS, assert_gradients, corpus, prose
 from tests.support import frame, records, tuples
 
 INSULTS = ["grobnik", "flärg", "snurd", "wobblehead"]
@@ -48,6 +53,30 @@ def test_offending_sentences_are_located_and_combined_by_noisy_or(spark, model):
     assert 1 - score == pytest.approx(0.99 * (1 - sentences[0]["score"]) * (1 - sentences[1]["score"]), rel=0.01)
 
 
+def test_scores_equal_a_plain_loop_over_sentences_and_words(spark, model):
+    weights = dict(zip(model.features.tolist(), model.weights))
+
+    def evidence(word):
+        stems = {size: pa.array([word.encode()[: size or None]]) for size in (4, 6, 0)}
+        return sum(weights.get((int(Words.of(stem).hashes()[0]) + size) % 2**64, 0) for size, stem in stems.items())
+
+    texts = [insulting(1), prose(2, 50), "Grobnikish ba. wobbly wobble!\nsnurds", "snurd. " * 3, ""]
+    for text, found in zip(texts, tuples(model.score(corpus(spark, enumerate(texts))).drop("sentences")), strict=True):
+        sentences = filter(None, (re.findall(r"\w+", sentence) for sentence in re.split("[.!?\n]", text.lower())))
+        clean = math.prod(1 / (1 + math.exp(sum(map(evidence, words)) - 18)) for words in sentences)
+        assert 1 - found[1] == pytest.approx(math.exp(-0.01) * clean)
+
+
+def test_the_noisy_or_gradient_equals_finite_differences():
+    logits, text, toxic = np.array([-2.0, 0.5, -1.0, 1.5, -4.0]), np.array([0, 0, 1, 1, 2]), np.array([1, 0, 1], bool)
+
+    def loss():
+        clean = [math.exp(-0.01) * np.prod(1 / (1 + np.exp(logits[text == number]))) for number in range(3)]
+        return -np.log(np.where(toxic, 1 - np.array(clean), clean)).sum()
+
+    assert_gradients(loss, {"logits": logits}, {"logits": noisy_or_slopes(logits, text, toxic)})
+
+
 def test_odd_rows_are_kept_unless_their_own_text_offends(spark, model):
     clean = [*((None, text) for text in ODD_TEXTS), (1, "ba! " * 300_000)]
     docs = corpus(spark, [*clean, (1, "grobnik snurd"), (None, "grobnik snurd")])
@@ -67,3 +96,11 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitioning(docs):
     for side in (True, False):
         assert 8000 < sum(len(text.encode()) for text, label in sample if label == side) <= 10_000
     assert tuples(labelled_sample(docs.union(docs).repartition(7), known, 20_000)) == sample
+
+
+def test_a_label_whose_texts_all_exceed_its_share_is_still_drawn_or_refused_aloud(spark):
+    docs = corpus(spark, [(1, "short"), (2, "long " * 400), (3, "longer " * 400)])
+    known = docs.selectExpr("doc_id", "doc_id > 1 AS label")
+    assert tuples(labelled_sample(docs, known, 1000)) == [("long " * 400, True), ("short", False)]
+    with pytest.raises(ValueError, match="raise the sample size"):
+        labelled_sample(docs, known, 100)
