@@ -9,6 +9,10 @@ a document's log-probability is the sum of one weight per n-gram in it, and one
 
 Words are the runs between ASCII white space, unchanged, and are known by 64-bit hashes. A document is one sequence
 that closes with an end token. All unseen words count as one more word of the vocabulary.
+
+A model finds its own training texts far too likely. With several folds, a hash of its words puts each text in one,
+each fold has a model of its own in the same tables, and a text is scored by the model of the next fold. The folds
+share only the discounts.
 """
 
 from __future__ import annotations
@@ -39,25 +43,26 @@ _PER_CONTEXT = {
     "all": "sum(n)",
     "backoff": "double(sum(CAST(discount AS decimal(18, 15)))) / sum(n)",
     "met": "sum(uses)",
+    "uniform": "1 / (count(*) + 1)",
 }
 
 
 @dataclass(frozen=True)
 class KneserNey:
     order: int
-    unseen_word: float
+    unseen_word: tuple[float, ...]
     weights: WeightTable
 
     @classmethod
-    def fit(cls, trusted: DataFrame, order: int = 3, max_hot_keys: int = 1 << 19) -> KneserNey:
-        """Estimate the model from every ``text`` of ``trusted``. Without any, all texts have perplexity 1."""
+    def fit(cls, trusted: DataFrame, order: int = 3, max_hot_keys: int = 1 << 19, folds: int = 1) -> KneserNey:
+        """Estimate the model from every ``text`` of ``trusted``. A fold without any gives all texts perplexity 1."""
         names = [f"{role}_{n}" for n in range(1, order + 1) for role in ("gram", "context")]
 
         def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in tokens.slices(batches):
-                grams, bounds = _grams(batch["text"], order)
+                grams, bounds, fold = _grams(batch["text"], order, folds, shift=0)
                 predicted = tokens.ranges(bounds[:-1] + 1, np.diff(bounds) - 1)
-                contexts = [np.zeros(len(predicted), np.int64), *grams[predicted - 1, :-1].T]
+                contexts = [np.repeat(fold, np.diff(bounds) - 1), *grams[predicted - 1, :-1].T]
                 yield pa.record_batch([key for pair in zip(grams[predicted].T, contexts) for key in pair], names)
 
         seen = trusted.select(whole_text().alias("text")).mapInArrow(events, ", ".join(f"{n} long" for n in names))
@@ -68,14 +73,14 @@ class KneserNey:
                 above = store(above.groupBy(names[: 2 * n]).agg(F.count("*").alias("n"), F.sum("uses").alias("uses")))
                 levels.insert(0, above)
 
-            uniform, unseen_word, terms, below = 1 / (levels[0].count() + 1), 0.0, [], None
+            unseen_word, terms, below = {}, [], None
             for n, level in enumerate(levels, 1):
                 level = level.withColumns({"discount": _discount(level), "context": F.col(f"context_{n}")})
                 contexts = store(aggregate(level, ["context"], _PER_CONTEXT))
                 level = level.join(broadcast_if_small(contexts.drop("met")), "context")
                 if below is None:
-                    unseen_word = sum(math.log(row.backoff * uniform) for row in contexts.collect())
-                    level = level.withColumn("lower", F.lit(uniform))
+                    unseen_word = {row.context: math.log(row.backoff * row.uniform) for row in contexts.collect()}
+                    level = level.withColumn("lower", F.col("uniform"))
                 else:
                     level = level.join(below.select("key", "p").toDF(f"gram_{n - 1}", "lower"), f"gram_{n - 1}")
                 backed_off = F.col("backoff") * F.col("lower")
@@ -88,21 +93,26 @@ class KneserNey:
 
             summed = reduce(DataFrame.union, terms).groupBy("key")
             weights = keep(summed.agg(F.sum("weight").alias("weight"), F.max("uses").alias("uses")))
-        return cls(order, unseen_word, WeightTable.of(weights, max_hot_keys))
+        by_fold = tuple(unseen_word.get(fold, 0.0) for fold in range(folds))
+        return cls(order, by_fold, WeightTable.of(weights, max_hot_keys))
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``lang``, ``n_words`` and ``perplexity`` for every row; null for a text without words."""
-        order, summaries = self.order, self.weights.summaries
+        """``doc_id``, ``lang``, ``n_words`` and ``perplexity`` for every row; null for a text without words.
+
+        A very long text is scored whole, at a cost in proportion to its length.
+        """
+        order, unseen_word, summaries = self.order, np.array(self.unseen_word), self.weights.summaries
 
         def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in tokens.slices(batches):
-                grams, bounds = _grams(batch["text"], order)
+                grams, bounds, fold = _grams(batch["text"], order, len(unseen_word), shift=1)
                 known = {"doc_id": batch["doc_id"], "lang": batch["lang"], "n_words": np.diff(bounds) - 2}
+                known["unseen"] = unseen_word[fold]
                 yield pa.record_batch(known | summaries.look_up(grams.ravel(), bounds * order))
 
         texts = ids_and_texts(docs, F.col("lang").cast("string"))
-        partial = texts.mapInArrow(looked_up, f"doc_id long, lang string, n_words long, {PARTIAL_SUMS}")
-        perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("total") / (F.col("n_words") + 1) - self.unseen_word))
+        partial = texts.mapInArrow(looked_up, f"doc_id long, lang string, n_words long, unseen double, {PARTIAL_SUMS}")
+        perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("total") / (F.col("n_words") + 1) - F.col("unseen")))
         return self.weights.complete(partial).select("doc_id", "lang", "n_words", perplexity.alias("perplexity"))
 
     def classify(self, docs: DataFrame, keep_percent: int = 90) -> DataFrame:
@@ -118,13 +128,19 @@ class KneserNey:
         return judged.withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For a text's start, each word and its end, a row with the keys of the n-grams that close there, by length."""
+def _grams(texts: pa.Array, order: int, folds: int, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For a text's start, each word and its end, a row with the keys of the n-grams that close there, by length.
+
+    The keys are those of the fold ``shift`` after the text's own, which is returned too.
+    """
     words = Words.of(texts)
-    framed = tokens.frame(words.hashes(), words.bounds, order, _START, _END)
+    hashes = words.hashes()
+    fold = (tokens.sums(hashes, words.bounds).view(np.int64) % folds + shift) % folds
+    framed = tokens.frame(hashes, words.bounds, order, _START, _END)
     closing = tokens.ranges(tokens.bounds_of(words.counts + order + 1)[:-1] + order - 1, words.counts + 2)
     keys = [tokens.hash_windows(framed, n)[closing - n + 1] for n in range(1, order + 1)]
-    return np.column_stack(keys).view(np.int64), tokens.bounds_of(words.counts + 2)
+    salts = np.repeat(tokens.mix(fold.view(np.uint64)), words.counts + 2)
+    return (np.column_stack(keys) ^ salts[:, None]).view(np.int64), tokens.bounds_of(words.counts + 2), fold
 
 
 def _discount(level: DataFrame) -> Column:

@@ -85,12 +85,13 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_decisions(spark: SparkSession, sf_dir: str, max_trusted_bytes: int = MAX_TRUSTED_BYTES) -> DataFrame:
     """Each document's perplexity, and whether it is among the best 90% of its language.
 
-    The trigram model is fitted on at most ``max_trusted_bytes`` of the documents labelled as good.
+    Two trigram models are fitted on at most ``max_trusted_bytes`` of the documents labelled as good, shared equally
+    among the languages. Every document is scored by the one that has seen neither it nor a copy of it.
     """
     docs = read_documents(spark, sf_dir)
-    good = read_corpus_table(spark, sf_dir, "labels").where("quality = 1").selectExpr("doc_id", "quality AS label")
-    trusted = labelled_sample(docs, good, max_trusted_bytes).repartition(spark.sparkContext.defaultParallelism)
-    return KneserNey.fit(trusted).classify(docs)
+    good = docs.join(read_corpus_table(spark, sf_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
+    trusted = labelled_sample(docs, good.selectExpr("doc_id", "coalesce(lang, '') AS label"), max_trusted_bytes)
+    return KneserNey.fit(trusted.repartition(spark.sparkContext.defaultParallelism), folds=2).classify(docs)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -75,6 +75,12 @@ def test_each_language_has_its_own_threshold_and_odd_rows_a_defined_result(spark
     assert spoken[0]["threshold"] == pytest.approx(np.percentile([row["perplexity"] for row in spoken], 90))
 
 
+def test_with_folds_a_trusted_text_is_no_likelier_than_any_other(spark):
+    docs = corpus(spark, [(n, zipf_text(n, 200), "a") for n in range(80)], "lang string")
+    found = [row[-1] for row in tuples(KneserNey.fit(docs.where("doc_id < 40"), folds=2).perplexities(docs))]
+    assert np.median(found[:40]) == pytest.approx(np.median(found[40:]), rel=0.15) and 100 < min(found) < 300
+
+
 def test_empty_tables(spark):
     docs = corpus(spark, [(1, "any text", "a")], "lang string")
     model = KneserNey.fit(docs.limit(0))

@@ -70,8 +70,7 @@ def test_classifiers_do_well_on_held_out_documents(spark, folder):
     assert (toxicity.predicted == toxicity.toxic).mean() > 0.95
     languages = beside(queries.predicted_languages(spark, folder), folder, "documents").query("held_out")
     assert (languages.lang_pred == languages.lang).mean() > 0.98
-    # A model of a tenth of the good documents has not seen the others.
-    quality = beside(queries.quality_decisions(spark, folder, max_trusted_bytes=90_000), folder, "labels")
+    quality = beside(queries.quality_decisions(spark, folder), folder, "labels")
     assert brute_force_auc(zip(quality.quality, -quality.perplexity)) > 0.9
     assert quality.query("quality == 1").keep.mean() > 0.97
 
@@ -125,6 +124,7 @@ def test_every_stage_takes_effect_and_spares_odd_rows(spark, folder):
         "token = abcdef123",
     ]
     rows = [*enumerate([*ODD_TEXTS, prose(1, 200)]), (3, "one"), (None, "no id"), *enumerate(planted, start=100)]
+    rows.append((200, prose(3, 200_000)))
     docs, changed = corpus(spark, rows, "lang string, source string, n_chars long"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = keep(stage(spark, docs, folder))
