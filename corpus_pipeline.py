@@ -1,15 +1,16 @@
 """From raw documents to a training mix: drop toxic texts, near copies and benchmark leaks, redact secrets, and mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the ``documents``,
-``labels`` and ``benchmark`` tables. Stages keep all columns, an empty input gives an empty output, and a null or
-empty text passes every filter.
+``labels`` and ``benchmark`` tables. Stages keep all columns, but for one named ``copy``, which the mix replaces. An
+empty input gives an empty output, and a null or empty text passes every filter. A very long text is judged whole, at
+a cost in proportion to its length. Repeated rows are judged alike, and one of them stays among the near duplicates.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskward.llm.corpus import keep, read_corpus_table, read_documents, scratch
+from riskward.llm.corpus import keep, read_corpus_table, read_documents, relay
 from riskward.llm.decontamination import decontaminate
 from riskward.llm.jaccard import JaccardJoin
 from riskward.llm.mixing import repeat_documents, source_sizes
@@ -29,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark. Items of fewer than five words only raise a warning."""
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -53,10 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
+    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again.
+
+    At most two copies of the corpus are stored at any time.
+    """
     docs = read_documents(spark, sf_dir)
     *filters, (_, last) = STAGES
-    with scratch(spark) as store:
+    with relay(spark) as store:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
