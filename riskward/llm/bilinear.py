@@ -142,8 +142,10 @@ def _summed(*uses: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarra
     used[numbers] = 1
     rows = np.flatnonzero(used != 0)
     used[rows] = np.arange(len(rows)) * width
-    total, places = np.zeros(len(rows) * width, uses[-1][1].dtype), used[numbers][:, None] + np.arange(width)
-    np.add.at(total, places.ravel(), np.concatenate([gradients.ravel() for _, gradients in uses]))
+    places, values = used[numbers][:, None] + np.arange(width), np.concatenate([part.ravel() for _, part in uses])
+    # Unpickled arrays have a copy of their dtype, on which ``add.at`` is ten times slower than on NumPy's own.
+    total = np.zeros(len(rows) * width, values.dtype.type)
+    np.add.at(total, places.ravel(), values.view(total.dtype))
     return rows, total.reshape(-1, width)
 
 
