@@ -40,7 +40,7 @@ class Grid:
     offset: int = 0
 
     def points(self, embeddings: DataFrame, dimensions: int = 0) -> DataFrame:
-        """``vec_id`` and ``x`` for the rows whose entries are all finite, filled up to ``dimensions`` as if by zeros."""
+        """``vec_id`` and ``x`` of the rows whose entries are all finite, filled up to ``dimensions`` by zeros."""
         usable = embeddings.where("forall(embedding, c -> abs(double(c)) < double('Infinity'))")
         steps = f"double(c) * {float(self.scale)!r}D"
         error = "raise_error(concat('The entry ', c, ' is too large for the grid; choose a smaller scale'))"
@@ -51,7 +51,7 @@ class Grid:
 
 @dataclass(frozen=True)
 class Whitening:
-    """``size`` fitted points with their ``sums``, and the leading ``components`` as columns, with their ``variances``."""
+    """``size`` fitted points with their ``sums``, and the leading ``components`` (columns) with their variances."""
 
     grid: Grid
     size: int
@@ -81,7 +81,7 @@ class Whitening:
         return [variance / self.total_variance for variance in self.variances.tolist()]
 
     def transform(self, embeddings: DataFrame) -> DataFrame:
-        """``vec_id``, the ``whitened`` vector and ``deviation`` for each usable row, whatever its id, without a shuffle.
+        """``vec_id``, the ``whitened`` vector and ``deviation`` for each usable row, whatever its id.
 
         ``deviation`` is the exact squared distance from the mean times the square of ``size``; null from 10³⁸ on.
         Entries beyond the fitted dimensions are ignored.
