@@ -51,11 +51,12 @@ def open_requests(rows: DataFrame, text: Sql) -> DataFrame:
     located = extend(parsed, {"wrapped": f"coalesce(_outline.wrapped, {_part('.modelInput', 'variant')} IS NOT NULL)"})
     listed_ids = from_json(f"_outline.data['{ENTITY_KEY}']", "array<variant>")
     unparsed = "transform_values(_outline.data, (key, _) -> CAST(NULL AS array<variant>))"
+    parsed_whole = f"{is_whole('_parsed')} AND {_part('', 'struct<_: int>')} IS NOT NULL"
     opened = project_once(
         located,
         [*keep, "wrapped"],
         {
-            "_is_object": f"_outline IS NOT NULL OR {is_whole('_parsed')} AND {_part('', 'struct<_: int>')} IS NOT NULL",
+            "_is_object": f"_outline IS NOT NULL OR ({parsed_whole})",
             "entity_ids": f"coalesce({_data(f'.{ENTITY_KEY}', 'array<variant>')}, {listed_ids})",
             "lists": features_of(f"coalesce({_data('', 'map<string, array<variant>>')}, {unparsed})"),
             "list_texts": features_of("_outline.data"),

@@ -38,7 +38,8 @@ def filed_score_tracing(spark: SparkSession, inputs: Inputs, out_dir: str | None
     placed = materialize(filings.join(sources, "second", "left"))
     nearest = nearest_points(placed, replayed, ["log_row"], "score")
     matches = nearest.selectExpr("log_row", "score", "point.pos", "point.score AS replayed_score")
-    patients = matches.join(requests.selectExpr("log_row", "posexplode(csns) AS (pos, csn)"), ["log_row", "pos"], "left")
+    entities = requests.selectExpr("log_row", "posexplode(csns) AS (pos, csn)")
+    patients = matches.join(entities, ["log_row", "pos"], "left")
     traces = placed.join(patients, ["log_row", "score"], "left").selectExpr(
         *("filing_id", "timestamp_seconds(second) AS entered_at", "score", "log_row", "lag_seconds"),
         *("pos", "csn", "replayed_score", "score - replayed_score AS gap"),

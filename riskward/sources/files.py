@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from riskward.functions.sql import Sql, array, column, literal, one_of
+from riskward.functions.sql import Sql, array, column, literal, one_of, replace_pattern
 from riskward.operators.columns import aggregate, conform, infer_types, project, stack
 from riskward.session import cached, collect_at_most
 from riskward.sources.preambles import after_header
@@ -91,8 +91,9 @@ def _scans(spark: SparkSession, path: str, names: Sequence[str], header: bool) -
         return f"first(if(opens, {value}, NULL), true)"
 
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    unquoted = replace_pattern("lower(value)", r'[\r"\x{FEFF}]')
     traits = {
-        "first_line": of_first_line(r"""xxhash64(lower(regexp_replace(value, '[\r"\ufeff]', '')))""" if header else "0"),
+        "first_line": of_first_line(f"xxhash64({unquoted})"),
         "is_windows": of_first_line(r"endswith(value, '\r')"),
         "is_odd": r"""bool_or(contains(value, '\r"'))""",
     }

@@ -40,7 +40,7 @@ def test_results_are_the_same_when_most_requests_count_as_large(spark, awkward,
 def test_a_request_of_150_mb_is_unpacked_by_many_tasks_and_stops_no_other(spark):
     ids = "to_json(transform(sequence(0, n - 1), i -> array(string(i), 'CSN')))"
     texts = "to_json(transform(sequence(0, n - 1), i -> rpad(string(i), 50000, ' x')))"
-    message = f"""concat('{{"Data": {{"procedure_text": ', {texts}, ', "EntityId": ', {ids}, if(id = 2, '}}', '}}}}'))"""
+    message = f"""concat('{{"Data":{{"procedure_text":', {texts}, ',"EntityId":', {ids}, if(id = 2, '}}', '}}}}'))"""
     sizes = spark.range(3, numPartitions=1).selectExpr("id", "if(id = 0, 3000, 2) AS n")
     sent = sizes.selectExpr("id", f"{message} AS log_message")
     patients = unpacking.unpack_requests(sent, "log_message", NameMap(()), ["procedure_text"], ["id"], True)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from riskward.models.trees import Node, TreeModel, models_table
-from riskward.plans import alignment, audit, drift, feed_quality, loading, reconciliation
+from riskward.plans import alignment, audit, cohort, drift, feed_quality, loading, recodes, reconciliation, requests
 from tests.support import frame, inputs_with, request, table, tuples
 
 FIRST, SECOND = date(2024, 9, 1), date(2024, 9, 2)
@@ -111,3 +111,59 @@ def test_one_odd_value_in_any_file_decides_a_columns_type(spark, tmp_path, out):
     ]
     stored = spark.read.parquet(str(Path(out, "cases")))
     assert dict(stored.dtypes) == {"id": "bigint", "x": "double", "code": "string", "gone": "string"}
+
+
+def test_request_cells_are_typed_by_the_name_map(spark):
+    names = [(1, "feed", "pulse", "Heart Rate", "hr", "float", []), (2, "feed", "dispo", "Plan", "dispo", "str", [])]
+    message = request(["a", "b"], **{"Heart Rate": [" 72 ", "<4"], "Plan": ["ICU", "-1"], "New": [[], "7"]})
+    log = table(spark, "payload_log", [(1, 1, message)])
+    assert tuples(requests.request_cells(spark, {"name_map": table(spark, "name_map", names), "payload_log": log})) == [
+        (1, 0, "Heart Rate", "pulse", None, 72, False),
+        (1, 0, "New", "New", None, None, False),
+        (1, 0, "Plan", "dispo", "ICU", None, False),
+        (1, 1, "Heart Rate", "pulse", None, None, True),
+        (1, 1, "New", "New", "7", None, False),
+        (1, 1, "Plan", "dispo", None, None, False),
+    ]
+
+
+def test_lab_texts_are_cleaned_and_then_looked_up(spark):
+    levels = [{"lab_text": text, "lab_level": level} for text, level in (("0", 1), ("1", 2), ("5", 3))]
+    texts = ["Not Detected", "Repeatedly REACTIVE", "<5", "Cancelled", "see note", "odd", "nan"]
+    inputs = {
+        "name_map": table(spark, "name_map", [(1, "feed", "hep_c", "Hep C", "hep_c", "str", levels)]),
+        "live_feed": table(spark, "live_feed", [{"feed_id": n, "hep_c": text} for n, text in enumerate(texts)]),
+    }
+    found = [row[2:] for row in tuples(recodes.lab_text_levels(spark, inputs).where("lab = 'hep_c'"))]
+    assert found == [("0", 1), ("1", 2), ("5", 3), (None, 0), ("0", 1), ("odd", 0), (None, 0)]
+
+
+def test_quantiles_of_both_sides_skip_missing_values_and_interpolate(spark):
+    feed = [{"feed_id": n, "age_years": age} for n, age in enumerate(["20", "30", "70", "-1", "junk"])]
+    cases = [{"caseid": n, "age": age} for n, age in enumerate([40.0, 60.0, -1.0, float("nan")])]
+    inputs = inputs_with(live_feed=table(spark, "live_feed", feed), preop_cases=table(spark, "preop_cases", cases))
+    found = tuples(drift.quantile_drift(spark, inputs).where("field_name = 'age_years' AND percent % 25 = 0"))
+    assert [row[1:] for row in found] == [(0, 20, 40), (25, 25, 45), (50, 30, 50), (75, 50, 55), (100, 70, 60)]
+
+
+def test_replayed_scores_are_set_against_every_stored_one(spark):
+    def result(*scores: str) -> str:
+        return json.dumps({"Outputs": {"Classification1": {"Scores": {"ICU": {"Values": scores}}}}})
+
+    even_odds = {"icu": TreeModel(((Node(None, None, None, None, None, 0.0, 1.0),),))}
+    files = [("row_1", result("40", "nan")), ("again/1", result("54", "47", "9")), ("row_3", result("1"))]
+    inputs = inputs_with(
+        model_trees=models_table(spark, even_odds),
+        payload_log=table(spark, "payload_log", [(1, 1, request(["a", "b"])), (2, 2, request(["c"]))]),
+        replay_files=table(spark, "replay_files", files),
+    )
+    found = tuples(reconciliation.replay_regression_check(spark, inputs))
+    assert found == [(1, 2, 5, 3, 3, 10), (2, 1, 0, 0, None, None), (3, 0, 1, 0, None, None)]
+
+
+def test_the_comorbidity_index_adds_age_points_and_weighted_flags(spark):
+    healthy = dict.fromkeys("chf pad tia_stroke dementia cirrhosis dm outpatient_insulin copd ckd cancer_hx".split(), 0)
+    cases = [{"age": 49.9}, {"age": 70, "dm": 1, "ckd": 1}, {"cancer_hx": 1}, {"age": 80, "pad": float("nan")}]
+    registry = table(spark, "preop_cases", [healthy | case | {"caseid": n} for n, case in enumerate(cases)] * 2)
+    _, indexes, survivals = zip(*tuples(cohort.comorbidity_index(spark, {"preop_cases": registry})))
+    assert indexes == (0, 6, 2, None) and survivals == pytest.approx((0.983, 0.02245, 0.90147, None), abs=1e-5)

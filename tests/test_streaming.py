@@ -196,8 +196,8 @@ def test_a_later_run_over_a_result_folder_opens_only_its_new_files(spark, tmp_pa
             (folder / name).write_text(json.dumps(document) if values else "")
         # A copied file may keep a time of long ago.
         os.utime(folder / name, (1, 1))
-        job = ReplayProgress(spark, out)
-        job.start(read_arrivals(spark, str(folder), "replay_files"), table(spark, "payload_log", log)).awaitTermination()
+        job, arriving = ReplayProgress(spark, out), read_arrivals(spark, str(folder), "replay_files")
+        job.start(arriving, table(spark, "payload_log", log)).awaitTermination()
         return tuples(job.read())
 
     assert run(row_1=["1", "nan"], row_2=None)[:3] == [
