@@ -2,8 +2,8 @@
 
 The root covers sections, a section covers paragraphs (lines), and a paragraph covers its sentences, so that an
 edit can be placed within a long paragraph too. A section ends with a blank line, or with a paragraph whose digest
-is in the lowest eighth. A long sentence, as in text without such marks, is cut further after the words that a
-checksum picks. All those ends depend on content only: an insertion leaves all other branches as they were.
+is in the lowest eighth. A sentence that is very long or fills a line, as in unmarked text, is cut further after the
+words that a checksum picks. All those ends depend on content only: an insertion leaves other branches as they were.
 Nothing is normalised, so two roots are equal exactly when the texts are.
 """
 
@@ -18,7 +18,9 @@ from riskward.llm.corpus import ids_and_texts, keep
 _SENTENCE = r"[^.!?]*+[.!?]++\x20*+|[^.!?]++"
 # An ASCII word, or one character of a script that may have no spaces.
 _WORD = r"(?s)(?:[!-~]{1,16}|.)\x20*"
-_LONG_SENTENCE_BYTES = 160
+# Where the checksum picks no word, as in a text that repeats a few, a piece ends by its length.
+_PIECE = r"[^\n]{1,128}"
+_LONG_SENTENCE_BYTES = 512
 _BYTES_PER_PIECE = 64
 _DIGEST_LENGTH = 64
 
@@ -48,19 +50,20 @@ def _leaf(sentence: Column) -> Column:
     return F.struct(digest.alias("digest"), F.length(sentence).alias("length"))
 
 
-def _pieces(sentence: Column) -> Column:
+def _pieces(sentence: Column, line: Column) -> Column:
     def marked(word: Column) -> Column:
         ends_piece = F.crc32(word) % _BYTES_PER_PIECE < F.octet_length(word)
         return F.when(ends_piece, F.concat(word, F.lit("\n"))).otherwise(word)
 
     lines = F.array_join(F.transform(F.regexp_extract_all(sentence, F.lit(_WORD), 0), marked), "")
-    is_long = F.octet_length(sentence) > _LONG_SENTENCE_BYTES
-    return F.when(is_long, F.array_remove(F.split(lines, "\n"), "")).otherwise(F.array(sentence))
+    is_long = F.octet_length(sentence) > F.when(sentence == line, _BYTES_PER_PIECE).otherwise(_LONG_SENTENCE_BYTES)
+    return F.when(is_long, F.regexp_extract_all(lines, F.lit(_PIECE), 0)).otherwise(F.array(sentence))
 
 
 def _paragraphs(lines: Column) -> Column:
     def paragraph(line: Column, next_start: Column) -> Column:
-        sentences = F.transform(F.flatten(F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), _pieces)), _leaf)
+        pieces = F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), lambda sentence: _pieces(sentence, line))
+        sentences = F.transform(F.flatten(pieces), _leaf)
         return _branch("sentences", sentences, (next_start - F.length(line) - 1).alias("start"))
 
     return F.zip_with(lines, running(F.transform(lines, lambda line: F.length(line) + 1)), paragraph)

@@ -16,18 +16,18 @@ def brute_force_root(text):
     def digest(*parts):
         return sha256(":".join(parts).encode()).hexdigest()
 
-    def pieces(sentence):
-        cut, is_long = [""], len(sentence.encode()) > 160
+    def pieces(sentence, line):
+        cut, is_long = [""], len(sentence.encode()) > (64 if sentence == line else 512)
         for word in re.findall(r"(?s)(?:[!-~]{1,16}|.) *", sentence):
             cut[-1] += word
             if is_long and zlib.crc32(word.encode()) % 64 < len(word.encode()):
                 cut.append("")
-        return filter(None, cut)
+        return [piece[at : at + 128] for piece in cut for at in range(0, len(piece), 128)]
 
     sections, open_section = [], []
     for line in (text or "").split("\n"):
         sentences = re.findall(r"[^.!?]*[.!?]+ *|[^.!?]+", line)
-        leaves = (digest("text", piece) for sentence in sentences for piece in pieces(sentence))
+        leaves = (digest("text", piece) for sentence in sentences for piece in pieces(sentence, line))
         open_section.append(digest("sentences", *leaves))
         if not line or open_section[-1][0] in "01":
             sections, open_section = [*sections, digest("paragraphs", *open_section)], []
