@@ -11,6 +11,7 @@ An event is a row of preceding symbols followed by the one to predict.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -24,9 +25,9 @@ _CLASSES = 128
 _NOISE_CLASSES = 8
 # Events that share their noise classes, which turns the products with those into matrix products.
 _GROUP = 32
-_MAX_BATCH = 48 * _GROUP
+_MAX_BATCH = 128 * _GROUP
 _MIN_STEPS = 16
-_SCORES_AT_ONCE = 1 << 17
+_SCORES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,8 @@ class Network:
         _, outputs, class_outputs, _ = self.parts(weights)
         order = np.argsort(self.classes[events[:, -1]].astype(np.uint8), kind="stable")
         events, result = events[order], np.empty(len(events))
-        predicted, own = self._predict(weights, events)[1], self.classes[events[:, -1]]
+        batches, own = np.array_split(events, len(events) // _MAX_BATCH + 1), self.classes[events[:, -1]]
+        predicted = np.concatenate([self._predict(weights, batch)[1] for batch in batches])
         logs = _log_softmax(predicted, class_outputs, sums(self.frequencies, self.class_bounds), own)
         for first, end in pairwise(run_bounds(own)):
             members = slice(*self.class_bounds[own[first] : own[first] + 2])
@@ -132,27 +134,34 @@ class Trainer:
             rows, gradients = self._network.gradients(self.weights, batch, noise_classes, noise_symbols)
             self._squares[rows] += np.einsum("nd,nd->n", gradients, gradients) / gradients.shape[1]
             gradients *= (self._rate / np.sqrt(self._squares[rows]))[:, None]
-            self.weights[rows] = self.weights.take(rows, axis=0) - gradients
+            _as_records(self.weights).put(rows, _as_records(self.weights.take(rows, axis=0) - gradients))
+
+
+def _as_records(matrix: np.ndarray) -> np.ndarray:
+    """A view with each row as one element, which NumPy copies in one go."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")
 
 
 def _summed(*uses: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows among pairs of row numbers and their gradients, and the sum for each."""
-    numbers, width = np.concatenate([rows.ravel() for rows, _ in uses]), uses[-1][1].shape[-1]
-    used = np.zeros(numbers.max() + 1, np.int32)
-    used[numbers] = 1
-    rows = np.flatnonzero(used != 0)
-    used[rows] = np.arange(len(rows)) * width
-    places, values = used[numbers][:, None] + np.arange(width), np.concatenate([part.ravel() for _, part in uses])
+    numbers = np.sort(np.concatenate([rows.ravel() for rows, _ in uses], dtype=np.int32))
+    rows, slots = numbers[run_bounds(numbers)[:-1]].astype(np.intp), np.empty(numbers[-1] + 1, np.intp)
+    slots[rows] = np.arange(len(rows))
     # Unpickled arrays have a copy of their dtype, on which ``add.at`` is ten times slower than on NumPy's own.
-    total = np.zeros(len(rows) * width, values.dtype.type)
-    np.add.at(total, places.ravel(), values.view(total.dtype))
-    return rows, total.reshape(-1, width)
+    total = np.zeros((len(rows), uses[-1][1].shape[-1]), uses[-1][1].dtype.type)
+    # Read as complex numbers, two entries are added at a time.
+    entries = total if total.shape[1] % 2 else total.view(f"c{2 * total.itemsize}")
+    places = np.arange(entries.size).reshape(entries.shape)
+    for used, gradients in uses:
+        np.add.at(entries.ravel(), places.take(slots[used], axis=0).ravel(), gradients.ravel().view(entries.dtype))
+    return rows, total
 
 
 def _log_softmax(predicted: np.ndarray, outputs: np.ndarray, frequencies: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     outputs = np.column_stack([outputs[:, :-1], outputs[:, -1] + np.log(frequencies / frequencies.sum())])
     outputs, ones = outputs.astype(predicted.dtype), np.ones(len(outputs), predicted.dtype)
+    in_bits = np.ascontiguousarray(outputs.T) / math.log(2)
     blocks = np.array_split(predicted, len(predicted) * len(outputs) // _SCORES_AT_ONCE + 1)
     # Noise-contrastive training keeps the sums near one, so the exponentials need no shifting.
-    totals = np.concatenate([np.exp(scores := block @ outputs.T, out=scores) @ ones for block in blocks])
+    totals = np.concatenate([np.exp2(scores := block @ in_bits, out=scores) @ ones for block in blocks])
     return np.einsum("nd,nd->n", predicted, outputs.take(chosen, axis=0)) - np.log(totals)
