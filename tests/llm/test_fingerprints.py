@@ -17,10 +17,12 @@ def brute_force_root(text):
         return sha256(":".join(parts).encode()).hexdigest()
 
     def pieces(sentence, line):
-        cut, is_long = [""], len(sentence.encode()) > (64 if sentence == line else 512)
+        if len(sentence.encode()) <= (64 if sentence == line else 512):
+            return [sentence]
+        cut = [""]
         for word in re.findall(r"(?s)(?:[!-~]{1,16}|.) *", sentence):
             cut[-1] += word
-            if is_long and zlib.crc32(word.encode()) % 64 < len(word.encode()):
+            if zlib.crc32(word.encode()) % 64 < len(word.encode()):
                 cut.append("")
         return [piece[at : at + 128] for piece in cut for at in range(0, len(piece), 128)]
 
