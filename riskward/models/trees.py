@@ -10,6 +10,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from riskward.functions.sql import Sql, array, literal, one_of
 from riskward.models import kernels
@@ -157,8 +159,9 @@ def load_models(table: DataFrame, names: Sequence[str]) -> dict[str, TreeModel]:
 def models_table(spark: SparkSession, models: Mapping[str, TreeModel]) -> DataFrame:
     """The ``model_trees`` table that ``load_models`` reads."""
     trees = [(name, tree) for name, model in models.items() for tree in model.trees]
-    rows = [(tree_id, name, [tuple(node) for node in tree]) for tree_id, (name, tree) in enumerate(trees, start=1)]
-    return spark.createDataFrame(rows, ddl(TABLES["model_trees"]))
+    nodes = pa.array([tree for _, tree in trees], to_arrow_type(DataType.fromDDL(TABLES["model_trees"]["nodes"])))
+    columns = {"tree_id": range(1, len(trees) + 1), "model_name": [name for name, _ in trees], "nodes": nodes}
+    return spark.createDataFrame(pa.table(columns), ddl(TABLES["model_trees"]))
 
 
 def with_margins(
