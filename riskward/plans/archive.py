@@ -21,6 +21,7 @@ from riskward.sources.tables import Inputs, read_table
 # Up to this many entries get their number by broadcast, so that no payload moves at all.
 MAX_BROADCAST_ENTRIES = 2_000_000
 MAX_DAYS_PER_DELIVERY = 100_000
+MAX_DELIVERIES_PER_READ = 1_000_000
 
 _ARCHIVE = """
     log_row bigint, error_id bigint, day_label string, entry_name string, payload string, checksum bigint,
@@ -35,9 +36,9 @@ _FOLDER = f"if({matches('day_label', r'\A(NA|[0-9_]{1,10})\z')}, day_label, conc
 def add_to_archive(log: DataFrame, archive_dir: str) -> None:
     """Add the repaired requests of a log report to ``payloads``, a folder per day, unless they are there already.
 
-    A log runs in order of time, so each task writes to few days and the payloads need no shuffle by day. Only the
-    folders of the report's own days are opened. Its entries count once its receipt is in ``deliveries``, which is
-    written last, so a delivery that crashes adds nothing and can simply be made again.
+    A log runs in order of time, so each task writes to few days and the payloads need no shuffle by day. A
+    report's entries count once its receipt is in ``deliveries``, which is written last, so a delivery that crashes
+    adds nothing and can simply be made again. Only the folders and receipts of the report's own days are opened.
     """
     spark, delivery = log.sparkSession, uuid.uuid4().hex
     label = "coalesce(nullif(replace(record_creation_date, '/', '_'), ''), 'NA')"
@@ -63,11 +64,19 @@ def add_to_archive(log: DataFrame, archive_dir: str) -> None:
 
 def read_archive(spark: SparkSession, archive_dir: str, days: Iterable[str] | None = None) -> DataFrame:
     """The entries of all finished deliveries; with ``days``, only those in the folders of these names."""
-    finished, root = child_names(spark, f"{archive_dir}/deliveries"), f"{archive_dir}/payloads"
+    receipts, root = f"{archive_dir}/deliveries", f"{archive_dir}/payloads"
     folders = [root] if days is None else [path for day in days if exists(spark, path := f"{root}/day={day}")]
-    reader = spark.read.option("basePath", root) if folders else spark.read
+    reader = (spark.read.option("basePath", root) if folders else spark.read).schema(_ARCHIVE)
+    if days is None:
+        finished = child_names(spark, receipts)
+    else:
+        named = reader.parquet(*folders).select("delivery").dropna().distinct()
+        begun = collect_at_most(named, MAX_DELIVERIES_PER_READ, "The list of these days' deliveries")
+        finished = [delivery for (delivery,) in begun if exists(spark, f"{receipts}/{delivery}")]
+    # Files are listed after the receipts, so no file of a finished delivery is missed.
+    entries = reader.parquet(*folders)
     # Entries from before there were receipts name no delivery.
-    return reader.schema(_ARCHIVE).parquet(*folders).where(f"delivery IS NULL OR {one_of('delivery', finished)}")
+    return entries.where(f"delivery IS NULL OR {one_of('delivery', finished)}")
 
 
 def payload_archive(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:

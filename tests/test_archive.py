@@ -37,11 +37,12 @@ def test_another_report_with_the_same_row_numbers_loses_nothing(spark, out):
     ]
 
 
-def test_a_delivery_opens_only_its_own_days(spark, out):
+def test_a_delivery_opens_only_its_own_days_and_lists_no_receipts(spark, out, monkeypatch):
     log = [(1, 1, "a", None, "9/1/2024"), (2, 2, "b", None, "9/2/2024"), (3, 3, "c", None, "9/3/2024")]
     archived(spark, out, log[:2])
     for path in Path(out, "payloads", "day=9_1_2024").glob("*.parquet"):
         path.write_text("spoilt on purpose, so that opening it would fail")
+    monkeypatch.setattr(archive, "child_names", lambda *_: pytest.fail("all receipts were listed"))
     archive.add_to_archive(table(spark, "payload_log", log[1:]), out)
     assert tuples(archive.read_archive(spark, out, ["9_2_2024", "9_3_2024"]).select("payload")) == [("b",), ("c",)]
     assert archive.read_archive(spark, out, ["1_1_2000"]).isEmpty()
