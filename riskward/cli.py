@@ -6,7 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -43,14 +43,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _parameters(job: Callable[..., DataFrame], settings: dict[str, str]) -> dict[str, Any]:
-    """The job's keyword arguments, each converted to the type of its default."""
-    defaults = {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
-    if "out_dir" in settings and "out_dir" not in defaults:
+    """The job's keyword arguments, each converted to the type of its default or, if that is None, its declared one."""
+    types = {
+        name: get_args(parameter.annotation)[0] if parameter.default is None else type(parameter.default)
+        for name, parameter in list(inspect.signature(job, eval_str=True).parameters.items())[2:]
+    }
+    if "out_dir" in settings and "out_dir" not in types:
         raise ValueError(f"{job.__name__} writes nothing itself; use --result to store its table")
-    if unknown := sorted(set(settings) - set(defaults)):
+    if unknown := sorted(set(settings) - set(types)):
         raise ValueError(f"{job.__name__} has no parameter {', '.join(unknown)}")
     converters = {int: int, float: float, tuple: lambda text: tuple(text.split(","))}
-    return {name: converters.get(type(defaults[name]), str)(text) for name, text in settings.items()}
+    return {name: converters.get(types[name], str)(text) for name, text in settings.items()}
 
 
 def _run_batch(job: Callable[..., DataFrame], inputs: Inputs, parameters: dict[str, Any], path: str | None) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskward.functions.sql import array, column, literal
-from riskward.models.learners import DEPTH, LEAF_CASES, TrainedModel, boosted_trees, load_as_trees, logistic_regression
+from riskward.models.learners import FIRST_ORDER, TrainedModel, boosted_trees, load_as_trees, logistic_regression
 from riskward.models.linear import LinearExplainer
 from riskward.models.report import ReportScorer
 from riskward.operators.columns import aggregate, extend
@@ -62,13 +62,15 @@ def trained_tree_contributions(
     spark: SparkSession,
     inputs: Inputs,
     out_dir: str | None = None,
-    max_depth: int = DEPTH,
-    min_leaf_cases: int = LEAF_CASES,
-    min_info_gain: float = 0.0,
+    max_depth: int | None = None,
+    min_leaf_cases: int | None = None,
+    min_info_gain: float | None = None,
+    method: str = FIRST_ORDER,
 ) -> DataFrame:
     """Train a new mortality model, save it as ``model``, and score and explain the exported patients with it."""
+    learner = boosted_trees(max_depth, min_leaf_cases, min_info_gain, method)
     folder, data = f"{out_dir or fresh_dir(spark, 'trained-trees')}/model", TrainingSet.load(spark, inputs)
-    data.train("mortality", data.plain_preparation(), boosted_trees(max_depth, min_leaf_cases, min_info_gain), folder)
+    data.train("mortality", data.plain_preparation(), learner, folder)
     scorer = ReportScorer({"mortality": load_as_trees(spark, folder)}, data.features)
     contributions = scorer.contributions(_patients(spark, inputs, scorer), ["row_id"])
     return contributions.selectExpr("row_id", "feature", "score", "margin", "base", "log_odds", "points")

@@ -11,12 +11,13 @@ Each stage is a folder of the release that appears only once it is complete::
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskward.functions.sql import double, literal
-from riskward.models.learners import DEPTH, LEAF_CASES, Learner, TrainedModel, boosted_trees
+from riskward.models.learners import FIRST_ORDER, Learner, TrainedModel, boosted_trees
 from riskward.operators.columns import project, stack
 from riskward.operators.responses import SCORE_NAMES
 from riskward.operators.sampling import with_split
@@ -36,9 +37,10 @@ def model_release(
     out_dir: str | None = None,
     version: str = "1.0",
     sample_size: int = 8,
-    max_depth: int = DEPTH,
-    min_leaf_cases: int = LEAF_CASES,
-    min_info_gain: float = 0.0,
+    max_depth: int | None = None,
+    min_leaf_cases: int | None = None,
+    min_info_gain: float | None = None,
+    method: str = FIRST_ORDER,
 ) -> DataFrame:
     """Build a release and return its smoke test.
 
@@ -46,9 +48,8 @@ def model_release(
     other settings, which would mix two releases.
     """
     release = out_dir or fresh_dir(spark, "release")
-    boosting = {"max_depth": max_depth, "min_leaf_cases": min_leaf_cases, "min_info_gain": min_info_gain}
-    learner = boosted_trees(**boosting)
-    _claim(spark, release, {"version": version, "sample_size": sample_size, **boosting})
+    learner = boosted_trees(max_depth, min_leaf_cases, min_info_gain, method)
+    _claim(spark, release, {"version": version, "sample_size": sample_size, **asdict(learner)})
 
     def model_stage(name: str) -> None:
         publish(spark, f"{release}/{name}", partial(_build_model, spark, learner, release, name, version))

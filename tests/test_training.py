@@ -175,6 +175,17 @@ def test_boosting_settings_are_the_callers_at_every_size(spark):
     assert (chosen.getMaxDepth(), chosen.getMinInstancesPerNode(), chosen.getMinInfoGain()) == (15, 7, 0.5)
 
 
+@pytest.mark.parametrize("setting", [{"method": "third_order"}, {"max_depth": 16}, {"min_leaf_cases": 0}])
+def test_impossible_boosting_settings_are_refused(setting):
+    with pytest.raises(ValueError, match=next(iter(setting))):
+        learners.boosted_trees(**setting)
+
+
+def test_partitions_grow_once_there_are_enough_of_them():
+    sizes = (1, 15_001, 10**6, 10**8, 10**10)
+    assert list(map(learners.training_partitions, sizes)) == [1, 2, 67, 1024, 40_000]
+
+
 def test_a_feature_added_to_the_name_map_reaches_training_scoring_and_explaining(spark, tmp_path, out):
     kinds = {"lactate": "float", "age": "float", "ward": "str"}
     names = table(spark, "name_map", [(n, "report", x, x, f"preop_{x}", kinds[x], []) for n, x in enumerate(kinds)])
