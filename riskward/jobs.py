@@ -33,6 +33,7 @@ from riskward.plans import (
     scoring,
     tracing,
     training,
+    tree_review,
 )
 from riskward.sources.name_map import NameMap
 from riskward.sources.tables import Inputs, read_table
@@ -138,6 +139,8 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         backtest.cohort_backtest,
         backtest.backtest_auc,
         backtest.approx_backtest_auc,
+        tree_review.tree_node_audit,
+        tree_review.tree_learning_curve,
     )
 }
 

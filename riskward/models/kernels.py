@@ -15,6 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A tree is a list of (input place, threshold, left child, right child, null child, leaf value, cover).
 Tree = Sequence[tuple]
 
+NODE_SUMS = ("cases", "events", "gradient", "cover", "expected", "loss", "squared_error", "nulls")
+
 
 def to_matrix(lists: pa.Array) -> np.ndarray:
     """Equally long lists of doubles as the rows of a matrix, with NaN for null."""
@@ -65,6 +67,32 @@ def margins(trees: Sequence[Tree], by_input: np.ndarray) -> np.ndarray:
     return total
 
 
+def node_sums(trees: Sequence[Tree], by_input: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree in turn, a row of ``NODE_SUMS`` per node over the cases that reach it."""
+    margin, after = np.zeros(len(labels)), np.full(len(labels), 0.5)
+    for tree in trees:
+        leaf, splits, pending = np.zeros(len(labels), np.int64), [], [(0, np.arange(len(labels)))]
+        while pending:
+            at, cases = pending.pop()
+            place, _, left, right, _, value, _ = tree[at]
+            if place is None:
+                leaf[cases] = at
+                margin[cases] += value
+            elif len(cases):
+                goes_left = _goes_left(tree[at], values := by_input[place, cases])
+                splits.append((at, left, right, np.isnan(values).sum()))
+                pending += [(left, cases[goes_left]), (right, cases[~goes_left])]
+
+        before, after = after, (1 + np.tanh(margin / 2)) / 2
+        loss = np.logaddexp(0, np.where(labels, -margin, margin))
+        terms = [np.ones_like(loss), labels, before - labels, before * (1 - before), after, loss, (after - labels) ** 2]
+        sums = np.column_stack([*(np.bincount(leaf, term, len(tree)) for term in terms), np.zeros(len(tree))])
+        for at, left, right, nulls in reversed(splits):
+            sums[at] = sums[left] + sums[right]
+            sums[at, -1] = nulls
+        yield sums
+
+
 def shapley_values(trees: Sequence[Tree], by_input: np.ndarray) -> np.ndarray:
     """Exact path-dependent Shapley values (Lundberg et al., 2020), in the shape of ``by_input``."""
     total = np.zeros_like(by_input)

@@ -17,6 +17,11 @@ from riskward.sources.schemas import LABELS
 from riskward.sources.tables import Inputs, read_table, source_of
 
 
+def names_beside_trees(spark: SparkSession, inputs: Inputs) -> NameMap | None:
+    path = source_of(inputs, "model_trees")
+    return NameMap.saved_in(spark, f"{path}/..") if isinstance(path, str) else None
+
+
 @dataclass(frozen=True)
 class ReportScorer:
     """Tree models over the report features, by name. No method shuffles, so all of them work on streams."""
@@ -27,13 +32,12 @@ class ReportScorer:
     @classmethod
     def load(cls, spark: SparkSession, inputs: Inputs, names: Sequence[str] = tuple(LABELS)) -> ReportScorer:
         """Read the trees. If a name map is saved beside them, as with every trained model, it names their features."""
-        path = source_of(inputs, "model_trees")
-        saved = NameMap.saved_in(spark, f"{path}/..") if isinstance(path, str) else None
+        saved = names_beside_trees(spark, inputs)
         models = load_models(read_table(spark, inputs, "model_trees"), names)
         return cls(models, Features.of(saved) if saved else DEPLOYED)
 
     @property
-    def _inputs(self) -> dict[str, Sql]:
+    def inputs(self) -> dict[str, Sql]:
         """Numbers go in as they are; ``service=250`` is 1 for that category and 0 for any other or none."""
         inputs = {name: column(name) for name in self.features.numbers}
         for model in self.models.values():
@@ -45,7 +49,7 @@ class ReportScorer:
 
     def score(self, patients: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per patient and ``model_name``, with ``margin`` in log-odds and ``score`` in percent."""
-        margins = with_margins(patients, keep, {f"_{name}": model for name, model in self.models.items()}, self._inputs)
+        margins = with_margins(patients, keep, {f"_{name}": model for name, model in self.models.items()}, self.inputs)
         stacked = self._per_model(margins, keep, lambda name: {"margin": column(f"_{name}")})
         return stacked.selectExpr("*", f"{percent('margin')} AS score")
 
@@ -58,7 +62,7 @@ class ReportScorer:
         explained = patients.select(
             *dict.fromkeys([*keep, "excluded"]),
             *(
-                model.explanation_udf(patients.sparkSession, self._inputs, self.features.names).alias(name)
+                model.explanation_udf(patients.sparkSession, self.inputs, self.features.names).alias(name)
                 for name, model in self.models.items()
             ),
         )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import DataType
 
 from riskward.functions.sql import Sql, array, literal, one_of
 from riskward.models import kernels
-from riskward.operators.columns import project
+from riskward.operators.columns import aggregate, project
 from riskward.sources.schemas import TABLES, ddl
 
 # Models are fetched and broadcast whole. This is room for 60 full trees of depth 15.
@@ -24,6 +25,8 @@ MAX_NODES = 4_000_000
 # Up to this many nodes a model is evaluated as a SQL expression; a larger one takes too long to compile.
 MAX_COMPILED_NODES = 10_000
 
+_CASES_AT_ONCE = 50_000
+
 # A lambda keeps a projection out of whole-stage code generation, which would put all trees into one method
 # too large for the JVM. On its own, the projection is compiled into many small ones.
 _UNFUSED_ZERO = "aggregate(array(), 0D, (zero, _) -> zero)"
@@ -67,6 +70,11 @@ class TreeModel:
     def size(self) -> int:
         return sum(map(len, self.trees))
 
+    def intercept_first(self) -> TreeModel:
+        """The same model with its first lone leaf in front, so that its leading trees are a model too."""
+        intercept = next((place for place, tree in enumerate(self.trees) if len(tree) == 1), 0)
+        return TreeModel((self.trees[intercept], *self.trees[:intercept], *self.trees[intercept + 1 :]))
+
     def margin_sql(self, inputs: Mapping[str, Sql]) -> Sql:
         """The log-odds as nested conditions on the given input expressions."""
         return _balanced_sum([_UNFUSED_ZERO, *(_branch_sql(tree, 0, inputs) for tree in self.trees)])
@@ -102,6 +110,31 @@ class TreeModel:
 
         return tree_shapley(self._input_array(inputs))
 
+    def node_sums(self, cases: DataFrame, inputs: Mapping[str, Sql]) -> DataFrame:
+        """Sums over the cases with a ``label`` of 0 or 1, for each ``tree_no`` (from 0) and ``node`` that they reach.
+
+        ``cases`` counts them, ``events`` those of label 1 and ``nulls`` those that lack a split's input. ``gradient``
+        and ``cover`` are the derivatives of the loss that the earlier trees leave. ``expected`` events, logistic
+        ``loss`` and ``squared_error`` are those of the trees up to this one. A task sends at most one row per node.
+        """
+        shared, sizes = cases.sparkSession.sparkContext.broadcast(self._numbered()), list(map(len, self.trees))
+
+        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros((sum(sizes), len(kernels.NODE_SUMS)))
+            for batch in kernels.gathered(batches, _CASES_AT_ONCE):
+                by_input, labels = kernels.to_matrix(batch["inputs"]).T.copy(), batch["label"].to_numpy()
+                totals += np.concatenate(list(kernels.node_sums(shared.value, by_input, labels)))
+            reached, firsts = np.flatnonzero(totals[:, 0]), np.cumsum([0, *sizes])
+            tree_no = np.searchsorted(firsts, reached, side="right") - 1
+            sums = dict(zip(kernels.NODE_SUMS, totals[reached].T.copy()))
+            yield pa.record_batch({"tree_no": tree_no, "node": reached - firsts[tree_no], **sums})
+
+        labelled = cases.where("label IN (0, 1)").select(self._input_array(inputs).alias("inputs"), "label")
+        schema = ddl({"tree_no": "long", "node": "long"} | dict.fromkeys(kernels.NODE_SUMS, "double"))
+        counts = {name: f"sum(bigint({name}))" for name in ("cases", "events", "nulls")}
+        summed = {name: f"sum({name})" for name in kernels.NODE_SUMS} | counts
+        return aggregate(labelled.mapInArrow(sum_task, schema), ["tree_no", "node"], summed)
+
     def _input_array(self, inputs: Mapping[str, Sql]) -> Column:
         return F.expr(f"CAST({array(inputs.get(name, 'NULL') for name in self.inputs)} AS array<double>)")
 

@@ -3,7 +3,7 @@
 from riskward.plans.cohort_sql import TRAINING_FEATURES
 from riskward.plans.scoring_sql import report_margins
 
-COHORT_BACKTEST = f"""
+CASES_AND_OUTCOMES = f"""
 WITH past_cases AS MATERIALIZED (
     SELECT *, coalesce(
         (SELECT min(service) FROM service_map m WHERE m.surg_type IS NOT DISTINCT FROM c.surg_type), 'NA'
@@ -17,6 +17,10 @@ WITH past_cases AS MATERIALIZED (
     )
     GROUP BY ALL
 )
+"""
+
+COHORT_BACKTEST = f"""
+{CASES_AND_OUTCOMES}
 SELECT model_name, caseid, surg_type, label, margin, score
 FROM past_cases JOIN ({report_margins("past_cases", "caseid")}) ON id = caseid JOIN outcomes USING (caseid, model_name)
 """

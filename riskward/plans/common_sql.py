@@ -75,8 +75,8 @@ def long(source: str, keep: str, names: Iterable[str], value_type: str = "VARCHA
     return f"(SELECT {keep}, unnest({names}) AS name, unnest([{values}]) AS val FROM {source})"
 
 
-def tree_margins(inputs: str, models: str) -> str:
-    """``model_name``, ``id``, ``margin`` and ``score`` from a long table of ``id``, ``name`` and ``val``."""
+def tree_walk(inputs: str, models: str) -> str:
+    """A WITH clause whose ``walk`` has every node that each case of a long table of ``id``, ``name``, ``val`` meets."""
     return f"""
     WITH RECURSIVE tree_inputs AS MATERIALIZED ({inputs}),
     tree_nodes AS MATERIALIZED (
@@ -92,6 +92,13 @@ def tree_margins(inputs: str, models: str) -> str:
         LEFT JOIN tree_inputs i ON i.id = w.id AND i.name = n.input_name
         WHERE n.input_name IS NOT NULL
     )
+    """
+
+
+def tree_margins(inputs: str, models: str) -> str:
+    """``model_name``, ``id``, ``margin`` and ``score`` from a long table of ``id``, ``name`` and ``val``."""
+    return f"""
+    {tree_walk(inputs, models)}
     SELECT model_name, id, sum(leaf_value) AS margin, 100 / (1 + exp(-sum(leaf_value))) AS score
     FROM walk JOIN tree_nodes USING (tree_id, place) GROUP BY ALL
     """

@@ -56,9 +56,9 @@ SELECT log_row, pos, live_feed.csn, score FROM live_feed JOIN ({ICU_FEED_SCORING
 """
 
 
-def report_margins(patients: str, key: str) -> str:
-    """``tree_margins`` of the mortality and kidney models for a table of report features."""
-    inputs = f"""
+def report_inputs(patients: str, key: str) -> str:
+    """A table of report features as the long table of inputs that trees are walked with."""
+    return f"""
     SELECT * FROM {long(patients, f"{key} AS id", REPORT_NUMBERS, "DOUBLE")}
     UNION ALL
     SELECT id, input_name, (input_name IS NOT DISTINCT FROM name || '=' || val)::INTEGER
@@ -66,7 +66,11 @@ def report_margins(patients: str, key: str) -> str:
     JOIN (SELECT DISTINCT unnest(nodes).input_name AS input_name FROM model_trees)
     ON split_part(input_name, '=', 1) = name
     """
-    return tree_margins(inputs, "'mortality', 'aki'")
+
+
+def report_margins(patients: str, key: str) -> str:
+    """``tree_margins`` of the mortality and kidney models for a table of report features."""
+    return tree_margins(report_inputs(patients, key), "'mortality', 'aki'")
 
 
 def _export_scores(model_name: str) -> str:

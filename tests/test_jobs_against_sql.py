@@ -33,6 +33,8 @@ from riskward.plans import (
     scoring_sql,
     tracing,
     tracing_sql,
+    tree_review,
+    tree_review_sql,
 )
 from tests.support import assert_same, run_sql
 
@@ -100,6 +102,8 @@ SQL_OF_JOB = {
     cohort.fitted_one_hot: cohort_sql.FITTED_ONE_HOT,
     backtest.cohort_backtest: backtest_sql.COHORT_BACKTEST,
     backtest.backtest_auc: backtest_sql.BACKTEST_AUC,
+    tree_review.tree_node_audit: tree_review_sql.TREE_NODE_AUDIT,
+    tree_review.tree_learning_curve: tree_review_sql.TREE_LEARNING_CURVE,
 }
 
 
