@@ -33,17 +33,17 @@ _ENTRY = ["log_row", "checksum"]
 _FOLDER = f"if({matches('day_label', r'\A(NA|[0-9_]{1,10})\z')}, day_label, concat('other-', md5(day_label)))"
 
 
-def add_to_archive(log: DataFrame, archive_dir: str) -> None:
+def add_to_archive(log: DataFrame, archive_dir: str) -> str:
     """Add the repaired requests of a log report to ``payloads``, a folder per day, unless they are there already.
 
     A log runs in order of time, so each task writes to few days and the payloads need no shuffle by day. A
     report's entries count once its receipt is in ``deliveries``, which is written last, so a delivery that crashes
     adds nothing and can simply be made again. Only the folders and receipts of the report's own days are opened.
+    Returns the name of the ``delivery``, which its entries carry.
     """
     spark, delivery = log.sparkSession, uuid.uuid4().hex
-    label = "coalesce(nullif(replace(record_creation_date, '/', '_'), ''), 'NA')"
     entries = project(
-        extend(log.where("error_id IS NOT NULL"), {"day_label": label}),
+        _dated_requests(log),
         ["log_row", "error_id", "day_label"],
         {
             "entry_name": "concat('row_', day_label, '-', log_row, '.json')",
@@ -54,12 +54,22 @@ def add_to_archive(log: DataFrame, archive_dir: str) -> None:
         },
     )
     if exists(spark, f"{archive_dir}/payloads"):
-        days = collect_at_most(entries.select("day").distinct(), MAX_DAYS_PER_DELIVERY, "The list of a report's days")
-        stored = read_archive(spark, archive_dir, [row.day for row in days]).select(_ENTRY)
+        stored = read_archive(spark, archive_dir, _folders(entries)).select(_ENTRY)
         known = materialize(entries.select(_ENTRY).join(stored, _ENTRY, "left_semi"))
         entries = entries.join(broadcast_if_small(known, MAX_BROADCAST_ENTRIES), _ENTRY, "left_anti")
     entries.write.partitionBy("day").mode("append").parquet(f"{archive_dir}/payloads")
     write_document(spark, f"{archive_dir}/deliveries/{delivery}", {"application": spark.sparkContext.applicationId})
+    return delivery
+
+
+def _dated_requests(log: DataFrame) -> DataFrame:
+    label = "coalesce(nullif(replace(record_creation_date, '/', '_'), ''), 'NA')"
+    return extend(log.where("error_id IS NOT NULL"), {"day_label": label})
+
+
+def _folders(dated: DataFrame) -> list[str]:
+    days = collect_at_most(dated.selectExpr(_FOLDER).distinct(), MAX_DAYS_PER_DELIVERY, "The list of a report's days")
+    return [day for (day,) in days]
 
 
 def read_archive(spark: SparkSession, archive_dir: str, days: Iterable[str] | None = None) -> DataFrame:
@@ -79,6 +89,20 @@ def read_archive(spark: SparkSession, archive_dir: str, days: Iterable[str] | No
     return entries.where(f"delivery IS NULL OR {one_of('delivery', finished)}")
 
 
+def archive_delivery(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
+    """Add the logged requests to the archive in ``out_dir`` and account for them, at a cost that ignores history.
+
+    Each ``day_label`` of the report has the requests ``offered``, those ``added`` because they were new, and the
+    entries ``archived`` for that day afterwards. No other day is opened, which makes this the job to run daily.
+    """
+    out_dir, log = out_dir or fresh_dir(spark, "archive"), read_table(spark, inputs, "payload_log")
+    offered = materialize(aggregate(_dated_requests(log), ["day_label"], {"offered": "count(*)"}))
+    delivery = add_to_archive(log, out_dir)
+    entries = read_archive(spark, out_dir, _folders(offered))
+    held = aggregate(entries, ["day_label"], {"added": f"count_if(delivery = '{delivery}')", "archived": "count(*)"})
+    return offered.join(held, "day_label")
+
+
 def payload_archive(spark: SparkSession, inputs: Inputs, out_dir: str | None = None) -> DataFrame:
     """Add the logged requests to the archive in ``out_dir``, and return the whole archive.
 

@@ -73,3 +73,15 @@ def test_replay_gives_the_scores_of_the_log_as_readable_result_files(spark, awkw
     assert_same(scores, scoring.icu_request_scoring(spark, awkward))
     stored = reconciliation.replay_scores(spark, {"replay_files": f"{out}/replay_files.parquet", "payload_log": log})
     assert_same(stored.select("log_row", "pos", "score"), scores.drop("csn"))
+
+
+def test_a_delivery_is_accounted_for_without_opening_other_days(spark, out):
+    def deliver(*dated_rows: tuple[int, str | None]) -> list[tuple]:
+        rows = [{"log_row": n, "error_id": n, "record_creation_date": date} for n, date in dated_rows]
+        return tuples(archive.archive_delivery(spark, {"payload_log": table(spark, "payload_log", rows)}, out))
+
+    assert deliver((1, "9/1/2024"), (2, "9/2/2024")) == [("9_1_2024", 1, 1, 1), ("9_2_2024", 1, 1, 1)]
+    # Corrupted on purpose, so that opening the first day would fail.
+    Path(out, "payloads", "day=9_1_2024", "part-broken.parquet").write_text("no table")
+    assert deliver((2, "9/2/2024"), (3, "9/2/2024"), (4, None)) == [("9_2_2024", 2, 1, 2), ("NA", 1, 1, 1)]
+    assert deliver((3, "9/2/2024")) == [("9_2_2024", 1, 0, 2)]
