@@ -55,6 +55,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         requests.live_extract,
         requests.request_layouts,
         requests.column_set_diff,
+        archive.archive_delivery,
         archive.payload_archive,
         archive.archive_replay,
         audit.live_audit,
@@ -133,6 +134,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
         training.train_logistic_models,
         training.train_forest_models,
         boosting.train_deployable_trees,
+        boosting.extend_deployed_trees,
         packaging.report_imputation,
         packaging.packaged_model_scoring,
         release.model_release,
