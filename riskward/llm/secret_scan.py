@@ -24,7 +24,7 @@ from riskward.llm.corpus import unused_name, whole_text
 
 @dataclass(frozen=True)
 class Shape:
-    """A secret known by its pattern. It is the ``group`` that ends the match, if that has ``min_length``."""
+    """A secret known by its pattern. A match counts if the ``group`` that ends it, its value, has ``min_length``."""
 
     kind: str
     pattern: str
@@ -80,26 +80,29 @@ class SecretScanner:
 
         A span is ``kind``, ``start`` and ``end``, in code points with the end excluded. Spans are ordered by start
         and then by kind, as listed. Those of one kind never overlap, while one secret may be of several kinds.
+        The span of a shape is its whole match, so that of an assignment begins with the credential's name.
         """
         fields = ("kind", "start", "end")
-        spans = F.transform(self._spans(), lambda span: F.struct(*(span[name].alias(name) for name in fields)))
+        found = self._spans(values_only=False)
+        spans = F.transform(found, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
         return docs.select("doc_id", spans.alias("spans"))
 
     def redact(self, docs: DataFrame, mask: str = "[REDACTED]", length_column: str | None = None) -> DataFrame:
         """All rows and columns, with ``mask`` in place of each secret. Spans that overlap or touch get one mask.
 
         A row without secrets, as one with a null text, stays as it is. In the others, ``length_column`` is set to the
-        new length if there is such a column.
+        new length if there is such a column. Of a shape only the value is masked, so an assignment keeps its name.
         """
         masked = unused_name(docs, "masked")
         changes = {"text": F.coalesce(masked, "text")}
         if length_column in docs.columns:
             changes[length_column] = F.coalesce(F.length(masked), length_column)
-        redacted = bind(self._spans(), lambda spans: F.when(F.size(spans) > 0, _masked(spans, mask)))
+        redacted = bind(self._spans(values_only=True), lambda spans: F.when(F.size(spans) > 0, _masked(spans, mask)))
         return docs.withColumn(masked, redacted).withColumns(changes).drop(masked)
 
-    def _spans(self) -> Column:
-        found = [*map(_shape_findings, self.shapes), *map(self._entropy_findings, self.classes)]
+    def _spans(self, values_only: bool) -> Column:
+        known = (_shape_findings(shape, values_only) for shape in self.shapes)
+        found = [*known, *map(self._entropy_findings, self.classes)]
         kinds = [rule.kind for rule in (*self.shapes, *self.classes)]
         spans = [_as_spans(findings, kind, rank) for rank, (findings, kind) in enumerate(zip(found, kinds))]
         return F.sort_array(F.flatten(F.array_compact(F.array(*spans))))
@@ -169,10 +172,10 @@ def _scanned_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
-def _shape_findings(shape: Shape) -> Column:
+def _shape_findings(shape: Shape, values_only: bool) -> Column:
     def secret(match: Column) -> Column:
         value = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
-        return bind(value, lambda bound: F.when(F.length(bound) >= shape.min_length, bound))
+        return bind(value, lambda bound: F.when(F.length(bound) >= shape.min_length, bound if values_only else match))
 
     return _findings(shape.pattern, secret)
 

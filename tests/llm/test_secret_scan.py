@@ -24,7 +24,7 @@ def found_in(spark, texts, scanner=SecretScanner()):
 
 def brute_force_shapes(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
+    spans = [("assign", *match.span()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -63,7 +63,14 @@ def test_entropy_finds_unknown_shapes_and_the_allow_list_clears_harmless_ones(sp
     harmless = ["quickBrownFoxJumpsOverLazyDog", f"sha256-{RANDOM_TOKEN}", f"{RANDOM_TOKEN}EXAMPLE", "9081726354" * 2]
     assert not any(found_in(spark, harmless))
     assert all(found_in(spark, harmless, SecretScanner(allow_list=())))
-    assert found_in(spark, ["token=example"]) == [[("assign", 6, 13)]]
+    assert found_in(spark, ["token=example"]) == [[("assign", 0, 13)]]
+
+
+def test_an_assignment_is_reported_from_its_name_on_and_only_its_value_is_masked(spark):
+    text = f'😀 Token: "{"0f3a9c" * 4}" secret=short'
+    assert found_in(spark, [text], SecretScanner(classes=())) == [[("assign", 2, 34), ("hex", 10, 34)]]
+    redacted = SecretScanner().redact(corpus(spark, [(1, text)]), "#")
+    assert tuples(redacted.select("text")) == [('😀 Token: "#" secret=short',)]
 
 
 def test_a_placeholder_clears_only_its_own_part_of_a_path(spark):
