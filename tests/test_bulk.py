@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +91,15 @@ def test_large_exports_are_answered_in_parts_and_the_others_as_ever(spark, out):
     for (export_id, name, entities, scored, response), expected in zip(limited, whole, strict=True):
         parts = joined(Path(out, "response_parts", f"model_name={name}", f"export_id={export_id}"))
         assert (export_id, name, entities, scored, parts if entities > 3 else response) == expected
+
+
+def test_few_tasks_hold_whole_requests_and_a_reader_gets_few_lists_at_once(spark):
+    cores = spark.sparkContext.defaultParallelism
+    ids = "to_json(transform(sequence(1, 20000), i -> array(sha2(string(i + id * 20000), 256), 'CSN')))"
+    message = f"""concat('{{"Data":{{"EntityId":', {ids}, if(id % 2 = 0, '}}', '}}}}'))"""
+    sent = spark.range(2 * cores, numPartitions=cores).selectExpr("id", f"{message} AS log_message")
+    cut = unpacking.CutRequests.of(sent, "log_message", ["id"])
+    files = [pq.read_metadata(path.removeprefix("file://")) for path in cut.lists.inputFiles()]
+    assert max(len(files), cut.rejected().rdd.getNumPartitions()) <= max(cores // 3, 1)
+    assert sum(file.num_row_groups for file in files) == 2 * cores
+    assert tuples(cut.rejected().select("id", "log_message")) == tuples(sent.where("id % 2 = 0"))
