@@ -195,6 +195,7 @@ def test_a_feature_added_to_the_name_map_reaches_training_scoring_and_explaining
     outcomes = cases.selectExpr("caseid", "double(preop_lactate > 1) AS mortality_30d", "double(preop_ward) AS aki")
     registry = inputs_with(name_map=names, preop_cases=cases, case_outcomes=outcomes)
     found = training.name_map_retraining(spark, registry, out)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert tuples(found.where("caseid < 2").select("model_name", "inputs", "used_features", "test_auc")) == [
         *[("aki", [None, 50], ["ward"], 1), ("aki", [0, 50], ["ward"], 1)],
         *[("mortality", [None, 50], ["lactate"], 1), ("mortality", [0, 50], ["lactate"], 1)],
