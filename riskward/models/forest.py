@@ -47,8 +47,9 @@ class Forest:
 
         # With these sums, a split's gain is half of what it takes off the weighted Gini impurity.
         def weigh(batch: pa.RecordBatch, _: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-            for tree, times in enumerate(kernels.to_matrix(batch["times"]).T):
-                yield tree, np.array([times > 0, times * batch["label"].to_numpy(), times], float)
+            labels = batch["label"].to_numpy()
+            for tree, times in enumerate(kernels.to_matrix(batch["times"]).T.copy()):
+                yield tree, np.array([times > 0, times * labels, times], float)
 
         with storage.replaceable_table(cases.sparkSession) as store:
             drawn = store(labelled.select(bins.column(), "label", F.expr(self._times_drawn(key)).alias("times")))

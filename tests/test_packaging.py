@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from riskward.models import bayesian
+from riskward.models import bayesian, histograms
 from riskward.models.forest import Forest
 from riskward.models.stages import BayesianImputer, CategoryEncoder, ForestClassifier, PercentScore
 from riskward.plans import packaging, recodes, scoring
@@ -114,3 +114,15 @@ def test_packaged_models_agree_with_the_deployed_ones_and_need_no_training_table
     few = spark.read.parquet(f"{folder}/report_cells.parquet").where("row_id % 50 = 0")
     alone = packaging.packaged_model_scoring(spark, {"report_cells": few}, model_dir=f"{out}/models")
     assert_same(alone, scores.where("row_id % 50 = 0"))
+
+
+def test_nodes_at_the_depth_limit_fill_one_histogram_and_keep_their_sums():
+    draw, widths = np.random.default_rng(0), np.full(9, 20)
+    bins, node = draw.integers(0, 20, (2000, 9)).astype(np.uint16), draw.integers(4, 8, 2000)
+    sums = np.array([np.ones(2000), draw.integers(0, 2, 2000), np.ones(2000)])
+    rule = histograms.SplitRule(max_depth=2, min_gain=0.0, inputs_per_node=3)
+    (cells,) = histograms.cells_of(0, node, histograms.unpack(histograms.pack(bins)), sums, widths, rule)
+    assert len(cells) == 4 * 20
+    leaves = histograms.decide(cells, rule)
+    assert set(leaves["input"]) == {histograms.LEAF}
+    assert leaves["gradient"].tolist() == np.bincount(node, sums[1])[4:].tolist()
