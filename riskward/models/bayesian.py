@@ -8,7 +8,7 @@ about a dozen columns, and the regressions of those columns are then run in turn
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -91,22 +91,32 @@ def bayesian_ridge(products: np.ndarray, target: int) -> np.ndarray:
 
 def _products_by_gaps(centred: DataFrame, fitted: list, places: range) -> tuple[np.ndarray, np.ndarray, float]:
     """The patterns of gaps in some columns, as bits, with their cases' cross products; and the last round's change."""
+    per_task = centred.mapInArrow(_summing(fitted, places), "pattern long, products array<double>, change double")
+    total = vector_to_array(Summarizer.sum(array_to_vector("products")))
+    patterns, sums, changes = per_task.groupBy("pattern").agg(total, F.max("change")).toArrow().sort_by("pattern")
+    flat = kernels.to_matrix(sums.combine_chunks())
+    return patterns.to_numpy(), flat.reshape(len(flat), math.isqrt(flat.shape[1]), -1).copy(), max(changes.to_pylist())
+
+
+def _summing(fitted: list, places: range) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task runs to give one row per pattern, however many cases it reads."""
     rounds = [np.array(steps) for steps in fitted]
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, change = {}, 0.0
         for batch in kernels.gathered(batches, _CASES_AT_ONCE):
             cells = kernels.to_matrix(batch[0])
-            filled = kernels.impute(cells, rounds)
-            change = 0.0 if places.start else np.abs(filled - kernels.impute(cells, rounds[:-1])).sum(axis=1).max()
-            pattern = np.isnan(cells[:, places]) @ (1 << np.arange(len(places)))
+            missing, earlier = np.isnan(cells), kernels.impute(cells, rounds[:-1])
+            filled = kernels.refill(earlier.copy(), missing, rounds[-1:])
+            if not places.start:
+                change = max(change, np.abs(filled - earlier).sum(axis=1).max())
+            pattern = missing[:, places] @ (1 << np.arange(len(places)))
             order = np.argsort(pattern, kind="stable")
             patterns, firsts = np.unique(pattern[order], return_index=True)
-            products = np.array([(alike.T @ alike).ravel() for alike in np.split(filled[order], firsts[1:])])
-            changes = np.full(len(patterns), change)
-            yield pa.record_batch({"pattern": patterns, "products": kernels.to_lists(products), "change": changes})
+            for bits, alike in zip(patterns.tolist(), np.split(filled[order], firsts[1:])):
+                totals[bits] = totals.get(bits, 0.0) + (alike.T @ alike).ravel()
+        if totals:
+            products, changes = kernels.to_lists(np.array(list(totals.values()))), np.full(len(totals), change)
+            yield pa.record_batch({"pattern": np.array(list(totals)), "products": products, "change": changes})
 
-    per_batch = centred.mapInArrow(sum_batches, "pattern long, products array<double>, change double")
-    total = vector_to_array(Summarizer.sum(array_to_vector("products")))
-    patterns, sums, changes = per_batch.groupBy("pattern").agg(total, F.max("change")).toArrow().sort_by("pattern")
-    flat = kernels.to_matrix(sums.combine_chunks())
-    return patterns.to_numpy(), flat.reshape(len(flat), math.isqrt(flat.shape[1]), -1).copy(), max(changes.to_pylist())
+    return sum_batches

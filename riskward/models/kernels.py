@@ -17,6 +17,8 @@ Tree = Sequence[tuple]
 
 NODE_SUMS = ("cases", "events", "gradient", "cover", "expected", "loss", "squared_error", "nulls")
 
+_CACHED_CASES = 4096
+
 
 def to_matrix(lists: pa.Array) -> np.ndarray:
     """Equally long lists of doubles as the rows of a matrix, with NaN for null."""
@@ -174,10 +176,18 @@ def impute(standardized: np.ndarray, rounds: Sequence[np.ndarray]) -> np.ndarray
     """
     missing = np.isnan(standardized)
     filled = np.column_stack([np.where(missing, 0.0, standardized), np.ones(len(standardized))])
-    gaps = [np.flatnonzero(column) for column in missing.T]
-    for coefficients in rounds:
-        for place, (cases, row) in enumerate(zip(gaps, coefficients)):
-            filled[cases, place] = (filled[cases] * row).sum(axis=1)
+    return refill(filled, missing, rounds)
+
+
+def refill(filled: np.ndarray, missing: np.ndarray, rounds: Sequence[np.ndarray]) -> np.ndarray:
+    """Run more rounds of ``impute`` on its result, in place, and on as few cases at a time as the CPU's cache holds."""
+    for first in range(0, len(filled), _CACHED_CASES):
+        block = filled[first : first + _CACHED_CASES]
+        gaps = [np.flatnonzero(column) for column in missing[first : first + _CACHED_CASES].T]
+        for coefficients in rounds:
+            for place, (cases, row) in enumerate(zip(gaps, coefficients)):
+                if len(cases):
+                    block[cases, place] = np.einsum("ij,j->i", block.take(cases, axis=0), row)
     return filled
 
 

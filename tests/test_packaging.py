@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from riskward.models import bayesian, histograms
+from riskward.models import bayesian, histograms, kernels
 from riskward.models.forest import Forest
 from riskward.models.stages import BayesianImputer, CategoryEncoder, ForestClassifier, PercentScore
 from riskward.plans import packaging, recodes, scoring
@@ -126,3 +127,14 @@ def test_nodes_at_the_depth_limit_fill_one_histogram_and_keep_their_sums():
     leaves = histograms.decide(cells, rule)
     assert set(leaves["input"]) == {histograms.LEAF}
     assert leaves["gradient"].tolist() == np.bincount(node, sums[1])[4:].tolist()
+
+
+def test_a_task_sends_one_row_per_pattern_of_gaps_however_many_batches_it_reads(monkeypatch):
+    monkeypatch.setattr(bayesian, "_CASES_AT_ONCE", 10)
+    cells = np.arange(120.0).reshape(40, 3)
+    cells[::2, 0] = np.nan
+    batches = (pa.record_batch({"cells": kernels.to_lists(part)}) for part in np.split(cells, 4))
+    (sent,) = bayesian._summing([], range(2))(batches)
+    filled = kernels.impute(cells, [])
+    assert sent["pattern"].to_pylist() == [0, 1]
+    assert sent["products"].to_pylist() == [(part.T @ part).ravel().tolist() for part in (filled[1::2], filled[::2])]
