@@ -9,7 +9,14 @@ from riskward.functions.values import is_blank, is_empty, is_integer, is_nan, is
 from riskward.models.icu import IcuFeatures
 from riskward.models.spec import SCALED_KINDS
 from riskward.operators.columns import aggregate, existing, extend, listing, project, rename, stack, to_long
-from riskward.operators.summaries import aggregate_for_each, form_counts, total, value_counts, with_share
+from riskward.operators.summaries import (
+    aggregate_for_each,
+    distinct_counts,
+    form_counts,
+    total,
+    value_counts,
+    with_share,
+)
 from riskward.profiles import icu
 from riskward.sources.name_map import NameMap
 from riskward.sources.schemas import FEED_LABS, feature_columns
@@ -81,9 +88,9 @@ def code_frequencies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tabulate the exact values of the coded text columns, to find new codes, stray spaces and merged entries."""
     feed = read_table(spark, inputs, "live_feed").drop("procedure_text")
     names = existing(feed, NameMap.load(spark, inputs, "feed").fields_of_type("str"))
-    cells = to_long(feed, ["csn"], names, "column_name", "raw_value", "string").where("raw_value IS NOT NULL")
-    figures = {"feed_rows": "count(*)", "encounters": "count(DISTINCT csn)"}
-    return with_share(aggregate(cells, ["column_name", "raw_value"], figures), "column_name", "feed_rows")
+    counts = distinct_counts(feed, names, "csn")
+    named = rename(counts, {"value": "raw_value", "n": "feed_rows", "members": "encounters"})
+    return with_share(named, "column_name", "feed_rows")
 
 
 def _lab_findings(spark: SparkSession, inputs: Inputs) -> DataFrame:

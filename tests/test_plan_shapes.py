@@ -7,7 +7,7 @@ import re
 import pytest
 
 from riskward.models.icu import IcuScorer
-from riskward.operators import ranks, sampling
+from riskward.operators import ranks, sampling, summaries
 from riskward.operators.requests import IS_OK, parse_requests
 from riskward.plans import backtest, drift, explanations, recodes, requests
 from riskward.session import broadcast_if_small
@@ -84,3 +84,13 @@ def test_one_large_group_is_ranked_in_many_even_ranges(spark, plan_of):
     ranked = ranks.with_running_totals(rows, [], "x", ["n"], rows_per_range=100)
     assert re.search(r"windowspecdefinition\(.*_range#\d+, x#\d+ ASC", plan_of(ranked))
     assert ranked.where("n_below != round(1000 * ln(x)) OR n_total != 200000").isEmpty()
+
+
+def test_distinct_members_are_counted_by_more_tasks_as_the_table_grows(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(summaries, "_CELLS_PER_TASK", 100)
+    for size, tasks in ((600, 13), (1200, 25)):
+        rows = spark.range(size).selectExpr("if(id % 2 = 0, id % 10, NULL) AS who", "'x' AS a", "string(NULL) AS b")
+        counts = summaries.distinct_counts(rows, ["a", "b"], "who")
+        by_member = re.findall(r"hashpartitioning\(_member.*, (\d+)\)", plan_of(counts))
+        assert by_member == [str(tasks)]
+        assert list(map(tuple, counts.collect())) == [("a", "x", size, 5)]
